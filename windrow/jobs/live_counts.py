@@ -1,0 +1,226 @@
+"""Streaming hit counts under other rules for lateness and redelivery than the index job's."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from windrow.frames import aggregate, broadcast_if_small, cached, derive
+from windrow.functions.times import MINUTE, from_seconds, window_of
+from windrow.operators.batches import ARRIVAL_ORDER, OPENS_BATCH, POSITION
+from windrow.operators.counts import (
+    TALLY_MEASURES,
+    WINDOW_KEY,
+    WINDOW_KEY_SCHEMA,
+    count_hits,
+    to_documents,
+)
+from windrow.operators.hits import IS_HIT, Target, extract_hits, judge_logs
+from windrow.operators.watermarks import OFFER, timely_hits
+from windrow.operators.windows import closing_tumbling, sliding_counts, tumbling, with_watermark
+from windrow.sinks.destination import Destination, Folder
+from windrow.sinks.keyed import KeyedTable
+from windrow.streaming.carried import CarriedTable
+from windrow.streaming.clocks import FASTEST_WATERMARK, NEVER_SECONDS
+from windrow.streaming.run import Cycle, StreamRun
+
+log = logging.getLogger(__name__)
+
+COUNT_SCHEMA = f"{WINDOW_KEY_SCHEMA}, count BIGINT"
+
+_ADD_COUNTS = {"count": "sum(count)"}
+
+
+def start_bounded_delay_counts(
+    batches: DataFrame,
+    target: Target,
+    destination: Destination,
+    run: StreamRun,
+    *,
+    delay_seconds: int = 120,
+    window_seconds: int = MINUTE,
+) -> StreamingQuery:
+    """Append each window once, when the newest hit is ``delay_seconds`` past its end.
+
+    What arrives later is dropped; ``finish`` reports how much.
+    """
+    hits = with_watermark(extract_hits(batches, target), delay_seconds)
+    counts = closing_tumbling(hits, window_seconds, ["path", "key"], {"count": "count(*)"})
+    return run.start(counts, destination.stream_writer)
+
+
+def start_cycle_watermark_documents(
+    batches: DataFrame,
+    target: Target,
+    destination: Destination,
+    run: StreamRun,
+    *,
+    shard_lag_seconds: int = 0,
+    window_seconds: int = MINUTE,
+) -> StreamingQuery:
+    """Publish index documents on the batch-minimum watermark, applied between cycles.
+
+    This is the light variant of the index job: one pass, one shuffle and Spark's own state. It
+    keeps hits that are late only within their cycle, so it never counts less, but its results
+    depend on how the input is cut. ``shard_lag_seconds`` holds windows open for slow shards.
+    """
+    offers = derive(extract_hits(batches, target), offer=f"timestamp_seconds({OFFER})")
+    hits = with_watermark(offers.withWatermark("offer", f"{shard_lag_seconds} seconds"), NEVER_SECONDS)
+    tallies = closing_tumbling(hits, window_seconds, ["path", "key"], TALLY_MEASURES)
+    # Spark accepts a second watermark on one stream only in its single-operator mode.
+    settings = {**FASTEST_WATERMARK, "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+    return run.start(to_documents(tallies), destination.stream_writer, settings)
+
+
+def live_count_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that :func:`start_live_counts` keeps."""
+    schema = f"{COUNT_SCHEMA}, first_event_time TIMESTAMP_NTZ, last_event_time TIMESTAMP_NTZ"
+    return KeyedTable(spark, path, schema, WINDOW_KEY)
+
+
+def start_live_counts(
+    batches: DataFrame,
+    target: Target,
+    table: KeyedTable,
+    run: StreamRun,
+    *,
+    horizon_seconds: int | None = None,
+    window_seconds: int = MINUTE,
+) -> StreamingQuery:
+    """Upsert every window that changed, so that late hits correct old counts.
+
+    With ``horizon_seconds``, windows that far behind the newest hit are final and leave the state.
+    """
+    hits = extract_hits(batches, target)
+    measures = {
+        "count": "count(*)",
+        "first_event_time": from_seconds("min(event_s)"),
+        "last_event_time": from_seconds("max(event_s)"),
+    }
+    if horizon_seconds is None:
+        counts = tumbling(hits, window_seconds, ["path", "key"], measures)
+    else:
+        hits = with_watermark(hits, horizon_seconds)
+        counts = closing_tumbling(hits, window_seconds, ["path", "key"], measures)
+    return run.upsert_changes(counts, table)
+
+
+def sliding_count_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that :func:`start_sliding_counts` keeps."""
+    schema = "window_start TIMESTAMP_NTZ, key INT, count BIGINT"
+    return KeyedTable(spark, path, schema, ["window_start", "key"], _ADD_COUNTS)
+
+
+def start_sliding_counts(
+    batches: DataFrame,
+    target: Target,
+    table: KeyedTable,
+    run: StreamRun,
+    *,
+    window_seconds: int = 5 * MINUTE,
+    step_seconds: int = MINUTE,
+) -> StreamingQuery:
+    """Keep a moving count per key. No hit is too late."""
+    return run.merge_partials(
+        extract_hits(batches, target).selectExpr("key", "event_s"),
+        lambda hits: sliding_counts(hits, window_seconds, step_seconds, ["key"]),
+        table,
+    )
+
+
+def shard_count_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that :func:`start_shard_watermark_counts` keeps: counts per window key and shard."""
+    schema = f"{COUNT_SCHEMA}, shard BIGINT"
+    return KeyedTable(spark, path, schema, [*WINDOW_KEY, "shard"], _ADD_COUNTS)
+
+
+def sum_over_shards(shard_counts: DataFrame) -> DataFrame:
+    """The ``count`` per window, path and key, and the number of ``shards`` it came from."""
+    return aggregate(shard_counts, WINDOW_KEY, count="sum(count)", shards="CAST(count(*) AS INT)")
+
+
+def start_shard_watermark_counts(
+    batches: DataFrame,
+    target: Target,
+    table: KeyedTable,
+    run: StreamRun,
+    *,
+    window_seconds: int = MINUTE,
+) -> StreamingQuery:
+    """Count hits under one batch-minimum watermark per shard, exact to the single hit.
+
+    A shard that is read late loses nothing to faster ones. Nothing is grouped by shard alone, so
+    a shard with most of the traffic is still spread over all tasks.
+    """
+    watermarks = CarriedTable(f"{run.checkpoint}/watermarks", "shard BIGINT, watermark_s BIGINT")
+    window_end = f"{window_of('event_s', window_seconds)} + {window_seconds}"
+
+    def count_cycle(hits: DataFrame, cycle: Cycle) -> None:
+        with cached(hits):
+            offers = hits.selectExpr("shard", f"{OFFER} AS watermark_s")
+            candidates = hits
+            if carried := watermarks.before(hits.sparkSession, cycle):
+                offers = offers.unionByName(carried)
+                candidates = hits.join(carried, "shard", "left").where(
+                    f"coalesce({window_end} > watermark_s, true)"
+                )
+            watermarks.save(aggregate(offers, ["shard"], watermark_s="max(watermark_s)"), cycle)
+            with timely_hits(candidates, window_seconds, by=["shard"]) as timely:
+                table.upsert(count_hits(timely, window_seconds, "shard"), cycle.label)
+
+    needed = [*ARRIVAL_ORDER, "shard", "path", "key", "event_s", "batch_min_s"]
+    return run.each_cycle(extract_hits(batches, target).selectExpr(*needed), count_cycle)
+
+
+def exact_count_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that :func:`start_deduplicated_counts` keeps."""
+    return KeyedTable(spark, path, COUNT_SCHEMA, WINDOW_KEY, _ADD_COUNTS)
+
+
+def start_deduplicated_counts(
+    batches: DataFrame,
+    target: Target,
+    table: KeyedTable,
+    discarded: Folder,
+    run: StreamRun,
+    *,
+    window_seconds: int = MINUTE,
+) -> StreamingQuery:
+    """Count the hits of each position's first delivery only, however much later others come.
+
+    Every position seen is kept in a ledger inside the checkpoint, of which a cycle reads only its
+    own range of cursors. The batches left out are logged and listed in ``discarded``.
+    """
+    earliest = {"first_batch_id": "min(first_batch_id)"}
+    ledger_schema = "shard BIGINT, cursor_pos BIGINT, first_batch_id BIGINT"
+    ledger = KeyedTable(
+        batches.sparkSession, f"{run.checkpoint}/deliveries", ledger_schema, POSITION, earliest
+    )
+
+    def count_cycle(logs: DataFrame, cycle: Cycle) -> None:
+        with cached(logs):
+            arrived = logs.where("opens_batch").selectExpr("batch_id", *POSITION)
+            ledger.upsert(aggregate(arrived, POSITION, first_batch_id="min(batch_id)"), cycle.label)
+            known = ledger.read()
+            if cycle.number > 0:
+                (lowest,) = arrived.selectExpr("coalesce(min(cursor_pos), 0)").first()
+                known = known.where(f"cursor_pos >= {lowest}")
+            repeats = arrived.join(known, list(POSITION)).where("batch_id > first_batch_id")
+            with cached(repeats):
+                n_repeats = repeats.count()
+                log.info("cycle %d: %d redelivered batches discarded", cycle.number, n_repeats)
+                discarded.publish(repeats, cycle.label)
+                repeat_ids = broadcast_if_small(repeats.selectExpr("batch_id"), n_repeats)
+                hits = logs.where("is_hit").join(repeat_ids, "batch_id", "left_anti")
+                table.upsert(count_hits(hits, window_seconds), cycle.label)
+
+    logs = judge_logs(batches, target, keep_empty=True).selectExpr(
+        "batch_id",
+        *POSITION,
+        "path",
+        "key",
+        "event_s",
+        f"{IS_HIT} AS is_hit",
+        f"{OPENS_BATCH} AS opens_batch",
+    )
+    return run.each_cycle(logs.where("is_hit OR opens_batch"), count_cycle)

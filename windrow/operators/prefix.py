@@ -1,0 +1,70 @@
+"""Running minima and maxima over a total order, without sorting everything in one task.
+
+The order is cut into blocks. Each block is scanned on its own, and takes over one value that sums
+up the blocks before it; only those values, one per block, are scanned together.
+"""
+
+from collections.abc import Sequence
+from typing import Literal
+
+from pyspark.sql import DataFrame, SparkSession
+
+from windrow.frames import aggregate, derive
+
+_PAIRWISE = {"min": "least", "max": "greatest"}
+
+
+def block_count(spark: SparkSession) -> int:
+    """A number of blocks that keeps every shuffle partition busy although blocks are hashed."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def range_bounds(column: str, blocks: int) -> str:
+    """An aggregate for the values that cut an integer column into blocks of about equal size."""
+    shares = ", ".join(f"{i / blocks}D" for i in range(1, blocks + 1))
+    quantiles = f"percentile_approx({column}, array({shares}), {max(1000, 10 * blocks)})"
+    return f"slice({quantiles}, 1, {blocks - 1})"
+
+
+def range_block(column: str, bounds: Sequence[int] | None) -> str:
+    """The number of ``bounds`` below ``column``, found by binary search."""
+    ordered = sorted(set(bounds or ()))
+    if not ordered:
+        return "0"
+    values = ", ".join(f"{bound}L" for bound in ordered)
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(ordered).bit_length())))
+    below = f"try_element_at(array({values}), found + step) < {column}"
+    return f"aggregate(array({steps}), 0, (found, step) -> IF({below}, found + step, found))"
+
+
+def with_running(
+    rows: DataFrame,
+    name: str,
+    extreme: Literal["min", "max"],
+    value: str,
+    *,
+    order: Sequence[str],
+    block: str,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``name``: the least or greatest ``value`` among the rows strictly before each row.
+
+    ``order`` is one integer expression, whose ties do not see each other, or several expressions
+    that have no ties. ``block`` must never fall along that order. With ``by``, each group of these
+    non-null columns is scanned separately. ``rows`` is read twice, so it should be stored or cheap.
+    """
+    blocked = derive(rows, _block=block)
+    unit = "RANGE" if len(order) == 1 else "ROWS"
+    earlier = "BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    keys = [*by, "_block"]
+
+    in_block = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {unit} {earlier}"
+    scanned = derive(blocked, _within=f"{extreme}({value}) OVER ({in_block})")
+
+    per_group = f"PARTITION BY {', '.join(by)}" if by else ""
+    carried = aggregate(blocked, keys, _total=f"{extreme}({value})").selectExpr(
+        *keys, f"{extreme}(_total) OVER ({per_group} ORDER BY _block ROWS {earlier}) AS _carried"
+    )
+    return scanned.join(carried, keys, "left").selectExpr(
+        "* EXCEPT (_block, _within, _carried)", f"{_PAIRWISE[extreme]}(_within, _carried) AS {name}"
+    )
