@@ -1,5 +1,9 @@
 WITH objects AS (
-    SELECT line_id, CASE WHEN json_type(TRY_CAST(payload AS JSON)) = 'OBJECT' THEN payload END AS object
+    SELECT line_id,
+        CASE WHEN json_type(TRY_CAST(payload AS JSON)) = 'OBJECT'
+            -- DuckDB lets a trailing comma pass, which JSON does not.
+            AND NOT regexp_matches(regexp_replace(payload, '"([^"\\]|\\.)*"', '0', 'g'), ',\s*[]}]')
+        THEN payload END AS object
     FROM edit_feed
 ), judged AS (
     SELECT line_id,

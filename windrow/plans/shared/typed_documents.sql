@@ -1,7 +1,10 @@
 -- Every index document with its outcome and, as far as they can be read, its typed values.
 document_objects AS (
     SELECT doc_id, indexed_at,
-        CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT' THEN body END AS object
+        CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT'
+            -- DuckDB lets a trailing comma pass, which JSON does not.
+            AND NOT regexp_matches(regexp_replace(body, '"([^"\\]|\\.)*"', '0', 'g'), ',\s*[]}]')
+        THEN body END AS object
     FROM index_documents
 ), typed_documents AS (
     SELECT doc_id, indexed_at, object ->> 'path' AS path,
