@@ -1,33 +1,15 @@
-"""Small DataFrame helpers that the operators are written with.
+"""Small DataFrame helpers that the operators are written with."""
 
-Expressions are Spark SQL text throughout the library. They give the same plans as Column objects,
-and a deep expression reaches the JVM in one call instead of one call per node, which matters for
-jobs that plan anew in every streaming cycle.
-"""
-
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from windrow.functions.text import identifier
-
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def _named(expressions: dict[str, str]) -> list[str]:
-    return [f"{sql} AS {identifier(name)}" for name, sql in expressions.items()]
-
 
-def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
-    """Add new columns; each expression may use the ones before it."""
-    return frame.selectExpr("*", *_named(columns))
-
-
-def aggregate(frame: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
-    """Group by the expressions ``by`` and compute the named measures."""
-    return frame.groupBy(*map(F.expr, by)).agg(*map(F.expr, _named(measures)))
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its name in the mapping."""
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def computed_once(frame: DataFrame, *columns: str) -> DataFrame:
@@ -40,15 +22,13 @@ def computed_once(frame: DataFrame, *columns: str) -> DataFrame:
     return frame.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
-def observed(frame: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
-    """Attach whole-frame measures that the next action on the frame computes in passing."""
-    observation = Observation()
-    return frame.observe(observation, *map(F.expr, _named(measures))), observation
+def window_by(*keys: Column | str) -> WindowSpec:
+    """Like ``Window.partitionBy``, but with the keys' hash in front.
 
-
-def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a narrow join side of known row count, or leave it to a shuffle join if large."""
-    return F.broadcast(frame) if rows <= BROADCAST_ROW_LIMIT else frame
+    The groups are the same. Sorting is faster, since Spark decides most comparisons on the first
+    eight bytes of the first key, which addresses and names tend to share.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
 
 
 @contextmanager

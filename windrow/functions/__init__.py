@@ -1 +1 @@
-"""Scalar functions. Each takes Spark SQL expressions as text and returns one; none runs Python."""
+"""Column functions. All are built from Spark's own expressions; none runs Python per row."""

@@ -1,46 +1,50 @@
-"""Strict JSON parsing: exactly one object, and members checked by their JSON type."""
+"""Strict JSON parsing: a text must be exactly one object.
 
-from windrow.functions.text import literal
+Spark's JSON parsers stop after the first value and ignore what follows it, so two objects glued
+together, or one with junk behind it, would pass. Here the text is parsed as the middle one of three
+list items, between two *seals* that hold its own hash. Finding both seals in place proves, in the
+same pass, that the text was one value and nothing more.
+"""
 
-_STRICT_OPTIONS = """map(
-    'allowSingleQuotes', 'false',
-    'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'broken'
-)"""
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
-def parse_sealed(text: str, members: str) -> str:
-    """Parse ``text`` as the first element of a list whose second element is a hash of the text.
 
-    Spark's JSON parsers stop after the first value and ignore what follows it. Reaching the hash
-    proves, in the same pass, that the text was one value and nothing more. ``members`` is the
-    object's schema; :func:`sole_object` takes the result apart.
-    """
-    document = f"""concat('{{"items":[', {text}, ',{{"_seal":"', xxhash64({text}), '"}}]}}')"""
+def _hash(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def parse_sealed(text: Column, members: str) -> Column:
+    """Parse a sealed text as an object with the schema ``members``; see :func:`sole_object`."""
+    seal = F.concat(F.lit('{"_seal":"'), _hash(text), F.lit('"}'))
+    document = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
     schema = f"items ARRAY<STRUCT<{members}, _seal STRING>>, broken STRING"
-    return f"from_json({document}, {literal(schema)}, {_STRICT_OPTIONS})"
+    return F.from_json(document, schema, _STRICT)
 
 
-def sole_object(sealed: str, text: str) -> str:
+def sole_object(sealed: Column, text: Column) -> Column:
     """The object in a :func:`parse_sealed` result; null unless the text was one fitting object."""
-    return f"""CASE
-        WHEN {sealed}.broken IS NULL
-            AND array_size({sealed}.items) = 2
-            AND get({sealed}.items, 1)._seal = CAST(xxhash64({text}) AS STRING)
-        THEN get({sealed}.items, 0)
-    END"""
+    items, seal = sealed["items"], _hash(text)
+    intact = (F.get(items, 0)["_seal"] == seal) & (F.get(items, 2)["_seal"] == seal)
+    return F.when(sealed["broken"].isNull() & intact, F.get(items, 1))
 
 
-def is_absent(member: str) -> str:
+def is_absent(member: Column) -> Column:
     """Whether a ``VARIANT`` member is missing or JSON null."""
-    return f"({member} IS NULL OR is_variant_null({member}))"
+    return member.isNull() | F.is_variant_null(member)
 
 
-def string_value(member: str) -> str:
+def string_value(member: Column) -> Column:
     """A ``VARIANT`` member's text if it is a JSON string, else null."""
-    return f"IF(schema_of_variant({member}) = 'STRING', CAST({member} AS STRING), NULL)"
+    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
 
 
-def integer_value(member: str) -> str:
+def integer_value(member: Column) -> Column:
     """A ``VARIANT`` member's value if it is a 64-bit JSON number without fraction or exponent."""
-    return f"IF(schema_of_variant({member}) = 'BIGINT', CAST({member} AS BIGINT), NULL)"
+    return F.when(F.schema_of_variant(member) == "BIGINT", member.cast("bigint"))

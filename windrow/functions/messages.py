@@ -1,41 +1,41 @@
 """The two output formats: search-index documents and ``(user,sum)`` topic lines."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from windrow.functions.text import to_bigint
 
-# The timestamp of a document whose first batch had no batch minimum.
+# The timestamp of a document whose first batch had no batch minimum: the greatest 64-bit number.
 NO_TIMESTAMP = 9223372036854775807
 
 # The members of a document, in the order in which they are written. All values are strings.
 DOCUMENT_MEMBERS = ("path", "count", "key", "timestamp")
 
 
-def index_document() -> str:
+def index_document() -> Column:
     """The JSON document for a row that has the columns named in ``DOCUMENT_MEMBERS``."""
-    members = ", ".join(f"CAST(`{name}` AS STRING) AS `{name}`" for name in DOCUMENT_MEMBERS)
-    return f"to_json(struct({members}))"
+    members = [F.col(name).cast("string").alias(name) for name in DOCUMENT_MEMBERS]
+    return F.to_json(F.struct(*members))
 
 
-def topic_name(user: str) -> str:
+def topic_name(user: Column) -> Column:
     """A user as the topic spells it, where a missing name is the text ``null``."""
-    return f"coalesce({user}, 'null')"
+    return F.coalesce(user, F.lit("null"))
 
 
-def topic_line(user: str, total: str) -> str:
+def topic_line(user: Column, total: Column) -> Column:
     """The line ``(user,sum)``, with nothing escaped or padded."""
-    return f"concat('(', {topic_name(user)}, ',', CAST({total} AS STRING), ')')"
-
-
-def _after_last_comma(line: str) -> str:
-    return f"substring_index({line}, ',', -1)"
+    return F.concat(F.lit("("), topic_name(user), F.lit(","), total.cast("string"), F.lit(")"))
 
 
-def line_sum(line: str) -> str:
+def line_sum(line: Column) -> Column:
     """The sum of a topic line; null if the line is not valid."""
-    tail = _after_last_comma(line)
-    framed = f"startswith({line}, '(') AND endswith({line}, ')') AND contains({line}, ',')"
-    return f"IF({framed}, {to_bigint(f'left({tail}, length({tail}) - 1)')}, NULL)"
+    tail = F.substring_index(line, ",", -1)
+    framed = line.startswith("(") & line.endswith(")") & line.contains(",")
+    return F.when(framed, to_bigint(F.left(tail, F.length(tail) - 1)))
 
 
-def line_user(line: str) -> str:
+def line_user(line: Column) -> Column:
     """The user of a valid topic line. It ends at the last comma, as names may hold commas."""
-    return f"substr({line}, 2, length({line}) - length({_after_last_comma(line)}) - 2)"
+    tail = F.substring_index(line, ",", -1)
+    return F.substr(line, F.lit(2), F.length(line) - F.length(tail) - 2)

@@ -1,56 +1,24 @@
-"""Quoting, case-blind comparison and strict integer parsing."""
+"""Strict integer parsing. An integer text is an optional sign and ASCII digits, nothing else.
 
-_INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+A bare cast would accept padding, and is slow on text that it has to refuse.
+"""
 
-# The only character outside ASCII whose lower case is a plain ASCII letter.
-_KELVIN_SIGN = "\N{KELVIN SIGN}"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+_INTEGER = r"\A[+-]?[0-9]+\z"
 
-def literal(value: str) -> str:
-    """Quote any text as a SQL string; ``$`` is escaped since Spark expands ``${...}`` in SQL."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
-    return f"'{escaped}'"
 
+def is_integer(text: Column) -> Column:
+    """Whether ``text`` is an integer text of any length."""
+    return text.rlike(_INTEGER)
 
-def identifier(name: str) -> str:
-    """Quote a column name."""
-    return "`" + name.replace("`", "``") + "`"
 
+def to_int(text: Column) -> Column:
+    """The 32-bit value of an integer text, else null."""
+    return F.when(is_integer(text), text.try_cast("int"))
 
-def matches(text: str, pattern: str) -> str:
-    """Whether the Java regular expression ``pattern`` is found in ``text``."""
-    return f"({text} RLIKE {literal(pattern)})"
 
-
-def regex_character(character: str) -> str:
-    """A Java regular expression for exactly this character."""
-    plain = character.isascii() and (character.isalnum() or character == "/")
-    return character if plain else f"\\x{{{ord(character):x}}}"
-
-
-def equals_ignoring_case(text: str, value: str) -> str:
-    """Whether ``text`` equals the Python string ``value`` after lower-casing both.
-
-    An ASCII value is compared with a pattern, which gives up at the first differing character and
-    spares each executor the seconds it takes to load the Unicode case tables.
-    """
-    if not value.isascii():
-        return f"(lower({text}) = lower({literal(value)}))"
-    spelled = (f"[k{_KELVIN_SIGN}]" if c == "k" else regex_character(c) for c in value.lower())
-    pattern = r"(?i)\A" + "".join(spelled) + r"\z"
-    return f"({text} = {literal(value)} OR {matches(text, pattern)})"
-
-
-def is_integer(text: str) -> str:
-    """Whether ``text`` is an optional sign and ASCII digits, of any length, and nothing else."""
-    return matches(text, _INTEGER_PATTERN)
-
-
-def to_int(text: str) -> str:
-    """The 32-bit value of an integer text, else null. Unlike a cast, this refuses padding."""
-    return f"IF({is_integer(text)}, try_cast({text} AS INT), NULL)"
-
-
-def to_bigint(text: str) -> str:
+def to_bigint(text: Column) -> Column:
     """The 64-bit value of an integer text, else null."""
-    return f"IF({is_integer(text)}, try_cast({text} AS BIGINT), NULL)"
+    return F.when(is_integer(text), text.try_cast("bigint"))

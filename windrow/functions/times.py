@@ -1,57 +1,64 @@
 """Conversions between UTC timestamps and epoch seconds, whatever the session's time zone.
 
 Operators carry times as whole epoch seconds, in columns whose names end in ``_s``, and turn them
-into timestamps only for output.
+into timestamps only for output. All functions here take a column or its name.
 """
 
 from datetime import UTC, datetime
 
-from windrow.functions.text import matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
-_SECONDS_FROM_YEAR_ONE_TO_EPOCH = 62_135_596_800
+_EPOCH = datetime(1970, 1, 1)
+_YEAR_ONE_TO_EPOCH = int((_EPOCH - datetime.min).total_seconds())
 
 # An integer of absolute value below 10^10. Larger ones are milliseconds or junk.
-_EPOCH_SECONDS_PATTERN = r"\A[+-]?0*[0-9]{1,10}\z"
+_EPOCH_SECONDS = r"\A[+-]?0*[0-9]{1,10}\z"
 
 
-def timestamp_literal(moment: datetime) -> str:
-    """Quote a moment as a UTC timestamp; a naive one is taken to be UTC already."""
+def _column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
+
+
+def timestamp_literal(moment: datetime) -> Column:
+    """A moment as a UTC timestamp without zone; a naive one is taken to be UTC already."""
     if moment.tzinfo is not None:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
-def epoch_seconds(timestamp: str) -> str:
-    """A timestamp cut to whole epoch seconds.
+def epoch_seconds(timestamp: Column | str) -> Column:
+    """A timestamp without zone, cut to whole epoch seconds.
 
     Counting from year one keeps the interval positive, so times before 1970 are cut downwards too.
     """
-    return f"(CAST({timestamp} - {_YEAR_ONE} AS BIGINT) - {_SECONDS_FROM_YEAR_ONE_TO_EPOCH})"
+    since_year_one = _column(timestamp) - timestamp_literal(datetime.min)
+    return since_year_one.cast("bigint") - _YEAR_ONE_TO_EPOCH
 
 
-def from_seconds(seconds: str) -> str:
+def from_seconds(seconds: Column | str) -> Column:
     """The timestamp at the given epoch seconds."""
-    return f"timestampadd(SECOND, {seconds}, {_EPOCH})"
+    return F.timestamp_add("SECOND", seconds, timestamp_literal(_EPOCH))
 
 
-def from_millis(milliseconds: str) -> str:
+def from_millis(milliseconds: Column | str) -> Column:
     """The timestamp at the given epoch milliseconds."""
-    return f"timestampadd(MILLISECOND, {milliseconds}, {_EPOCH})"
+    return F.timestamp_add("MILLISECOND", milliseconds, timestamp_literal(_EPOCH))
 
 
-def window_of(seconds: str, length: int) -> str:
+def window_of(seconds: Column | str, length: int) -> Column:
     """The start, in epoch seconds, of the epoch-aligned window of ``length`` seconds."""
     if length <= 0:
         raise ValueError(f"a window must last at least one second, not {length}")
-    return f"({seconds} - pmod({seconds}, {length}))"
+    seconds = _column(seconds)
+    return seconds - F.pmod(seconds, F.lit(length))
 
 
-def parse_seconds(text: str) -> str:
+def parse_seconds(text: Column | str) -> Column:
     """Epoch seconds written as text, zero and negative ones included; null if unreadable."""
-    return f"IF({matches(text, _EPOCH_SECONDS_PATTERN)}, try_cast({text} AS BIGINT), NULL)"
+    text = _column(text)
+    return F.when(text.rlike(_EPOCH_SECONDS), text.try_cast("bigint"))

@@ -1,82 +1,90 @@
 """Request URI parsing as web servers do it.
 
 A URI is cut at its first ``#``. The path is what precedes the first ``?``, scheme and host
-included. Parameters are separated by ``&`` or ``;``; leading ``=`` signs and empty pieces are
-skipped, and a name without ``=`` has the empty value. Spark's ``parse_url`` does not fit: it
-rejects URIs with spaces or braces, does not decode, and does not know ``;``.
+included, and the query is what follows it. Parameters are separated by ``&`` or ``;``; leading
+``=`` signs and empty pieces are skipped, and a name without ``=`` has the empty value. Spark's
+``parse_url`` does not fit: it rejects URIs with spaces or braces, does not decode, and does not
+know ``;``.
 """
 
-from windrow.functions.text import literal, matches, regex_character
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _BROKEN_ESCAPE = "%(?![0-9A-Fa-f]{2})"
-_QUERY = r"\A[^?#]*+\?([^#]*)"
 _PARAMETER = "[^&;=][^&;]*"
-_SYNTAX_CHARACTERS = "%+&;=#"
-_REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
+_SYNTAX_CHARACTERS = frozenset("%+&;=#")
 
 
-def _unescape(text: str, without_escapes: str, form_encoded: str) -> str:
-    return f"""CASE
-        WHEN NOT contains({text}, '%') THEN {without_escapes}
-        WHEN NOT {matches(text, _BROKEN_ESCAPE)} THEN try_url_decode({form_encoded})
-    END"""
+def raw_path(uri: Column) -> Column:
+    """The path, still encoded."""
+    return F.substring_index(F.substring_index(uri, "?", 1), "#", 1)
+
 
+def raw_query(uri: Column) -> Column:
+    """The query, still encoded; empty if there is none."""
+    return F.substr(F.substring_index(uri, "#", 1), F.length(raw_path(uri)) + 2)
 
-def decode_path(text: str) -> str:
+
+def decode_path(text: Column) -> Column:
     """Resolve ``%XX`` escapes as UTF-8 and keep ``+``; null if a ``%`` lacks its two hex digits."""
-    return _unescape(text, text, f"replace({text}, '+', '%2B')")
+    return _unescape(text, text, F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def decode_component(text: str) -> str:
+def decode_component(text: Column) -> Column:
     """Decode a parameter's name or value: like a path, but ``+`` is a space."""
-    return _unescape(text, f"replace({text}, '+', ' ')", text)
+    return _unescape(text, F.replace(text, F.lit("+"), F.lit(" ")), text)
 
 
-def raw_path(uri: str) -> str:
-    """The path, still encoded."""
-    return f"substring_index(substring_index({uri}, '?', 1), '#', 1)"
+def _unescape(text: Column, if_plain: Column, form_encoded: Column) -> Column:
+    return F.when(~text.contains("%"), if_plain).when(
+        ~text.rlike(_BROKEN_ESCAPE), F.try_url_decode(form_encoded)
+    )
 
 
-def parameters(uri: str) -> str:
-    """All parameters in order, as ``array<struct<name, raw_value>>``.
+def parameters(query: Column) -> Column:
+    """All parameters of a raw query in order, as ``array<struct<name, raw_value>>``.
 
     Names are decoded, and pieces whose name cannot be decoded are left out.
     """
-    query = f"regexp_extract({uri}, {literal(_QUERY)}, 1)"
-    pieces = f"regexp_extract_all({query}, {literal(_PARAMETER)}, 0)"
-    return f"""filter(
-        transform(
-            transform({pieces}, piece -> split(piece, '=', 2)),
-            pair -> named_struct(
-                'name', {decode_component("pair[0]")},
-                'raw_value', coalesce(get(pair, 1), '')
-            )
-        ),
-        item -> item.name IS NOT NULL
-    )"""
 
+    def to_parameter(halves: Column) -> Column:
+        value = F.coalesce(F.get(halves, 1), F.lit(""))
+        return F.struct(decode_component(halves[0]).alias("name"), value.alias("raw_value"))
 
-def raw_value_by_column(uri: str, name: str) -> str:
-    """The first value, still encoded, of the parameter that the expression ``name`` names."""
-    return f"get(filter({parameters(uri)}, item -> item.name = {name}), 0).raw_value"
+    pieces = F.regexp_extract_all(query, F.lit(_PARAMETER), 0)
+    found = F.transform(F.transform(pieces, lambda piece: F.split(piece, "=", 2)), to_parameter)
+    return F.filter(found, lambda parameter: parameter["name"].isNotNull())
 
 
-def raw_value(uri: str, name: str) -> str:
-    """The first value, still encoded, of the parameter with this fixed name; null if absent.
+def raw_value_by_column(query: Column, name: Column) -> Column:
+    """Like :func:`raw_value`, for a name that differs from row to row."""
+    matching = F.filter(parameters(query), lambda parameter: parameter["name"] == name)
+    return F.get(matching, 0)["raw_value"]
 
-    One pattern covers every way to encode the name, so the other parameters are neither split nor
-    decoded. That is several times faster than :func:`raw_value_by_column`.
-    """
-    if not name or _REPLACEMENT_CHARACTER in name:
-        return raw_value_by_column(uri, literal(name))
-    any_spelling = "".join(map(_encodings_of, name))
-    pattern = rf"\A[^?#]*+\?(?:[^#]*?[&;])??=*+{any_spelling}(?:=([^&;#]*+)|(?![^&;#]))"
-    return f"get(regexp_extract_all({uri}, {literal(pattern)}, 1), 0)"
 
+def raw_value(query: Column, name: str) -> Column:
+    """The first value, still encoded, of the named parameter in a raw query; null if absent.
 
-def _encodings_of(character: str) -> str:
-    encodings = [] if character in _SYNTAX_CHARACTERS else [regex_character(character)]
+    One pattern covers every way to encode the name, so the other parameters are neither split nor
+    decoded. A query that opens with the plain name, as most do, needs no pattern at all.
+    """
+    if not name or "\N{REPLACEMENT CHARACTER}" in name:
+        return raw_value_by_column(query, F.lit(name))
+    any_spelling = "".join(map(_spellings, name))
+    pattern = rf"(?:\A|[&;])=*+{any_spelling}(?:=([^&;]*+)|(?![^&;]))"
+    anywhere = F.get(F.regexp_extract_all(query, F.lit(pattern), 1), 0)
+    if _SYNTAX_CHARACTERS.intersection(name):
+        return anywhere
+    first_piece = F.substring_index(F.substring_index(query, "&", 1), ";", 1)
+    leading = F.substr(first_piece, F.lit(len(name) + 2))
+    return F.when(query.startswith(f"{name}="), leading).otherwise(anywhere)
+
+
+def _spellings(character: str) -> str:
+    """A Java regular expression for all ways to write a character in a parameter's name."""
+    ways = ["(?i:" + "".join(f"%{byte:02x}" for byte in character.encode()) + ")"]
+    if character not in _SYNTAX_CHARACTERS:
+        ways.append(f"\\x{{{ord(character):x}}}")
     if character == " ":
-        encodings.append(r"\+")
-    encodings.append("(?i:" + "".join(f"%{byte:02x}" for byte in character.encode()) + ")")
-    return "(?:" + "|".join(encodings) + ")"
+        ways.append(r"\+")
+    return f"(?:{'|'.join(ways)})"

@@ -4,12 +4,12 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from windrow.frames import observed
 from windrow.functions.times import MINUTE
 from windrow.operators.counts import count_for_jobs, tally_hits
 from windrow.operators.edits import DEFAULT_WINDOW_SECONDS, user_sums
-from windrow.operators.hits import Target, extract_hits
+from windrow.operators.hits import DEFAULT_PARAMETER, Target, extract_hits
 from windrow.operators.quality import require_clean
 from windrow.operators.windows import with_window_end
 from windrow.sinks.tables import replace_days, write_table
@@ -22,8 +22,8 @@ DayRange = tuple[date, date]
 
 def _store_days(windows: DataFrame, seconds: int, table: str, days: DayRange | None) -> DataFrame:
     if days:
-        first, last = days
-        windows = windows.where(f"CAST(window_start AS DATE) BETWEEN DATE '{first}' AND DATE '{last}'")
+        first, last = (F.lit(day.isoformat()).cast("date") for day in days)
+        windows = windows.where(F.col("window_start").cast("date").between(first, last))
     return replace_days(with_window_end(windows, seconds), table)
 
 
@@ -56,7 +56,7 @@ def backfill_edit_sums(
     window_seconds: int = DEFAULT_WINDOW_SECONDS,
     days: DayRange | None = None,
 ) -> DataFrame:
-    """Recompute users' byte sums by edit time, replacing days as :func:`backfill_hit_counts` does."""
+    """Recompute users' byte sums by edit time, replacing days like :func:`backfill_hit_counts`."""
     sums = user_sums(edits.checked_table(), window_seconds)
     return _store_days(sums, window_seconds, table, days)
 
@@ -69,17 +69,18 @@ def run_submitted_jobs(
     *,
     window_seconds: int = MINUTE,
 ) -> DataFrame:
-    """Count for every submitted job into a table partitioned by job, and return the table.
+    """Count for every submitted job into a new table partitioned by job, and return the table.
 
     A job without a parameter counts by ``id``. A job without a path is listed in ``refusals``.
     """
-    refused = job_args.where("path_arg IS NULL").selectExpr("*", "'path is required' AS reason")
-    refused, tally = observed(refused, jobs="count(*)")
-    write_table(refused, refusals)
-    if tally.get["jobs"]:
-        log.warning("refused %d submitted job(s), listed in %s", tally.get["jobs"], refusals)
-
-    jobs = job_args.where("path_arg IS NOT NULL").selectExpr(
-        "job_id", "path_arg AS job_path", f"coalesce(key_arg, '{Target.parameter}') AS parameter"
+    has_path = F.isnotnull("path_arg")
+    refused = job_args.where(~has_path).withColumn("reason", F.lit("path is required"))
+    if n_refused := write_table(refused, refusals).count():
+        log.warning("refused %d submitted job(s), listed in %s", n_refused, refusals)
+
+    jobs = job_args.where(has_path).select(
+        "job_id",
+        F.col("path_arg").alias("job_path"),
+        F.coalesce("key_arg", F.lit(DEFAULT_PARAMETER)).alias("parameter"),
     )
     return write_table(count_for_jobs(batches, jobs, window_seconds), table, "job_id")

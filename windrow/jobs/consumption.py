@@ -1,33 +1,23 @@
-"""Jobs about read positions: resetting them, resuming from them, replaying and catching up."""
+"""Jobs about a consumer group's read positions: moving them, and resuming from them."""
 
-import time
 import uuid
-from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windrow import schemas, storage
-from windrow.frames import aggregate, broadcast_if_small, derive
-from windrow.functions.text import literal
-from windrow.functions.times import HOUR, MINUTE, from_seconds, timestamp_literal, window_of
-from windrow.operators.batches import redeliveries, with_batch_figures
+from windrow.functions.times import MINUTE, timestamp_literal
 from windrow.operators.consumers import plan_reset
-from windrow.operators.counts import (
-    TALLY_MERGE,
-    TALLY_SCHEMA,
-    WINDOW_KEY,
-    WINDOW_KEY_SCHEMA,
-    count_hits,
-    tally_hits,
-)
+from windrow.operators.counts import TALLY_SCHEMA, WINDOW_KEY, tally_hits, tally_merge
 from windrow.operators.hits import Target, extract_hits
-from windrow.sinks.destination import Folder
+from windrow.scratch import materialize
 from windrow.sinks.keyed import KeyedTable
-from windrow.sinks.tables import publish_once
 from windrow.sources.files import FileSource
-from windrow.sources.positions import FromCheckpoint, FromTime, read_log_batches
-from windrow.streaming.run import Cycle, StreamRun, finish, stop_when
+from windrow.sources.positions import FromCheckpoint, read_log_batches
+from windrow.streaming.run import StreamRun, finish
+
+_RANGE_SCHEMA = "shard BIGINT, low BIGINT, high BIGINT"
 
 
 class PositionTable:
@@ -52,8 +42,8 @@ class PositionTable:
 
     def store(self, group: str, positions: DataFrame, label: str) -> None:
         """Set a group's ``cursor_pos`` for the shards given; all other rows stay as they are."""
-        now = timestamp_literal(datetime.now(UTC))
-        self._table.upsert(derive(positions, consumer_group=literal(group), updated_at=now), label)
+        stamp = {"consumer_group": F.lit(group), "updated_at": timestamp_literal(datetime.now(UTC))}
+        self._table.upsert(positions.withColumns(stamp), label)
 
 
 def reset_positions(
@@ -67,140 +57,58 @@ def reset_positions(
 ) -> DataFrame:
     """Move a group to ``moment`` on the lowest listed shard, or on all, and return what changed."""
     planned = plan_reset(batches, shards, positions.read(), group, moment, all_shards=all_shards)
-    plan = storage.materialize(planned, "reset").rows
-    moved = plan.where("was_reset AND NOT new_cursor <=> old_cursor")
-    label = f"reset-{uuid.uuid4().hex}"
-    positions.store(group, moved.selectExpr("shard", "new_cursor AS cursor_pos"), label)
+    plan = materialize(planned, "reset").rows
+    old, new = F.col("old_cursor"), F.col("new_cursor")
+    moved = plan.where(~new.eqNullSafe(old)).select("shard", new.alias("cursor_pos"))
+    positions.store(group, moved, f"reset-{uuid.uuid4().hex}")
     return plan
 
 
-def tally_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that :func:`resume_counts` adds to; a window may be fed by several runs."""
-    return KeyedTable(spark, path, TALLY_SCHEMA, WINDOW_KEY, TALLY_MERGE)
-
-
-def resume_counts(
-    logs: FileSource,
-    target: Target,
-    positions: PositionTable,
-    group: str,
-    counts: KeyedTable,
-    work_folder: str,
-    *,
-    window_seconds: int = MINUTE,
-) -> bool:
-    """Count what a group has not read, then store its new positions; false if nothing was unread.
+class ResumedCounts:
+    """Counts that grow run by run, each run taking what a consumer group has not read yet.
 
-    A run first records in ``work_folder`` the range of cursors it takes from each shard. If it
-    dies before storing the positions, the next call finishes that same range from the stream's
-    checkpoint, so no batch is counted twice or skipped even if more have landed meanwhile.
+    A run first notes the range of cursors that it takes from each shard, then counts, and only then
+    stores the new positions. If it dies in between, the next call finishes that same range, so no
+    batch is counted twice or skipped even if more have landed meanwhile.
     """
-    spark = logs.spark
-    runs = [name for name in storage.names_in(spark, f"{work_folder}/ranges") if name[0].isdigit()]
-    if runs and not positions.has(runs[-1]):
-        label = runs[-1]
-    else:
-        unread = read_log_batches(logs, FromCheckpoint(positions.read(), group))
-        if unread.isEmpty():
-            return False
-        label = f"{len(runs):010d}-{uuid.uuid4().hex}"
-        wanted = aggregate(unread, ["shard"], low="min(cursor_pos)", high="max(cursor_pos)")
-        publish_once(wanted, f"{work_folder}/ranges", label)
-
-    range_schema = "shard BIGINT, low BIGINT, high BIGINT"
-    ranges = FileSource(spark, f"{work_folder}/ranges/{label}", range_schema).table()
-    taken = logs.stream().join(ranges, "shard").where("cursor_pos BETWEEN low AND high")
-    hits = extract_hits(taken, target).selectExpr("batch_id", "path", "key", "event_s", "batch_min_s")
-    run = StreamRun(f"{work_folder}/checkpoints/{label}", drain=True)
-    finish(run.merge_partials(hits, lambda new: tally_hits(new, window_seconds), counts))
-    positions.store(group, ranges.selectExpr("shard", "high + 1 AS cursor_pos"), label)
-    return True
-
 
-def origin_count_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A count table whose rows say whether the ``first`` run or a ``replay`` wrote them."""
-    return KeyedTable(spark, path, f"{WINDOW_KEY_SCHEMA}, count BIGINT, origin STRING", WINDOW_KEY)
+    def __init__(self, spark: SparkSession, path: str, window_seconds: int = MINUTE):
+        self._spark, self._seconds = spark, window_seconds
+        self._ranges, self._checkpoints = f"{path}/ranges", f"{path}/checkpoints"
+        self._table = KeyedTable(spark, f"{path}/counts", TALLY_SCHEMA, WINDOW_KEY, tally_merge())
 
-
-def load_first_counts(batches: DataFrame, target: Target, table: KeyedTable) -> None:
-    """Fill an :func:`origin_count_table` from all batches, redelivered ones included."""
-    table.upsert(derive(count_hits(extract_hits(batches, target)), origin="'first'"), "first")
-
-
-def replay_counts(logs: FileSource, target: Target, table: KeyedTable, moment: datetime) -> None:
-    """Stream the first deliveries from ``moment`` on again and replace the windows they cover.
-
-    Windows that start before the moment would be incomplete and are left alone. The replay has a
-    checkpoint of its own, so it does not disturb a live job, and repeating it changes nothing.
-    """
-    stored = logs.table()
-    (last_batch_id,) = stored.selectExpr("max(batch_id)").first()
-    if last_batch_id is None:
-        return
-    repeats = storage.materialize(redeliveries(stored), "redeliveries", rows="count(*)")
-    repeat_ids = broadcast_if_small(repeats.rows.selectExpr("batch_id"), repeats.measures["rows"])
-    batches = (
-        read_log_batches(logs, FromTime(moment), stream=True)
-        .where(f"batch_id <= {last_batch_id}")
-        .join(repeat_ids, "batch_id", "left_anti")
-    )
-    counts = count_hits(extract_hits(batches, target))
-    complete = counts.where(f"window_start >= {timestamp_literal(moment)}")
-    run = StreamRun(storage.scratch_folder(logs.spark, "replay"), drain=True)
-    finish(run.upsert_changes(derive(complete, origin="'replay'"), table))
-    repeats.discard()
-
-
-@dataclass(frozen=True)
-class CatchUp:
-    """Works off a backlog at a limited pace, recording in ``table`` what each cycle took."""
-
-    logs: FileSource
-    table: str
-    checkpoint: str
-    pause_seconds: float = 1
-
-    _SCHEMA = """
-        shard BIGINT, hour_start TIMESTAMP_NTZ, batches BIGINT, n_groups BIGINT, logs BIGINT,
-        last_cursor BIGINT, cycle STRING
-    """
-    _VOLUMES = ("batches", "n_groups", "logs")
-
-    def run(self, max_cycles: int | None = None) -> None:
-        """Take the source's ``files_per_cycle`` at a time until the backlog is empty.
-
-        With ``max_cycles`` the job stops in mid-backlog, and the next call goes on from there.
-        """
-        done: list[int] = []
-
-        def record(batches: DataFrame, cycle: Cycle) -> None:
-            if done:
-                time.sleep(self.pause_seconds)
-            figures = aggregate(
-                batches,
-                ["shard", f"{from_seconds(window_of('ingest_s', HOUR))} AS hour_start"],
-                batches="count(*)",
-                n_groups="sum(n_groups)",
-                logs="sum(n_logs)",
-                last_cursor="max(cursor_pos)",
-            )
-            Folder(self.table).publish(figures, cycle.label)
-            done.append(cycle.number)
-
-        sizes = with_batch_figures(self.logs.stream()).selectExpr(
-            "shard", "cursor_pos", "ingest_s", "n_groups", "n_logs"
+    def run(self, logs: FileSource, target: Target, positions: PositionTable, group: str) -> bool:
+        """Work off what is unread; if nothing is, write nothing and return false."""
+        label = self._unfinished_run(positions) or self._begin_run(logs, positions, group)
+        if label is None:
+            return False
+        ranges = self._spark.read.schema(_RANGE_SCHEMA).parquet(f"{self._ranges}/{label}")
+        in_range = F.col("cursor_pos").between(F.col("low"), F.col("high"))
+        hits = extract_hits(logs.stream().join(ranges, "shard").where(in_range), target)
+        query = StreamRun(f"{self._checkpoints}/{label}", drain=True).merge_partials(
+            hits.select("batch_id", "path", "key", "event_s", "batch_min_s"),
+            lambda new: tally_hits(new, self._seconds),
+            self._table,
         )
-        query = StreamRun(self.checkpoint, drain=True).each_cycle(sizes, record)
-        stop_when(query, lambda: max_cycles is not None and len(done) >= max_cycles)
+        finish(query)
+        positions.store(group, ranges.withColumn("cursor_pos", F.col("high") + 1), label)
+        return True
 
-    def throughput(self) -> DataFrame:
-        """Batches, groups, logs and the greatest cursor per shard and hour of ingest."""
-        return self._summed(["shard", "hour_start"], last_cursor="max(last_cursor)")
+    def read(self) -> DataFrame:
+        """The ``count`` and ``timestamp`` per window, path and key, over all runs."""
+        return self._table.read().drop("first_batch_id")
 
-    def intake(self) -> DataFrame:
-        """Batches, groups and logs per cycle."""
-        return self._summed(["cycle"])
+    def _unfinished_run(self, positions: PositionTable) -> str | None:
+        runs = storage.names_in(self._spark, self._ranges)
+        return runs[-1] if runs and not positions.has(runs[-1]) else None
 
-    def _summed(self, by: list[str], **more: str) -> DataFrame:
-        figures = FileSource(self.logs.spark, self.table, self._SCHEMA).table()
-        return aggregate(figures, by, **{name: f"sum({name})" for name in self._VOLUMES}, **more)
+    def _begin_run(self, logs: FileSource, positions: PositionTable, group: str) -> str | None:
+        unread = read_log_batches(logs, FromCheckpoint(positions.read(), group))
+        if unread.isEmpty():
+            return None
+        label = f"{len(storage.names_in(self._spark, self._ranges)):010d}-{uuid.uuid4().hex}"
+        ranges = unread.groupBy("shard").agg(
+            F.min("cursor_pos").alias("low"), F.max("cursor_pos").alias("high")
+        )
+        storage.publish_once(ranges, f"{self._ranges}/{label}")
+        return label

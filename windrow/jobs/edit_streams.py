@@ -1,47 +1,40 @@
 """Streaming jobs on page edits: byte sums under three notions of time, and deduplication."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from windrow.frames import derive
 from windrow.functions.messages import topic_line
 from windrow.functions.times import epoch_seconds
 from windrow.operators.edits import (
     DEFAULT_WINDOW_SECONDS,
-    SUM_MEASURES,
     earliest_receipt,
     first_receipts,
+    sum_measures,
+    wide_diff,
     with_edit_time,
 )
 from windrow.operators.windows import closing_tumbling, with_watermark
 from windrow.sinks.destination import Destination
 from windrow.sinks.keyed import KeyedTable
 from windrow.sources.files import FileSource
-from windrow.streaming.clocks import (
-    CYCLE_TIME,
-    FASTEST_WATERMARK,
-    NEVER_SECONDS,
-    EndOfInput,
-    ticked_tumbling,
-    wall_clock_ticks,
-)
+from windrow.streaming import clocks
 from windrow.streaming.run import StreamRun, finish
 
 # A message has a value and no key. The other columns are for readers of a folder.
 MESSAGE_SCHEMA = "window_start TIMESTAMP_NTZ, user_name STRING, sum_diff BIGINT, value STRING"
 SUM_SCHEMA = "window_start TIMESTAMP_NTZ, user_name STRING, edits BIGINT, sum_diff BIGINT"
 
-_KEPT_COLUMNS = ("edit_time", "user_name", "title", "byte_diff")
-
 
-def _timed(edits: DataFrame, time_s: str) -> DataFrame:
-    return edits.selectExpr("user_name", "byte_diff", f"{time_s} AS event_s")
+def _messages(timed: DataFrame, ticks: DataFrame, seconds: int, delay_seconds: int) -> DataFrame:
+    edits = timed.select("user_name", "byte_diff", "event_s")
+    measures = {"sum_diff": F.sum(wide_diff())}
+    sums = clocks.ticked_tumbling(edits, ticks, seconds, ["user_name"], measures, delay_seconds)
+    return sums.withColumn("value", topic_line(F.col("user_name"), F.col("sum_diff")))
 
 
-def _messages(edits: DataFrame, ticks: DataFrame, seconds: int, delay_seconds: int) -> DataFrame:
-    measures = {"sum_diff": SUM_MEASURES["sum_diff"]}
-    sums = ticked_tumbling(edits, ticks, seconds, ["user_name"], measures, delay_seconds)
-    return derive(sums, value=topic_line("user_name", "sum_diff"))
+def _by_arrival(edits: DataFrame) -> DataFrame:
+    return edits.withColumn("event_s", epoch_seconds("received_at"))
 
 
 def start_arrival_sums(
@@ -50,25 +43,24 @@ def start_arrival_sums(
     run: StreamRun,
     *,
     window_seconds: int = DEFAULT_WINDOW_SECONDS,
-    grace_seconds: int = 0,
+    delay_seconds: int = 0,
 ) -> StreamingQuery:
     """Publish one ``(user,sum)`` line per user and window of ``received_at``.
 
-    A live run closes a window when an edit arrives ``grace_seconds`` after its end; set a grace if
+    A live run closes a window when an edit arrives ``delay_seconds`` after its end; set a delay if
     several collectors land files out of step. A draining run takes the input to be complete: it
     closes no window before the input ends, and then all of them, so files may come in any order.
     """
-    arrival = epoch_seconds("received_at")
-    end = EndOfInput(edits.spark, f"{run.checkpoint}/end_of_input")
-    delay_seconds = NEVER_SECONDS if run.drain else grace_seconds
-    lines = _messages(_timed(edits.stream(), arrival), end.ticks, window_seconds, delay_seconds)
+    end = clocks.EndOfInput(edits.spark, f"{run.checkpoint}/end_of_input")
+    delay = clocks.NEVER_SECONDS if run.drain else delay_seconds
+    lines = _messages(_by_arrival(edits.stream()), end.ticks, window_seconds, delay)
     if run.drain:
-        complete = _timed(edits.table(), arrival)
+        complete = _by_arrival(edits.table())
         if edits.files_per_cycle is not None:
             # The closing tick must not be read before the last of the edits.
-            finish(run.start(lines, topic.stream_writer, FASTEST_WATERMARK))
+            finish(run.start(lines, topic.stream_writer, clocks.FASTEST_WATERMARK))
         end.declare(complete, window_seconds)
-    return run.start(lines, topic.stream_writer, FASTEST_WATERMARK)
+    return run.start(lines, topic.stream_writer, clocks.FASTEST_WATERMARK)
 
 
 def start_wall_clock_sums(
@@ -85,9 +77,10 @@ def start_wall_clock_sums(
     """
     if run.drain:
         raise ValueError("wall-clock windows need a live run: a drain would end before they do")
-    ticks = wall_clock_ticks(edits.sparkSession)
-    lines = _messages(_timed(edits, CYCLE_TIME), ticks, window_seconds, delay_seconds=0)
-    return run.start(lines, topic.stream_writer, FASTEST_WATERMARK)
+    ticks = clocks.wall_clock_ticks(edits.sparkSession)
+    timed = clocks.with_wall_clock(edits.select("user_name", "byte_diff"))
+    lines = _messages(timed, ticks, window_seconds, delay_seconds=0)
+    return run.start(lines, topic.stream_writer, clocks.FASTEST_WATERMARK)
 
 
 def start_edit_time_sums(
@@ -100,26 +93,35 @@ def start_edit_time_sums(
 ) -> StreamingQuery:
     """Append each user's sums per window of edit time, waiting ``delay_seconds`` for late edits."""
     timed = with_watermark(with_edit_time(edits), delay_seconds)
-    sums = closing_tumbling(timed, window_seconds, ["user_name"], SUM_MEASURES)
-    return run.start(sums, destination.stream_writer)
+    sums = closing_tumbling(timed, window_seconds, ["user_name"], sum_measures())
+    lines = sums.withColumn("value", topic_line(F.col("user_name"), F.col("sum_diff")))
+    return run.start(lines, destination.stream_writer)
+
 
+class DistinctEdits:
+    """A table with each edit once, as first received, however late or changed its repeats are.
+
+    ``dropDuplicates`` would keep an arbitrary receipt within a cycle, and every id in its state.
+    """
 
-def distinct_edit_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that :func:`start_edit_deduplication` keeps; an edit's earliest receipt wins."""
-    schema = """
+    _VALUES = ("edit_time", "user_name", "title", "byte_diff")
+    _SCHEMA = """
         edit_id BIGINT, received_at TIMESTAMP_NTZ, edit_time TIMESTAMP_NTZ,
         user_name STRING, title STRING, byte_diff INT
     """
-    return KeyedTable(spark, path, schema, ["edit_id"], earliest_receipt(*_KEPT_COLUMNS))
-
-
-def start_edit_deduplication(edits: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
-    """Keep each edit once, as first received, however late or changed its repeats are.
 
-    ``dropDuplicates`` would keep an arbitrary receipt within a cycle, and every id in its state.
-    """
-    return run.merge_partials(
-        edits.selectExpr("edit_id", "received_at", *_KEPT_COLUMNS),
-        lambda new: first_receipts(new, *_KEPT_COLUMNS),
-        table,
-    )
+    def __init__(self, spark: SparkSession, path: str):
+        earliest = earliest_receipt(*self._VALUES)
+        self._table = KeyedTable(spark, path, self._SCHEMA, ["edit_id"], earliest)
+
+    def start(self, edits: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Start taking in a stream of edits, in any order."""
+        return run.merge_partials(
+            edits.select("edit_id", "received_at", *self._VALUES),
+            lambda new: first_receipts(new, *self._VALUES),
+            self._table,
+        )
+
+    def read(self) -> DataFrame:
+        """One row per ``edit_id``."""
+        return self._table.read()

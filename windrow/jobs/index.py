@@ -2,46 +2,33 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from windrow import storage
-from windrow.frames import aggregate, cached, derive, observed
-from windrow.functions.times import MINUTE, epoch_seconds, window_of
-from windrow.operators.batches import ARRIVAL_ORDER, OPENS_BATCH
-from windrow.operators.counts import (
-    TALLY_MERGE,
-    TALLY_SCHEMA,
-    WINDOW_KEY,
-    WINDOW_KEY_SCHEMA,
-    tally_hits,
-    to_documents,
-)
-from windrow.operators.hits import IS_BAD, IS_HIT, Target, judge_logs
-from windrow.operators.quality import IS_FATAL, FatalBatchError
-from windrow.operators.watermarks import OFFER, timely_hits
+from windrow.frames import named
+from windrow.functions.times import MINUTE, epoch_seconds
+from windrow.operators.batches import ARRIVAL_ORDER, opens_batch, with_sizes
+from windrow.operators.counts import TALLY_SCHEMA, WINDOW_KEY, tally_hits, tally_merge, to_documents
+from windrow.operators.hits import Target, is_bad, is_hit, judge_logs
+from windrow.operators.quality import FatalBatchError, is_fatal
+from windrow.operators.watermarks import offer, timely_hits
+from windrow.scratch import materialize
 from windrow.sinks.destination import Destination
 from windrow.streaming.carried import CarriedTable
 from windrow.streaming.run import Cycle, StreamRun
 
 log = logging.getLogger(__name__)
 
-DOCUMENT_SCHEMA = f"""
-    {WINDOW_KEY_SCHEMA}, count BIGINT, timestamp BIGINT, document STRING, doc_id STRING
-"""
-REPORT_SCHEMA = """
-    batch_id BIGINT, shard BIGINT, raw_log_count BIGINT, batch_min_ms BIGINT,
-    hits BIGINT, bad_logs BIGINT, fatal BOOLEAN, offer_s BIGINT
+DOCUMENT_SCHEMA = """
+    window_start TIMESTAMP_NTZ, path STRING, key INT, count BIGINT, timestamp BIGINT,
+    document STRING, doc_id STRING
 """
 
-_CYCLE_TOTALS = {
-    "batches": "count(*)",
-    "logs": "sum(raw_log_count)",
-    "bad_logs": "sum(bad_logs)",
-    "offer_s": "max(offer_s)",
-    "fatal_batch_id": "min(IF(fatal, batch_id, NULL))",
-}
+# The hit that set the watermark is in a window that is still open, so those can always carry it.
+_OPEN_WINDOW_SCHEMA = f"{TALLY_SCHEMA}, watermark_s BIGINT"
 
 
 @dataclass(frozen=True)
@@ -59,77 +46,74 @@ class IndexJob:
 
     target: Target
     index: Destination
-    reports: str
+    reports: Destination
     run: StreamRun
     window_seconds: int = MINUTE
     strict: bool = False
 
     def start(self, batches: DataFrame) -> StreamingQuery:
         """Start the job on a stream of log batches."""
-        logs = judge_logs(batches, self.target, keep_empty=True)
-        fatal = IS_FATAL if self.strict else "false"
-        relevant = logs.where(f"{IS_HIT} OR {IS_BAD} OR {OPENS_BATCH} OR {fatal}").selectExpr(
-            *ARRIVAL_ORDER,
-            "shard",
-            "n_logs",
-            "batch_min_s",
-            "path",
-            "key",
-            "event_s",
-            f"{IS_HIT} AS is_hit",
-            f"{IS_BAD} AS is_bad",
-            f"{fatal} AS fatal",
-        )
-        return self.run.each_cycle(relevant, self._run_cycle)
-
-    def _run_cycle(self, logs: DataFrame, cycle: Cycle) -> None:
-        # The hit that set the watermark is in a window that is still open, so the open windows
-        # can always carry it.
-        state = CarriedTable(
-            f"{self.run.checkpoint}/open_windows", f"{TALLY_SCHEMA}, watermark_s BIGINT"
-        )
-        still_open = state.before(logs.sparkSession, cycle)
-        carried = still_open.first() if still_open else None
-        before_s = carried.watermark_s if carried else None
-
-        with cached(logs):
-            offer_s = self._report(logs, cycle)
-            after_s = max((s for s in (before_s, offer_s) if s is not None), default=None)
-            hits = logs.where(f"is_hit AND NOT {self._is_closed('event_s', before_s)}")
-            with timely_hits(hits, self.window_seconds) as timely:
-                tallies = tally_hits(timely, self.window_seconds)
-                if carried:
-                    both = tallies.unionByName(still_open.drop("watermark_s"))
-                    tallies = aggregate(both, WINDOW_KEY, **TALLY_MERGE)
-                closed = self._is_closed(epoch_seconds("window_start"), after_s)
-                watermark = f"CAST({'NULL' if after_s is None else after_s} AS BIGINT)"
-                with cached(tallies):
-                    self.index.publish(to_documents(tallies.where(closed)), cycle.label)
-                    state.save(derive(tallies.where(f"NOT {closed}"), watermark_s=watermark), cycle)
-
-    def _is_closed(self, seconds: str, watermark_s: int | None) -> str:
-        if watermark_s is None:
-            return "false"
-        return f"({window_of(seconds, self.window_seconds)} <= {watermark_s - self.window_seconds})"
-
-    def _report(self, logs: DataFrame, cycle: Cycle) -> int | None:
-        """Write the cycle's batch reports and return the greatest watermark it offers."""
-        batches = aggregate(
-            logs,
-            ["batch_id", "shard", "n_logs AS raw_log_count", "batch_min_s * 1000 AS batch_min_ms"],
-            hits="count_if(is_hit)",
-            bad_logs="count_if(is_bad)",
-            fatal="bool_or(fatal)",
-            offer_s=f"max(IF(is_hit, {OFFER}, NULL))",
-        )
-        spark, name = logs.sparkSession, f"cycle={cycle.label}"
-        if storage.exists(spark, f"{self.reports}/{name}"):
-            return batches.selectExpr(_CYCLE_TOTALS["offer_s"]).first()[0]
-        batches, observation = observed(batches, **_CYCLE_TOTALS)
-        with storage.publishing(spark, self.reports, name) as pending:
-            batches.write.parquet(pending)
-            totals = observation.get
-            if totals["fatal_batch_id"] is not None:
-                raise FatalBatchError(totals["fatal_batch_id"])
-        log.info("cycle %d: %s", cycle.number, totals)
-        return totals["offer_s"]
+        roles = {
+            "is_hit": is_hit(),
+            "is_bad": is_bad(),
+            "is_fatal": is_fatal() if self.strict else F.lit(False),
+            "opens_batch": opens_batch(),
+        }
+        kept = [*ARRIVAL_ORDER, "shard", "n_logs", "batch_min_s", "path", "key", "event_s"]
+        logs = judge_logs(with_sizes(batches), self.target, keep_empty=True)
+        relevant = logs.select(*kept, *named(roles)).where(F.greatest(*roles))
+        open_windows = CarriedTable(f"{self.run.checkpoint}/open_windows", _OPEN_WINDOW_SCHEMA)
+        return self.run.each_cycle(relevant, partial(self._run_cycle, open_windows))
+
+    def _run_cycle(self, open_windows: CarriedTable, logs: DataFrame, cycle: Cycle) -> None:
+        totals = {
+            "batches": F.count_if("opens_batch"),
+            "hits": F.count_if("is_hit"),
+            "bad_logs": F.count_if("is_bad"),
+            "offer_s": F.max(F.when(F.col("is_hit"), offer())),
+            "fatal_batch_id": F.min(F.when(F.col("is_fatal"), F.col("batch_id"))),
+        }
+        with materialize(logs, "cycle", **totals) as stored:
+            if (batch_id := stored.measures["fatal_batch_id"]) is not None:
+                raise FatalBatchError(batch_id)
+            log.info("cycle %d: %s", cycle.number, stored.measures)
+            self.reports.publish(_batch_reports(stored.rows), cycle.label)
+            hits = stored.rows.where("is_hit")
+            self._count(hits, stored.measures["offer_s"], open_windows, cycle)
+
+    def _count(
+        self, hits: DataFrame, offer_s: int | None, open_windows: CarriedTable, cycle: Cycle
+    ) -> None:
+        """Publish the windows that this cycle closes, and carry on the others."""
+        carried = open_windows.before(hits.sparkSession, cycle)
+        # Event times are positive, so a watermark of 0 is as good as none.
+        before_s = max((row.watermark_s for row in carried.take(1)), default=0) if carried else 0
+        after_s = max(before_s, offer_s or 0)
+
+        def tallies(new_hits: DataFrame, *, closed: bool) -> DataFrame:
+            wanted = self._is_closed(F.col("event_s"), after_s) == closed
+            new = tally_hits(new_hits.where(wanted), self.window_seconds)
+            if not carried:
+                return new
+            old = carried.where(self._is_closed(epoch_seconds("window_start"), after_s) == closed)
+            both = new.unionByName(old.drop("watermark_s"))
+            return both.groupBy(*WINDOW_KEY).agg(*named(tally_merge()))
+
+        candidates = hits.where(~self._is_closed(F.col("event_s"), before_s))
+        with timely_hits(candidates, self.window_seconds) as timely:
+            self.index.publish(to_documents(tallies(timely, closed=True)), cycle.label)
+        watermark = F.lit(after_s).cast("bigint")
+        open_windows.save(tallies(hits, closed=False).withColumn("watermark_s", watermark), cycle)
+
+    def _is_closed(self, time_s: Column, watermark_s: int) -> Column:
+        """Whether a time's window ends at or before the watermark."""
+        return time_s < watermark_s - watermark_s % self.window_seconds
+
+
+def _batch_reports(logs: DataFrame) -> DataFrame:
+    figures = {"raw_log_count": F.col("n_logs"), "batch_min_ms": F.col("batch_min_s") * 1000}
+    return (
+        logs.where(F.col("opens_batch") | F.col("is_bad"))
+        .groupBy("batch_id", "shard", *named(figures))
+        .agg(F.count_if("is_bad").alias("bad_logs"))
+    )

@@ -1,13 +1,15 @@
 """Loading raw input into typed tables. What does not fit is quarantined with its raw text."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windrow import schemas
-from windrow.frames import aggregate, cached, derive
 from windrow.functions.messages import DOCUMENT_MEMBERS
 from windrow.operators import decoding
 from windrow.operators.batches import ARRIVAL_ORDER, field_count, flatten_logs
+from windrow.operators.joins import look_up
+from windrow.scratch import materialize
 from windrow.sinks.destination import Folder
 from windrow.sinks.routed import RoutedTable
 from windrow.sinks.tables import write_table
@@ -20,7 +22,9 @@ ARCHIVE_SCHEMA = """
     contents MAP<STRING, STRING>, ingest_date DATE
 """
 
-_INGEST_DATE = "CAST(ingest_time AS DATE)"
+
+def _with_ingest_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ingest_date", F.col("ingest_time").cast("date"))
 
 
 def log_table(spark: SparkSession, path: str) -> RoutedTable:
@@ -38,24 +42,25 @@ def start_log_file_ingest(
     ignore text after an object and unpack a list of objects, all without a trace.
     """
     files = FileSource(table.spark, landing, "line STRING", "text", files_per_cycle)
-    batches = derive(decoding.decode_log_lines(files.stream()), ingest_date=_INGEST_DATE)
+    batches = _with_ingest_date(decoding.decode_log_lines(files.stream()))
     return run.start(batches, table.stream_writer)
 
 
 def start_log_archive(batches: DataFrame, archive: str, run: StreamRun) -> StreamingQuery:
     """Append every log, with all its fields, to a flat table partitioned by ingest date."""
-    logs = flatten_logs(batches).selectExpr(
+    logs = flatten_logs(_with_ingest_date(batches)).select(
         *ARRIVAL_ORDER,
         "shard",
         "ingest_time",
         "source_host",
         "uri",
         "request_time",
-        f"{field_count('contents')} AS n_fields",
+        field_count("contents").alias("n_fields"),
         "contents",
-        f"{_INGEST_DATE} AS ingest_date",
+        "ingest_date",
     )
-    return run.start(logs, lambda rows: Folder(archive).stream_writer(rows).partitionBy("ingest_date"))
+    folder = Folder(archive)
+    return run.start(logs, lambda rows: folder.stream_writer(rows).partitionBy("ingest_date"))
 
 
 def feed_table(spark: SparkSession, path: str) -> RoutedTable:
@@ -100,14 +105,17 @@ def clean_duplicate_documents(documents: DataFrame, survivors: str, deletions: s
     ``deletions`` receives every other ``doc_id`` with its ``survivor_id``. Survivors are found by
     aggregation, so a document with millions of copies is never gathered in one task.
     """
-    values = list(DOCUMENT_MEMBERS)
-    valid = decoding.decode_documents(documents).where(decoding.IS_OK)
-    with cached(valid.selectExpr("doc_id", "indexed_at", *values)) as valid:
-        sets = aggregate(valid, values, first="min(struct(indexed_at, doc_id))", copies="count(*)")
-        kept = write_table(
-            sets.selectExpr("first.*", "path", "key", "count", "timestamp", "copies"), survivors
+    decoded = decoding.decode_documents(documents).where(decoding.is_ok())
+    with materialize(decoded.drop("body", "outcome"), "documents") as valid:
+        sets = valid.rows.groupBy(*DOCUMENT_MEMBERS).agg(
+            F.min(F.struct("indexed_at", "doc_id")).alias("first"), F.count("*").alias("copies")
         )
-        copied = kept.where("copies > 1").selectExpr("doc_id AS survivor_id", *values)
-        surplus = valid.join(copied, values).where("doc_id <> survivor_id")
-        write_table(surplus.selectExpr("doc_id", "survivor_id"), deletions)
+        firsts = sets.select("first.*", "path", "key", "count", "timestamp", "copies")
+        kept = write_table(firsts, survivors)
+
+        survivor_id = F.col("doc_id").alias("survivor_id")
+        copied = kept.where(F.col("copies") > 1).select(survivor_id, *DOCUMENT_MEMBERS)
+        matched = look_up(valid.rows, copied, DOCUMENT_MEMBERS, copied.count())
+        surplus = matched.where(F.col("doc_id") != F.col("survivor_id"))
+        write_table(surplus.select("doc_id", "survivor_id"), deletions)
     return kept

@@ -1,5 +1,7 @@
 """Tables that a stream keeps current for dashboards: any running aggregate, and visits."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +12,7 @@ from windrow.streaming.run import StreamRun
 
 
 def start_monitor(
-    aggregated: DataFrame, keys: list[str], path: str, run: StreamRun
+    aggregated: DataFrame, keys: Sequence[str], path: str, run: StreamRun
 ) -> tuple[StreamingQuery, KeyedTable]:
     """Mirror a streaming aggregate with few ``keys`` in a table, open windows included."""
     schema = ", ".join(f"`{name}` {kind}" for name, kind in aggregated.dtypes)
@@ -30,17 +32,17 @@ class VisitTracker:
     ):
         self._gap_seconds = gap_seconds
         self._activity = KeyedTable(
-            spark, path, sessions.ACTIVITY_SCHEMA, sessions.ACTIVITY_KEY, sessions.ACTIVITY_MERGE
+            spark, path, sessions.ACTIVITY_SCHEMA, sessions.ACTIVITY_KEY, sessions.activity_merge()
         )
 
     def start(self, batches: DataFrame, target: Target, run: StreamRun) -> StreamingQuery:
         """Start recording the hits of a stream of log batches."""
         return run.merge_partials(
-            extract_hits(batches, target).selectExpr("client_ip", "key", "event_s"),
+            extract_hits(batches, target).select("client_ip", "key", "event_s"),
             lambda hits: sessions.client_activity(hits, self._gap_seconds),
             self._activity,
         )
 
-    def visits(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """All visits so far, those still open included."""
         return sessions.visits(self._activity.read(), self._gap_seconds)

@@ -1,20 +1,22 @@
 """Running totals that open with what the index and the topic already hold."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from windrow.frames import aggregate
 from windrow.functions.messages import DOCUMENT_MEMBERS, topic_name
-from windrow.operators.decoding import IS_OK, decode_documents, decode_topic_lines
+from windrow.operators.decoding import decode_documents, decode_topic_lines, is_ok
+from windrow.operators.edits import wide_diff
 from windrow.sinks.keyed import KeyedTable
 from windrow.streaming.run import StreamRun
 
 _OPENING = "opening"
+_WIDE = "decimal(28, 0)"
 
 
-def _checked_bigint(wide: str) -> str:
+def _checked_bigint(wide: Column) -> Column:
     """Narrow a decimal to 64 bits, failing rather than wrapping even where ANSI mode is off."""
-    return f"coalesce(try_cast({wide} AS BIGINT), raise_error('a total exceeds 64 bits'))"
+    return F.coalesce(wide.try_cast("bigint"), F.raise_error("a total exceeds 64 bits"))
 
 
 class KeyTotals:
@@ -26,32 +28,27 @@ class KeyTotals:
             path,
             "path STRING, key INT, old_total BIGINT, added BIGINT",
             ["path", "key"],
-            {"old_total": "sum(old_total)", "added": "sum(added)"},
+            {"old_total": F.sum("old_total"), "added": F.sum("added")},
             keep_history=True,
         )
 
     def open_with(self, documents: DataFrame) -> None:
         """Store the sums of the valid index documents; one that was stored twice counts once."""
-        distinct = decode_documents(documents).where(IS_OK).selectExpr(*DOCUMENT_MEMBERS).distinct()
-        totals = aggregate(distinct, ["path", "key"], old_total="sum(count)", added="0L")
-        self._table.upsert(totals, _OPENING)
+        distinct = decode_documents(documents).where(is_ok()).select(*DOCUMENT_MEMBERS).distinct()
+        totals = distinct.groupBy("path", "key").agg(F.sum("count").alias("old_total"))
+        self._table.upsert(totals.withColumn("added", F.lit(0)), _OPENING)
 
     def add(self, hits: DataFrame, load_id: str) -> None:
         """Merge new hits in. A ``load_id`` that was applied before changes nothing."""
-        counts = aggregate(hits, ["path", "key"], old_total="CAST(NULL AS BIGINT)", added="count(*)")
-        self._table.upsert(counts, f"load-{load_id}")
+        counts = hits.groupBy("path", "key").agg(F.count("*").alias("added"))
+        self._table.upsert(counts.withColumn("old_total", F.lit(None)), f"load-{load_id}")
 
     def read(self) -> DataFrame:
         """The opening total, the hits added since, their sum, and what the loads did to the row."""
-        return self._table.read().selectExpr(
-            "*",
-            "coalesce(old_total, 0) + added AS new_total",
-            """CASE
-                WHEN old_total IS NULL THEN 'inserted'
-                WHEN added > 0 THEN 'updated'
-                ELSE 'kept'
-            END AS action""",
-        )
+        old, added = F.col("old_total"), F.col("added")
+        action = F.when(old.isNull(), "inserted").when(added > 0, "updated").otherwise("kept")
+        derived = {"new_total": F.zeroifnull(old) + added, "action": action}
+        return self._table.read().withColumns(derived)
 
 
 class UserTotals:
@@ -63,34 +60,25 @@ class UserTotals:
             path,
             "user_name STRING, opening_sum BIGINT, edits BIGINT, edit_sum BIGINT",
             ["user_name"],
-            {"opening_sum": "sum(opening_sum)"},
+            {"opening_sum": F.sum("opening_sum")},
         )
 
     def open_with(self, topic: DataFrame) -> None:
         """Store the sums of the valid topic messages, unless the table has been opened before."""
         if not self._table.is_new():
             return
-        totals = aggregate(
-            decode_topic_lines(topic).where(IS_OK),
-            ["user_name"],
-            opening_sum=_checked_bigint("sum(CAST(sum_diff AS DECIMAL(28, 0)))"),
-            edits="0L",
-            edit_sum="0L",
-        )
-        self._table.upsert(totals, _OPENING)
+        opening_sum = _checked_bigint(F.sum(F.col("sum_diff").cast(_WIDE))).alias("opening_sum")
+        totals = decode_topic_lines(topic).where(is_ok()).groupBy("user_name").agg(opening_sum)
+        self._table.upsert(totals.withColumns({"edits": F.lit(0), "edit_sum": F.lit(0)}), _OPENING)
 
     def start(self, edits: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start upserting the users who have edited in each cycle."""
-        totals = aggregate(
-            edits,
-            [f"{topic_name('user_name')} AS user_name"],
-            opening_sum="0L",
-            edits="count(*)",
-            edit_sum="coalesce(sum(byte_diff), 0)",
+        totals = edits.groupBy(topic_name(F.col("user_name")).alias("user_name")).agg(
+            F.count("*").alias("edits"), F.sum(wide_diff()).alias("edit_sum")
         )
-        return run.upsert_changes(totals, self._table)
+        return run.upsert_changes(totals.withColumn("opening_sum", F.lit(0)), self._table)
 
     def read(self) -> DataFrame:
         """Each user's opening sum, edits and byte sum since, and ``total``."""
-        total = _checked_bigint("CAST(opening_sum AS DECIMAL(20, 0)) + edit_sum")
-        return self._table.read().selectExpr("*", f"{total} AS total")
+        total = _checked_bigint(F.col("opening_sum").cast(_WIDE) + F.col("edit_sum"))
+        return self._table.read().withColumn("total", total)

@@ -1,14 +1,16 @@
 """Scoring clients by how far they exceed usual behaviour, to find crawlers and probes."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from windrow.frames import aggregate, derive
 from windrow.functions.times import MINUTE
-from windrow.operators.hits import IS_BAD, IS_HIT, Target, judge_logs
-from windrow.storage import materialize
+from windrow.operators.hits import Target, is_bad, is_hit, judge_logs
+from windrow.scratch import materialize
 
 # How much a client does. These are heavy-tailed, so they are compared on a log scale.
-_VOLUMES = ("requests", "peak_per_minute", "distinct_paths", "distinct_keys")
+_VOLUMES = ("requests", "requests_per_minute", "other_paths", "distinct_keys")
 
 # How much of it goes wrong. These are compared with the rate of the average client.
 _FAULTS = ("bad_requests", "refused_requests")
@@ -24,37 +26,30 @@ _MIN_FAULT_RATE = 0.01
 def client_profiles(batches: DataFrame, target: Target) -> DataFrame:
     """Per ``client_ip``: its volumes, its hits, its unusable logs and its 4xx responses.
 
-    Logs are first counted per client and minute, path or key, which spreads a crawler over many
-    tasks and gives the distinct counts exactly.
+    Logs are first counted per client, path and key, which spreads a crawler over many tasks and
+    gives the distinct counts exactly. The rate is taken over the time the client was seen in.
     """
-    logs = judge_logs(batches, target).where("contents['client_ip'] IS NOT NULL")
-    facets = logs.selectExpr(
-        "contents['client_ip'] AS client_ip",
-        f"{IS_BAD} AS is_bad",
-        "contents['status'] LIKE '4__' AS is_refused",
-        f"""stack(3,
-            'minute', ingest_s DIV {MINUTE},
-            'path', IF(path IS NULL, NULL, xxhash64(path)),
-            'key', IF({IS_HIT}, CAST(key AS BIGINT), NULL)
-        ) AS (facet, value)""",
-    ).where("value IS NOT NULL")
-    counts = aggregate(
-        facets,
-        ["client_ip", "facet", "value"],
-        n="count(*)",
-        bad="count_if(is_bad)",
-        refused="count_if(is_refused)",
+    other_path = F.when(~F.col("on_path"), F.col("path")).alias("other_path")
+    requested = (
+        judge_logs(batches, target)
+        .withColumn("client_ip", F.col("contents.client_ip"))
+        .where(F.isnotnull("client_ip"))
+        .groupBy("client_ip", other_path, "key")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(is_hit()).alias("hits"),
+            F.count_if(is_bad()).alias("bad_requests"),
+            F.count_if(F.col("contents.status").startswith("4")).alias("refused_requests"),
+            F.min("ingest_s").alias("first_s"),
+            F.max("ingest_s").alias("last_s"),
+        )
     )
-    return aggregate(
-        counts,
-        ["client_ip"],
-        requests="sum(n) FILTER (WHERE facet = 'minute')",
-        hits="sum(IF(facet = 'key', n, 0))",
-        peak_per_minute="max(n) FILTER (WHERE facet = 'minute')",
-        distinct_paths="count_if(facet = 'path')",
-        distinct_keys="count_if(facet = 'key')",
-        bad_requests="sum(bad) FILTER (WHERE facet = 'minute')",
-        refused_requests="sum(refused) FILTER (WHERE facet = 'minute')",
+    minutes_seen = (F.max("last_s") - F.min("first_s")) / MINUTE + 1
+    return requested.groupBy("client_ip").agg(
+        *(F.sum(name).alias(name) for name in ("requests", "hits", *_FAULTS)),
+        (F.sum("requests") / minutes_seen).alias("requests_per_minute"),
+        F.count("other_path").alias("other_paths"),
+        F.count("key").alias("distinct_keys"),
     )
 
 
@@ -64,28 +59,25 @@ def score_clients(profiles: DataFrame, threshold: float = 4.0) -> DataFrame:
     The score is the most standard deviations by which the client exceeds the usual in any signal.
     The usual is learned from medians and per-client means, which a few huge clients cannot move.
     """
-    usual = {name: f"percentile_approx(log1p({name}), array(0.5D, 0.95D))" for name in _VOLUMES}
-    usual |= {name: f"avg({name} / requests)" for name in _FAULTS}
+    usual = {name: F.percentile_approx(F.log1p(name), [0.5, 0.95]) for name in _VOLUMES}
+    usual |= {name: F.avg(F.col(name) / F.col("requests")) for name in _FAULTS}
     stored = materialize(profiles, "clients", **usual)
 
-    excess = {name: _volume_excess(name, stored.measures[name] or [0, 0]) for name in _VOLUMES}
+    excess = {name: _volume_excess(name, stored.measures[name] or (0, 0)) for name in _VOLUMES}
     excess |= {name: _fault_excess(name, stored.measures[name] or 0) for name in _FAULTS}
-    signals = ", ".join(f"struct({sql} AS excess, '{name}' AS name)" for name, sql in excess.items())
-    return derive(
-        stored.rows,
-        strongest=f"greatest({signals})",
-        score="greatest(strongest.excess, 0D)",
-        signal="IF(score > 0, strongest.name, NULL)",
-        is_anomalous=f"score >= {threshold}D",
-    ).drop("strongest")
+    score = F.col("score")
+    signal = F.coalesce(*(F.when(amount == score, name) for name, amount in excess.items()))
+    return stored.rows.withColumn("score", F.greatest(F.lit(0.0), *excess.values())).withColumns(
+        {"signal": F.when(score > 0, signal), "is_anomalous": score >= threshold}
+    )
 
 
-def _volume_excess(name: str, quantiles: list[float]) -> str:
+def _volume_excess(name: str, quantiles: Sequence[float]) -> Column:
     median, high = quantiles
-    spread = max((high - median) / _NORMAL_P95, _MIN_LOG_SPREAD)
-    return f"(log1p({name}) - {median!r}D) / {spread!r}D"
+    return (F.log1p(name) - median) / max((high - median) / _NORMAL_P95, _MIN_LOG_SPREAD)
 
 
-def _fault_excess(name: str, rate: float) -> str:
+def _fault_excess(name: str, rate: float) -> Column:
     """Square roots give counts an even spread, so one fault in one request raises no alarm."""
-    return f"2 * (sqrt({name}) - sqrt(requests * {max(rate, _MIN_FAULT_RATE)!r}D))"
+    expected = F.col("requests") * max(rate, _MIN_FAULT_RATE)
+    return 2 * (F.sqrt(name) - F.sqrt(expected))

@@ -1,66 +1,79 @@
-"""Recognising automated edits by their content, never by who made them."""
+"""Recognising automated edits by their content, never by who made them.
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is naive Bayes over an edit's *terms*, stored as a table of one weight per term. Training
+is a count per term and scoring is a join and a sum, and anyone can read why an edit scored high.
+"""
 
-from windrow.frames import aggregate, derive
-from windrow.functions.text import literal
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from windrow.operators.joins import look_up
 
 INPUTS = ("byte_diff", "summary", "is_minor", "title")
 
-_HASHED_FEATURES = 1 << 16
-_WORD = literal(r"[\p{L}\p{M}]+")
+# Decimal weights add up exactly, so a score does not depend on the order of its terms.
+_WEIGHT = "DECIMAL(8, 6)"
+MODEL_SCHEMA = f"term STRING, bots BIGINT, humans BIGINT, weight {_WEIGHT}"
+
+# The term that every edit has. Its counts are the class sizes, and its weight is the prior.
+_EVERY_EDIT = "#edit"
 
-# Bots repeat the same small changes, so sizes up to this are features of their own.
+_WORD = r"[\p{L}\p{M}]+"
+
+# Bots repeat the same small changes, so sizes up to this are terms of their own.
 _EXACT_SIZE_LIMIT = 256
 
+# Each term is credited with so many average edits, which keeps rare terms near weight 0.
+_SMOOTHING_EDITS = 20
+
 _SCORE_BINS = 10_000
 
 
-def _with_terms(edits: DataFrame) -> DataFrame:
-    """Describe an edit by its size, its minor flag, its page's namespace and its summary's words."""
-    size = "abs(CAST(byte_diff AS BIGINT))"
-    size_class = f"IF({size} <= {_EXACT_SIZE_LIMIT}, byte_diff, sign(byte_diff) * pow(2, ceil(log2({size}))))"
-    return derive(
-        edits,
-        words=f"regexp_extract_all(coalesce(summary, ''), {_WORD}, 0)",
-        terms=f"""concat(
-            array(
-                concat_ws('=', 'size', CAST({size_class} AS STRING)),
-                concat_ws('=', 'minor', CAST(is_minor AS STRING)),
-                concat_ws('=', 'namespace', regexp_extract(title, '^([^:]*):', 1)),
-                concat_ws('=', 'opening', get(words, 0))
-            ),
-            array_distinct(words)
-        )""",
-    ).drop("words")
+def _terms(edits: DataFrame, *kept: str) -> DataFrame:
+    """One row per edit and ``term``: its size, minor flag, namespace and summary words."""
 
+    def fact(name: str, value: Column) -> Column:
+        return F.concat_ws("=", F.lit(f"#{name}"), value.cast("string"))
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(rows)
+    diff, title = F.col("byte_diff").cast("bigint"), F.col("title")
+    magnitude = (F.sign(diff) * F.pow(2, F.ceil(F.log2(F.abs(diff))))).cast("bigint")
+    facts = F.array(
+        F.lit(_EVERY_EDIT),
+        fact("size", F.when(F.abs(diff) <= _EXACT_SIZE_LIMIT, diff).otherwise(magnitude)),
+        fact("minor", F.col("is_minor")),
+        fact("namespace", F.when(title.contains(":"), F.substring_index(title, ":", 1))),
+        fact("opening", F.get("words", 0)),
+    )
+    words = F.regexp_extract_all(F.coalesce("summary", F.lit("")), F.lit(_WORD), 0)
+    terms = F.concat(facts, F.array_distinct("words"))
+    return edits.withColumn("words", words).select(*kept, F.explode(terms).alias("term"))
 
 
 def train(edits: DataFrame, model_path: str) -> None:
-    """Learn from the edits whose ``is_bot`` is known, and save the model to a new path.
-
-    Naive Bayes needs one pass and only adds up counts, so the model is the same however the edits
-    are partitioned. One featureless example of each class lets it train when a class is missing.
-    """
-    labelled = _with_terms(edits.where("is_bot IS NOT NULL"))
-    examples = labelled.selectExpr("CAST(is_bot AS DOUBLE) AS label", "terms")
-    prior = edits.sparkSession.range(0, 2, numPartitions=1).selectExpr(
-        "CAST(id AS DOUBLE) AS label", "CAST(array() AS ARRAY<STRING>) AS terms"
+    """Learn from the edits whose ``is_bot`` is known, and save the model as a new table."""
+    counts = (
+        _terms(edits.where(F.isnotnull("is_bot")), "is_bot")
+        .groupBy("term")
+        .agg(F.count_if("is_bot").alias("bots"), F.count_if(~F.col("is_bot")).alias("humans"))
     )
-    NaiveBayes().fit(_hashed(examples.unionByName(prior))).save(model_path)
+    # One more edit of each class keeps the share inside (0, 1) when a class is missing.
+    bot_share = counts.agg((F.max("bots") + 1) / (F.max("bots") + F.max("humans") + 2)).scalar()
+    share = F.col("bot_share")
+    prior = F.log(share / (1 - share))
+    bots = F.col("bots") + _SMOOTHING_EDITS * share
+    humans = F.col("humans") + _SMOOTHING_EDITS * (1 - share)
+    weight = F.when(F.col("term") == _EVERY_EDIT, prior).otherwise(F.log(bots / humans) - prior)
+    model = counts.withColumn("bot_share", bot_share).withColumn("weight", weight.cast(_WEIGHT))
+    model.drop("bot_share").write.parquet(model_path)
 
 
 def score(edits: DataFrame, model_path: str) -> DataFrame:
-    """Add ``bot_score``, from 0 to 1, using the saved model."""
-    predicted = NaiveBayesModel.load(model_path).transform(_hashed(_with_terms(edits)))
-    return predicted.select(*edits.columns, vector_to_array("probability")[1].alias("bot_score"))
+    """Each edit's ``edit_id``, its ``is_bot`` flag, and its ``bot_score`` under the saved model."""
+    model = edits.sparkSession.read.schema(MODEL_SCHEMA).parquet(model_path)
+    weighted = look_up(_terms(edits, "edit_id", "is_bot"), model, ["term"], model.count())
+    log_odds = F.zeroifnull(F.sum("weight")).cast("double")
+    probability = 1 / (1 + F.exp(-log_odds))
+    return weighted.groupBy("edit_id", "is_bot").agg(probability.alias("bot_score"))
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
@@ -68,11 +81,10 @@ def area_under_roc(scored: DataFrame) -> float | None:
 
     Scores are compared at four decimals, with ties counting half, which bounds what is sorted.
     """
-    bins = aggregate(
-        scored.where("is_bot IS NOT NULL"),
-        [f"floor(bot_score * {_SCORE_BINS}) AS bin"],
-        bots="count_if(is_bot)",
-        humans="count_if(NOT is_bot)",
+    bins = scored.groupBy(F.floor(F.col("bot_score") * _SCORE_BINS).alias("bin")).agg(
+        F.count_if("is_bot").cast("double").alias("bots"),
+        F.count_if(~F.col("is_bot")).cast("double").alias("humans"),
     )
-    ranked = derive(bins, beaten="sum(humans) OVER (ORDER BY bin) - humans / 2")
-    return ranked.selectExpr("try_divide(sum(bots * beaten), sum(bots) * 1D * sum(humans))").first()[0]
+    beaten = F.sum("humans").over(Window.orderBy("bin")) - F.col("humans") / 2
+    ranked = bins.withColumn("wins", F.col("bots") * beaten)
+    return ranked.agg(F.try_divide(F.sum("wins"), F.sum("bots") * F.sum("humans"))).first()[0]

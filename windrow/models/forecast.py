@@ -1,20 +1,23 @@
-"""Forecasting the next minute's hits from the half hour before it."""
+"""Forecasting the next minute's hits from the quarter of an hour before it."""
 
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from windrow.frames import aggregate, derive
 from windrow.functions.times import DAY, MINUTE, epoch_seconds, from_seconds, window_of
 from windrow.operators.hits import Target, extract_hits
-from windrow.storage import materialize
+from windrow.operators.traffic import minute_counts
+from windrow.scratch import materialize
 
-_HISTORY_MINUTES = 30
-_TEST_SHARE = 4
+_HISTORY_MINUTES = 15
 _MIN_TRAINING_MINUTES = 10
-_RIDGE = 0.1
+_RIDGE = 0.05
+
+# A count strays by chance by about its square root; up to so many of those are taken as noise.
+_NOISE_BAND = 3
 
 
 @dataclass(frozen=True)
@@ -29,70 +32,71 @@ class Backtest:
 def backtest(batches: DataFrame, target: Target) -> Backtest:
     """Learn from the first three quarters of the minutes of ingest and forecast the last quarter.
 
-    The model is a ridge regression for the change from the previous minute. Its inputs are how far
-    that minute lies from the one before and from the recent median, so it learns how fast noise
-    and bursts fade, and falls back to repeating the previous minute where there is nothing to learn.
+    The model is a ridge regression for the change from the previous minute. It learns how fast
+    noise around the recent median fades, and how fast a burst above it does. A fall beyond the
+    noise is taken to last, as an outage would. With nothing to learn, it repeats the last minute.
     """
-    ingest_minute = window_of(epoch_seconds("ingest_time"), MINUTE)
-    first_s, last_s = batches.selectExpr(f"min({ingest_minute})", f"max({ingest_minute})").first()
-    span = range(0) if first_s is None else range(first_s, last_s + MINUTE, MINUTE)
-    test_from_s = span.stop - len(span) // _TEST_SHARE * MINUTE
-    in_training = f"minute_s < {test_from_s} AND previous IS NOT NULL"
+    span = _minutes_of_ingest(batches)
+    test_from_s = span.stop - len(span) // 4 * MINUTE
+    actual, previous = F.col("actual"), F.col("previous")
+    in_training = (F.col("minute_s") < test_from_s) & previous.isNotNull()
 
     minutes = materialize(
-        _with_history(_hits_per_minute(extract_hits(batches, target), span)),
+        _with_inputs(_hits_per_minute(extract_hits(batches, target), span)),
         "minutes",
-        training=f"count_if({in_training})",
-        spread=f"stddev_pop(IF({in_training}, actual - previous, NULL))",
+        training=F.count_if(in_training),
+        spread=F.stddev_pop(F.when(in_training, actual - previous)),
     )
     weights = []
     if minutes.measures["training"] >= _MIN_TRAINING_MINUTES and minutes.measures["spread"] > 0:
         weights = _fit(minutes.rows.where(in_training), _RIDGE * minutes.measures["spread"])
-    terms = ["previous", *(f"{weight!r}D * inputs[{i}]" for i, weight in enumerate(weights))]
+    change = sum(weight * F.col("inputs")[i] for i, weight in enumerate(weights))
+    predicted = F.greatest(previous + change, F.lit(0.0))
+
+    def rmse(forecast: Column) -> Column:
+        return F.sqrt(F.avg(F.pow(actual - forecast, 2)))
 
-    tested = derive(
-        minutes.rows.where(f"minute_s >= {test_from_s}"),
-        predicted=f"greatest({' + '.join(terms)}, 0D)",
+    tested = minutes.rows.where(F.col("minute_s") >= test_from_s)
+    predictions = tested.select(
+        from_seconds("minute_s").alias("window_start"), actual, predicted.alias("predicted")
     )
-    errors = tested.selectExpr(
-        "sqrt(avg(pow(actual - predicted, 2)))", "sqrt(avg(pow(actual - previous, 2)))"
-    ).first()
-    start = f"{from_seconds('minute_s')} AS window_start"
-    return Backtest(tested.selectExpr(start, "actual", "predicted"), *errors)
+    return Backtest(predictions, *tested.agg(rmse(predicted), rmse(previous)).first())
+
+
+def _minutes_of_ingest(batches: DataFrame) -> range:
+    minute = window_of(epoch_seconds("ingest_time"), MINUTE)
+    first_s, last_s = batches.agg(F.min(minute), F.max(minute)).first()
+    return range(0) if first_s is None else range(first_s, last_s + MINUTE, MINUTE)
 
 
 def _hits_per_minute(hits: DataFrame, span: range) -> DataFrame:
     """The ``actual`` hits in every minute of the span, silent ones included."""
-    every_minute = hits.sparkSession.range(span.start, span.stop, span.step)
-    inside = hits.where(f"event_s >= {span.start} AND event_s < {span.stop}")
-    rows = inside.selectExpr(f"{window_of('event_s', MINUTE)} AS minute_s", "1 AS hit").unionByName(
-        every_minute.selectExpr("id AS minute_s", "0 AS hit")
-    )
-    return aggregate(rows, ["minute_s"], actual="sum(hit)")
+    every_minute = hits.sparkSession.range(span.start, span.stop, span.step).toDF("minute_s")
+    counted = every_minute.join(minute_counts(hits), "minute_s", "left")
+    return counted.select("minute_s", F.zeroifnull("count").alias("actual"))
 
 
-def _with_history(minutes: DataFrame) -> DataFrame:
+def _with_inputs(minutes: DataFrame) -> DataFrame:
     """Add ``previous`` and the model's ``inputs``. Days run apart, each with the last one's end."""
     own_day = window_of("minute_s", DAY)
-    later_day = window_of(f"minute_s + {_HISTORY_MINUTES * MINUTE}", DAY)
-    before = f"ROWS BETWEEN {_HISTORY_MINUTES} PRECEDING AND 1 PRECEDING"
-    days = derive(minutes, day_s=f"explode(sequence({own_day}, {later_day}, {DAY}))")
-    recent = derive(
-        days, history=f"collect_list(actual) OVER (PARTITION BY day_s ORDER BY minute_s {before})"
-    )
-    return recent.where(f"day_s = {own_day}").selectExpr(
-        "minute_s",
-        "actual",
-        "CAST(try_element_at(history, -1) AS DOUBLE) AS previous",
-        """array(
-            coalesce(try_element_at(history, -2) - previous, 0),
-            get(sort_array(history), CAST(array_size(history) DIV 2 AS INT)) - previous
-        ) AS inputs""",
+    later_day = window_of(F.col("minute_s") + _HISTORY_MINUTES * MINUTE, DAY)
+    before = Window.partitionBy("day_s").orderBy("minute_s").rowsBetween(-_HISTORY_MINUTES, -1)
+    recent = (
+        minutes.withColumn("day_s", F.explode(F.sequence(own_day, later_day, F.lit(DAY))))
+        .withColumn("history", F.collect_list(F.col("actual").cast("double")).over(before))
+        .where(F.col("day_s") == own_day)
     )
+    previous = F.try_element_at("history", F.lit(-1))
+    median = F.get(F.sort_array("history"), (F.array_size("history") / 2).cast("int"))
+    excess, band = previous - median, _NOISE_BAND * F.sqrt(median + 1)
+    noise = F.greatest(-band, F.least(excess, band))
+    burst = F.greatest(excess - band, F.lit(0.0))
+    inputs = F.array(noise, burst).alias("inputs")
+    return recent.select("minute_s", "actual", previous.alias("previous"), inputs)
 
 
 def _fit(training: DataFrame, penalty: float) -> list[float]:
-    examples = training.selectExpr("actual - previous AS label", "inputs")
+    change = F.col("actual") - F.col("previous")
+    examples = training.select(change.alias("label"), array_to_vector("inputs").alias("features"))
     regression = LinearRegression(solver="normal", fitIntercept=False, regParam=penalty)
-    model = regression.fit(examples.withColumn("features", array_to_vector("inputs")))
-    return [float(weight) for weight in model.coefficients]
+    return [float(weight) for weight in regression.fit(examples).coefficients]

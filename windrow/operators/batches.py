@@ -4,9 +4,11 @@ A batch is one fetch from one shard of the log service. It holds groups of logs,
 server, and each log is a map of text fields.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from windrow.frames import aggregate, derive
 from windrow.functions.times import epoch_seconds, parse_seconds
 
 # The columns that place a log, which is also the order in which logs arrive.
@@ -15,108 +17,127 @@ ARRIVAL_ORDER = ("batch_id", "group_pos", "log_pos")
 # The columns in which a redelivered batch equals the original.
 POSITION = ("shard", "cursor_pos")
 
-# True for exactly one row per batch of flatten_logs(..., keep_empty=True).
-OPENS_BATCH = "(coalesce(group_pos, 0) = 0 AND coalesce(log_pos, 0) = 0)"
+_LOG_LISTS = "log_groups.logs"
 
 
-def request_seconds(log: str) -> str:
-    """The readable ``request_time`` of the log struct ``log``, else null."""
-    return parse_seconds(f"{log}.contents['request_time']")
+def request_seconds(log: Column) -> Column:
+    """The readable ``request_time`` of a log struct, else null."""
+    return parse_seconds(log["contents"]["request_time"])
 
 
-def field_count(contents: str) -> str:
+def field_count(contents: Column | str) -> Column:
     """The number of fields with a value in a log's map."""
-    return f"coalesce(array_size(array_compact(map_values({contents}))), 0)"
+    return F.zeroifnull(F.array_size(F.array_compact(F.map_values(contents))))
 
 
-def _sum_over_logs(per_log: str) -> str:
-    """The sum over a batch of an expression on ``log``, taken without flattening."""
-    per_group = f"aggregate(logs, 0L, (subtotal, log) -> subtotal + coalesce({per_log}, 0))"
-    return _sum_over_groups(per_group)
+def _total(items: Column | str, amount: Callable[[Column], Column]) -> Column:
+    """The 64-bit sum of ``amount`` over a list, where a null list or amount counts as 0."""
+    zero = F.lit(0).cast("bigint")
+    summed = F.aggregate(items, zero, lambda total, item: total + F.coalesce(amount(item), zero))
+    return F.coalesce(summed, zero)
 
 
-def _sum_over_groups(per_group: str) -> str:
-    add_group = f"(total, logs) -> total + coalesce({per_group}, 0)"
-    return f"coalesce(aggregate(log_groups.logs, 0L, {add_group}), 0L)"
+def with_sizes(batches: DataFrame) -> DataFrame:
+    """Add ``n_groups`` and ``n_logs``, which counts good and bad logs alike."""
+    n_groups = F.coalesce(F.array_size(_LOG_LISTS), F.lit(0))
+    return batches.withColumns({"n_groups": n_groups, "n_logs": _total(_LOG_LISTS, F.array_size)})
 
 
-def with_batch_figures(batches: DataFrame) -> DataFrame:
-    """Add ``n_groups``, ``n_logs``, ``ingest_s`` and the batch minimum ``batch_min_s``.
+def batch_minimum() -> Column:
+    """The least time among the first logs of a batch's groups, in epoch seconds.
 
-    Times are expected to ascend within a group, so the batch minimum looks only at each group's
-    first log, whatever its URI. It is null if none of those has a readable time.
+    Times are expected to ascend within a group, so only its first log is looked at, whatever its
+    URI. The minimum is null if none of those has a readable time.
     """
-    first_time = request_seconds("get(logs, 0)")
-    return derive(
-        batches,
-        n_groups="coalesce(array_size(log_groups.logs), 0)",
-        n_logs=_sum_over_groups("array_size(logs)"),
-        ingest_s=epoch_seconds("ingest_time"),
-        batch_min_s=f"array_min(transform(log_groups.logs, logs -> {first_time}))",
-    )
+    return F.array_min(F.transform(_LOG_LISTS, lambda logs: request_seconds(F.get(logs, 0))))
 
 
 def summarize_batches(batches: DataFrame) -> DataFrame:
     """One row per batch with its raw log count, its batch minimum and its true least time."""
-    group_min = f"array_min(transform(logs, log -> {request_seconds('log')}))"
-    return with_batch_figures(batches).selectExpr(
+    group_minima = F.transform(
+        _LOG_LISTS, lambda logs: F.array_min(F.transform(logs, request_seconds))
+    )
+    return with_sizes(batches).select(
         "batch_id",
         "shard",
         "n_groups",
-        "n_logs AS raw_log_count",
-        "batch_min_s * 1000 AS batch_min_ms",
-        f"array_min(transform(log_groups.logs, logs -> {group_min})) * 1000 AS true_min_ms",
+        F.col("n_logs").alias("raw_log_count"),
+        (batch_minimum() * 1000).alias("batch_min_ms"),
+        (F.array_min(group_minima) * 1000).alias("true_min_ms"),
     )
 
 
 def control_totals(batches: DataFrame) -> DataFrame:
     """Each batch's identity with sums over its contents, to check that a load lost nothing."""
-    uri_length = "length(log.contents['uri'])"
-    return with_batch_figures(batches).selectExpr(
+
+    def over_logs(amount: Callable[[Column], Column]) -> Column:
+        return _total(_LOG_LISTS, lambda logs: _total(logs["contents"], amount))
+
+    return with_sizes(batches).select(
         "batch_id",
         *POSITION,
         "ingest_time",
         "n_groups",
         "n_logs",
-        f"{_sum_over_logs(field_count('log.contents'))} AS n_fields",
-        f"{_sum_over_logs(uri_length)} AS uri_chars",
+        over_logs(field_count).alias("n_fields"),
+        over_logs(lambda contents: F.length(contents["uri"])).alias("uri_chars"),
     )
 
 
 def flatten_logs(batches: DataFrame, *, keep_empty: bool = False) -> DataFrame:
-    """One row per log: its batch's columns and figures, its place, its host and its fields.
+    """One row per log: its place, its host and its fields, and all other columns of its batch.
 
-    With ``keep_empty``, a batch or group without logs leaves one row whose ``log_pos`` is null, so
-    that a single pass can account for every batch as well as every log.
+    The batch also gives it ``ingest_s`` and the batch minimum ``batch_min_s``. With ``keep_empty``,
+    a batch or group without logs leaves one row whose ``log_pos`` is null, so that a single pass
+    can account for every batch as well as every log.
     """
-    explode = "posexplode_outer" if keep_empty else "posexplode"
-    groups = with_batch_figures(batches).selectExpr(
-        "* EXCEPT (log_groups)", f"{explode}(log_groups) AS (group_pos, log_group)"
-    )
-    logs = groups.selectExpr(
-        "* EXCEPT (log_group)", "log_group.source_host", "log_group.logs"
-    ).selectExpr("* EXCEPT (logs)", f"{explode}(logs) AS (log_pos, log)")
-    return logs.selectExpr(
-        "* EXCEPT (log)",
-        "log.contents",
-        "log.contents['uri'] AS uri",
-        "log.contents['request_time'] AS request_time",
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    # Hosts and logs are taken apart first, so that a job without use for hosts never reads them.
+    of_batch = {
+        "ingest_s": epoch_seconds("ingest_time"),
+        "batch_min_s": batch_minimum(),
+        "hosts": F.col("log_groups.source_host"),
+        "log_lists": F.col(_LOG_LISTS),
+    }
+    contents = F.col("log.contents")
+    of_log = {
+        "source_host": F.get("hosts", "group_pos"),
+        "contents": contents,
+        "uri": contents["uri"],
+        "request_time": contents["request_time"],
+    }
+    return (
+        batches.withColumns(of_batch)
+        .select("*", explode("log_lists").alias("group_pos", "logs"))
+        .select("*", explode("logs").alias("log_pos", "log"))
+        .withColumns(of_log)
+        .drop("log_groups", "hosts", "log_lists", "logs", "log")
     )
 
 
+def opens_batch() -> Column:
+    """True for exactly one row per batch of ``flatten_logs(batches, keep_empty=True)``."""
+    return (F.zeroifnull("group_pos") == 0) & (F.zeroifnull("log_pos") == 0)
+
+
+def arrival_number() -> Column:
+    """A log's place in ``ARRIVAL_ORDER`` as one number.
+
+    Unlike a struct, a number lets Spark find a group's first arrival without sorting the rows.
+    """
+    in_batch = F.shiftleft(F.col("group_pos").cast("bigint"), 31) + F.col("log_pos")
+    return F.col("batch_id").cast("decimal(19, 0)") * 2**62 + in_batch
+
+
 def first_deliveries(batches: DataFrame, *columns: str) -> DataFrame:
     """Per shard and cursor position, the least ``batch_id`` and that batch's ``columns``."""
-    carried = {column: f"min_by({column}, batch_id)" for column in columns}
-    return aggregate(batches, POSITION, **carried, batch_id="min(batch_id)")
+    carried = [F.min_by(column, "batch_id").alias(column) for column in columns]
+    return batches.groupBy(*POSITION).agg(F.min("batch_id").alias("batch_id"), *carried)
 
 
-def redeliveries(batches: DataFrame) -> DataFrame:
-    """The batches whose position was delivered before, each with its ``first_batch_id``."""
-    repeated = aggregate(
-        batches, POSITION, first_batch_id="min(batch_id)", deliveries="count(*)"
-    ).where("deliveries > 1")
-    return (
-        batches.join(repeated, list(POSITION))
-        .where("batch_id > first_batch_id")
-        .selectExpr("batch_id", *POSITION, "first_batch_id")
-    )
+def redeliveries(batches: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The id and position of the batches that are not among the :func:`first_deliveries`.
+
+    The join is on the unique id, so it stays even however often one position was delivered.
+    """
+    return batches.select("batch_id", *POSITION).join(firsts, "batch_id", "left_anti")

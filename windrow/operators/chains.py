@@ -2,15 +2,17 @@
 
 Every edit carries a *link*: the oldest ancestor reached so far (``root_id``), the ``depth`` and
 ``chain_diff`` up to there, and ``next_id``, that ancestor's parent if it is still to be looked up.
-Parents have lower ids, so most of a chain is resolved inside blocks of neighbouring ids. Pointer
-jumping then runs only on the edits that another block points at, and needs about log2(blocks)
-passes however long the chains are.
+Parents have lower ids, so much of a chain is resolved inside blocks of neighbouring ids. Pointer
+jumping then runs only on the *junctions*, the edits that another block points at, and needs about
+log2(blocks) passes however long the chains are.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from windrow.operators.edits import first_receipts
-from windrow.storage import ScratchTable, materialize
+from windrow.operators.edits import first_receipts, wide_diff
+from windrow.operators.joins import look_up
+from windrow.scratch import ScratchTable, materialize
 
 _LINK_SCHEMA = "edit_id BIGINT, root_id BIGINT, depth BIGINT, chain_diff BIGINT, next_id BIGINT"
 
@@ -23,45 +25,39 @@ def revision_chains(edits: DataFrame, block_rows: int = 2_000_000) -> DataFrame:
     """
     ordered = (
         first_receipts(edits, "parent_id", "byte_diff")
-        .selectExpr(
-            "edit_id",
-            "least(parent_id, edit_id) AS parent_or_self",
-            "CAST(coalesce(byte_diff, 0) AS BIGINT) AS diff",
-        )
+        .select("edit_id", F.least("parent_id", "edit_id").alias("parent_or_self"), wide_diff())
         .repartitionByRange("edit_id")
         .sortWithinPartitions("edit_id")
     )
     links = materialize(ordered.mapInArrow(_block_linker(block_rows), _LINK_SCHEMA), "links").rows
 
-    wanted = links.where("next_id IS NOT NULL").selectExpr("next_id AS edit_id").distinct()
+    wanted = links.select(F.col("next_id").alias("edit_id")).distinct()
     junctions = _store_junctions(links.join(wanted, "edit_id", "left_semi"))
     while junctions.measures["unresolved"]:
-        previous, junctions = junctions, _store_junctions(_jump(junctions.rows, junctions.rows))
-        previous.discard()
-    return _jump(links, junctions.rows).drop("next_id")
+        with junctions as previous:
+            junctions = _store_junctions(_jump(previous.rows, previous))
+    return _jump(links, junctions).drop("next_id")
 
 
 def _store_junctions(links: DataFrame) -> ScratchTable:
-    return materialize(links, "junctions", unresolved="count(next_id)")
+    return materialize(links, "junctions", unresolved=F.count("next_id"))
 
 
-def _jump(links: DataFrame, ancestors: DataFrame) -> DataFrame:
+def _jump(links: DataFrame, junctions: ScratchTable) -> DataFrame:
     """Extend each unresolved link by its next ancestor's link; a missing ancestor ends it."""
-    above = ancestors.selectExpr(
-        "edit_id AS next_id", "struct(root_id, depth, chain_diff, next_id) AS above"
+    ancestors = junctions.rows.select(
+        F.col("edit_id").alias("next_id"),
+        F.struct("root_id", "depth", "chain_diff", "next_id").alias("above"),
     )
-    extended = (
-        links.where("next_id IS NOT NULL")
-        .join(above, "next_id", "left")
-        .selectExpr(
-            "edit_id",
-            "coalesce(above.root_id, root_id) AS root_id",
-            "depth + coalesce(above.depth + 1, 0) AS depth",
-            "chain_diff + coalesce(above.chain_diff, 0) AS chain_diff",
-            "above.next_id AS next_id",
-        )
+    unresolved = F.isnotnull("next_id")
+    extended = look_up(links.where(unresolved), ancestors, ["next_id"], junctions.count).select(
+        "edit_id",
+        F.coalesce("above.root_id", "root_id").alias("root_id"),
+        (F.col("depth") + F.zeroifnull(F.col("above.depth") + 1)).alias("depth"),
+        (F.col("chain_diff") + F.zeroifnull("above.chain_diff")).alias("chain_diff"),
+        "above.next_id",
     )
-    return links.where("next_id IS NULL").unionByName(extended)
+    return links.where(~unresolved).unionByName(extended)
 
 
 def _block_linker(block_rows: int):

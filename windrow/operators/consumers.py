@@ -1,62 +1,93 @@
-"""Consumer groups and shards: what a start position delivers, lag, and rewinding."""
+"""Consumer groups and shards: what a start position delivers, lag, and rewinding.
+
+The tables of shards and positions do not grow with the traffic. Spark broadcasts them after a look
+at their size, so batches are never shuffled by shard before they are aggregated.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from windrow.frames import aggregate, derive
-from windrow.functions.text import literal
 from windrow.functions.times import timestamp_literal
-from windrow.operators.batches import first_deliveries, with_batch_figures
-from windrow.sources.positions import IS_UNREAD, StartPosition, group_positions
+from windrow.operators.batches import first_deliveries, with_sizes
+from windrow.sources.positions import StartPosition, group_positions, is_unread
 
 # The log groups that a reader takes per second from one shard.
 FETCH_GROUPS_PER_SECOND = 100
 
-_MAX_GROUPS_PER_REPORT = 10_000
-
 
 def _distinct_batches(batches: DataFrame) -> DataFrame:
-    return first_deliveries(with_batch_figures(batches), "ingest_time", "n_groups", "n_logs")
+    return first_deliveries(with_sizes(batches), "ingest_time", "n_groups", "n_logs")
+
+
+def _sum_if(condition: Column, column: str) -> Column:
+    return F.sum(F.when(condition, F.col(column)).otherwise(0))
+
+
+def _min_if(condition: Column, column: str) -> Column:
+    return F.min(F.when(condition, F.col(column)))
 
 
 def volumes_by_start(batches: DataFrame, starts: Sequence[StartPosition]) -> DataFrame:
     """Per start mode and shard, the first deliveries that it reads; all modes share one scan."""
+
+    def volume(start: StartPosition) -> Column:
+        taken = start.takes()
+        return F.struct(
+            F.lit(start.mode).alias("start_mode"),
+            "shard",
+            F.count_if(taken).alias("batches"),
+            _sum_if(taken, "n_logs").alias("logs"),
+            _min_if(taken, "cursor_pos").alias("first_cursor"),
+        )
+
     rows = _distinct_batches(batches)
     for start in starts:
         rows = start.prepare(rows)
-    choices = ", ".join(f"{literal(start.mode)}, {start.condition()}" for start in starts)
-    return aggregate(
-        rows.selectExpr("*", f"stack({len(starts)}, {choices}) AS (start_mode, is_read)"),
-        ["start_mode", "shard"],
-        batches="count_if(is_read)",
-        logs="sum(IF(is_read, n_logs, 0))",
-        first_cursor="min(IF(is_read, cursor_pos, NULL))",
-    )
+    shards = rows.groupBy("shard").agg(F.array(*map(volume, starts)).alias("volumes"))
+    return shards.select(F.inline("volumes"))
+
 
+def consumer_lag(batches: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Per group and shard, the first deliveries still unread and the time needed to read them.
 
-def consumer_groups(checkpoints: DataFrame) -> list[str]:
-    """The names of the groups that have stored positions; they are few, which is checked."""
-    rows = checkpoints.selectExpr("consumer_group").distinct().take(_MAX_GROUPS_PER_REPORT + 1)
-    if len(rows) > _MAX_GROUPS_PER_REPORT:
-        raise ValueError(f"over {_MAX_GROUPS_PER_REPORT} consumer groups; name the ones to report")
-    return sorted(name for (name,) in rows)
-
-
-def consumer_lag(batches: DataFrame, checkpoints: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group and shard, the first deliveries still unread and the time needed to read them."""
-    names = f"CAST(array({', '.join(map(literal, groups))}) AS ARRAY<STRING>)"
-    positions = checkpoints.selectExpr("consumer_group", "shard", "cursor_pos AS stored_pos")
-    per_group = derive(_distinct_batches(batches), consumer_group=f"explode({names})")
-    oldest_pending = f"min(IF({IS_UNREAD}, ingest_time, NULL))"
-    return aggregate(
-        per_group.join(positions, ["consumer_group", "shard"], "left"),
-        ["consumer_group", "shard"],
-        pending_batches=f"count_if({IS_UNREAD})",
-        pending_logs=f"sum(IF({IS_UNREAD}, n_logs, 0))",
-        lag_seconds=f"coalesce(CAST(max(ingest_time) - {oldest_pending} AS BIGINT), 0)",
-        catch_up_seconds=f"ceil(sum(IF({IS_UNREAD}, n_groups, 0)) / {FETCH_GROUPS_PER_SECOND})",
+    The stored positions cut a shard into stretches that each group has read either wholly or not
+    at all. Batches are summed per stretch first, so more groups do not mean more work per batch.
+    """
+    stored = checkpoints.select("consumer_group", "shard", F.col("cursor_pos").alias("stored_pos"))
+    cuts = stored.groupBy("shard").agg(F.collect_set("stored_pos").alias("cuts"))
+    stretch = F.array_size(F.filter("cuts", lambda cut: cut <= F.col("cursor_pos")))
+    stretches = (
+        _distinct_batches(batches)
+        .join(cuts, "shard", "left")
+        .groupBy("shard", stretch.alias("stretch"))
+        .agg(
+            F.min("cursor_pos").alias("cursor_pos"),
+            F.count("*").alias("n_batches"),
+            F.sum("n_groups").alias("n_groups"),
+            F.sum("n_logs").alias("n_logs"),
+            F.min("ingest_time").alias("oldest"),
+            F.max("ingest_time").alias("newest"),
+        )
+    )
+
+    every_group = stored.agg(F.collect_set("consumer_group")).scalar()
+    pending = is_unread()
+    lag = (F.max("newest") - _min_if(pending, "oldest")).cast("bigint")
+    catch_up = F.ceil(_sum_if(pending, "n_groups") / FETCH_GROUPS_PER_SECOND)
+    return (
+        stretches.withColumn("groups", every_group)
+        .withColumn("consumer_group", F.explode("groups"))
+        .join(stored, ["consumer_group", "shard"], "left")
+        .groupBy("consumer_group", "shard")
+        .agg(
+            _sum_if(pending, "n_batches").alias("pending_batches"),
+            _sum_if(pending, "n_logs").alias("pending_logs"),
+            F.zeroifnull(lag).alias("lag_seconds"),
+            catch_up.alias("catch_up_seconds"),
+        )
     )
 
 
@@ -75,51 +106,48 @@ def plan_reset(
     shard's end. Only the lowest listed shard moves unless ``all_shards`` is set, and a shard
     without batches never does.
     """
-    since = f"ingest_time >= {timestamp_literal(moment)}"
-    cursors = aggregate(
-        batches,
-        ["shard"],
-        time_cursor=f"coalesce(min(IF({since}, cursor_pos, NULL)), max(cursor_pos) + 1)",
+    first_since = _min_if(F.col("ingest_time") >= timestamp_literal(moment), "cursor_pos")
+    cursors = batches.groupBy("shard").agg(
+        F.coalesce(first_since, F.max("cursor_pos") + 1).alias("time_cursor")
     )
-    chosen = shards if all_shards else shards.selectExpr("min(shard) AS shard")
+    old, new = F.col("stored_pos"), F.col("time_cursor")
+    moves = new.isNotNull()
+    if not all_shards:
+        moves &= F.col("shard") == shards.agg(F.min("shard")).scalar()
     return (
         shards.join(group_positions(checkpoints, group), "shard", "left")
-        .join(chosen.selectExpr("shard", "true AS chosen"), "shard", "left")
         .join(cursors, "shard", "left")
-        .selectExpr(
+        .select(
             "shard",
-            "stored_pos AS old_cursor",
-            "time_cursor",
-            "chosen IS NOT NULL AND time_cursor IS NOT NULL AS was_reset",
-            "IF(was_reset, time_cursor, stored_pos) AS new_cursor",
+            old.alias("old_cursor"),
+            new,
+            moves.alias("was_reset"),
+            F.when(moves, new).otherwise(old).alias("new_cursor"),
         )
     )
 
 
 def shard_activity(batches: DataFrame) -> DataFrame:
     """Per shard that has delivered anything: how many batches, the first one, and when."""
-    return aggregate(
-        batches,
-        ["shard"],
-        batches="count(*)",
-        first_batch_id="min(batch_id)",
-        first_ingest_time="min(ingest_time)",
-        last_ingest_time="max(ingest_time)",
+    return batches.groupBy("shard").agg(
+        F.count("*").alias("batches"),
+        F.min("batch_id").alias("first_batch_id"),
+        F.min("ingest_time").alias("first_ingest_time"),
+        F.max("ingest_time").alias("last_ingest_time"),
     )
 
 
 def compare_with_listing(activity: DataFrame, shards: DataFrame) -> DataFrame:
     """Class each shard as ``active``, ``unlisted`` (delivers only) or ``idle`` (listed only)."""
-    listed = shards.selectExpr("shard", "shard_state", "true AS listed")
-    return activity.join(listed, "shard", "full").selectExpr(
+    listing = shards.withColumn("listed", F.lit(True))
+    presence = (
+        F.when(F.isnull("listed"), "unlisted").when(F.isnull("batches"), "idle").otherwise("active")
+    )
+    return activity.join(listing, "shard", "full").select(
         "shard",
-        """CASE
-            WHEN listed IS NULL THEN 'unlisted'
-            WHEN batches IS NULL THEN 'idle'
-            ELSE 'active'
-        END AS presence""",
+        presence.alias("presence"),
         "shard_state",
-        "coalesce(batches, 0) AS batches",
+        F.zeroifnull("batches").alias("batches"),
         "first_batch_id",
         "first_ingest_time",
         "last_ingest_time",

@@ -1,67 +1,71 @@
 """Hit counts per window, path and key. Paths match in any case but are grouped as logged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.frames import aggregate, computed_once, derive
+from windrow.frames import computed_once
 from windrow.functions import uri
 from windrow.functions.messages import NO_TIMESTAMP, index_document
-from windrow.functions.text import literal
 from windrow.functions.times import MINUTE, epoch_seconds
 from windrow.operators.hits import timed_requests, with_key
+from windrow.operators.joins import broadcast_if_small
 from windrow.operators.windows import tumbling
 
 WINDOW_KEY = ("window_start", "path", "key")
-WINDOW_KEY_SCHEMA = "window_start TIMESTAMP_NTZ, path STRING, key INT"
+COUNT_SCHEMA = "window_start TIMESTAMP_NTZ, path STRING, key INT, count BIGINT"
 
 # A tally is a count that also knows the first batch to contribute, and that batch's minimum.
-TALLY_SCHEMA = f"{WINDOW_KEY_SCHEMA}, count BIGINT, timestamp BIGINT, first_batch_id BIGINT"
-TALLY_MEASURES = {
-    "count": "count(*)",
-    "timestamp": f"min_by(coalesce(batch_min_s * 1000, {NO_TIMESTAMP}), batch_id)",
-    "first_batch_id": "min(batch_id)",
-}
-TALLY_MERGE = {
-    "count": "sum(count)",
-    "timestamp": "min_by(timestamp, first_batch_id)",
-    "first_batch_id": "min(first_batch_id)",
-}
-
-# So many parameter names get a pattern of their own; any further ones are looked up by column.
-_NAMES_WITH_OWN_PATTERN = 16
+TALLY_SCHEMA = f"{COUNT_SCHEMA}, timestamp BIGINT, first_batch_id BIGINT"
+
+# Up to so many parameter names get a fast pattern each; more are looked up row by row.
+_NAMES_WITH_OWN_PATTERN = 8
+
+
+def tally_measures() -> dict[str, Column]:
+    """The aggregates that turn hits into a tally."""
+    timestamp = F.coalesce(F.col("batch_min_s") * 1000, F.lit(NO_TIMESTAMP))
+    return {
+        "count": F.count("*"),
+        "timestamp": F.min_by(timestamp, "batch_id"),
+        "first_batch_id": F.min("batch_id"),
+    }
+
+
+def tally_merge() -> dict[str, Column]:
+    """The aggregates that combine tallies of different batches."""
+    return {
+        "count": F.sum("count"),
+        "timestamp": F.min_by("timestamp", "first_batch_id"),
+        "first_batch_id": F.min("first_batch_id"),
+    }
 
 
 def tally_hits(hits: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """Count hits per window, path and key.
 
-    ``timestamp`` is the batch minimum, in epoch milliseconds, of the first hit to arrive. Tallies
-    of different batches combine with ``TALLY_MERGE``.
+    ``timestamp`` is the batch minimum, in epoch milliseconds, of the first hit to arrive.
     """
-    return tumbling(hits, seconds, ["path", "key"], TALLY_MEASURES)
+    return tumbling(hits, seconds, ["path", "key"], tally_measures())
 
 
 def count_hits(hits: DataFrame, seconds: int = MINUTE, *also_by: str) -> DataFrame:
     """The plain ``count`` per window, path, key and any further columns."""
-    return tumbling(hits, seconds, ["path", "key", *also_by], {"count": "count(*)"})
+    return tumbling(hits, seconds, ["path", "key", *also_by], {"count": F.count("*")})
 
 
 def to_documents(tallies: DataFrame) -> DataFrame:
     """Add each tally's JSON ``document``, and a ``doc_id`` under which rewriting it is harmless."""
-    return derive(
-        tallies.drop("first_batch_id"),
-        document=index_document(),
-        doc_id=f"concat({epoch_seconds('window_start')}, ':', key, ':', path)",
-    )
+    doc_id = F.concat_ws(":", epoch_seconds("window_start"), "key", "path")
+    documents = tallies.withColumns({"document": index_document(), "doc_id": doc_id})
+    return documents.drop("first_batch_id")
 
 
 def merge_spellings(counts: DataFrame) -> DataFrame:
     """Add up counts whose paths differ only in case, and name the most used spelling."""
-    return aggregate(
-        counts,
-        ["window_start", "key"],
-        count="sum(count)",
-        spellings="CAST(count(*) AS INT)",
-        top_spelling="min(struct(-count, path)).path",
+    return counts.groupBy("window_start", "key").agg(
+        F.sum("count").alias("count"),
+        F.count("*").cast("int").alias("spellings"),
+        F.min(F.struct(-F.col("count"), "path"))["path"].alias("top_spelling"),
     )
 
 
@@ -71,19 +75,20 @@ def count_for_jobs(batches: DataFrame, jobs: DataFrame, seconds: int = MINUTE) -
     Jobs with the same arguments share their work: logs are matched and counted once per distinct
     path and parameter, and only the counts are copied to the jobs.
     """
-    jobs = jobs.selectExpr("job_id", "lower(job_path) AS folded_path", "parameter")
-    targets = jobs.drop("job_id").distinct()
-    matched = timed_requests(batches).join(targets, F.expr("lower(path) = folded_path"))
+    jobs = jobs.select("job_id", F.lower("job_path").alias("lower_path"), "parameter")
+    n_jobs = jobs.count()
+    targets = broadcast_if_small(jobs.drop("job_id").distinct(), n_jobs)
+    requests = timed_requests(batches).withColumn("lower_path", F.lower("path"))
+    matched = computed_once(requests, "lower_path").join(targets, "lower_path")
     keyed = computed_once(with_key(matched, _raw_value_per_job(jobs)), "key")
-    counts = count_hits(keyed.where("key IS NOT NULL"), seconds, "folded_path", "parameter")
-    return counts.join(jobs, ["folded_path", "parameter"]).selectExpr("job_id", *WINDOW_KEY, "count")
-
-
-def _raw_value_per_job(jobs: DataFrame) -> str:
-    names = jobs.selectExpr("parameter").distinct().take(_NAMES_WITH_OWN_PATTERN)
-    by_column = uri.raw_value_by_column("uri", "parameter")
-    if not names:
-        return by_column
-    cases = " ".join(f"WHEN {literal(name)} THEN {uri.raw_value('uri', name)}" for (name,) in names)
-    all_named = len(names) < _NAMES_WITH_OWN_PATTERN
-    return f"CASE parameter {cases} ELSE {'NULL' if all_named else by_column} END"
+    counts = count_hits(keyed.where(F.isnotnull("key")), seconds, "lower_path", "parameter")
+    per_job = counts.join(broadcast_if_small(jobs, n_jobs), ["lower_path", "parameter"])
+    return per_job.select("job_id", *WINDOW_KEY, "count")
+
+
+def _raw_value_per_job(jobs: DataFrame) -> Column:
+    query, parameter = F.col("raw_query"), F.col("parameter")
+    names = jobs.select(parameter).distinct().take(_NAMES_WITH_OWN_PATTERN + 1)
+    if not 0 < len(names) <= _NAMES_WITH_OWN_PATTERN:
+        return uri.raw_value_by_column(query, parameter)
+    return F.coalesce(*(F.when(parameter == name, uri.raw_value(query, name)) for (name,) in names))

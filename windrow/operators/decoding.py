@@ -4,46 +4,58 @@ No input makes these fail. Each adds an ``outcome``, which is ``ok`` or says wha
 typed columns that are null unless the outcome is ``ok``.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from windrow import schemas
-from windrow.frames import computed_once, derive
+from windrow.frames import computed_once
 from windrow.functions import json_text, messages
 from windrow.functions.text import to_bigint, to_int
 from windrow.functions.times import from_millis
 
-IS_OK = "(outcome = 'ok')"
-
 # Thirteen digits of milliseconds; anything longer is in the wrong unit.
 _MAX_FEED_MILLIS = 9_999_999_999_999
 
 
+def is_ok() -> Column:
+    """Whether a decoded row was accepted."""
+    return F.col("outcome") == "ok"
+
+
+def _any_null(*columns: str) -> Column:
+    return reduce(or_, map(F.isnull, columns))
+
+
 def _with_object(rows: DataFrame, text: str, members: str) -> DataFrame:
     """Add ``object``: the one JSON object in column ``text``, else null."""
-    sealed = derive(rows, sealed=json_text.parse_sealed(text, members))
-    return derive(computed_once(sealed, "sealed"), object=json_text.sole_object("sealed", text))
+    sealed = rows.withColumn("sealed", json_text.parse_sealed(F.col(text), members))
+    unsealed = json_text.sole_object(F.col("sealed"), F.col(text))
+    return computed_once(sealed, "sealed").withColumn("object", unsealed)
 
 
-def _typed_if_ok(source: DataFrame, judged: DataFrame, **typed: str) -> DataFrame:
-    """The columns of ``source``, the outcome, and the ``typed`` expressions for good rows."""
-    values = [f"IF({IS_OK}, {sql}, NULL) AS {name}" for name, sql in typed.items()]
-    return computed_once(judged.selectExpr(*source.columns, "outcome", *values), "outcome", *typed)
+def _of_any_type(*names: str) -> str:
+    return ", ".join(f"{name} VARIANT" for name in names)
+
+
+def _judged(
+    source: DataFrame, parsed: DataFrame, typed: Mapping[str, Column], fault: Column
+) -> DataFrame:
+    """The columns of ``source``, the outcome, and the ``typed`` columns for rows without fault."""
+    judged = parsed.withColumns(dict(typed)).withColumn("outcome", F.coalesce(fault, F.lit("ok")))
+    values = [F.when(is_ok(), F.col(name)).alias(name) for name in typed]
+    return computed_once(judged.select(*source.columns, "outcome", *values), "outcome", *typed)
 
 
 def decode_log_lines(lines: DataFrame) -> DataFrame:
     """Parse the log batch in each JSON ``line``; one without its identity is ``incomplete``."""
-    required = ("batch_id", "shard", "cursor_pos", "ingest_time")
-    lacks_identity = " OR ".join(f"object.{name} IS NULL" for name in required)
-    judged = derive(
-        _with_object(lines, "line", schemas.LOG_BATCHES),
-        outcome=f"""CASE
-            WHEN object IS NULL THEN 'malformed'
-            WHEN {lacks_identity} THEN 'incomplete'
-            ELSE 'ok'
-        END""",
-    )
-    columns = {name: f"object.{name}" for name in (*required, "log_groups")}
-    return _typed_if_ok(lines, judged, **columns)
+    identity = ("batch_id", "shard", "cursor_pos", "ingest_time")
+    typed = {name: F.col("object")[name] for name in (*identity, "log_groups")}
+    fault = F.when(F.isnull("object"), "malformed").when(_any_null(*identity), "incomplete")
+    return _judged(lines, _with_object(lines, "line", schemas.LOG_BATCHES), typed, fault)
 
 
 def decode_edit_feed(feed: DataFrame) -> DataFrame:
@@ -51,64 +63,48 @@ def decode_edit_feed(feed: DataFrame) -> DataFrame:
 
     Members must have the right JSON type: a quoted number is no number, and a number is no name.
     """
-    members = "user VARIANT, byteDiff VARIANT, timestamp VARIANT, title VARIANT"
-    judged = derive(
-        _with_object(feed, "payload", members),
-        name=json_text.string_value("object.user"),
-        diff=f"try_cast({json_text.integer_value('object.byteDiff')} AS INT)",
-        millis=json_text.integer_value("object.timestamp"),
-        outcome=f"""CASE
-            WHEN object IS NULL THEN 'malformed'
-            WHEN name IS NULL THEN 'bad_user'
-            WHEN diff IS NULL THEN 'bad_diff'
-            WHEN millis BETWEEN 1 AND {_MAX_FEED_MILLIS} THEN 'ok'
-            ELSE 'bad_time'
-        END""",
-    )
-    return _typed_if_ok(
-        feed,
-        judged,
-        user_name="name",
-        byte_diff="diff",
-        edit_time=from_millis("millis"),
-        title=json_text.string_value("object.title"),
+    members = _of_any_type("user", "byteDiff", "timestamp", "title")
+    member, millis = F.col("object"), F.col("millis")
+    parsed = _with_object(feed, "payload", members)
+    parsed = parsed.withColumn("millis", json_text.integer_value(member["timestamp"]))
+    typed = {
+        "user_name": json_text.string_value(member["user"]),
+        "byte_diff": json_text.integer_value(member["byteDiff"]).try_cast("int"),
+        "edit_time": F.when(millis.between(1, _MAX_FEED_MILLIS), from_millis(millis)),
+        "title": json_text.string_value(member["title"]),
+    }
+    fault = (
+        F.when(F.isnull("object"), "malformed")
+        .when(F.isnull("user_name"), "bad_user")
+        .when(F.isnull("byte_diff"), "bad_diff")
+        .when(F.isnull("edit_time"), "bad_time")
     )
+    return _judged(feed, parsed, typed, fault)
 
 
 def decode_documents(documents: DataFrame) -> DataFrame:
     """Parse each all-string JSON ``body`` into typed ``path, key, count, timestamp``."""
     names = messages.DOCUMENT_MEMBERS
-    members = ", ".join(f"{name} VARIANT" for name in names)
-    any_absent = " OR ".join(json_text.is_absent(f"object.{name}") for name in names)
-    judged = derive(
-        _with_object(documents, "body", members),
-        **{f"{name}_text": json_text.string_value(f"object.{name}") for name in names},
-        key_number=to_int("key_text"),
-        count_number=to_int("count_text"),
-        timestamp_number=to_bigint("timestamp_text"),
-        outcome=f"""CASE
-            WHEN object IS NULL THEN 'malformed'
-            WHEN {any_absent} THEN 'missing_field'
-            WHEN path_text IS NULL OR key_number IS NULL OR count_number IS NULL
-                OR timestamp_number IS NULL THEN 'bad_type'
-            ELSE 'ok'
-        END""",
-    )
-    return _typed_if_ok(
-        documents,
-        judged,
-        path="path_text",
-        key="key_number",
-        count="count_number",
-        timestamp="timestamp_number",
+    members = {name: F.col("object")[name] for name in names}
+    texts = {name: json_text.string_value(member) for name, member in members.items()}
+    parsed = _with_object(documents, "body", _of_any_type(*names)).withColumns(texts)
+    typed = {
+        "path": F.col("path"),
+        "key": to_int(F.col("key")),
+        "count": to_int(F.col("count")),
+        "timestamp": to_bigint(F.col("timestamp")),
+    }
+    any_missing = reduce(or_, map(json_text.is_absent, members.values()))
+    fault = (
+        F.when(F.isnull("object"), "malformed")
+        .when(any_missing, "missing_field")
+        .when(_any_null(*typed), "bad_type")
     )
+    return _judged(documents, parsed, typed, fault)
 
 
 def decode_topic_lines(topic: DataFrame) -> DataFrame:
     """Parse each ``(user,sum)`` text in ``message`` into ``user_name`` and ``sum_diff``."""
-    judged = derive(
-        topic,
-        number=messages.line_sum("message"),
-        outcome="IF(number IS NULL, 'malformed', 'ok')",
-    )
-    return _typed_if_ok(topic, judged, user_name=messages.line_user("message"), sum_diff="number")
+    line = F.col("message")
+    typed = {"user_name": messages.line_user(line), "sum_diff": messages.line_sum(line)}
+    return _judged(topic, topic, typed, F.when(F.isnull("sum_diff"), "malformed"))

@@ -1,35 +1,42 @@
 """Page edits: first receipts, and byte sums per user or page. Sums have 64 bits and start at 0."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from windrow.frames import aggregate, derive
+from windrow.frames import named
 from windrow.functions.times import HOUR, epoch_seconds
 from windrow.operators.windows import top_per_group, tumbling
 
 DEFAULT_WINDOW_SECONDS = 5
 
-SUM_MEASURES = {"edits": "count(*)", "sum_diff": "coalesce(sum(byte_diff), 0)"}
 
-_WIDE_DIFF = "CAST(byte_diff AS BIGINT)"
+def wide_diff() -> Column:
+    """An edit's ``byte_diff`` in 64 bits, where negating it is safe; 0 if it has none."""
+    return F.coalesce(F.col("byte_diff").cast("bigint"), F.lit(0))
 
 
-def earliest_receipt(*columns: str) -> dict[str, str]:
+def sum_measures() -> dict[str, Column]:
+    """The aggregates for the number of ``edits`` and their ``sum_diff``."""
+    return {"edits": F.count("*"), "sum_diff": F.sum(wide_diff())}
+
+
+def earliest_receipt(*columns: str) -> dict[str, Column]:
     """Aggregates that pick ``received_at`` and ``columns`` from an edit's first receipt.
 
     Rows of one edit that were received at the same moment are copies, so values never mix.
     """
-    picked = {column: f"min_by({column}, received_at)" for column in columns}
-    return {"received_at": "min(received_at)", **picked}
+    picked = {column: F.min_by(column, "received_at") for column in columns}
+    return {"received_at": F.min("received_at"), **picked}
 
 
 def first_receipts(edits: DataFrame, *columns: str) -> DataFrame:
     """One row per ``edit_id`` with ``received_at`` and ``columns`` as first received."""
-    return aggregate(edits, ["edit_id"], **earliest_receipt(*columns))
+    return edits.groupBy("edit_id").agg(*named(earliest_receipt(*columns)))
 
 
 def with_edit_time(edits: DataFrame) -> DataFrame:
     """Add ``event_s``: when the edit was made, or when it was received if that is unknown."""
-    return derive(edits, event_s=epoch_seconds("coalesce(edit_time, received_at)"))
+    return edits.withColumn("event_s", epoch_seconds(F.coalesce("edit_time", "received_at")))
 
 
 def _distinct_timed_edits(edits: DataFrame, *columns: str) -> DataFrame:
@@ -38,30 +45,30 @@ def _distinct_timed_edits(edits: DataFrame, *columns: str) -> DataFrame:
 
 def user_sums(edits: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Each user's edits and byte sum per window of edit time, counting every edit once."""
-    return tumbling(_distinct_timed_edits(edits, "user_name"), seconds, ["user_name"], SUM_MEASURES)
+    distinct = _distinct_timed_edits(edits, "user_name")
+    return tumbling(distinct, seconds, ["user_name"], sum_measures())
 
 
 def top_editors(edits: DataFrame, limit: int = 10) -> DataFrame:
     """The named users who added and removed the most bytes in each hour; ties go by name."""
-    named = _distinct_timed_edits(edits, "user_name").where("user_name IS NOT NULL")
-    measures = {**SUM_MEASURES, "bytes_changed": f"coalesce(sum(abs({_WIDE_DIFF})), 0)"}
-    users = tumbling(named, HOUR, ["user_name"], measures)
-    return top_per_group(users, "window_start", "bytes_changed DESC, user_name", limit).selectExpr(
-        "window_start AS hour_start", "rank", "user_name", "edits", "bytes_changed", "sum_diff"
-    )
+    by_named_users = _distinct_timed_edits(edits, "user_name").where(F.isnotnull("user_name"))
+    measures = {**sum_measures(), "bytes_changed": F.sum(F.abs(wide_diff()))}
+    users = tumbling(by_named_users, HOUR, ["user_name"], measures)
+    hours = users.withColumnRenamed("window_start", "hour_start")
+    leaders = top_per_group(hours, "hour_start", [F.desc("bytes_changed"), "user_name"], limit)
+    return leaders.select("hour_start", "rank", "user_name", "edits", "bytes_changed", "sum_diff")
 
 
 def page_churn(edits: DataFrame) -> DataFrame:
     """Per hour and page: edits, different editors, and bytes added and removed."""
+    diff, zero = wide_diff(), F.lit(0)
+    added, removed = F.sum(F.greatest(diff, zero)), F.sum(F.greatest(-diff, zero))
     measures = {
-        "edits": "count(*)",
-        "editors": "count(DISTINCT user_name)",
-        "bytes_added": f"sum(greatest({_WIDE_DIFF}, 0))",
-        "bytes_removed": f"sum(greatest(-{_WIDE_DIFF}, 0))",
+        "edits": F.count("*"),
+        "editors": F.count_distinct("user_name"),
+        "bytes_added": added,
+        "bytes_removed": removed,
+        "sum_diff": added - removed,
     }
     pages = tumbling(_distinct_timed_edits(edits, "user_name", "title"), HOUR, ["title"], measures)
-    return pages.selectExpr(
-        "window_start AS hour_start",
-        "* EXCEPT (window_start)",
-        "bytes_added - bytes_removed AS sum_diff",
-    )
+    return pages.withColumnRenamed("window_start", "hour_start")

@@ -2,16 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from windrow.frames import computed_once, derive
+from windrow.frames import computed_once
 from windrow.functions import uri
-from windrow.functions.text import equals_ignoring_case, to_int
+from windrow.functions.text import to_int
 from windrow.functions.times import parse_seconds
-from windrow.operators.batches import flatten_logs
+from windrow.operators.batches import ARRIVAL_ORDER, flatten_logs
 
-IS_HIT = "(verdict = 'hit')"
-IS_BAD = "(verdict IN ('bad_uri', 'bad_key', 'bad_time'))"
+DEFAULT_PARAMETER = "id"
 
 
 @dataclass(frozen=True)
@@ -19,7 +19,7 @@ class Target:
     """What a job counts: requests to ``path``, in any case, by the value of ``parameter``."""
 
     path: str
-    parameter: str = "id"
+    parameter: str = DEFAULT_PARAMETER
 
     def __post_init__(self) -> None:
         if not self.path:
@@ -28,34 +28,48 @@ class Target:
             raise ValueError("the parameter to count by needs a name")
 
 
+def is_hit() -> Column:
+    """Whether a log from :func:`judge_logs` is counted."""
+    return F.col("verdict") == "hit"
+
+
+def is_bad() -> Column:
+    """Whether a log from :func:`judge_logs` is unusable, rather than just of no interest."""
+    return F.col("verdict").startswith("bad_")
+
+
 def with_path(rows: DataFrame, source: str = "uri") -> DataFrame:
-    """Add the decoded ``path`` of the URI in column ``source``; null if absent or undecodable."""
-    parsed = derive(rows, raw_path=uri.raw_path(source), path=uri.decode_path("raw_path"))
-    return parsed.drop("raw_path")
+    """Split the URI in column ``source`` into its ``raw_query`` and its decoded ``path``.
+
+    The path is null if the URI is absent or the path cannot be decoded.
+    """
+    text = F.col(source)
+    split = rows.withColumns({"path": uri.raw_path(text), "raw_query": uri.raw_query(text)})
+    return split.withColumn("path", uri.decode_path(F.col("path")))
 
 
-def with_key(rows: DataFrame, raw_value: str) -> DataFrame:
+def with_key(rows: DataFrame, raw_value: Column) -> DataFrame:
     """Add ``has_key``, the decoded ``key_text`` and its 32-bit ``key`` from an encoded value."""
-    return derive(
-        rows,
-        raw_key=raw_value,
-        has_key="raw_key IS NOT NULL",
-        key_text=uri.decode_component("raw_key"),
-        key=to_int("key_text"),
-    ).drop("raw_key")
+    text = F.col("key_text")
+    return (
+        rows.withColumn("key_text", raw_value)
+        .withColumns({"has_key": text.isNotNull(), "key_text": uri.decode_component(text)})
+        .withColumn("key", to_int(text))
+    )
 
 
-def with_event_time(logs: DataFrame, needed: str = "true") -> DataFrame:
-    """Add ``event_s`` to the logs for which ``needed`` holds.
+def with_event_time(logs: DataFrame) -> DataFrame:
+    """Add ``event_s``, and ``time_from_ingest`` to say where it came from.
 
     A log happened at its ``request_time``. If that is absent, zero or negative, the time at which
     the service took in its batch stands in. A log with an unreadable time has no event time.
     """
-    return derive(
-        logs,
-        request_s=f"IF({needed}, {parse_seconds('request_time')}, NULL)",
-        event_s="IF(request_s <= 0 OR request_time IS NULL, ingest_s, request_s)",
-    ).drop("request_s")
+    stated = F.col("event_s")
+    stands_in = F.isnull("request_time") | (stated <= 0)
+    event_s = F.when(stands_in, F.col("ingest_s")).otherwise(stated)
+    return logs.withColumn("event_s", parse_seconds("request_time")).withColumns(
+        {"time_from_ingest": stands_in, "event_s": event_s}
+    )
 
 
 def judge_logs(batches: DataFrame, target: Target, *, keep_empty: bool = False) -> DataFrame:
@@ -63,48 +77,42 @@ def judge_logs(batches: DataFrame, target: Target, *, keep_empty: bool = False)
 
     The verdict is the first that applies of ``bad_uri`` (absent or undecodable), ``other_path``,
     ``no_key`` (parameter absent), ``bad_key`` (no 32-bit integer), ``bad_time`` (unreadable) and
-    ``hit``. Key and time are meaningful for hits only. The placeholder rows that ``keep_empty``
+    ``hit``. Only logs on the target's path get a key. The placeholder rows that ``keep_empty``
     leaves have no verdict.
     """
     logs = with_path(flatten_logs(batches, keep_empty=keep_empty))
-    logs = derive(logs, on_path=equals_ignoring_case("path", target.path))
-    logs = with_key(logs, f"IF(on_path, {uri.raw_value('uri', target.parameter)}, NULL)")
-    judged = derive(
-        with_event_time(logs, needed="key IS NOT NULL"),
-        verdict="""CASE
-            WHEN log_pos IS NULL THEN NULL
-            WHEN path IS NULL THEN 'bad_uri'
-            WHEN NOT on_path THEN 'other_path'
-            WHEN NOT has_key THEN 'no_key'
-            WHEN key IS NULL THEN 'bad_key'
-            WHEN event_s IS NULL THEN 'bad_time'
-            ELSE 'hit'
-        END""",
+    logs = logs.withColumn("on_path", F.lower("path") == F.lower(F.lit(target.path)))
+    on_path = F.col("on_path")
+    logs = with_key(logs, F.when(on_path, uri.raw_value(F.col("raw_query"), target.parameter)))
+    verdict = (
+        F.when(F.isnull("log_pos"), None)
+        .when(F.isnull("path"), "bad_uri")
+        .when(~on_path, "other_path")
+        .when(~F.col("has_key"), "no_key")
+        .when(F.isnull("key"), "bad_key")
+        .when(F.isnull("event_s"), "bad_time")
+        .otherwise("hit")
     )
+    judged = with_event_time(logs).withColumn("verdict", verdict)
     return computed_once(judged, "verdict", "path", "key", "event_s")
 
 
 def extract_hits(batches: DataFrame, target: Target) -> DataFrame:
     """One row per hit, with its place, shard, path as logged, key, times and client."""
-    return (
-        judge_logs(batches, target)
-        .where(IS_HIT)
-        .selectExpr(
-            "batch_id",
-            "group_pos",
-            "log_pos",
-            "shard",
-            "path",
-            "key",
-            "event_s",
-            f"coalesce({parse_seconds('request_time')}, 0) <= 0 AS time_from_ingest",
-            "batch_min_s",
-            "contents['client_ip'] AS client_ip",
-        )
+    hits = judge_logs(batches, target).where(is_hit())
+    return hits.select(
+        *ARRIVAL_ORDER,
+        "shard",
+        "path",
+        "key",
+        "event_s",
+        "time_from_ingest",
+        "batch_min_s",
+        "contents.client_ip",
     )
 
 
 def timed_requests(batches: DataFrame) -> DataFrame:
     """Every log that has a decodable ``path`` and an ``event_s``, whatever it asked for."""
-    logs = with_event_time(with_path(flatten_logs(batches)))
-    return computed_once(logs, "path", "event_s").where("path IS NOT NULL AND event_s IS NOT NULL")
+    logs = computed_once(with_event_time(with_path(flatten_logs(batches))), "path", "event_s")
+    return logs.where(F.isnotnull("path") & F.isnotnull("event_s"))

@@ -2,116 +2,112 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from windrow.frames import aggregate, broadcast_if_small, derive
 from windrow.functions.times import MINUTE, from_seconds, window_of
 from windrow.operators.batches import ARRIVAL_ORDER
-from windrow.operators.hits import IS_HIT, Target, judge_logs
-from windrow.operators.prefix import block_count, range_block, range_bounds, with_running
-from windrow.operators.watermarks import OFFER, mark_late, window_closings
-from windrow.storage import materialize
+from windrow.operators.counts import tally_measures, to_documents
+from windrow.operators.hits import Target, is_hit, judge_logs
+from windrow.operators.running import with_range_block, with_running
+from windrow.operators.watermarks import mark_late, offer, window_closings
+from windrow.operators.windows import tumbling
+from windrow.scratch import materialize
 
 
 def _with_greatest_so_far(
-    rows: DataFrame, name: str, value: str, order: Sequence[str] = ("batch_id",)
+    rows: DataFrame, name: str, value: Column, order: Sequence[str] = ("batch_id",)
 ) -> DataFrame:
     """Add the greatest ``value`` that arrived before each row; ``order`` starts with the batch."""
-    bounds = range_bounds("batch_id", block_count(rows.sparkSession))
-    stored = materialize(rows, "arrivals", bounds=bounds)
-    block = range_block("batch_id", stored.measures["bounds"])
-    return with_running(stored.rows, name, "max", value, order=order, block=block)
+    blocks = with_range_block(materialize(rows, "arrivals").rows, "batch_id")
+    return with_running(blocks, name, F.max, value, order=order)
 
 
 def trace_watermark(batches: DataFrame, target: Target) -> DataFrame:
     """Per batch: its hits, the watermark it offers, the watermark after it and whether it rose."""
-    offers = aggregate(
-        judge_logs(batches, target, keep_empty=True),
-        ["batch_id"],
-        hits=f"count_if({IS_HIT})",
-        offered_ms=f"max(IF({IS_HIT}, {OFFER}, NULL)) * 1000",
+    offers = (
+        judge_logs(batches, target, keep_empty=True)
+        .groupBy("batch_id")
+        .agg(
+            F.count_if(is_hit()).alias("hits"),
+            (F.max(F.when(is_hit(), offer())) * 1000).alias("offered_ms"),
+        )
     )
-    return _with_greatest_so_far(offers, "before_ms", "offered_ms").selectExpr(
-        "batch_id",
-        "hits",
-        "offered_ms",
-        "greatest(before_ms, offered_ms) AS watermark_ms",
-        "coalesce(offered_ms > before_ms, offered_ms IS NOT NULL) AS advanced",
+    offered, before = F.col("offered_ms"), F.col("before_ms")
+    return _with_greatest_so_far(offers, "before_ms", offered).select(
+        *offers.columns,
+        F.greatest(before, offered).alias("watermark_ms"),
+        F.coalesce(offered > before, offered.isNotNull()).alias("advanced"),
     )
 
 
 def late_hits(hits: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """The hits that arrive after their window closed, with the watermark that each one met."""
-    narrow = hits.selectExpr(
-        *ARRIVAL_ORDER, "shard", "path", "key", "event_s", f"{OFFER} AS offer_s"
+    identity = [*ARRIVAL_ORDER, "shard", "path", "key"]
+    narrow = hits.select(*identity, "event_s", "batch_min_s")
+    met = _with_greatest_so_far(narrow, "watermark_s", offer(), ARRIVAL_ORDER)
+    seconds_late = F.col("watermark_s") - (window_of("event_s", seconds) + seconds)
+    return met.where(seconds_late >= 0).select(
+        *identity,
+        from_seconds("event_s").alias("event_time"),
+        from_seconds("watermark_s").alias("watermark"),
+        seconds_late.alias("seconds_late"),
     )
-    met = _with_greatest_so_far(narrow, "watermark_s", "offer_s", ARRIVAL_ORDER)
-    return met.selectExpr(
-        *ARRIVAL_ORDER,
-        "shard",
-        "path",
-        "key",
-        f"{from_seconds('event_s')} AS event_time",
-        f"{from_seconds('watermark_s')} AS watermark",
-        f"watermark_s - ({window_of('event_s', seconds)} + {seconds}) AS seconds_late",
-    ).where("seconds_late >= 0")
+
+
+def _marked(hits: DataFrame, seconds: int) -> DataFrame:
+    """All hits with ``closed`` and ``late`` as the live job would find them."""
+    needed = hits.select(*ARRIVAL_ORDER, "path", "key", "event_s", "batch_min_s")
+    stored = materialize(needed, "hits").rows
+    closings = materialize(window_closings(stored, seconds), "closings")
+    return mark_late(stored, closings.rows, closings.count, seconds)
 
 
 def reconcile_windows(hits: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """Per window, a full recount beside what the live job publishes and what it falls short by."""
-    needed = hits.selectExpr(*ARRIVAL_ORDER, "path", "key", "event_s", "batch_min_s")
-    stored = materialize(needed, "hits").rows
-    closings = materialize(window_closings(stored, seconds), "closings", rows="count(*)")
-    marked = mark_late(stored, broadcast_if_small(closings.rows, closings.measures["rows"]), seconds)
-    windows = aggregate(
-        marked,
-        ["window_s", "closed"],
-        backfill_hits="count(*)",
-        late_hits="count_if(late)",
-        short_documents="count(DISTINCT IF(late, path, NULL), IF(late, key, NULL))",
-    )
-    return windows.selectExpr(
-        f"{from_seconds('window_s')} AS window_start",
-        "backfill_hits",
-        "late_hits",
-        "closed",
-        "IF(closed, backfill_hits - late_hits, 0) AS published_hits",
-        "short_documents",
-    )
+    late, closed = F.col("late"), F.col("closed")
+    late_document = (F.when(late, F.col("path")), F.when(late, F.col("key")))
+    measures = {
+        "backfill_hits": F.count("*"),
+        "late_hits": F.count_if(late),
+        "closed": F.bool_or(closed),
+        "published_hits": F.count_if(closed & ~late),
+        "short_documents": F.count_distinct(*late_document),
+    }
+    return tumbling(_marked(hits, seconds), seconds, [], measures)
+
+
+def repair_documents(hits: DataFrame, seconds: int = MINUTE) -> DataFrame:
+    """The fully counted documents for whatever the live job published short, or not at all.
+
+    Each has the ``doc_id`` of the one it replaces, and that one's ``published_count``.
+    """
+    measures = {"published_count": F.count_if(~F.col("late")), **tally_measures()}
+    tallies = tumbling(_marked(hits, seconds), seconds, ["path", "key"], measures)
+    return to_documents(tallies.where(F.col("published_count") < F.col("count")))
 
 
 def loss_by_delay(hits: DataFrame, delays: Sequence[int], seconds: int = MINUTE) -> DataFrame:
     """For each delay, what a watermark trailing earlier batches' newest hit by it would drop."""
-    per_batch = aggregate(
-        hits,
-        ["batch_id", f"{window_of('event_s', seconds)} AS window_s"],
-        hits="count(*)",
-        newest_s="max(event_s)",
-    )
-    overdue = derive(
-        _with_greatest_so_far(per_batch, "clock_s", "newest_s"),
-        overdue_s=f"clock_s - window_s - {seconds}",
-    )
-    late = {f"late_{i}": delay for i, delay in enumerate(delays)}
-    per_window = aggregate(
-        overdue,
-        ["window_s"],
-        hits="sum(hits)",
-        **{column: f"sum(IF(overdue_s >= {delay}, hits, 0))" for column, delay in late.items()},
+    per_batch = hits.groupBy("batch_id", window_of("event_s", seconds).alias("window_s")).agg(
+        F.count("*").alias("hits"), F.max("event_s").alias("newest_s")
     )
-    outcomes = ", ".join(
-        f"""struct(
-            {delay} AS delay_seconds,
-            coalesce(sum({column}), 0) AS late_hits,
-            count_if({column} > 0) AS windows_affected
-        )"""
-        for column, delay in late.items()
-    )
-    totals = aggregate(per_window, [], hits="coalesce(sum(hits), 0)", outcomes=f"array({outcomes})")
-    return totals.selectExpr("hits", "inline(outcomes)").selectExpr(
-        "delay_seconds",
-        "hits",
-        "late_hits",
-        "try_divide(late_hits, hits) AS late_share",
-        "windows_affected",
+    clocked = _with_greatest_so_far(per_batch, "clock_s", F.col("newest_s"))
+    overdue = F.col("clock_s") - (F.col("window_s") + seconds)
+    losses = [F.sum(F.when(overdue >= delay, F.col("hits"))) for delay in delays]
+    per_window = clocked.groupBy("window_s").agg(
+        F.sum("hits").alias("hits"), F.array(*losses).alias("losses")
     )
+
+    def outcome(delay: int, lost: Column) -> Column:
+        total, late = F.zeroifnull(F.sum("hits")), F.zeroifnull(F.sum(lost))
+        return F.struct(
+            F.lit(delay).alias("delay_seconds"),
+            total.alias("hits"),
+            late.alias("late_hits"),
+            F.try_divide(late, total).alias("late_share"),
+            F.count(lost).alias("windows_affected"),
+        )
+
+    outcomes = [outcome(delay, F.col("losses")[i]) for i, delay in enumerate(delays)]
+    return per_window.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))

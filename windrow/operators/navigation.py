@@ -1,15 +1,19 @@
 """Ranking keys by how visitors move between them: PageRank over the graph of moves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from windrow.frames import aggregate, broadcast_if_small, cached, derive
-from windrow.functions.times import MINUTE
+from windrow.frames import cached, window_by
+from windrow.functions.times import window_of
 from windrow.operators.batches import ARRIVAL_ORDER
+from windrow.operators.joins import broadcast_if_small
 from windrow.operators.sessions import DEFAULT_GAP_SECONDS
-from windrow.storage import materialize
+from windrow.scratch import ScratchTable, materialize
+
+_SLICE_SECONDS = 5
 
 # An extra node, outside the range of 32-bit keys, that holds the score of all dead ends.
-_POOL = "4294967296L"
+_POOL = 2**32
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -17,27 +21,28 @@ _ITERATIONS_PER_CHECKPOINT = 5
 def key_moves(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Count the ``moves`` from ``source`` key to ``target`` key between a client's next hits.
 
-    Neighbours are found within each client's minute, so a crawler is spread over many tasks. Only
-    the first and last hit of each minute are then lined up per client to bridge the minutes.
+    Neighbours are found within slices of a few seconds, so a crawler is spread over many tasks.
+    Only the first and last hit of each slice are then lined up per client to bridge the slices.
     """
-    order = f"ORDER BY event_s, {', '.join(ARRIVAL_ORDER)}"
-    in_minute = f"OVER (PARTITION BY client_ip, minute {order})"
-    in_client = f"OVER (PARTITION BY client_ip {order})"
-    visits = hits.where("client_ip IS NOT NULL").selectExpr(
-        "client_ip", f"event_s DIV {MINUTE} AS minute", "event_s", *ARRIVAL_ORDER, "key"
+    order = ["event_s", *ARRIVAL_ORDER]
+    slice_s = window_of("event_s", min(_SLICE_SECONDS, gap_seconds + 1))
+    in_slice = window_by("client_ip", slice_s).orderBy(*order)
+    before, after = F.lag("key").over(in_slice), F.lead("key").over(in_slice)
+    sliced = hits.where(F.isnotnull("client_ip")).select(
+        "client_ip", *order, "key", before.alias("before"), after.alias("after")
     )
-    lined_up = derive(visits, before=f"lag(key) {in_minute}", after=f"lead(key) {in_minute}")
-    inner = lined_up.selectExpr("before AS source", "key AS target")
-    bridges = lined_up.where("before IS NULL OR after IS NULL").selectExpr(
-        f"""IF(
-            before IS NULL AND event_s - lag(event_s) {in_client} <= {gap_seconds},
-            lag(key) {in_client},
-            NULL
-        ) AS source""",
-        "key AS target",
+
+    # Hits inside a slice stay with it, while those at its ends, with a null here, come together.
+    inside = F.when(F.isnotnull("before") & F.isnotnull("after"), slice_s)
+    at_ends = window_by("client_ip", inside).orderBy(*order)
+    pause = F.col("event_s") - F.lag("event_s").over(at_ends)
+    source = F.coalesce("before", F.when(pause <= gap_seconds, F.lag("key").over(at_ends)))
+    return (
+        sliced.select(source.alias("source"), F.col("key").alias("target"))
+        .where(F.col("source") != F.col("target"))
+        .groupBy("source", "target")
+        .agg(F.count("*").alias("moves"))
     )
-    moves = inner.unionByName(bridges).where("source <> target")
-    return aggregate(moves, ["source", "target"], moves="count(*)")
 
 
 def rank_keys(moves: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -47,52 +52,62 @@ def rank_keys(moves: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     the graph as one extra node, so an iteration is a single join and sum with no action in
     between. While the scores are few enough to broadcast, the edges are never shuffled again.
     """
-    moves = materialize(moves, "moves").rows
-    ends = moves.selectExpr("stack(2, source, moves, 0L, target, 0L, moves) AS (key, sent, received)")
-    keys = materialize(
-        aggregate(ends, ["key"], moves_out="sum(sent)", moves_in="sum(received)"),
-        "keys",
-        keys="count(*)",
-        dead_ends="count_if(moves_out = 0)",
+    with materialize(moves, "moves") as stored_moves:
+        keys = _store_keys(stored_moves.rows)
+        even_share = 1 / max(keys.count, 1)
+        pool_share = keys.measures["dead_ends"] * even_share
+        start = F.when(F.col("target") == _POOL, pool_share).otherwise(even_share)
+
+        pool = moves.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
+        nodes = pool.union(keys.rows.select("key")).toDF("target")
+        from_pool = nodes.select(F.lit(_POOL).alias("source"), "target", start.alias("weight"))
+        edges = _weighted_edges(stored_moves.rows, keys).unionByName(from_pool)
+
+        received = F.sum(F.col("weight") * F.col("score"))
+        new_score = (1 - damping) * start + damping * received
+        scores = nodes.withColumn("score", start)
+        scores = _iterate(edges, scores, new_score, keys.count, iterations)
+    ranked = keys.rows.join(scores.toDF("key", "score"), "key")
+    return ranked.select("key", "score", "moves_in")
+
+
+def _store_keys(moves: DataFrame) -> ScratchTable:
+    """Each key with its ``moves_out`` and ``moves_in``, and the number of dead ends."""
+    ends = moves.unpivot("moves", ["source", "target"], "end", "key")
+    sent = F.when(F.col("end") == "source", F.col("moves")).otherwise(0)
+    keys = ends.groupBy("key").agg(
+        F.sum(sent).alias("moves_out"), F.sum(F.col("moves") - sent).alias("moves_in")
     )
-    n_keys = keys.measures["keys"]
-    even_share = 1 / max(n_keys, 1)
-    dead_share = keys.measures["dead_ends"] * even_share
+    return materialize(keys, "keys", dead_ends=F.count_if(F.col("moves_out") == 0))
+
 
-    def start_score(node: str) -> str:
-        return f"IF({node} = {_POOL}, {dead_share!r}D, {even_share!r}D)"
+def _weighted_edges(moves: DataFrame, keys: ScratchTable) -> DataFrame:
+    """Each move's share of its source's moves; what flows into dead ends also feeds the pool."""
+    senders = keys.rows.select(F.col("key").alias("source"), "moves_out")
+    dead_end = (F.col("moves_out") == 0).alias("dead_end")
+    receivers = keys.rows.select(F.col("key").alias("target"), dead_end)
+    with_pool = F.array("target", F.lit(_POOL))
+    targets = F.when(F.col("dead_end"), with_pool).otherwise(F.array("target"))
+    weight = F.col("moves") / F.col("moves_out")
+    return (
+        moves.join(broadcast_if_small(senders, keys.count), "source")
+        .join(broadcast_if_small(receivers, keys.count), "target")
+        .select("source", F.explode(targets).alias("target"), weight.alias("weight"))
+    )
 
-    pool = moves.sparkSession.range(0, 1, numPartitions=1).selectExpr(f"{_POOL} AS node")
-    nodes = keys.rows.selectExpr("CAST(key AS BIGINT) AS node").unionByName(pool)
-    scores = derive(nodes, score=start_score("node"))
-    from_pool = scores.selectExpr(f"{_POOL} AS source", "node AS target", "score AS weight")
-    edges = _weighted_edges(moves, keys.rows, n_keys).unionByName(from_pool)
 
-    new_score = f"{1 - damping!r}D * {start_score('target')} + {damping!r}D * sum(weight * score)"
+def _iterate(
+    edges: DataFrame, scores: DataFrame, new_score: Column, n_keys: int, iterations: int
+) -> DataFrame:
+    """Send scores along the edges again and again, storing them now and then to cut the lineage."""
     stored = None
     with cached(edges.repartition("target")) as edges:
         for done in range(1, iterations + 1):
             senders = broadcast_if_small(scores.toDF("source", "score"), n_keys)
-            scores = aggregate(edges.join(senders, "source"), ["target"], score=new_score)
+            scores = edges.join(senders, "source").groupBy("target").agg(new_score.alias("score"))
             if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 previous, stored = stored, materialize(scores, "scores")
                 scores = stored.rows
                 if previous:
                     previous.discard()
-    ranked = keys.rows.join(scores.toDF("key", "score"), "key")
-    return ranked.selectExpr("key", "score", "moves_in")
-
-
-def _weighted_edges(moves: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
-    """Each move's share of its source's moves; what flows into dead ends also feeds the pool."""
-    senders = keys.selectExpr("key AS source", "moves_out")
-    receivers = keys.selectExpr("key AS target", "moves_out = 0 AS dead_end")
-    return (
-        moves.join(broadcast_if_small(senders, n_keys), "source")
-        .join(broadcast_if_small(receivers, n_keys), "target")
-        .selectExpr(
-            "CAST(source AS BIGINT) AS source",
-            f"explode(IF(dead_end, array(target, {_POOL}), array(target))) AS target",
-            "moves / moves_out AS weight",
-        )
-    )
+    return scores

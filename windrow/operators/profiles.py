@@ -1,30 +1,36 @@
 """Profiles of the free-form parts of the logs: their fields and their URI parameters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from windrow.frames import aggregate, computed_once, derive
+from windrow.frames import computed_once
 from windrow.functions import uri
 from windrow.functions.text import is_integer, to_int
 from windrow.operators.batches import flatten_logs
 from windrow.operators.hits import with_path
 
 
+def _counted(condition: Column) -> Column:
+    """The sum of the column ``count`` over the rows that meet a condition."""
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+
 def profile_fields(batches: DataFrame) -> DataFrame:
     """Per field name, how often it occurs and what its values look like.
 
     Entries are first counted per value, which spreads a common field over all tasks and means
     that each different value is inspected only once.
     """
-    entries = flatten_logs(batches).selectExpr("explode(contents) AS (field_name, value)")
-    return aggregate(
-        aggregate(entries, ["field_name", "value"], n="count(*)"),
-        ["field_name"],
-        entries="sum(n)",
-        null_values="sum(IF(value IS NULL, n, 0))",
-        empty_values="sum(IF(value = '', n, 0))",
-        integer_values=f"sum(IF({is_integer('value')}, n, 0))",
-        distinct_values="count(value)",
-        max_length="max(length(value))",
+    entries = flatten_logs(batches).select(F.explode("contents").alias("field_name", "value"))
+    values = entries.groupBy("field_name", "value").count()
+    value = F.col("value")
+    return values.groupBy("field_name").agg(
+        F.sum("count").alias("entries"),
+        _counted(value.isNull()).alias("null_values"),
+        _counted(value == "").alias("empty_values"),
+        _counted(is_integer(value)).alias("integer_values"),
+        F.count(value).alias("distinct_values"),
+        F.max(F.length(value)).alias("max_length"),
     )
 
 
@@ -34,15 +40,20 @@ def list_parameters(rows: DataFrame, source: str) -> DataFrame:
     ``param_pos`` counts from 1 and ``is_first`` marks the first use of a name in its URI. A URI
     without parameters keeps one row at position 0.
     """
-    parsed = derive(with_path(rows, source), found=uri.parameters(source))
-    named = derive(computed_once(parsed, "path", "found"), names="found.name")
-    items = named.selectExpr("* EXCEPT (found)", "posexplode_outer(found) AS (place, item)")
-    return items.selectExpr(
-        "* EXCEPT (names, place, item)",
-        "coalesce(place + 1, 0) AS param_pos",
-        "item.name",
-        f"{uri.decode_component('item.raw_value')} AS value",
-        "array_position(names, item.name) = place + 1 AS is_first",
+    parsed = with_path(rows, source).withColumn("found", uri.parameters(F.col("raw_query")))
+    position = F.col("place") + 1
+    return (
+        computed_once(parsed, "path", "found")
+        .withColumn("names", F.col("found.name"))
+        .select("*", F.posexplode_outer("found").alias("place", "item"))
+        .select(
+            *rows.columns,
+            "path",
+            F.zeroifnull(position).alias("param_pos"),
+            "item.name",
+            uri.decode_component(F.col("item.raw_value")).alias("value"),
+            (F.array_position("names", F.col("item.name")) == position).alias("is_first"),
+        )
     )
 
 
@@ -51,20 +62,17 @@ def profile_parameters(batches: DataFrame) -> DataFrame:
 
     URIs repeat a great deal, so they are counted first and each different one is parsed once.
     """
-    with_query = flatten_logs(batches).where("contains(uri, '?')")
-    uris = aggregate(with_query, ["uri"], n="count(*)")
-    parameters = list_parameters(uris, "uri").where("path IS NOT NULL AND name IS NOT NULL")
-    values = aggregate(
-        parameters,
-        ["path", "name AS param", "IF(is_first, value, NULL) AS first_value"],
-        logs="sum(IF(is_first, n, 0))",
-        occurrences="sum(n)",
+    uris = flatten_logs(batches).where(F.col("uri").contains("?")).groupBy("uri").count()
+    is_first = F.col("is_first")
+    values = (
+        list_parameters(uris, "uri")
+        .dropna(subset=["path", "name"])
+        .groupBy("path", "name", F.when(is_first, F.col("value")).alias("first_value"))
+        .agg(_counted(is_first).alias("logs"), F.sum("count").alias("count"))
     )
-    return aggregate(
-        values,
-        ["path", "param"],
-        logs="sum(logs)",
-        occurrences="sum(occurrences)",
-        distinct_values="count(first_value)",
-        integer_logs=f"sum(IF({to_int('first_value')} IS NULL, 0, logs))",
+    return values.groupBy("path", F.col("name").alias("param")).agg(
+        F.sum("logs").alias("logs"),
+        F.sum("count").alias("occurrences"),
+        F.count("first_value").alias("distinct_values"),
+        _counted(to_int(F.col("first_value")).isNotNull()).alias("integer_logs"),
     )

@@ -1,20 +1,13 @@
 """Data quality of the logs: where they go, which ones are bad, and whether groups are in order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from windrow.frames import aggregate, derive
 from windrow.functions.times import HOUR, from_seconds, parse_seconds, window_of
 from windrow.operators.batches import ARRIVAL_ORDER, request_seconds
-from windrow.operators.hits import IS_BAD, IS_HIT, Target, judge_logs
-from windrow.storage import materialize
-
-# Whether a judged log stops a strict job. The first log of every group counts whatever its URI,
-# because the batch minimum is read from it.
-IS_FATAL = f"""coalesce(
-    {IS_BAD}
-    OR (log_pos = 0 AND request_time IS NOT NULL AND {parse_seconds("request_time")} IS NULL),
-    false
-)"""
+from windrow.operators.hits import Target, is_bad, is_hit, judge_logs
+from windrow.operators.joins import look_up
+from windrow.scratch import materialize
 
 _OTHER_VERDICTS = ("bad_uri", "other_path", "no_key", "bad_key", "bad_time")
 
@@ -27,77 +20,77 @@ class FatalBatchError(ValueError):
         self.batch_id = batch_id
 
 
+def is_fatal() -> Column:
+    """Whether a judged log stops a strict job.
+
+    The first log of every group counts whatever its URI, as the batch minimum is read from it.
+    """
+    unreadable = F.isnotnull("request_time") & parse_seconds("request_time").isNull()
+    return F.isnotnull("log_pos") & (is_bad() | ((F.col("log_pos") == 0) & unreadable))
+
+
 def require_clean(batches: DataFrame, target: Target) -> None:
     """Raise :class:`FatalBatchError` for the first batch that would stop a strict job, if any."""
-    (batch_id,) = judge_logs(batches, target).where(IS_FATAL).selectExpr("min(batch_id)").first()
+    (batch_id,) = judge_logs(batches, target).where(is_fatal()).agg(F.min("batch_id")).first()
     if batch_id is not None:
         raise FatalBatchError(batch_id)
 
 
 def bad_logs(batches: DataFrame, target: Target) -> DataFrame:
     """The logs that a job has to skip, with the ``reason`` and all their raw fields."""
-    return (
-        judge_logs(batches, target)
-        .where(IS_BAD)
-        .selectExpr(
-            *ARRIVAL_ORDER,
-            "shard",
-            "verdict AS reason",
-            "uri",
-            "request_time",
-            "ingest_time",
-            "source_host",
-            "contents",
-        )
-    )
+    bad = judge_logs(batches, target).where(is_bad()).withColumnRenamed("verdict", "reason")
+    raw = ("uri", "request_time", "ingest_time", "source_host", "contents")
+    return bad.select(*ARRIVAL_ORDER, "shard", "reason", *raw)
 
 
 def verdict_funnel(batches: DataFrame, target: Target) -> DataFrame:
     """Per hour of ingest and shard, the number of logs and how many got each verdict."""
-    funnel = aggregate(
-        judge_logs(batches, target),
-        [f"{window_of('ingest_s', HOUR)} AS hour_s", "shard"],
-        logs="count(*)",
-        **{verdict: f"count_if(verdict = '{verdict}')" for verdict in _OTHER_VERDICTS},
-        hits=f"count_if({IS_HIT})",
+    others = [F.count_if(F.col("verdict") == name).alias(name) for name in _OTHER_VERDICTS]
+    return (
+        judge_logs(batches, target)
+        .groupBy(window_of("ingest_s", HOUR).alias("hour_start"), "shard")
+        .agg(F.count("*").alias("logs"), *others, F.count_if(is_hit()).alias("hits"))
+        .withColumn("hour_start", from_seconds("hour_start"))
     )
-    return funnel.selectExpr(f"{from_seconds('hour_s')} AS hour_start", "* EXCEPT (hour_s)")
 
 
 def strict_stops(batches: DataFrame, target: Target) -> DataFrame:
     """Per shard, the batches that would stop a strict job and the logs it would get through."""
-    per_batch = aggregate(
-        judge_logs(batches, target, keep_empty=True),
-        ["batch_id", "shard"],
-        logs="count(log_pos)",
-        fatal=f"bool_or({IS_FATAL})",
+    per_batch = (
+        judge_logs(batches, target, keep_empty=True)
+        .groupBy("batch_id", "shard")
+        .agg(F.count("log_pos").alias("logs"), F.bool_or(is_fatal()).alias("fatal"))
     )
     stored = materialize(per_batch, "batches").rows
-    stops = aggregate(stored.where("fatal"), ["shard"], stop_id="min(batch_id)")
-    return aggregate(
-        stored.join(stops, "shard", "left"),
-        ["shard"],
-        batches="count(*)",
-        fatal_batches="count_if(fatal)",
-        first_fatal_batch_id="min(stop_id)",
-        logs_before="sum(IF(batch_id >= stop_id, 0, logs))",
+    first_fatal = stored.where("fatal").groupBy("shard").agg(F.min("batch_id").alias("stop_id"))
+    stops = materialize(first_fatal, "stops")
+    stopped = F.col("batch_id") >= F.col("stop_id")
+    return (
+        look_up(stored, stops.rows, ["shard"], stops.count)
+        .groupBy("shard")
+        .agg(
+            F.count("*").alias("batches"),
+            F.count_if("fatal").alias("fatal_batches"),
+            F.min("stop_id").alias("first_fatal_batch_id"),
+            F.sum(F.when(stopped, 0).otherwise(F.col("logs"))).alias("logs_before"),
+        )
     )
 
 
 def audit_group_order(batches: DataFrame) -> DataFrame:
     """Per web server, how often its groups break the ascending order the watermark relies on."""
-    times = f"transform(logs, log -> {request_seconds('log')})"
-    groups = derive(
-        batches.selectExpr("inline(log_groups)").where("array_size(logs) > 0"),
-        all_times=times,
-        times="filter(all_times, time -> time > 0)",
-        step_back="array_max(transform(times, (time, i) -> get(times, i - 1) - time))",
-    )
-    return aggregate(
-        groups,
-        ["source_host"],
-        n_groups="count(*)",
-        unordered_groups="count_if(step_back > 0)",
-        untimed_first_groups="count_if(coalesce(all_times[0], 0) <= 0)",
-        max_step_back="greatest(max(step_back), 0L)",
+    falls = F.transform("times", lambda time, i: F.get("times", i - 1) - time)
+    return (
+        batches.select(F.inline("log_groups"))
+        .where(F.array_size("logs") > 0)
+        .withColumn("stated", F.transform("logs", request_seconds))
+        .withColumn("times", F.filter("stated", lambda time: time > 0))
+        .withColumn("step_back", F.greatest(F.array_max(falls), F.lit(0)))
+        .groupBy("source_host")
+        .agg(
+            F.count("*").alias("n_groups"),
+            F.count_if(F.col("step_back") > 0).alias("unordered_groups"),
+            F.count_if(F.zeroifnull(F.get("stated", 0)) <= 0).alias("untimed_first_groups"),
+            F.max("step_back").alias("max_step_back"),
+        )
     )

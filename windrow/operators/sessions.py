@@ -5,9 +5,10 @@ are reduced to one row per client, slot and key. Such rows merge in any order, w
 take hits however late they are, and spreads a crawler over as many tasks as it has keys.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from windrow.frames import aggregate, derive
+from windrow.frames import named, window_by
 from windrow.functions.times import from_seconds, window_of
 
 DEFAULT_GAP_SECONDS = 1800
@@ -16,18 +17,19 @@ ACTIVITY_KEY = ("client_ip", "slot_s", "key")
 ACTIVITY_SCHEMA = """
     client_ip STRING, slot_s BIGINT, key INT, first_s BIGINT, last_s BIGINT, hits BIGINT
 """
-ACTIVITY_MERGE = {"first_s": "min(first_s)", "last_s": "max(last_s)", "hits": "sum(hits)"}
+
+
+def activity_merge() -> dict[str, Column]:
+    """The aggregates that combine rows of ``ACTIVITY_SCHEMA``."""
+    return {"first_s": F.min("first_s"), "last_s": F.max("last_s"), "hits": F.sum("hits")}
 
 
 def client_activity(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Reduce the hits that have a client to rows of ``ACTIVITY_SCHEMA``."""
-    return aggregate(
-        hits.where("client_ip IS NOT NULL"),
-        ["client_ip", f"{window_of('event_s', gap_seconds)} AS slot_s", "key"],
-        first_s="min(event_s)",
-        last_s="max(event_s)",
-        hits="count(*)",
-    )
+    slot = window_of("event_s", gap_seconds).alias("slot_s")
+    measures = {"first_s": F.min("event_s"), "last_s": F.max("event_s"), "hits": F.count("*")}
+    identified = hits.where(F.isnotnull("client_ip"))
+    return identified.groupBy("client_ip", slot, "key").agg(*named(measures))
 
 
 def visits(activity: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
@@ -37,27 +39,22 @@ def visits(activity: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataF
     are counted per slot and slot of last use before a client's rows meet in one task, and what
     meets there depends on the length of the history, not on the client's traffic.
     """
-    last_use = "lag(slot_s) OVER (PARTITION BY client_ip, key ORDER BY slot_s)"
-    spans = aggregate(
-        derive(activity, last_use_s=last_use),
-        ["client_ip", "slot_s", "last_use_s"],
-        keys="count(*)",
-        **ACTIVITY_MERGE,
+    last_use = F.lag("slot_s").over(window_by("client_ip", "key").orderBy("slot_s"))
+    spans = (
+        activity.withColumn("last_use_s", last_use)
+        .groupBy("client_ip", "slot_s", "last_use_s")
+        .agg(F.count("*").alias("keys"), *named(activity_merge()))
     )
-    in_time_order = "PARTITION BY client_ip ORDER BY first_s"
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    paused = derive(spans, pause=f"first_s - max(last_s) OVER ({in_time_order} {earlier})")
-    started = derive(
-        paused, start_s=f"max(IF(pause <= {gap_seconds}, NULL, first_s)) OVER ({in_time_order})"
-    )
-    first_slot = window_of("start_s", gap_seconds)
-    totals = aggregate(
-        started,
-        ["client_ip", "start_s"],
-        session_end=from_seconds("max(last_s)"),
-        hits="sum(hits)",
-        distinct_keys=f"sum(IF(last_use_s >= {first_slot}, 0, keys))",
-    )
-    return totals.selectExpr(
-        "client_ip", f"{from_seconds('start_s')} AS session_start", "* EXCEPT (client_ip, start_s)"
+
+    in_time_order = window_by("client_ip").orderBy("first_s")
+    earlier = in_time_order.rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.col("first_s") - F.max("last_s").over(earlier) <= gap_seconds
+    opened = spans.withColumn("opened_s", F.when(continues, None).otherwise(F.col("first_s")))
+    started = opened.withColumn("start_s", F.max("opened_s").over(in_time_order))
+
+    seen_in_visit = F.col("last_use_s") >= window_of("start_s", gap_seconds)
+    return started.groupBy("client_ip", from_seconds("start_s").alias("session_start")).agg(
+        from_seconds(F.max("last_s")).alias("session_end"),
+        F.sum("hits").alias("hits"),
+        F.sum(F.when(seen_in_visit, 0).otherwise(F.col("keys"))).alias("distinct_keys"),
     )

@@ -2,48 +2,51 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from windrow.frames import aggregate, computed_once, derive
+from windrow.frames import computed_once
 from windrow.functions.times import HOUR, epoch_seconds, from_seconds, parse_seconds, window_of
 from windrow.operators.batches import flatten_logs
 from windrow.operators.traffic import per_hour_and_day
 from windrow.operators.windows import tumbling
 
-# 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
-_LOG2_REGISTERS = 14
+# A distinct-count sketch of 2^14 entries has a standard error of 0.8%. As HyperLogLog it takes at
+# most 16 KB, as a theta sketch 128 KB.
+_LOG2_ENTRIES = 14
 
 # Quantiles are off by at most one part in so many of the rank.
-_QUANTILE_ACCURACY = 5000
+_QUANTILE_ACCURACY = 1000
+_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # A frequent-items sketch that tracks m items overcounts by at most this many m-ths of the total.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# The tasks' sketches are merged in sets of this size first, so no task has to merge them all.
+_SKETCHES_PER_MERGE = 1000
 
-def _distinct_sketch(value: str) -> str:
-    """A HyperLogLog sketch of non-null values, hashed first because it would skip empty texts."""
-    return f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {_LOG2_REGISTERS})"
+
+def _hashed(column: str) -> Column:
+    """A column's non-null values as numbers, since sketches would skip the empty text."""
+    return F.when(F.isnotnull(column), F.xxhash64(column))
 
 
 def hourly_sketches(hits: DataFrame) -> DataFrame:
     """Per ``hour_s``, the exact number of hits and mergeable sketches of keys and clients."""
-    return aggregate(
-        hits,
-        [f"{window_of('event_s', HOUR)} AS hour_s"],
-        hits="count(*)",
-        key_sketch=_distinct_sketch("key"),
-        client_sketch=_distinct_sketch("client_ip"),
+    return hits.groupBy(window_of("event_s", HOUR).alias("hour_s")).agg(
+        F.count("*").alias("hits"),
+        F.hll_sketch_agg(_hashed("key"), _LOG2_ENTRIES).alias("key_sketch"),
+        F.hll_sketch_agg(_hashed("client_ip"), _LOG2_ENTRIES).alias("client_sketch"),
     )
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Different keys and clients per hour and per day, from :func:`hourly_sketches` alone."""
-    return aggregate(
-        per_hour_and_day(sketches, "hour_s"),
-        ["grain", f"{from_seconds('period_s')} AS period_start"],
-        hits="sum(hits)",
-        distinct_keys="hll_sketch_estimate(hll_union_agg(key_sketch))",
-        distinct_clients="hll_sketch_estimate(hll_union_agg(client_sketch))",
+    periods = per_hour_and_day(sketches, "hour_s")
+    return periods.groupBy("grain", from_seconds("period_s").alias("period_start")).agg(
+        F.sum("hits").alias("hits"),
+        F.hll_sketch_estimate(F.hll_union_agg("key_sketch")).alias("distinct_keys"),
+        F.hll_sketch_estimate(F.hll_union_agg("client_sketch")).alias("distinct_clients"),
     )
 
 
@@ -54,42 +57,50 @@ def heavy_keys(hits: DataFrame, share: float = 0.005, tolerance: float = 0.001)
     """
     if not 0 < tolerance < share <= 1:
         raise ValueError("need 0 < tolerance < share <= 1")
-    threshold = share - tolerance / 2
     reported = math.ceil(1 / (share - tolerance))
     tracked = max(reported, math.ceil(2 * _FREQUENT_ITEMS_ERROR / tolerance))
-    summary = aggregate(
-        hits, [], total_hits="count(*)", leaders=f"approx_top_k(key, {reported}, {tracked})"
+    sets = hits.withColumn("merge_set", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+    sketches = sets.groupBy("merge_set").agg(
+        F.count("*").alias("hits"), F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch")
+    )
+    # Grouping by a constant leaves tasks without input idle; Spark cannot combine zero sketches.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.sum("hits").alias("total_hits"),
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
     )
-    return summary.selectExpr("inline(leaders) AS (key, estimated_hits)", "total_hits").where(
-        f"estimated_hits >= total_hits * {threshold}D"
+    leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})"))
+    return merged.select(leaders.alias("key", "estimated_hits"), "total_hits").where(
+        F.col("estimated_hits") >= F.col("total_hits") * (share - tolerance / 2)
     )
 
 
 def ingest_delay_quantiles(batches: DataFrame) -> DataFrame:
     """Per shard, quantiles of the seconds from a request until the log service had its log."""
-    logs = derive(flatten_logs(batches), request_s=parse_seconds("request_time"))
-    delays = (
-        computed_once(logs, "request_s")
-        .where("request_s > 0")
-        .selectExpr("shard", "ingest_s - request_s AS delay")
-    )
-    shards = aggregate(
-        delays,
-        ["shard"],
-        logs="count(*)",
-        levels=f"percentile_approx(delay, array(0.5D, 0.95D, 0.99D), {_QUANTILE_ACCURACY})",
-        max_delay="max(delay)",
-    )
-    return shards.selectExpr(
-        "shard", "logs", "levels[0] AS p50", "levels[1] AS p95", "levels[2] AS p99", "max_delay"
+    logs = flatten_logs(batches).withColumn("request_s", parse_seconds("request_time"))
+    timed = computed_once(logs, "request_s").where(F.col("request_s") > 0)
+    delay = F.col("ingest_s") - F.col("request_s")
+    levels = F.percentile_approx(delay, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    return timed.groupBy("shard").agg(
+        F.count("*").alias("logs"),
+        *(levels[i].alias(name) for i, name in enumerate(_QUANTILES)),
+        F.max(delay).alias("max_delay"),
     )
 
 
 def active_editors(edits: DataFrame, seconds: int = 600) -> DataFrame:
-    """Per window of arrival, the rows received and estimates of the different users and pages."""
+    """Per window of arrival, the rows received and estimates of the different users and pages.
+
+    Unlike HyperLogLog's, a theta sketch's estimate depends on nothing but the set of values, so
+    neither repeated rows nor the cutting of the stream can move it.
+    """
+
+    def estimate(column: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(_hashed(column), _LOG2_ENTRIES))
+
     measures = {
-        "rows_received": "count(*)",
-        "editors": f"hll_sketch_estimate({_distinct_sketch('user_name')})",
-        "pages": f"hll_sketch_estimate({_distinct_sketch('title')})",
+        "rows_received": F.count("*"),
+        "editors": estimate("user_name"),
+        "pages": estimate("title"),
     }
-    return tumbling(derive(edits, event_s=epoch_seconds("received_at")), seconds, [], measures)
+    arrivals = edits.withColumn("event_s", epoch_seconds("received_at"))
+    return tumbling(arrivals, seconds, [], measures)

@@ -1,61 +1,61 @@
 """Traffic reports built on per-minute counts. All spellings of the path count together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from windrow.frames import aggregate, derive
-from windrow.functions.text import matches
 from windrow.functions.times import DAY, HOUR, MINUTE, from_seconds, window_of
 from windrow.operators.hits import timed_requests
-from windrow.operators.prefix import with_running
+from windrow.operators.running import with_running
 from windrow.operators.windows import top_per_group, tumbling
 
-_SERVER_ERROR_PATTERN = r"\A5[0-9]{2}\z"
+_GRAINS = {"hour": HOUR, "day": DAY}
+_SERVER_ERROR = r"\A5[0-9]{2}\z"
 
 
 def minute_counts(hits: DataFrame, *keys: str) -> DataFrame:
     """The ``count`` of hits per ``minute_s`` and ``keys``."""
-    minute = f"{window_of('event_s', MINUTE)} AS minute_s"
-    return aggregate(hits, [minute, *keys], count="count(*)")
+    return hits.groupBy(window_of("event_s", MINUTE).alias("minute_s"), *keys).count()
 
 
 def per_hour_and_day(rows: DataFrame, seconds: str) -> DataFrame:
     """Repeat each row under the ``grain`` and ``period_s`` of its hour and of its day."""
-    hour, day = window_of(seconds, HOUR), window_of(seconds, DAY)
-    return rows.selectExpr(f"stack(2, 'hour', {hour}, 'day', {day}) AS (grain, period_s)", "*")
+
+    def period(grain: str) -> Column:
+        start = window_of(seconds, _GRAINS[grain])
+        return F.struct(F.lit(grain).alias("grain"), start.alias("period_s"))
+
+    return rows.select("*", F.inline(F.array(*map(period, _GRAINS))))
 
 
 def roll_up(hits: DataFrame) -> DataFrame:
     """Per key and hour or day: its hits, its active minutes and its earliest busiest minute."""
-    # Count and minute are packed into one number, so that the peak is a plain hash aggregate.
-    periods = aggregate(
-        per_hour_and_day(minute_counts(hits, "key"), "minute_s"),
-        ["grain", "period_s", "key"],
-        total="sum(count)",
-        active_minutes="CAST(count(*) AS INT)",
-        peak_count="max(count)",
-        packed_peak=f"max(count * {DAY} - (minute_s - period_s))",
-    )
-    peak_s = f"period_s + peak_count * {DAY} - packed_peak"
-    return periods.selectExpr(
-        "grain",
-        f"{from_seconds('period_s')} AS period_start",
-        "key",
-        "total AS count",
-        "active_minutes",
-        "peak_count",
-        f"{from_seconds(peak_s)} AS peak_minute",
+    # One number that orders by count and then by earliness, so that finding the peak needs no sort.
+    standing = F.col("count") * DAY - (F.col("minute_s") - F.col("period_s"))
+    return (
+        per_hour_and_day(minute_counts(hits, "key"), "minute_s")
+        .groupBy("grain", from_seconds("period_s").alias("period_start"), "key")
+        .agg(
+            F.sum("count").alias("count"),
+            F.count("*").cast("int").alias("active_minutes"),
+            F.max("count").alias("peak_count"),
+            from_seconds(F.max_by("minute_s", standing)).alias("peak_minute"),
+        )
     )
 
 
 def top_keys(hits: DataFrame, limit: int = 10) -> DataFrame:
     """The most requested keys of each hour, smaller key first on a tie, with their share."""
-    hour = f"{window_of('event_s', HOUR)} AS hour_s"
-    counts = aggregate(hits, [hour, "key"], count="count(*)")
-    totals = aggregate(counts, ["hour_s AS total_hour_s"], total="sum(count)")
-    leaders = top_per_group(counts, "hour_s", "count DESC, key", limit)
+    counts = hits.groupBy(window_of("event_s", HOUR).alias("hour_s"), "key").count()
+    hour = F.col("hour_s")
+    totals = counts.groupBy(hour.alias("total_hour_s")).agg(F.sum("count").alias("total"))
+    leaders = top_per_group(counts, "hour_s", [F.desc("count"), "key"], limit)
     # A null-safe join adds no filter to either side, so both reuse one shuffle of the counts.
-    return leaders.join(totals, leaders.hour_s.eqNullSafe(totals.total_hour_s)).selectExpr(
-        f"{from_seconds('hour_s')} AS hour_start", "rank", "key", "count", "count / total AS share"
+    return leaders.join(totals, hour.eqNullSafe(F.col("total_hour_s"))).select(
+        from_seconds(hour).alias("hour_start"),
+        "rank",
+        "key",
+        "count",
+        (F.col("count") / F.col("total")).alias("share"),
     )
 
 
@@ -66,38 +66,35 @@ def spikes(
 
     The look back runs over minute counts, so the hottest key costs one row per minute.
     """
-    before = f"RANGE BETWEEN {lookback_minutes * MINUTE} PRECEDING AND 1 PRECEDING"
-    compared = derive(
-        minute_counts(hits, "key"),
-        previous_hits=f"coalesce(sum(count) OVER (PARTITION BY key ORDER BY minute_s {before}), 0)",
+    by_minute = Window.partitionBy("key").orderBy("minute_s")
+    recent = F.sum("count").over(by_minute.rangeBetween(-lookback_minutes * MINUTE, -1))
+    count, previous = F.col("count"), F.col("previous_hits")
+    return (
+        minute_counts(hits, "key")
+        .withColumn("previous_hits", F.coalesce(recent, F.lit(0)))
+        .where((count >= min_count) & (count * lookback_minutes > previous * factor))
+        .select(from_seconds("minute_s").alias("window_start"), "key", count, previous)
     )
-    return compared.where(
-        f"count >= {min_count} AND count * {lookback_minutes} > previous_hits * {factor}"
-    ).selectExpr(f"{from_seconds('minute_s')} AS window_start", "key", "count", "previous_hits")
 
 
 def silent_gaps(hits: DataFrame, min_minutes: int = 2) -> DataFrame:
     """The runs of at least ``min_minutes`` minutes without a hit, between two minutes with hits."""
-    neighbours = with_running(
-        minute_counts(hits),
-        "previous",
-        "max",
-        "struct(minute_s, count)",
-        order=["minute_s"],
-        block=f"minute_s DIV {DAY}",
+    days = minute_counts(hits).withColumn("block", window_of("minute_s", DAY))
+    busy_minute = F.struct("minute_s", "count")
+    neighbours = with_running(days, "previous", F.max, busy_minute, order=["minute_s"])
+    start_s, end_s = F.col("previous.minute_s") + MINUTE, F.col("minute_s")
+    minutes = ((end_s - start_s) / MINUTE).cast("bigint")
+    return neighbours.where(minutes >= min_minutes).select(
+        from_seconds(start_s).alias("gap_start"),
+        from_seconds(end_s).alias("gap_end"),
+        minutes.alias("minutes"),
+        F.col("previous.count").alias("hits_before"),
+        F.col("count").alias("hits_after"),
     )
-    return neighbours.selectExpr(
-        f"{from_seconds(f'previous.minute_s + {MINUTE}')} AS gap_start",
-        f"{from_seconds('minute_s')} AS gap_end",
-        f"(minute_s - previous.minute_s) DIV {MINUTE} - 1 AS minutes",
-        "previous.count AS hits_before",
-        "count AS hits_after",
-    ).where(f"minutes >= {min_minutes}")
 
 
 def error_rates(batches: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """Requests and server errors (status 5xx) per window, for every path."""
-    is_error = matches("contents['status']", _SERVER_ERROR_PATTERN)
-    measures = {"requests": "count(*)", "errors": f"count_if({is_error})"}
-    windows = tumbling(timed_requests(batches), seconds, ["path"], measures)
-    return derive(windows, error_rate="errors / requests")
+    requests, errors = F.count("*"), F.count_if(F.col("contents.status").rlike(_SERVER_ERROR))
+    measures = {"requests": requests, "errors": errors, "error_rate": errors / requests}
+    return tumbling(timed_requests(batches), seconds, ["path"], measures)

@@ -5,63 +5,66 @@ watermark, which only ever rises. A hit is late if its window ends at or before
 by the hits before it.
 
 Read literally that is a sequential scan. But a hit is late exactly if it arrives after the hit that
-closed its window, and those closing places can be aggregated, one row per window. So telling late
-hits from timely ones takes neither a sort nor a shuffle of the hits.
+closed its window, and those closing hits can be found by aggregation, one row per window. So
+telling late hits from timely ones takes neither a sort nor a shuffle of the hits.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from windrow.frames import aggregate, broadcast_if_small, cached, derive
+from windrow.frames import cached
 from windrow.functions.times import DAY, window_of
-from windrow.operators.batches import ARRIVAL_ORDER
-from windrow.operators.prefix import with_running
+from windrow.operators.batches import arrival_number
+from windrow.operators.joins import look_up
+from windrow.operators.running import with_running
 
-# The watermark that a hit offers, in epoch seconds; null if it offers none.
-OFFER = "IF(event_s >= batch_min_s, batch_min_s, NULL)"
 
-_PLACE = f"struct({', '.join(ARRIVAL_ORDER)})"
+def offer() -> Column:
+    """The watermark that a hit offers, in epoch seconds; null if it offers none."""
+    minimum = F.col("batch_min_s")
+    return F.when(F.col("event_s") >= minimum, minimum)
 
 
 def window_closings(hits: DataFrame, seconds: int, by: Sequence[str] = ()) -> DataFrame:
-    """For each ``window_s`` with hits, ``closed_at``: the place of the hit that closes it, if any.
+    """For each ``window_s``, ``closed_at``: the arrival number of the hit that closes it, if any.
 
-    With ``by``, each group of those columns has a watermark of its own.
+    That is the first hit to offer a watermark in a later window. With ``by``, each group of those
+    columns has a watermark of its own.
     """
-    own_window = window_of("event_s", seconds)
-    offered_window = window_of(OFFER, seconds)
-    marks = hits.selectExpr(
-        *by, f"stack(2, {own_window}, NULL, {offered_window}, {_PLACE}) AS (window_s, place)"
-    ).where("window_s IS NOT NULL")
-    first_offers = aggregate(marks, [*by, "window_s"], first_offer="min(place)")
+
+    def mark(time: Column | str, arrival: Column) -> Column:
+        return F.struct(window_of(time, seconds).alias("window_s"), arrival.alias("offered_at"))
+
+    marks = F.array(mark("event_s", F.lit(None)), mark(offer(), arrival_number()))
+    windows = (
+        hits.select(*by, F.inline(marks))
+        .where(F.isnotnull("window_s"))
+        .groupBy(*by, "window_s")
+        .agg(F.min("offered_at").alias("offered_at"))
+    )
+    latest_first = -F.col("window_s")
+    days = windows.withColumn("block", window_of(latest_first, DAY))
     return with_running(
-        first_offers,
-        "closed_at",
-        "min",
-        "first_offer",
-        order=["-window_s"],
-        block=f"-window_s DIV {DAY}",
-        by=by,
-    ).drop("first_offer")
+        days, "closed_at", F.min, F.col("offered_at"), order=[latest_first], by=by
+    ).drop("offered_at")
 
 
 def mark_late(
-    hits: DataFrame, closings: DataFrame, seconds: int, by: Sequence[str] = ()
+    hits: DataFrame, closings: DataFrame, n_closings: int, seconds: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``window_s``, whether that window is ever ``closed``, and whether the hit is ``late``."""
-    windowed = derive(hits, window_s=window_of("event_s", seconds))
-    return windowed.join(closings, [*by, "window_s"], "left").selectExpr(
-        "* EXCEPT (closed_at)",
-        "closed_at IS NOT NULL AS closed",
-        f"coalesce({_PLACE} > closed_at, false) AS late",
-    )
+    windowed = hits.withColumn("window_s", window_of("event_s", seconds))
+    closed = F.isnotnull("closed_at")
+    marks = {"closed": closed, "late": closed & (arrival_number() > F.col("closed_at"))}
+    return look_up(windowed, closings, [*by, "window_s"], n_closings).withColumns(marks)
 
 
 @contextmanager
 def timely_hits(hits: DataFrame, seconds: int, by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Yield the hits that are not late. ``hits`` is read twice, so it should be cached."""
+    """Yield the hits that are not late. ``hits`` is read twice, so it should be stored."""
     with cached(window_closings(hits, seconds, by)) as closings:
-        marked = mark_late(hits, broadcast_if_small(closings, closings.count()), seconds, by)
-        yield marked.where("NOT late").drop("window_s", "closed", "late")
+        marked = mark_late(hits, closings, closings.count(), seconds, by)
+        yield marked.where(~F.col("late")).select(*hits.columns)

@@ -2,50 +2,48 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from windrow.frames import aggregate, derive
-from windrow.functions.text import identifier
+from windrow.frames import named
 from windrow.functions.times import epoch_seconds, from_seconds, window_of
 
 
-def with_window_start(windows: DataFrame) -> DataFrame:
-    """Replace ``window_s`` with the timestamp ``window_start``, as the first column."""
-    start = f"{from_seconds('window_s')} AS window_start"
-    return windows.selectExpr(start, "* EXCEPT (window_s)")
+def with_window_end(windows: DataFrame, seconds: int) -> DataFrame:
+    """Insert ``window_end`` after ``window_start``, the first column."""
+    end = F.timestamp_add("SECOND", F.lit(seconds), "window_start")
+    return windows.select("window_start", end.alias("window_end"), *windows.columns[1:])
 
 
-def with_window_end(windows: DataFrame, seconds: int) -> DataFrame:
-    """Insert ``window_end`` after ``window_start``."""
-    end = f"timestampadd(SECOND, {seconds}, window_start) AS window_end"
-    return windows.selectExpr("window_start", end, "* EXCEPT (window_start)")
+def _with_window_start(windows: DataFrame, start_s: Column | str) -> DataFrame:
+    """Replace the first column, which the rows were grouped by, with ``window_start``."""
+    return windows.select(from_seconds(start_s).alias("window_start"), *windows.columns[1:])
 
 
 def tumbling(
-    rows: DataFrame, seconds: int, keys: Sequence[str], measures: Mapping[str, str]
+    rows: DataFrame, seconds: int, keys: Sequence[str], measures: Mapping[str, Column]
 ) -> DataFrame:
     """Aggregate per ``window_start`` of ``event_s`` and ``keys``. On a stream no window closes."""
-    window = f"{window_of('event_s', seconds)} AS window_s"
-    return with_window_start(aggregate(rows, [window, *keys], **measures))
+    window = window_of("event_s", seconds).alias("window_s")
+    return _with_window_start(rows.groupBy(window, *keys).agg(*named(measures)), "window_s")
 
 
 def with_watermark(rows: DataFrame, delay_seconds: int) -> DataFrame:
     """Add ``event_time``, with a watermark that trails the greatest ``event_s`` by a delay."""
-    timed = derive(rows, event_time="timestamp_seconds(event_s)")
+    timed = rows.withColumn("event_time", F.timestamp_seconds("event_s"))
     return timed.withWatermark("event_time", f"{delay_seconds} seconds")
 
 
 def closing_tumbling(
-    watermarked: DataFrame, seconds: int, keys: Sequence[str], measures: Mapping[str, str]
+    watermarked: DataFrame, seconds: int, keys: Sequence[str], measures: Mapping[str, Column]
 ) -> DataFrame:
     """Like :func:`tumbling` for rows from :func:`with_watermark`.
 
     A window closes when the watermark reaches its end: its state is dropped, and so are rows that
     arrive for it afterwards.
     """
-    grouped = aggregate(watermarked, [f"window(event_time, '{seconds} seconds')", *keys], **measures)
-    starts = grouped.selectExpr("unix_seconds(window.start) AS window_s", "* EXCEPT (window)")
-    return with_window_start(starts)
+    grouped = watermarked.groupBy(F.window("event_time", f"{seconds} seconds"), *keys)
+    return _with_window_start(grouped.agg(*named(measures)), F.unix_seconds("window.start"))
 
 
 def sliding_counts(rows: DataFrame, seconds: int, step: int, keys: Sequence[str]) -> DataFrame:
@@ -55,9 +53,11 @@ def sliding_counts(rows: DataFrame, seconds: int, step: int, keys: Sequence[str]
     """
     if seconds <= 0 or step <= 0 or seconds % step:
         raise ValueError("a sliding window must last a whole number of steps")
-    panes = aggregate(rows, [f"{window_of('event_s', step)} AS pane_s", *keys], count="count(*)")
-    covering = derive(panes, window_s=f"explode(sequence(pane_s - {seconds - step}, pane_s, {step}))")
-    return with_window_start(aggregate(covering, ["window_s", *keys], count="sum(count)"))
+    panes = rows.groupBy(window_of("event_s", step).alias("pane_s"), *keys).count()
+    starts = F.sequence(F.col("pane_s") - (seconds - step), "pane_s", F.lit(step))
+    covering = panes.withColumn("window_s", F.explode(starts))
+    windows = covering.groupBy("window_s", *keys).agg(F.sum("count").alias("count"))
+    return _with_window_start(windows, "window_s")
 
 
 def keyed_window_sums(
@@ -67,18 +67,19 @@ def keyed_window_sums(
 
     Events without a time are skipped. Sums start at 0, so null values add nothing.
     """
-    key_sql, time_sql, value_sql = map(identifier, (key, time, value))
     has_zone = dict(events.dtypes)[time] == "timestamp"
-    time_s = f"unix_seconds({time_sql})" if has_zone else epoch_seconds(time_sql)
-    timed = derive(events.where(f"{time_sql} IS NOT NULL"), event_s=time_s)
-    measures = {"count": "count(*)", "sum_value": f"coalesce(sum({value_sql}), 0)"}
-    return tumbling(timed, seconds, [key_sql], measures)
+    time_s = F.unix_seconds(time) if has_zone else epoch_seconds(time)
+    timed = events.where(F.isnotnull(time)).withColumn("event_s", time_s)
+    measures = {"count": F.count("*"), "sum_value": F.zeroifnull(F.sum(value))}
+    return tumbling(timed, seconds, [key], measures)
 
 
-def top_per_group(rows: DataFrame, group: str, order: str, limit: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, group: str, order: Sequence[Column | str], limit: int
+) -> DataFrame:
     """The first ``limit`` rows of each group by ``order``, with their ``rank``.
 
     Spark applies the limit in every task before the shuffle, so no group travels whole.
     """
-    ranked = derive(rows, rank=f"row_number() OVER (PARTITION BY {group} ORDER BY {order})")
-    return ranked.where(f"rank <= {limit}")
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= limit)

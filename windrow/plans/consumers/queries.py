@@ -4,14 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow.jobs.consumption import CatchUp, PositionTable, reset_positions
+from windrow.jobs.catch_up import CatchUp
+from windrow.jobs.consumption import PositionTable, reset_positions
 from windrow.jobs.monitors import start_monitor
 from windrow.operators import consumers
 from windrow.plans.defaults import CONSUMER_GROUP, REWIND_TIME
+from windrow.scratch import scratch_folder
 from windrow.sources.files import read_table, table_source
 from windrow.sources.positions import FromCheckpoint, FromTime, Newest, Oldest
 from windrow.sources.replay import OrderedReplay, spread_over_cycles
-from windrow.storage import scratch_folder
 from windrow.streaming.run import StreamRun
 
 _LATE_START = datetime(2019, 5, 18, 3)
@@ -36,8 +37,7 @@ def start_position_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group is behind on each shard, and how long it needs to catch up."""
     checkpoints = read_table(spark, data_dir, "consumer_checkpoints")
-    batches = read_table(spark, data_dir, "log_batches")
-    return consumers.consumer_lag(batches, checkpoints, consumers.consumer_groups(checkpoints))
+    return consumers.consumer_lag(read_table(spark, data_dir, "log_batches"), checkpoints)
 
 
 def throttled_catch_up_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def throttled_catch_up_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_discovery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shards that a running job meets as the batches are replayed to it, against the listing."""
+    """The shards that a running job meets as batches are replayed to it, against the listing."""
     folder = scratch_folder(spark, "shards")
     batches = read_table(spark, data_dir, "log_batches").drop("log_groups")
     replay = OrderedReplay(batches, "batch_id", segments=2)

@@ -2,32 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow.jobs import backfill, consumption, live_counts
+from windrow.jobs import backfill, closed_windows, count_tables
+from windrow.jobs.consumption import PositionTable, ResumedCounts
 from windrow.jobs.index import DOCUMENT_SCHEMA, IndexJob
+from windrow.jobs.replay import ReplayableCounts
 from windrow.jobs.totals import KeyTotals
-from windrow.operators.counts import count_hits, merge_spellings
-from windrow.operators.windows import with_window_end
+from windrow.operators.counts import COUNT_SCHEMA, count_hits, merge_spellings
 from windrow.plans.defaults import CONSUMER_GROUP, REWIND_TIME, TARGET, one_off_run, read_hits
+from windrow.scratch import scratch_folder
 from windrow.sinks.destination import Folder
 from windrow.sources.files import FileSource, read_stream, read_table, table_source
-from windrow.storage import scratch_folder
 from windrow.streaming.run import finish
 
 
 def access_log_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the live job publishes: closed windows only, without their late hits."""
     folder, run = one_off_run(spark, "index")
-    job = IndexJob(TARGET, Folder(f"{folder}/index"), f"{folder}/reports", run)
+    job = IndexJob(TARGET, Folder(f"{folder}/index"), Folder(f"{folder}/reports"), run)
     finish(job.start(read_stream(spark, data_dir, "log_batches")))
     return FileSource(spark, f"{folder}/index", DOCUMENT_SCHEMA).table().drop("doc_id", "cycle")
 
 
 def cycle_watermark_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of the light index job, which takes the backlog in one cycle and drops nothing."""
+    """The documents of the light index job, which drops nothing of a backlog taken in one cycle."""
     folder, run = one_off_run(spark, "index")
     batches = read_stream(spark, data_dir, "log_batches")
     index = Folder(f"{folder}/index")
-    finish(live_counts.start_cycle_watermark_documents(batches, TARGET, index, run))
+    finish(closed_windows.start_cycle_watermark_documents(batches, TARGET, index, run))
     return FileSource(spark, index.path, DOCUMENT_SCHEMA).table()
 
 
@@ -51,40 +52,36 @@ def access_log_multi_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_log_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of the batches that the consumer group had not read yet."""
     folder = scratch_folder(spark, "resume")
-    positions = consumption.PositionTable(spark, f"{folder}/positions")
+    positions = PositionTable(spark, f"{folder}/positions")
     positions.copy_from(read_table(spark, data_dir, "consumer_checkpoints"))
-    counts = consumption.tally_table(spark, f"{folder}/counts")
-    logs = table_source(spark, data_dir, "log_batches")
-    consumption.resume_counts(logs, TARGET, positions, CONSUMER_GROUP, counts, f"{folder}/work")
-    return counts.read().drop("first_batch_id")
+    counts = ResumedCounts(spark, f"{folder}/counts")
+    counts.run(table_source(spark, data_dir, "log_batches"), TARGET, positions, CONSUMER_GROUP)
+    return counts.read()
 
 
 def access_log_replay_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count table after a first run and a replay, without redeliveries, from the rewind time."""
+    """The counts after a first run and a replay, without redeliveries, from the rewind time."""
     logs = table_source(spark, data_dir, "log_batches")
-    counts = consumption.origin_count_table(spark, scratch_folder(spark, "counts"))
-    consumption.load_first_counts(logs.table(), TARGET, counts)
-    consumption.replay_counts(logs, TARGET, counts, REWIND_TIME)
+    counts = ReplayableCounts(spark, scratch_folder(spark, "counts"))
+    counts.fill(logs.table(), TARGET)
+    counts.replay(logs, TARGET, REWIND_TIME)
     return counts.read()
 
 
 def redelivery_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed counts in which a batch that was delivered again counts once."""
     folder, run = one_off_run(spark, "deduplicated")
-    counts = live_counts.exact_count_table(spark, f"{folder}/counts")
-    batches = read_stream(spark, data_dir, "log_batches")
-    discarded = Folder(f"{folder}/discarded")
-    finish(live_counts.start_deduplicated_counts(batches, TARGET, counts, discarded, run))
+    counts = count_tables.DeduplicatedCounts(spark, f"{folder}/counts", f"{folder}/discarded")
+    finish(counts.start(read_stream(spark, data_dir, "log_batches"), TARGET, run))
     return counts.read()
 
 
 def shard_watermark_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed counts in which a hit is late only by the watermark of its own shard."""
     folder, run = one_off_run(spark, "shard-watermarks")
-    counts = live_counts.shard_count_table(spark, f"{folder}/counts")
-    batches = read_stream(spark, data_dir, "log_batches")
-    finish(live_counts.start_shard_watermark_counts(batches, TARGET, counts, run))
-    return live_counts.sum_over_shards(counts.read())
+    counts = count_tables.ShardWatermarkCounts(spark, f"{folder}/counts")
+    finish(counts.start(read_stream(spark, data_dir, "log_batches"), TARGET, run))
+    return counts.read()
 
 
 def bounded_delay_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,27 +89,24 @@ def bounded_delay_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
     folder, run = one_off_run(spark, "bounded-delay")
     counts = Folder(f"{folder}/counts")
     batches = read_stream(spark, data_dir, "log_batches")
-    finish(live_counts.start_bounded_delay_counts(batches, TARGET, counts, run))
-    return FileSource(spark, counts.path, live_counts.COUNT_SCHEMA).table()
+    finish(closed_windows.start_bounded_delay_counts(batches, TARGET, counts, run))
+    return FileSource(spark, counts.path, COUNT_SCHEMA).table()
 
 
 def live_counts_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A count table kept current by upserts, in which late hits correct old windows."""
     folder, run = one_off_run(spark, "live-counts")
-    counts = live_counts.live_count_table(spark, f"{folder}/counts")
-    batches = read_stream(spark, data_dir, "log_batches")
-    finish(live_counts.start_live_counts(batches, TARGET, counts, run))
+    counts = count_tables.LiveCounts(spark, f"{folder}/counts")
+    finish(counts.start(read_stream(spark, data_dir, "log_batches"), TARGET, run))
     return counts.read()
 
 
 def sliding_key_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id's hits in five-minute windows that start every minute."""
-    seconds = 300
     folder, run = one_off_run(spark, "sliding")
-    counts = live_counts.sliding_count_table(spark, f"{folder}/counts")
-    batches = read_stream(spark, data_dir, "log_batches")
-    finish(live_counts.start_sliding_counts(batches, TARGET, counts, run, window_seconds=seconds))
-    return with_window_end(counts.read(), seconds)
+    counts = count_tables.SlidingCounts(spark, f"{folder}/counts")
+    finish(counts.start(read_stream(spark, data_dir, "log_batches"), TARGET, run))
+    return counts.read()
 
 
 def case_merged_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrow.jobs.monitors import start_monitor
 from windrow.operators.hits import Target, extract_hits
+from windrow.scratch import scratch_folder
 from windrow.sources.files import read_table
-from windrow.storage import scratch_folder
 from windrow.streaming.run import StreamRun, finish
 
 TARGET = Target("/analysis/path")

@@ -4,6 +4,7 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windrow.functions.times import HOUR, timestamp_literal
 from windrow.jobs import edit_streams
@@ -15,10 +16,10 @@ from windrow.operators.chains import revision_chains
 from windrow.operators.sketches import active_editors
 from windrow.operators.windows import keyed_window_sums
 from windrow.plans.defaults import final_state, one_off_run
+from windrow.scratch import scratch_folder
 from windrow.sinks.destination import Folder
 from windrow.sinks.tables import write_table
 from windrow.sources.files import FileSource, read_stream, read_table, table_source
-from windrow.storage import scratch_folder
 from windrow.streaming.clocks import stop_after_last_window
 from windrow.streaming.run import StreamRun, finish
 
@@ -48,7 +49,8 @@ def edit_sums_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "wall-clock")
     topic = Folder(f"{folder}/topic")
     run = StreamRun(f"{folder}/checkpoint", interval_seconds=0)
-    query = edit_streams.start_wall_clock_sums(read_stream(spark, data_dir, "page_edits"), topic, run)
+    received = read_stream(spark, data_dir, "page_edits")
+    query = edit_streams.start_wall_clock_sums(received, topic, run)
     stop_after_last_window(query, edits.DEFAULT_WINDOW_SECONDS)
     return _published_lines(spark, topic)
 
@@ -62,7 +64,7 @@ def edit_sums_event_time_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def edit_sums_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-second sums of all stored edits, each counted once, in a table partitioned by day."""
+    """Five-second sums of all stored edits, each counted once, in a table partitioned by day."""
     stored = table_source(spark, data_dir, "page_edits")
     return backfill_edit_sums(stored, scratch_folder(spark, "backfill"))
 
@@ -70,9 +72,8 @@ def edit_sums_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def edit_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The at-least-once edit stream as a table that holds each edit once."""
     folder, run = one_off_run(spark, "distinct-edits")
-    table = edit_streams.distinct_edit_table(spark, f"{folder}/edits")
-    received = read_stream(spark, data_dir, "page_edits")
-    finish(edit_streams.start_edit_deduplication(received, table, run))
+    table = edit_streams.DistinctEdits(spark, f"{folder}/edits")
+    finish(table.start(read_stream(spark, data_dir, "page_edits"), run))
     return table.read()
 
 
@@ -109,11 +110,12 @@ def revision_chain_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def bot_edit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bot scores for later edits from a model saved on earlier ones; its quality is logged."""
     folder = scratch_folder(spark, "bots")
-    distinct = edits.first_receipts(read_table(spark, data_dir, "page_edits"), "is_bot", *bots.INPUTS)
-    is_earlier = f"received_at < {timestamp_literal(_TRAINING_ENDS)}"
+    received = read_table(spark, data_dir, "page_edits")
+    distinct = edits.first_receipts(received, "is_bot", *bots.INPUTS)
+    is_earlier = F.col("received_at") < timestamp_literal(_TRAINING_ENDS)
     bots.train(distinct.where(is_earlier), f"{folder}/model")
-    scored = bots.score(distinct.where(f"NOT {is_earlier}"), f"{folder}/model")
-    scores = write_table(scored.selectExpr("edit_id", "is_bot", "bot_score"), f"{folder}/scores")
+    scored = bots.score(distinct.where(~is_earlier), f"{folder}/model")
+    scores = write_table(scored.select("edit_id", "is_bot", "bot_score"), f"{folder}/scores")
     log.info("area under the ROC curve on held-out edits: %s", bots.area_under_roc(scores))
     return scores
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.jobs import ingest
-from windrow.operators.decoding import IS_OK
+from windrow.operators.decoding import is_ok
 from windrow.plans.defaults import one_off_run
+from windrow.scratch import scratch_folder
 from windrow.sources.files import FileSource, read_stream, read_table
-from windrow.storage import scratch_folder
 from windrow.streaming.run import finish
 
 
@@ -24,7 +24,7 @@ def edit_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, run = one_off_run(spark, "feed")
     table = ingest.feed_table(spark, f"{folder}/edits")
     finish(ingest.start_feed_ingest(read_stream(spark, data_dir, "edit_feed"), table, run))
-    return table.read().selectExpr("line_id", "outcome", "user_name", "byte_diff", "edit_time")
+    return table.read().select("line_id", "outcome", "user_name", "byte_diff", "edit_time")
 
 
 def topic_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +32,14 @@ def topic_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, run = one_off_run(spark, "topic")
     table = ingest.topic_table(spark, f"{folder}/sums")
     finish(ingest.start_topic_ingest(read_stream(spark, data_dir, "topic_messages"), table, run))
-    return table.read().selectExpr("msg_offset", f"{IS_OK} AS valid", "user_name", "sum_diff")
+    return table.read().select("msg_offset", is_ok().alias("valid"), "user_name", "sum_diff")
 
 
 def index_mapping_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every index document, with the typed values of those that fit the mapping."""
     documents = read_table(spark, data_dir, "index_documents")
     table = ingest.load_documents(documents, f"{scratch_folder(spark, 'mapping')}/documents")
-    return table.read().selectExpr("doc_id", "outcome", "path", "key", "count", "timestamp")
+    return table.read().select("doc_id", "outcome", "path", "key", "count", "timestamp")
 
 
 def index_duplicate_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from windrow.operators import lateness
 from windrow.operators.sketches import ingest_delay_quantiles
 from windrow.plans.defaults import TARGET, read_hits
+from windrow.scratch import scratch_folder
 from windrow.sinks.tables import write_table
 from windrow.sources.files import read_table
-from windrow.storage import scratch_folder
 
 _CANDIDATE_DELAYS = (0, 5, 30, 60, 120, 300, 900, 3600)
 
@@ -28,6 +28,11 @@ def stream_backfill_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.reconcile_windows(read_hits(spark, data_dir))
 
 
+def index_repair_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents to write over the index so that it also counts the hits that came late."""
+    return lateness.repair_documents(read_hits(spark, data_dir))
+
+
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits that each choice of watermark delay, from none to an hour, would lose."""
     return lateness.loss_by_delay(read_hits(spark, data_dir), _CANDIDATE_DELAYS)

@@ -1,6 +1,7 @@
 """Row-level views and profiles of the logs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windrow.functions import uri
 from windrow.functions.times import from_seconds
@@ -8,28 +9,28 @@ from windrow.operators import profiles, quality
 from windrow.operators.batches import ARRIVAL_ORDER, flatten_logs, summarize_batches
 from windrow.operators.hits import with_key, with_path
 from windrow.plans.defaults import TARGET, read_hits
+from windrow.scratch import scratch_folder
 from windrow.sinks.tables import write_table
 from windrow.sources.files import read_table
-from windrow.storage import scratch_folder
 
 
 def uri_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log's decoded path, the first value of its id, and that value as an integer."""
     logs = with_path(flatten_logs(read_table(spark, data_dir, "log_batches")))
-    return with_key(logs, uri.raw_value("uri", TARGET.parameter)).selectExpr(
-        *ARRIVAL_ORDER, "path", "has_key AS has_id", "key_text AS id_value", "key"
-    )
+    keyed = with_key(logs, uri.raw_value(F.col("raw_query"), TARGET.parameter))
+    renamed = keyed.withColumnsRenamed({"has_key": "has_id", "key_text": "id_value"})
+    return renamed.select(*ARRIVAL_ORDER, "path", "has_id", "id_value", "key")
 
 
 def hit_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits as typed rows with key, event time and batch minimum."""
-    return read_hits(spark, data_dir).selectExpr(
+    return read_hits(spark, data_dir).select(
         *ARRIVAL_ORDER,
         "path",
         "key",
-        f"{from_seconds('event_s')} AS event_time",
+        from_seconds("event_s").alias("event_time"),
         "time_from_ingest",
-        "batch_min_s * 1000 AS batch_min_ms",
+        (F.col("batch_min_s") * 1000).alias("batch_min_ms"),
     )
 
 
@@ -41,7 +42,7 @@ def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_url_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded path and all parameters, in order, of each stored page's URL."""
     parameters = profiles.list_parameters(read_table(spark, data_dir, "pages"), "url")
-    return parameters.selectExpr("page_id", "param_pos", "path", "name", "value")
+    return parameters.select("page_id", "param_pos", "path", "name", "value")
 
 
 def uri_parameter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def bad_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs that the job cannot use and why, as written to the quarantine."""
     bad = quality.bad_logs(read_table(spark, data_dir, "log_batches"), TARGET)
     stored = write_table(bad, f"{scratch_folder(spark, 'quarantine')}/logs")
-    return stored.selectExpr(*ARRIVAL_ORDER, "shard", "reason", "uri", "request_time")
+    return stored.select(*ARRIVAL_ORDER, "shard", "reason", "uri", "request_time")
 
 
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from windrow.jobs.monitors import VisitTracker
 from windrow.models import anomalies, forecast
 from windrow.operators import navigation, sketches, traffic
 from windrow.plans.defaults import TARGET, final_state, one_off_run, read_hits
+from windrow.scratch import scratch_folder
 from windrow.sinks.tables import write_table
 from windrow.sources.files import read_stream, read_table
-from windrow.storage import scratch_folder
 from windrow.streaming.run import finish
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,7 @@ def visitor_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, run = one_off_run(spark, "visits")
     tracker = VisitTracker(spark, f"{folder}/activity")
     finish(tracker.start(read_stream(spark, data_dir, "log_batches"), TARGET, run))
-    return tracker.visits()
+    return tracker.read()
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,4 +56,4 @@ def conform(frame: DataFrame, schema: str) -> DataFrame:
     ]
     if problems:
         raise SchemaMismatchError("; ".join(problems))
-    return frame.selectExpr(*declared)
+    return frame.select(*declared)

@@ -1,47 +1,68 @@
 """Where a streaming job publishes: a folder, or a topic or index behind a Spark connector."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from windrow.sinks.tables import publish_once
+from windrow.functions.messages import DOCUMENT_MEMBERS
+from windrow.storage import publish_once
 
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder of files that receives every row exactly once."""
+    """A folder of files that receives every row exactly once: whole, or just its ``columns``."""
 
     path: str
     format: str = "parquet"
+    columns: Sequence[str] = ("*",)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to the folder."""
-        return rows.writeStream.format(self.format).option("path", self.path)
+        return rows.select(*self.columns).writeStream.format(self.format).option("path", self.path)
 
     def publish(self, rows: DataFrame, label: str) -> None:
-        """Add one cycle's rows; repeating a label adds nothing."""
-        publish_once(rows, self.path, f"cycle={label}", format=self.format)
+        """Add one cycle's rows as the partition ``cycle=label``; repeating a label adds nothing."""
+        publish_once(rows.select(*self.columns), self.partition(label), self.format)
+
+    def partition(self, label: str) -> str:
+        """The folder that holds what was published under a label."""
+        return f"{self.path}/cycle={label}"
 
 
 @dataclass(frozen=True)
 class Connector:
-    """Any Spark data source on the classpath, such as ``kafka``, with its own options.
+    """Any Spark data source on the classpath, which is sent the ``columns`` as strings.
 
     Delivery is at least once: a cycle that fails after writing is written again.
     """
 
     format: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    columns: Sequence[str]
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to the connector."""
-        return rows.writeStream.format(self.format).options(**self.options)
+        return self._sent(rows).writeStream.format(self.format).options(**self.options)
 
     def publish(self, rows: DataFrame, label: str) -> None:
         """Add one cycle's rows."""
-        rows.write.format(self.format).options(**self.options).mode("append").save()
+        self._sent(rows).write.format(self.format).options(**self.options).mode("append").save()
+
+    def _sent(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(name).cast("string") for name in self.columns))
 
 
 Destination = Folder | Connector
+
+
+def topic_connector(format: str, options: Mapping[str, str]) -> Connector:
+    """A message topic, which gets each line as the ``value`` of a message without key."""
+    return Connector(format, ["value"], options)
+
+
+def index_connector(format: str, options: Mapping[str, str]) -> Connector:
+    """A search index. Have the connector use ``doc_id`` as id, and repeated writes do no harm."""
+    return Connector(format, [*DOCUMENT_MEMBERS, "doc_id"], options)

@@ -1,21 +1,20 @@
 """Upserts on plain Parquet, for clusters without a table format that has ``MERGE``.
 
 An upsert adds one folder of changed rows, so it costs what the changes cost, is atomic, and never
-puts stored rows at risk. Reading merges the folders by key. Every sixteenth upsert folds the last
-sixteen into one folder, every 256th the last 256, and so on, which keeps their number logarithmic.
+puts stored rows at risk. Reading is a ``groupBy`` over the folders. Every sixteenth upsert folds
+the last sixteen into one folder, every 256th the last 256, and so on, so they stay few.
 """
 
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windrow import storage
-from windrow.frames import aggregate, derive
-from windrow.sinks.tables import publish_once
+from windrow.frames import named
 
 _LABEL = r"[A-Za-z0-9_.-]+"
 _FOLDER_NAME = re.compile(rf"v(\d+)-(\d+)-({_LABEL})")
@@ -23,7 +22,7 @@ _FOLDER_NAME = re.compile(rf"v(\d+)-(\d+)-({_LABEL})")
 
 @dataclass(frozen=True)
 class _Changes:
-    """A folder that holds the upserts numbered ``first`` to ``last``."""
+    """A folder that holds the upserts numbered ``first`` to ``last``, the last one labelled."""
 
     first: int
     last: int
@@ -38,9 +37,11 @@ class KeyedTable:
     """A table with one row per value of ``keys``, for one writer at a time.
 
     By default a newer row replaces an older one. ``merge`` names columns that are combined
-    instead, each with an aggregate that can be applied to its own results, such as ``sum(count)``.
-    Folders that were folded into others are removed if this process wrote them, unless
-    ``keep_history`` is set; set it where a label can come back after later ones.
+    instead, each with an aggregate that can be applied to its own results, such as a sum.
+
+    Each upsert has a label and is skipped if the table knows that label. Once folded, the folders
+    that this object wrote are removed, and their labels forgotten. That suits streams, which only
+    ever repeat their last cycle; set ``keep_history`` where an old label can come back.
     """
 
     def __init__(
@@ -49,21 +50,23 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        merge: Mapping[str, str] | None = None,
+        merge: Mapping[str, Column] | None = None,
         *,
         keep_history: bool = False,
         fold: int = 16,
     ):
-        self._spark, self._path, self._schema, self._keys = spark, path, schema, keys
-        self._keep_history, self._fold = keep_history, fold
-        self._columns = StructType.fromDDL(schema).names
-        newest = {name: f"max_by({name}, _version)" for name in self._columns if name not in keys}
-        self._merge = {**newest, **(merge or {})}
+        if fold < 2:
+            raise ValueError("a fold takes at least two folders")
+        self._spark, self._path, self._keys = spark, path, keys
+        self._schema = StructType.fromDDL(f"{schema}, _version BIGINT")
+        self._merge, self._keep_history, self._fold = merge or {}, keep_history, fold
+        self._written: dict[_Changes, storage.OwnFolder] = {}
 
     def read(self) -> DataFrame:
         """The table as it is now; later upserts do not show in the returned frame."""
-        parts = [self._load(changes) for changes in _current(self._history())]
-        return self._merged(parts) if parts else self._spark.createDataFrame([], self._schema)
+        current = _current(self._history())
+        rows = self._load(current)
+        return (self._merged(rows) if len(current) > 1 else rows).drop("_version")
 
     def is_new(self) -> bool:
         """Tell whether nothing has been applied yet."""
@@ -74,7 +77,7 @@ class KeyedTable:
         return any(changes.label == label for changes in self._history())
 
     def upsert(self, rows: DataFrame, label: str) -> None:
-        """Apply ``rows``, which have at most one row per key, unless ``label`` was applied before."""
+        """Apply ``rows``, which have at most one row per key, unless ``label`` is known."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label must match {_LABEL}, unlike {label!r}")
         history = self._history()
@@ -82,32 +85,40 @@ class KeyedTable:
             return
         current = _current(history)
         version = current[0].last + 1 if current else 0
+        new = _Changes(version + 1 - self._span(version + 1), version, label)
+
+        rows = rows.withColumn("_version", F.lit(version)).to(self._schema)
+        absorbed = [changes for changes in current if changes.first >= new.first]
+        if absorbed:
+            rows = self._merged(rows.unionByName(self._load(absorbed)))
+        folder = storage.publish_once(rows, f"{self._path}/{new.name}")
+        if absorbed:
+            # What this fold absorbed stays until the next one, for readers that are under way.
+            for changes in self._written.keys() - current:
+                self._written.pop(changes).remove()
+        if folder and not self._keep_history:
+            self._written[new] = folder
+
+    def _span(self, upserts: int) -> int:
+        """The greatest power of ``fold`` that divides the number of upserts."""
         span = 1
-        while (version + 1) % (span * self._fold) == 0:
+        while upserts % (span * self._fold) == 0:
             span *= self._fold
-        written = _Changes(version + 1 - span, version, label)
-
-        parts = [rows.selectExpr(*self._columns, f"{version}L AS _version")]
-        parts += [self._load(changes) for changes in current if changes.first >= written.first]
-        publish_once(self._merged(parts), self._path, written.name, disposable=not self._keep_history)
-        if span > 1:
-            # What this fold absorbed stays until the next one, for readers that are under way.
-            for changes in set(history) - set(current):
-                storage.discard(self._spark, f"{self._path}/{changes.name}")
+        return span
 
     def _history(self) -> list[_Changes]:
         found = map(_FOLDER_NAME.fullmatch, storage.names_in(self._spark, self._path))
         return [_Changes(int(match[1]), int(match[2]), match[3]) for match in found if match]
 
-    def _load(self, changes: _Changes) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(f"{self._path}/{changes.name}")
-        return derive(rows, _version=f"{changes.last}L")
+    def _load(self, folders: Sequence[_Changes]) -> DataFrame:
+        paths = [f"{self._path}/{changes.name}" for changes in folders]
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _merged(self, parts: Sequence[DataFrame]) -> DataFrame:
-        rows = reduce(DataFrame.unionByName, parts)
-        if len(parts) > 1:
-            rows = aggregate(rows, self._keys, **self._merge)
-        return rows.selectExpr(*self._columns)
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in self._schema.names if name not in self._keys]
+        newest = {name: F.max_by(name, "_version") for name in values}
+        merged = rows.groupBy(*self._keys).agg(*named({**newest, **self._merge}))
+        return merged.select(*self._schema.names)
 
 
 def _current(history: Sequence[_Changes]) -> list[_Changes]:

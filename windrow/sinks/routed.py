@@ -3,10 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from windrow.operators.decoding import IS_OK
+from windrow.operators.decoding import is_ok
 
 
 @dataclass(frozen=True)
@@ -37,16 +37,16 @@ class RoutedTable:
 
     def accepted(self) -> DataFrame:
         """The typed table."""
-        return self.read().where("route = 'accepted'").drop("route", "outcome", self.raw)
+        return self.read().where(F.col("route") == "accepted").drop("route", "outcome", self.raw)
 
     def quarantined(self) -> DataFrame:
         """The rejected rows, with their raw text and outcome."""
-        return self.read().where("route = 'quarantine'").drop("route")
+        return self.read().where(F.col("route") == "quarantine").drop("route")
 
     def _routed(self, decoded: DataFrame) -> DataFrame:
-        kept = [name for name in StructType.fromDDL(self.schema).names if name != self.raw]
-        return decoded.selectExpr(
-            *kept,
-            f"IF({IS_OK}, NULL, {self.raw}) AS {self.raw}",
-            f"IF({IS_OK}, 'accepted', 'quarantine') AS route",
+        return decoded.withColumns(
+            {
+                self.raw: F.when(~is_ok(), F.col(self.raw)),
+                "route": F.when(is_ok(), "accepted").otherwise("quarantine"),
+            }
         )

@@ -1,13 +1,11 @@
-"""Plain Parquet tables: written once, replaced by day, or appended to in atomic steps."""
+"""Plain Parquet tables, written once or replaced day by day."""
 
 from pyspark.sql import DataFrame
-
-from windrow import storage
-from windrow.frames import derive
+from pyspark.sql import functions as F
 
 
 def _read_back(frame: DataFrame, path: str) -> DataFrame:
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -18,19 +16,7 @@ def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def replace_days(windows: DataFrame, path: str) -> DataFrame:
     """Write to a table partitioned by ``window_date``, replacing only the days that have rows."""
-    dated = derive(windows, window_date="CAST(window_start AS DATE)")
+    dated = windows.withColumn("window_date", F.col("window_start").cast("date"))
     writer = dated.write.partitionBy("window_date").option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)
     return _read_back(windows, path)
-
-
-def publish_once(
-    frame: DataFrame, parent: str, name: str, *, format: str = "parquet", disposable: bool = False
-) -> bool:
-    """Write ``parent/name`` atomically unless it exists already; tell whether it was written."""
-    spark = frame.sparkSession
-    if storage.exists(spark, f"{parent}/{name}"):
-        return False
-    with storage.publishing(spark, parent, name, disposable=disposable) as pending:
-        frame.write.format(format).save(pending)
-    return True

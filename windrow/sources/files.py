@@ -1,11 +1,13 @@
 """A folder of files that can be read as a table or followed as a stream."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow import schemas, storage
 
+_SELF_DESCRIBING_FORMATS = ("parquet", "orc")
+
 
 @dataclass(frozen=True)
 class FileSource:
@@ -26,13 +28,15 @@ class FileSource:
         return self.spark.read.schema(self.schema).format(self.format).load(self.path)
 
     def checked_table(self) -> DataFrame:
-        """Like :meth:`table`, but refuse files whose own schema differs from the declared one.
+        """Like :meth:`table`, but refuse input that does not have the declared schema.
 
         Without the check a missing column reads as null, and a job would quietly count nothing.
+        Text formats carry no schema, so they fail at the first record that does not fit.
         """
-        if self.format not in ("parquet", "orc"):
-            raise ValueError(f"{self.format} files carry no schema to check")
-        return schemas.conform(self.spark.read.format(self.format).load(self.path), self.schema)
+        reader = self.spark.read.format(self.format)
+        if self.format in _SELF_DESCRIBING_FORMATS:
+            return schemas.conform(reader.load(self.path), self.schema)
+        return reader.schema(self.schema).option("mode", "FAILFAST").load(self.path)
 
     def stream(self) -> DataFrame:
         """Everything that is there now, from the oldest file, and whatever lands later."""
@@ -41,10 +45,6 @@ class FileSource:
             reader = reader.option("maxFilesPerTrigger", self.files_per_cycle)
         return reader.load(self._streamable_path())
 
-    def limited_to(self, files_per_cycle: int | None) -> "FileSource":
-        """The same source with another intake limit."""
-        return replace(self, files_per_cycle=files_per_cycle)
-
     def _streamable_path(self) -> str:
         """Spark streams folders and patterns only, so a single file is named by a pattern."""
         if not storage.is_file(self.spark, self.path):

@@ -1,24 +1,27 @@
 """Where a reader of log batches begins. Each position is a filter, for tables and streams alike."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import ClassVar
+from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from windrow.functions.text import literal
+from windrow import storage
 from windrow.functions.times import timestamp_literal
 from windrow.sources.files import FileSource
 
-# Whether a batch lies at or above `stored_pos`. A shard without a position is unread as a whole.
-IS_UNREAD = "coalesce(cursor_pos >= stored_pos, true)"
+
+def is_unread() -> Column:
+    """Whether ``cursor_pos`` is at or above ``stored_pos``. Without a position, all is unread."""
+    return F.coalesce(F.col("cursor_pos") >= F.col("stored_pos"), F.lit(True))
 
 
 def group_positions(checkpoints: DataFrame, group: str) -> DataFrame:
     """The ``stored_pos`` per shard of one consumer group, whose name is matched exactly."""
-    own = checkpoints.where(f"consumer_group = {literal(group)}")
-    return own.selectExpr("shard", "cursor_pos AS stored_pos")
+    own = checkpoints.where(F.col("consumer_group") == group)
+    return own.select("shard", F.col("cursor_pos").alias("stored_pos"))
 
 
 class StartPosition(ABC):
@@ -27,16 +30,16 @@ class StartPosition(ABC):
     mode: ClassVar[str]
 
     def prepare(self, batches: DataFrame) -> DataFrame:
-        """Add whatever columns :meth:`condition` needs."""
+        """Add whatever columns :meth:`takes` needs."""
         return batches
 
     @abstractmethod
-    def condition(self) -> str:
-        """The SQL predicate that holds for the batches to take."""
+    def takes(self) -> Column:
+        """Whether the reader takes a batch."""
 
     def select(self, batches: DataFrame) -> DataFrame:
         """Keep the batches from this position on."""
-        return self.prepare(batches).where(self.condition()).selectExpr(*batches.columns)
+        return self.prepare(batches).where(self.takes()).select(*batches.columns)
 
 
 @dataclass(frozen=True)
@@ -45,19 +48,27 @@ class Oldest(StartPosition):
 
     mode = "oldest"
 
-    def condition(self) -> str:
-        return "true"
+    def takes(self) -> Column:
+        return F.lit(True)
 
 
 @dataclass(frozen=True)
 class Newest(StartPosition):
-    """Read only what is ingested after the job first started; pass that time again on a restart."""
+    """Read only what is ingested after the job started."""
 
     mode = "newest"
-    started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
+    started_at: datetime
+
+    @classmethod
+    def since_first_start(cls, spark: SparkSession, checkpoint: str) -> Self:
+        """Start now, and note that in the job's checkpoint so that a restart skips nothing."""
+        folder = f"{checkpoint}/first_start"
+        if not storage.names_in(spark, folder):
+            storage.make_folder(spark, f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+        return cls(datetime.fromisoformat(storage.names_in(spark, folder)[0]))
 
-    def condition(self) -> str:
-        return f"ingest_time > {timestamp_literal(self.started_at)}"
+    def takes(self) -> Column:
+        return F.col("ingest_time") > timestamp_literal(self.started_at)
 
 
 @dataclass(frozen=True)
@@ -67,8 +78,8 @@ class FromTime(StartPosition):
     mode = "timestamp"
     moment: datetime
 
-    def condition(self) -> str:
-        return f"ingest_time >= {timestamp_literal(self.moment)}"
+    def takes(self) -> Column:
+        return F.col("ingest_time") >= timestamp_literal(self.moment)
 
 
 @dataclass(frozen=True)
@@ -80,10 +91,11 @@ class FromCheckpoint(StartPosition):
     group: str
 
     def prepare(self, batches: DataFrame) -> DataFrame:
+        # One row per shard, which Spark broadcasts after a look at the size of its files.
         return batches.join(group_positions(self.checkpoints, self.group), "shard", "left")
 
-    def condition(self) -> str:
-        return IS_UNREAD
+    def takes(self) -> Column:
+        return is_unread()
 
 
 def read_log_batches(

@@ -11,44 +11,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from windrow import storage
-from windrow.frames import derive
-from windrow.operators.prefix import range_block, range_bounds
+from windrow.operators.running import with_range_block
+from windrow.scratch import scratch_folder
 from windrow.sources.files import FileSource
 
 
 class OrderedReplay:
     """Releases a table to ``source`` in ascending ``order``, one segment at a time.
 
-    ``order`` is an integer expression; rows that tie on it stay in one segment. The table is
-    copied once, without a shuffle, and each segment keeps as many files as the table has splits.
+    ``order`` is a numeric column; rows that tie on it stay in one segment. The table is copied
+    once, without a shuffle, and each segment keeps as many files as the table has splits.
     """
 
     def __init__(self, table: DataFrame, order: str, segments: int):
         self._spark = table.sparkSession
-        folder = storage.scratch_folder(self._spark, "replay")
+        folder = scratch_folder(self._spark, "replay")
         self._held, self._released = f"{folder}/held", f"{folder}/released"
 
-        (bounds,) = table.selectExpr(range_bounds(order, segments)).first()
-        segmented = derive(table, segment=f"lpad({range_block(order, bounds)}, 9, '0')")
-        segmented.write.partitionBy("segment").parquet(self._held)
+        with_range_block(table, order, segments).write.partitionBy("block").parquet(self._held)
         names = storage.names_in(self._spark, self._held)
-        self._waiting = [name for name in names if name.startswith("segment=")]
+        self._waiting = sorted(int(name.removeprefix("block=")) for name in names)
 
         storage.make_folder(self._spark, self._released)
         self.source = FileSource(self._spark, f"{self._released}/*", table.schema.toDDL())
 
-    def release_next(self) -> bool:
-        """Make the next segment visible, all of it at once; false if none is left."""
-        if not self._waiting:
-            return False
-        name = self._waiting.pop(0)
-        number = name.removeprefix("segment=")
-        storage.rename(self._spark, f"{self._held}/{name}", f"{self._released}/{number}")
-        return True
-
     def play(self, query: StreamingQuery) -> None:
-        """Release the remaining segments to a running query, each when it has done the last."""
-        while self.release_next():
+        """Release the segments to a running query, each as a whole when it has done the last."""
+        while self._waiting:
+            block = self._waiting.pop(0)
+            storage.rename(self._spark, f"{self._held}/block={block}", f"{self._released}/{block}")
             query.processAllAvailable()
 
 
@@ -60,10 +51,10 @@ def spread_over_cycles(source: FileSource, cycles: int) -> FileSource:
     backlog = source.table()
     files = len(backlog.inputFiles())
     if files < cycles:
-        folder = storage.scratch_folder(source.spark, "backlog")
+        folder = scratch_folder(source.spark, "backlog")
         wanted_files = cycles * source.spark.sparkContext.defaultParallelism
         rows_per_file = max(1, math.ceil(backlog.count() / wanted_files))
         backlog.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(folder)
         source = replace(source, path=folder, format="parquet")
         files = len(source.table().inputFiles())
-    return source.limited_to(max(1, math.ceil(files / cycles)))
+    return replace(source, files_per_cycle=max(1, math.ceil(files / cycles)))

@@ -1,21 +1,10 @@
-"""Folders on any Hadoop-compatible file system: listing, atomic publishing and scratch space."""
+"""Folders on any Hadoop-compatible file system: listing them, and publishing them atomically."""
 
-import tempfile
+import posixpath
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow.frames import observed
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-# The folders that this process made and may remove again. Nothing else is ever removed.
-_disposable: set[str] = set()
-
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -47,11 +36,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """List the entries of a folder in sorted order; a missing folder has none."""
+    """List a folder's entries in sorted order, but for hidden ones; a missing folder has none."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -68,76 +58,50 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def discard(spark: SparkSession, folder: str) -> None:
-    """Remove a folder if this process made it as a disposable one; leave any other path alone."""
-    if folder in _disposable:
-        _disposable.remove(folder)
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
+class OwnFolder:
+    """A new folder with a random name. Such folders are the only ones the library ever removes."""
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark = spark
+        self._path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        make_folder(spark, self._path)
 
-@contextmanager
-def publishing(
-    spark: SparkSession, parent: str, name: str, *, disposable: bool = False
-) -> Iterator[str]:
-    """Yield a hidden path to write to, and rename it to ``parent/name`` if the block succeeds.
-
-    Readers of ``parent`` see all of the new folder or none of it. Like Spark's own streaming
-    checkpoints, this relies on a file system that renames atomically.
-    """
-    pending = f"{parent}/_pending-{uuid.uuid4().hex}"
-    _disposable.add(pending)
-    try:
-        yield pending
-        rename(spark, pending, f"{parent}/{name}")
-    finally:
-        discard(spark, pending)
-    if disposable:
-        _disposable.add(f"{parent}/{name}")
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not runs_on_one_machine(spark):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="windrow-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under the cluster's shared checkpoint folder, kept until Spark exits."""
-    folder = f"{_shared_folder(spark)}/windrow-{purpose}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    _disposable.add(folder)
-    return folder
-
+    @property
+    def path(self) -> str:
+        """Where the folder is now."""
+        return self._path
 
-@dataclass(frozen=True)
-class ScratchTable:
-    """An intermediate result in shared storage, with the measures taken while writing it."""
+    def move_to(self, path: str) -> None:
+        """Give the folder a new name that is not taken yet."""
+        rename(self._spark, self._path, path)
+        self._path = path
 
-    rows: DataFrame
-    measures: dict[str, Any]
-    folder: str
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        file_system, location = _locate(self._spark, self._path)
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
 
-    def discard(self) -> None:
-        """Free the space once nothing reads ``rows`` any more."""
-        discard(self.rows.sparkSession, self.folder)
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the Spark application ends."""
+        file_system, location = _locate(self._spark, self._path)
+        file_system.deleteOnExit(location)
 
 
-def materialize(frame: DataFrame, purpose: str, /, **measures: str) -> ScratchTable:
-    """Write a frame to shared scratch space, to cut its lineage or to read it several times.
+def publish_once(rows: DataFrame, path: str, format: str = "parquet") -> OwnFolder | None:
+    """Write ``rows`` as the folder ``path``; return None and write nothing if it exists already.
 
-    The table survives the loss of any executor, and Spark plans joins on it from its true size.
+    Readers see all of the folder or none of it, as it is written under a hidden name first. Like
+    Spark's own streaming checkpoints, this relies on a file system that renames atomically.
     """
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, purpose)
-    written, observation = observed(frame, **measures) if measures else (frame, None)
-    written.write.mode("append").parquet(folder)
-    rows = spark.read.schema(frame.schema).parquet(folder)
-    return ScratchTable(rows, observation.get if observation else {}, folder)
+    spark = rows.sparkSession
+    if exists(spark, path):
+        return None
+    folder = OwnFolder(spark, posixpath.dirname(path), "_pending")
+    try:
+        rows.write.format(format).mode("append").save(folder.path)
+        folder.move_to(path)
+    except Exception:
+        folder.remove()
+        raise
+    return folder

@@ -1,15 +1,11 @@
 """State that a cycle hands to the next one as a table."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow import storage
-from windrow.sinks.tables import publish_once
+from windrow.storage import OwnFolder, publish_once
 from windrow.streaming.run import Cycle
 
 
-@dataclass(frozen=True)
 class CarriedTable:
     """One snapshot per cycle in ``folder``, which belongs inside the job's checkpoint.
 
@@ -17,16 +13,19 @@ class CarriedTable:
     Spark's keyed state cannot express. A cycle that is run again finds the same snapshot before it.
     """
 
-    folder: str
-    schema: str
+    def __init__(self, folder: str, schema: str):
+        self._folder, self._schema = folder, schema
+        self._written: dict[int, OwnFolder] = {}
 
     def before(self, spark: SparkSession, cycle: Cycle) -> DataFrame | None:
         """What the previous cycle left; None in the first one."""
         if cycle.number == 0:
             return None
-        return spark.read.schema(self.schema).parquet(f"{self.folder}/{cycle.number - 1}")
+        return spark.read.schema(self._schema).parquet(f"{self._folder}/{cycle.number - 1}")
 
     def save(self, rows: DataFrame, cycle: Cycle) -> None:
-        """Leave ``rows`` for the next cycle, and free the snapshot that no retry can need."""
-        publish_once(rows, self.folder, str(cycle.number), disposable=True)
-        storage.discard(rows.sparkSession, f"{self.folder}/{cycle.number - 2}")
+        """Leave ``rows`` for the next cycle, and free this run's snapshot that no retry needs."""
+        if snapshot := publish_once(rows, f"{self._folder}/{cycle.number}"):
+            self._written[cycle.number] = snapshot
+        if outdated := self._written.pop(cycle.number - 2, None):
+            outdated.remove()

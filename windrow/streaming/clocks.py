@@ -8,14 +8,13 @@ import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windrow import storage
-from windrow.frames import derive
-from windrow.functions.times import window_of
+from windrow.functions.times import DAY, window_of
 from windrow.operators.windows import closing_tumbling, with_watermark
-from windrow.sinks.tables import publish_once
 from windrow.sources.files import FileSource
 from windrow.streaming.run import stop_when
 
@@ -23,16 +22,43 @@ from windrow.streaming.run import stop_when
 FASTEST_WATERMARK = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
 
 # A delay under which a watermark closes nothing: ten thousand years.
-NEVER_SECONDS = 10_000 * 365 * 86400
+NEVER_SECONDS = 10_000 * 365 * DAY
 
-# The start of the running cycle in epoch seconds. It is logged, so a retried cycle sees the same.
-CYCLE_TIME = "unix_seconds(current_timestamp())"
+_INTAKE = "wall_clock_intake"
+
+
+def _cycle_time() -> Column:
+    """The start of the running cycle. It is logged, so a retried cycle sees the same time."""
+    return F.unix_seconds(F.current_timestamp())
+
+
+def with_wall_clock(rows: DataFrame) -> DataFrame:
+    """Time each row of a stream, as ``event_s``, by the moment the job takes it in."""
+    timed = rows.withColumn("event_s", _cycle_time())
+    return timed.observe(_INTAKE, F.max("event_s").alias("latest_s"))
 
 
 def wall_clock_ticks(spark: SparkSession) -> DataFrame:
     """A stream with a tick per second of the job's own clock."""
     rate = spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
-    return rate.selectExpr(f"{CYCLE_TIME} AS event_s")
+    return rate.select(_cycle_time().alias("event_s"))
+
+
+def stop_after_last_window(query: StreamingQuery, seconds: int) -> None:
+    """Stop a query on :func:`with_wall_clock` rows once the latest one's window is published."""
+    open_until = 0
+
+    def published() -> bool:
+        nonlocal open_until
+        watermark = None
+        for cycle in query.recentProgress:
+            intake = cycle.observedMetrics.get(_INTAKE)
+            if intake and intake.latest_s is not None:
+                open_until = (intake.latest_s // seconds + 1) * seconds
+            watermark = cycle.eventTime.get("watermark", watermark)
+        return bool(watermark) and open_until <= datetime.fromisoformat(watermark).timestamp()
+
+    stop_when(query, published)
 
 
 class EndOfInput:
@@ -41,12 +67,12 @@ class EndOfInput:
     def __init__(self, spark: SparkSession, folder: str):
         storage.make_folder(spark, folder)
         self._folder = folder
-        self.ticks = FileSource(spark, f"{folder}/*", "event_s BIGINT").stream()
+        self.ticks = FileSource(spark, f"{folder}/tick-*", "event_s BIGINT").stream()
 
     def declare(self, rows: DataFrame, seconds: int) -> None:
         """Add a tick at the end of the last window of the table ``rows``."""
-        tick = rows.selectExpr(f"{window_of('max(event_s)', seconds)} + {seconds} AS event_s")
-        publish_once(tick, self._folder, uuid.uuid4().hex)
+        tick = rows.agg((window_of(F.max("event_s"), seconds) + seconds).alias("event_s"))
+        storage.publish_once(tick, f"{self._folder}/tick-{uuid.uuid4().hex}")
 
 
 def ticked_tumbling(
@@ -54,7 +80,7 @@ def ticked_tumbling(
     ticks: DataFrame,
     seconds: int,
     keys: Sequence[str],
-    measures: Mapping[str, str],
+    measures: Mapping[str, Column],
     delay_seconds: int = 0,
 ) -> DataFrame:
     """Windows that close on a tick, or once ``rows`` are ``delay_seconds`` past their end.
@@ -62,26 +88,7 @@ def ticked_tumbling(
     Ticks are null in every other column, so ``measures`` must ignore nulls. Start the query with
     ``FASTEST_WATERMARK``.
     """
-    counted = with_watermark(derive(rows, is_data="true"), delay_seconds)
+    counted = with_watermark(rows.withColumn("is_data", F.lit(True)), delay_seconds)
     both = counted.unionByName(with_watermark(ticks, 0), allowMissingColumns=True)
-    windows = closing_tumbling(both, seconds, keys, {**measures, "data_rows": "count(is_data)"})
-    return windows.where("data_rows > 0").drop("data_rows")
-
-
-def stop_after_last_window(query: StreamingQuery, seconds: int) -> None:
-    """Stop a query on wall-clock ticks once it has published the window of its latest input."""
-    open_until = 0.0
-
-    def published() -> bool:
-        nonlocal open_until
-        watermark = 0.0
-        for cycle in query.recentProgress:
-            if cycle.sources[0].numInputRows or not open_until:
-                started = datetime.fromisoformat(cycle.timestamp).timestamp()
-                started += cycle.durationMs.get("latestOffset", 0) / 1000
-                open_until = max(open_until, (started // seconds + 1) * seconds)
-            if "watermark" in cycle.eventTime:
-                watermark = datetime.fromisoformat(cycle.eventTime["watermark"]).timestamp()
-        return 0 < open_until <= watermark
-
-    stop_when(query, published)
+    windows = closing_tumbling(both, seconds, keys, {**measures, "data_rows": F.count("is_data")})
+    return windows.where(F.col("data_rows") > 0).drop("data_rows")

@@ -1,4 +1,4 @@
-"""How a streaming job is run: its checkpoint, its pace, and whether it stops at the backlog's end."""
+"""How a streaming job runs: its checkpoint, its pace, and whether it stops after the backlog."""
 
 import logging
 import threading
@@ -71,7 +71,8 @@ class StreamRun:
         if self.drain:
             writer = writer.trigger(availableNow=True)
         else:
-            writer = writer.trigger(processingTime=f"{int(self.interval_seconds * 1000)} milliseconds")
+            milliseconds = round(self.interval_seconds * 1000)
+            writer = writer.trigger(processingTime=f"{milliseconds} milliseconds")
         with _starting, _session_settings(spark, {**self._defaults(spark), **(settings or {})}):
             return writer.start()
 
@@ -88,9 +89,15 @@ class StreamRun:
 
     def upsert_changes(self, aggregated: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Start upserting the rows of a streaming aggregate that changed in each cycle."""
-        return self.each_cycle(
-            aggregated, lambda changed, cycle: table.upsert(changed, cycle.label), mode="update"
-        )
+
+        def upsert(changed: DataFrame, cycle: Cycle) -> None:
+            if table.has(cycle.label):
+                # A repeated cycle commits its state only if its rows are computed again.
+                changed.write.format("noop").mode("append").save()
+            else:
+                table.upsert(changed, cycle.label)
+
+        return self.each_cycle(aggregated, upsert, mode="update")
 
     def merge_partials(
         self, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], table: KeyedTable
@@ -104,8 +111,12 @@ class StreamRun:
 
     def _defaults(self, spark: SparkSession) -> dict[str, str]:
         """Settings for whatever the session leaves open."""
-        # Stateful shuffles are not resized adaptively, so they are sized to the cluster.
-        defaults = {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
+        defaults = {
+            # Stateful shuffles are not resized adaptively, so they are sized to the cluster.
+            "spark.sql.shuffle.partitions": str(_state_partitions(spark)),
+            # A task meets few days or routes, so it keeps a file open for each and sorts nothing.
+            "spark.sql.maxConcurrentOutputFileWriters": "8",
+        }
         if not storage.runs_on_one_machine(spark):
             defaults |= CLUSTER_STATE_SETTINGS
         if storage.is_on_local_disk(spark, self.checkpoint):
