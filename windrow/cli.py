@@ -1,0 +1,329 @@
+"""The command line: one subcommand per job that is run or scheduled on its own.
+
+Spark itself is configured as usual, through ``spark-submit`` or ``spark-defaults.conf``. An
+argument ``@file`` stands for the arguments in that file, one per line, which keeps connector
+passwords out of process listings.
+"""
+
+import argparse
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import SparkSession
+
+from windrow import schemas
+from windrow.functions.times import MINUTE
+from windrow.jobs import backfill, edit_streams, ingest
+from windrow.jobs.catch_up import CatchUp
+from windrow.jobs.consumption import PositionTable, ResumedCounts, reset_positions
+from windrow.jobs.index import IndexJob
+from windrow.jobs.replay import ReplayableCounts
+from windrow.operators.edits import DEFAULT_WINDOW_SECONDS
+from windrow.operators.hits import DEFAULT_PARAMETER, Target
+from windrow.plans.catalog import queries
+from windrow.plans.defaults import CONSUMER_GROUP
+from windrow.sinks.destination import Destination, Folder, index_connector, topic_connector
+from windrow.sources import positions
+from windrow.sources.files import FileSource
+from windrow.streaming.run import StreamRun, finish
+
+_SHOWN_ROWS = 100
+
+
+class UsageError(ValueError):
+    """The arguments do not fit together."""
+
+
+def count_hits(spark: SparkSession, args: Namespace) -> None:
+    """Stream log batches and publish each closed window's counts as index documents."""
+    logs = _source(spark, args, schemas.LOG_BATCHES)
+    batches = positions.read_log_batches(logs, _start_position(spark, args), stream=True)
+    job = IndexJob(
+        _target(args),
+        _destination(args, index_connector),
+        Folder(args.reports or f"{args.checkpoint}/reports"),
+        _stream_run(args),
+        args.window_seconds,
+        args.strict,
+    )
+    finish(job.start(batches))
+
+
+def sum_edits(spark: SparkSession, args: Namespace) -> None:
+    """Stream page edits and publish each user's byte sum per window as a (user,sum) line."""
+    edits = _source(spark, args, schemas.PAGE_EDITS)
+    topic, run = _destination(args, topic_connector), _stream_run(args)
+    timing = {"window_seconds": args.window_seconds}
+    if args.clock == "wall":
+        if args.drain or args.delay_seconds is not None:
+            raise UsageError("--clock wall takes neither --drain nor --delay-seconds")
+        finish(edit_streams.start_wall_clock_sums(edits.stream(), topic, run, **timing))
+        return
+    if args.delay_seconds is not None:
+        timing["delay_seconds"] = args.delay_seconds
+    if args.clock == "edit":
+        finish(edit_streams.start_edit_time_sums(edits.stream(), topic, run, **timing))
+    else:
+        finish(edit_streams.start_arrival_sums(edits, topic, run, **timing))
+
+
+def reset_offsets(spark: SparkSession, args: Namespace) -> None:
+    """Move a consumer group's read position to a point in time, and show what changed."""
+    batches = _source(spark, args, schemas.LOG_BATCHES).checked_table()
+    shards = FileSource(spark, args.shards, schemas.LOG_SHARDS).checked_table()
+    changes = reset_positions(
+        batches, shards, _positions(spark, args), args.group, args.time, all_shards=args.all_shards
+    )
+    changes.orderBy("shard").show(_SHOWN_ROWS)
+
+
+def resume(spark: SparkSession, args: Namespace) -> None:
+    """Count what a consumer group has not read yet, then store its new positions."""
+    logs = _source(spark, args, schemas.LOG_BATCHES)
+    counts = ResumedCounts(spark, args.table, args.window_seconds)
+    if not counts.run(logs, _target(args), _positions(spark, args), args.group):
+        print("nothing is unread")
+
+
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Recount from a point in time without redeliveries, and upsert into a count table."""
+    logs = _source(spark, args, schemas.LOG_BATCHES)
+    counts = ReplayableCounts(spark, args.table, args.window_seconds)
+    counts.fill(logs.checked_table(), _target(args))
+    counts.replay(logs, _target(args), args.time)
+
+
+def catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Work off a backlog at a limited pace, and show what each cycle took."""
+    logs = _source(spark, args, schemas.LOG_BATCHES)
+    job = CatchUp(logs, args.table, args.checkpoint, args.pause_seconds)
+    job.run(args.max_cycles)
+    job.intake().orderBy("cycle").show(_SHOWN_ROWS, truncate=False)
+
+
+def backfill_hits(spark: SparkSession, args: Namespace) -> None:
+    """Recount stored log batches into a table partitioned by day."""
+    backfill.backfill_hit_counts(
+        _source(spark, args, schemas.LOG_BATCHES),
+        _target(args),
+        args.table,
+        window_seconds=args.window_seconds,
+        days=args.days,
+        strict=args.strict,
+    )
+
+
+def backfill_edits(spark: SparkSession, args: Namespace) -> None:
+    """Recompute users' byte sums from stored edits into a table partitioned by day."""
+    edits = _source(spark, args, schemas.PAGE_EDITS)
+    backfill.backfill_edit_sums(
+        edits, args.table, window_seconds=args.window_seconds, days=args.days
+    )
+
+
+def ingest_logs(spark: SparkSession, args: Namespace) -> None:
+    """Load landed JSON files of log batches into a table, quarantining broken lines."""
+    table, run = ingest.log_table(spark, args.table), _stream_run(args)
+    finish(ingest.start_log_file_ingest(args.source, table, run, args.files_per_cycle))
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a data folder, and show its first rows or store them all."""
+    result = queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(_SHOWN_ROWS, truncate=False)
+
+
+def _source(spark: SparkSession, args: Namespace, schema: str) -> FileSource:
+    return FileSource(spark, args.source, schema, args.source_format, args.files_per_cycle)
+
+
+def _target(args: Namespace) -> Target:
+    return Target(args.path, args.key)
+
+
+def _stream_run(args: Namespace) -> StreamRun:
+    return StreamRun(args.checkpoint, args.interval_seconds, args.drain)
+
+
+def _destination(
+    args: Namespace, connector: Callable[[str, Mapping[str, str]], Destination]
+) -> Destination:
+    return connector(args.connector, dict(args.option)) if args.connector else Folder(args.folder)
+
+
+def _positions(spark: SparkSession, args: Namespace) -> PositionTable:
+    table = PositionTable(spark, args.positions)
+    if args.exported_positions:
+        exported = FileSource(spark, args.exported_positions, schemas.CONSUMER_CHECKPOINTS)
+        table.copy_from(exported.checked_table())
+    return table
+
+
+def _start_position(spark: SparkSession, args: Namespace) -> positions.StartPosition:
+    match args.start or ("checkpoint" if args.positions else "oldest"):
+        case "oldest":
+            return positions.Oldest()
+        case "newest":
+            return positions.Newest.since_first_start(spark, args.checkpoint)
+        case "checkpoint":
+            if not args.positions:
+                raise UsageError("--start checkpoint needs --positions")
+            return positions.FromCheckpoint(_positions(spark, args).read(), args.group)
+        case moment:
+            return positions.FromTime(moment)
+
+
+def _start(text: str) -> str | datetime:
+    return text if text in ("oldest", "newest", "checkpoint") else datetime.fromisoformat(text)
+
+
+def _positive(text: str) -> int:
+    if int(text) <= 0:
+        raise argparse.ArgumentTypeError(f"{text} is not above 0")
+    return int(text)
+
+
+def _not_empty(text: str) -> str:
+    if not text:
+        raise argparse.ArgumentTypeError("must not be empty")
+    return text
+
+
+def _option(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
+def _add_source(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", required=True, help="input file or folder")
+    parser.add_argument("--source-format", default="parquet", choices=["parquet", "orc", "json"])
+    _add_intake(parser)
+
+
+def _add_intake(parser: ArgumentParser) -> None:
+    parser.add_argument("--files-per-cycle", type=_positive, help="intake limit of a stream")
+
+
+def _add_target(parser: ArgumentParser) -> None:
+    parser.add_argument("--path", required=True, type=_not_empty, help="request path to count")
+    parser.add_argument(
+        "--key", default=DEFAULT_PARAMETER, type=_not_empty, help="parameter to count by (id)"
+    )
+    parser.add_argument("--window-seconds", type=_positive, default=MINUTE)
+
+
+def _add_edit_window(parser: ArgumentParser) -> None:
+    parser.add_argument("--window-seconds", type=_positive, default=DEFAULT_WINDOW_SECONDS)
+
+
+def _add_checkpoint(parser: ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="folder for the job's progress")
+
+
+def _add_stream_run(parser: ArgumentParser) -> None:
+    _add_checkpoint(parser)
+    parser.add_argument("--interval-seconds", type=float, default=StreamRun.interval_seconds)
+    parser.add_argument("--drain", action="store_true", help="stop when the backlog is done")
+
+
+def _add_destination(parser: ArgumentParser) -> None:
+    where = parser.add_mutually_exclusive_group(required=True)
+    where.add_argument("--folder", help="publish to this folder")
+    where.add_argument("--connector", help="publish through this Spark connector")
+    parser.add_argument(
+        "--option", type=_option, action="append", default=[], help="NAME=VALUE for the connector"
+    )
+
+
+def _add_table(parser: ArgumentParser) -> None:
+    parser.add_argument("--table", required=True, help="folder of the table to write")
+
+
+def _add_positions(parser: ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--positions", required=required, help="folder of the position table")
+    parser.add_argument("--exported-positions", help="Parquet positions to open a new table with")
+    parser.add_argument("--group", default=CONSUMER_GROUP, help="consumer group")
+
+
+def _add_time(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--time", required=True, type=datetime.fromisoformat, help="ISO time, by default UTC"
+    )
+
+
+def _add_days(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--days", nargs=2, type=date.fromisoformat, help="first and last day to replace"
+    )
+
+
+def _add_strict(parser: ArgumentParser) -> None:
+    parser.add_argument("--strict", action="store_true", help="fail on a bad log, don't skip it")
+
+
+def build_parser() -> ArgumentParser:
+    """The parser for all subcommands; the chosen one's function ends up in ``command``."""
+    parser = ArgumentParser(prog="windrow", description=__doc__, fromfile_prefix_chars="@")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Callable, *groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        name, summary = command.__name__.replace("_", "-"), command.__doc__
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(command=command)
+        for add_group in groups:
+            add_group(subparser)
+        return subparser
+
+    live = (_add_source, _add_destination, _add_stream_run)
+    counting = add(count_hits, *live, _add_target, _add_strict)
+    counting.add_argument(
+        "--start", type=_start, help="oldest, newest, checkpoint (with --positions) or an ISO time"
+    )
+    _add_positions(counting, required=False)
+    counting.add_argument("--reports", help="folder for one row per batch (in the checkpoint)")
+
+    summing = add(sum_edits, *live, _add_edit_window)
+    summing.add_argument("--clock", choices=["arrival", "wall", "edit"], default="arrival")
+    summing.add_argument("--delay-seconds", type=int, help="how long to wait for late edits")
+
+    resetting = add(reset_offsets, _add_source, _add_positions, _add_time)
+    resetting.add_argument("--shards", required=True, help="the Parquet list of shards")
+    resetting.add_argument("--all-shards", action="store_true", help="not only the first shard")
+
+    pacing = add(catch_up, _add_source, _add_table, _add_checkpoint)
+    pacing.add_argument("--pause-seconds", type=float, default=CatchUp.pause_seconds)
+    pacing.add_argument("--max-cycles", type=_positive, help="stop after so many cycles")
+
+    add(resume, _add_source, _add_target, _add_positions, _add_table)
+    add(replay, _add_source, _add_target, _add_time, _add_table)
+    add(backfill_hits, _add_source, _add_target, _add_table, _add_days, _add_strict)
+    add(backfill_edits, _add_source, _add_edit_window, _add_table, _add_days)
+
+    loading = add(ingest_logs, _add_intake, _add_table, _add_stream_run)
+    loading.add_argument("--source", required=True, help="folder in which JSON files land")
+
+    querying = add(query)
+    querying.add_argument("name", choices=sorted(queries()), metavar="NAME", help="%(choices)s")
+    querying.add_argument("--data-dir", required=True, help="folder that holds the tables")
+    querying.add_argument("--output", help="write the whole result to this new Parquet folder")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the subcommand that the arguments name."""
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("windrow").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName(f"windrow {args.command.__name__}").getOrCreate()
+    try:
+        args.command(spark, args)
+    except UsageError as error:
+        parser.error(str(error))
