@@ -14,11 +14,11 @@ from windrow.sources.files import FileSource
 
 _TIME, _TEXT, _LONG = pa.timestamp("us"), pa.string(), pa.int64()
 _LOG = pa.struct({"contents": pa.map_(_TEXT, _TEXT)})
-_GROUP = pa.struct({"source_host": _TEXT, "logs": pa.list_(_LOG)})
+_GROUPS = pa.list_(pa.struct({"source_host": _TEXT, "logs": pa.list_(_LOG)}))
 
 _COLUMNS = {
     "log_batches": dict(
-        batch_id=_LONG, shard=_LONG, cursor_pos=_LONG, ingest_time=_TIME, log_groups=pa.list_(_GROUP)
+        batch_id=_LONG, shard=_LONG, cursor_pos=_LONG, ingest_time=_TIME, log_groups=_GROUPS
     ),
     "log_shards": dict(shard=_LONG, shard_state=_TEXT, created_at=_TIME),
     "consumer_checkpoints": dict(
@@ -71,7 +71,7 @@ def miss(time: object) -> dict:
 
 
 def batch(
-    batch_id: int, *groups: list | None, shard: int = 0, cursor: int | None = None, ingest: float = 0
+    batch_id: int, *groups: list, shard: int = 0, cursor: int | None = None, ingest: float = 0
 ) -> dict:
     """A log batch whose groups are given as lists of logs."""
     return {
@@ -83,7 +83,9 @@ def batch(
     }
 
 
-def edit(edit_id: int, received: float, user: str | None = "u", diff: int | None = 1, **more) -> dict:
+def edit(
+    edit_id: int, received: float, user: str | None = "u", diff: int | None = 1, **more: object
+) -> dict:
     """A page edit; columns that are not given are null."""
     row = {"edit_id": edit_id, "received_at": at(received), "user_name": user, "byte_diff": diff}
     return row | more

@@ -42,3 +42,9 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
             pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
             ours, theirs = next((a, b) for a, b in pairs if a[field.name] != b[field.name])
             raise AssertionError(f"{ours} is not {theirs}")
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The frame's rows, or these columns of them, as tuples sorted with nulls first."""
+    rows = map(tuple, frame.select(*columns or "*").collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests import odd_rows
 from tests.building import Landing, write_tables
+from windrow.streaming.run import StreamRun
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +45,18 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data_dir(request) -> str:
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def drain(tmp_path) -> StreamRun:
+    """A run with a new checkpoint that stops at the end of the input."""
+    return StreamRun(f"{tmp_path}/checkpoint", drain=True)
+
+
 @pytest.fixture
 def landing(spark, tmp_path):
     """Makes a folder in which files of the named table can land one after another."""

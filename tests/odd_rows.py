@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. All rows, broken texts and addresses are made up for the tests."""
+"""Small tables full of edge cases. All rows, broken texts included, are made up for the tests."""
 
 import json
 from random import Random

@@ -10,9 +10,7 @@ STATEMENTS = statements()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_query_equals_its_statement(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
+def test_query_equals_its_statement(spark, data_dir, empty_dir, name):
     expected = run_sql(data_dir, STATEMENTS[name])
-    assert expected.num_rows or tables == "empty_dir", "the tables do not exercise this query"
+    assert expected.num_rows or data_dir == empty_dir, "the tables do not exercise this query"
     assert_same(queries()[name](spark, data_dir), expected)
