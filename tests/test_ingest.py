@@ -90,9 +90,9 @@ def test_rejected_documents_are_quarantined_with_their_body(spark, tmp_path, odd
     assert rows_of(table.quarantined(), "doc_id", "body") == rows_of(rejected, "doc_id", "body")
 
 
-@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_ROW_LIMIT, 0])
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_BYTE_LIMIT, 0])
 def test_each_surplus_copy_names_its_survivor(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", broadcast_limit)
+    monkeypatch.setattr(joins, "BROADCAST_BYTE_LIMIT", broadcast_limit)
 
     def document(doc_id, indexed, key):
         body = json.dumps({"path": PATH, "key": key, "count": "1", "timestamp": "0"})

@@ -22,7 +22,7 @@ HIT_SCHEMA = "client_ip STRING, event_s BIGINT, batch_id INT, group_pos INT, log
 def join_strategy(request, monkeypatch):
     """Runs a test once as it is, and once as if no join side were small enough to broadcast."""
     if request.param == "shuffled":
-        monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", -1)
+        monkeypatch.setattr(joins, "BROADCAST_BYTE_LIMIT", -1)
         monkeypatch.setattr(joins, "HOT_KEYS", 2)
 
 
@@ -49,6 +49,12 @@ def test_a_running_maximum_crosses_blocks_and_ignores_ties(spark):
         assert row.top == max(earlier, default=None)
 
 
+def test_a_side_is_small_by_its_bytes_not_its_rows(spark):
+    assert joins.is_small(spark.range(1_000_000))
+    megabyte = F.struct(F.repeat(F.lit("x"), 2**20).alias("text")).alias("nested")
+    assert not joins.is_small(spark.range(100).select("id", megabyte))
+
+
 def test_a_lookup_equals_a_left_join(spark, join_strategy):
     keys = [None] * 9 + [1] * 8 + [7] * 3 + [2, 3, 9]
     rows = spark.createDataFrame(list(enumerate(keys)), "n INT, key INT")

@@ -38,7 +38,7 @@ def test_a_failed_write_publishes_nothing_and_a_repeated_one_is_skipped(spark, t
 def test_a_scratch_table_lies_in_the_shared_folder_until_discarded(spark):
     with scratch.materialize(spark.range(5), "numbers", top=F.max("id")) as stored:
         assert stored.folder.path.startswith(f"{scratch.shared_folder(spark)}/")
-        assert (stored.count, stored.measures, stored.rows.count()) == (5, {"top": 4}, 5)
+        assert (stored.size, stored.measures, stored.rows.count()) == (80, {"top": 4}, 5)
     assert not storage.exists(spark, stored.folder.path)
 
 

@@ -1,10 +1,13 @@
 """Small DataFrame helpers that the operators are written with."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
+
+_VARIABLE_WIDTH = (StringType, BinaryType, StructType)
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -12,6 +15,22 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def byte_size(frame: DataFrame) -> Column:
+    """An aggregate for the bytes that the rows of a frame without lists or maps take in memory."""
+
+    def variable_part(value: Column, kind: DataType) -> Column:
+        if isinstance(kind, StructType):
+            return row_size(kind, value.getField)
+        return F.coalesce(F.octet_length(value), F.lit(0))
+
+    def row_size(schema: StructType, field_of: Callable[[str], Column]) -> Column:
+        variable = [field for field in schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
+        parts = (variable_part(field_of(field.name), field.dataType) for field in variable)
+        return sum(parts, F.lit(8 * (len(schema) + 1)))
+
+    return F.coalesce(F.sum(row_size(frame.schema, F.col)), F.lit(0))
+
+
 def computed_once(frame: DataFrame, *columns: str) -> DataFrame:
     """Keep later filters on costly ``columns`` from computing them again.
 

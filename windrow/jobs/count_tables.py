@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from windrow.frames import byte_size
 from windrow.functions.times import MINUTE, from_seconds, window_of
 from windrow.operators import windows
 from windrow.operators.batches import (
@@ -180,8 +181,8 @@ class DeduplicatedCounts:
 
             reader = self._spark.read.schema("batch_id BIGINT")
             repeats = reader.parquet(self._discarded.partition(cycle.label))
-            n_repeats = repeats.count()
+            n_repeats, size = repeats.agg(F.count("*"), byte_size(repeats)).first()
             log.info("cycle %d: %d redelivered batches discarded", cycle.number, n_repeats)
-            repeats = broadcast_if_small(repeats, n_repeats)
+            repeats = broadcast_if_small(repeats, size)
             hits = stored.rows.where("is_hit").join(repeats, "batch_id", "left_anti")
             self._table.upsert(count_hits(hits, self._seconds), cycle.label)

@@ -30,6 +30,9 @@ DOCUMENT_SCHEMA = """
 # The hit that set the watermark is in a window that is still open, so those can always carry it.
 _OPEN_WINDOW_SCHEMA = f"{TALLY_SCHEMA}, watermark_s BIGINT"
 
+# Earlier than any event time, so it closes no window.
+_NO_WATERMARK = -(2**62)
+
 
 @dataclass(frozen=True)
 class IndexJob:
@@ -86,14 +89,14 @@ class IndexJob:
     ) -> None:
         """Publish the windows that this cycle closes, and carry on the others."""
         carried = open_windows.before(hits.sparkSession, cycle)
-        # Event times are positive, so a watermark of 0 is as good as none.
-        before_s = max((row.watermark_s for row in carried.take(1)), default=0) if carried else 0
-        after_s = max(before_s, offer_s or 0)
+        any_open = carried.first() if carried else None
+        before_s = any_open.watermark_s if any_open else _NO_WATERMARK
+        after_s = before_s if offer_s is None else max(before_s, offer_s)
 
         def tallies(new_hits: DataFrame, *, closed: bool) -> DataFrame:
             wanted = self._is_closed(F.col("event_s"), after_s) == closed
             new = tally_hits(new_hits.where(wanted), self.window_seconds)
-            if not carried:
+            if not any_open:
                 return new
             old = carried.where(self._is_closed(epoch_seconds("window_start"), after_s) == closed)
             both = new.unionByName(old.drop("watermark_s"))

@@ -115,7 +115,7 @@ def clean_duplicate_documents(documents: DataFrame, survivors: str, deletions: s
 
         survivor_id = F.col("doc_id").alias("survivor_id")
         copied = kept.where(F.col("copies") > 1).select(survivor_id, *DOCUMENT_MEMBERS)
-        matched = look_up(valid.rows, copied, DOCUMENT_MEMBERS, copied.count())
+        matched = look_up(valid.rows, copied, DOCUMENT_MEMBERS)
         surplus = matched.where(F.col("doc_id") != F.col("survivor_id"))
         write_table(surplus.select("doc_id", "survivor_id"), deletions)
     return kept

@@ -67,5 +67,5 @@ def _first_deliveries_since(logs: FileSource, moment: datetime) -> DataFrame:
     return (
         read_log_batches(logs, FromTime(moment), stream=True)
         .where(F.col("batch_id") <= last_batch_id)
-        .join(broadcast_if_small(repeats.rows, repeats.count), "batch_id", "left_anti")
+        .join(broadcast_if_small(repeats.rows, repeats.size), "batch_id", "left_anti")
     )

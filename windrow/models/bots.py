@@ -4,10 +4,16 @@ The model is naive Bayes over an edit's *terms*, stored as a table of one weight
 is a count per term and scoring is a join and a sum, and anyone can read why an edit scored high.
 """
 
+from dataclasses import dataclass
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windrow.functions.times import timestamp_literal
+from windrow.operators.edits import first_receipts
 from windrow.operators.joins import look_up
+from windrow.sinks.tables import write_table
 
 INPUTS = ("byte_diff", "summary", "is_minor", "title")
 
@@ -29,6 +35,26 @@ _SMOOTHING_EDITS = 20
 _SCORE_BINS = 10_000
 
 
+@dataclass(frozen=True)
+class Backtest:
+    """Scores for held-out edits, and their :func:`area_under_roc`."""
+
+    scores: DataFrame
+    area_under_roc: float | None
+
+
+def backtest(edits: DataFrame, training_ends: datetime, folder: str) -> Backtest:
+    """Train on the edits first received before a moment, and score the others.
+
+    The new tables ``model`` and ``scores`` are written to ``folder``.
+    """
+    is_earlier = F.col("received_at") < timestamp_literal(training_ends)
+    train(first_receipts(edits.where(is_earlier), "is_bot", *INPUTS), f"{folder}/model")
+    held_out = first_receipts(edits, "is_bot", *INPUTS).where(~is_earlier)
+    scores = write_table(score(held_out, f"{folder}/model"), f"{folder}/scores")
+    return Backtest(scores, area_under_roc(scores))
+
+
 def _terms(edits: DataFrame, *kept: str) -> DataFrame:
     """One row per edit and ``term``: its size, minor flag, namespace and summary words."""
 
@@ -70,7 +96,7 @@ def train(edits: DataFrame, model_path: str) -> None:
 def score(edits: DataFrame, model_path: str) -> DataFrame:
     """Each edit's ``edit_id``, its ``is_bot`` flag, and its ``bot_score`` under the saved model."""
     model = edits.sparkSession.read.schema(MODEL_SCHEMA).parquet(model_path)
-    weighted = look_up(_terms(edits, "edit_id", "is_bot"), model, ["term"], model.count())
+    weighted = look_up(_terms(edits, "edit_id", "is_bot"), model.select("term", "weight"), ["term"])
     log_odds = F.zeroifnull(F.sum("weight")).cast("double")
     probability = 1 / (1 + F.exp(-log_odds))
     return weighted.groupBy("edit_id", "is_bot").agg(probability.alias("bot_score"))

@@ -50,7 +50,7 @@ def _jump(links: DataFrame, junctions: ScratchTable) -> DataFrame:
         F.struct("root_id", "depth", "chain_diff", "next_id").alias("above"),
     )
     unresolved = F.isnotnull("next_id")
-    extended = look_up(links.where(unresolved), ancestors, ["next_id"], junctions.count).select(
+    extended = look_up(links.where(unresolved), ancestors, ["next_id"], junctions.size).select(
         "edit_id",
         F.coalesce("above.root_id", "root_id").alias("root_id"),
         (F.col("depth") + F.zeroifnull(F.col("above.depth") + 1)).alias("depth"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.times import timestamp_literal
-from windrow.operators.batches import first_deliveries, with_sizes
+from windrow.operators.batches import POSITION, first_deliveries, with_sizes
 from windrow.sources.positions import StartPosition, group_positions, is_unread
 
 # The log groups that a reader takes per second from one shard.
@@ -127,6 +127,30 @@ def plan_reset(
     )
 
 
+def audit_redeliveries(batches: DataFrame) -> DataFrame:
+    """Per shard, how much redeliveries inflate it, and how often a repeat differs in content."""
+    content = F.xxhash64(F.to_json("log_groups"))
+    positions = (
+        with_sizes(batches)
+        .withColumn("content", content)
+        .groupBy(*POSITION)
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.sum("n_logs").alias("logs"),
+            F.min_by("n_logs", "batch_id").alias("first_logs"),
+            (F.min("content") != F.max("content")).alias("changed"),
+        )
+    )
+    return positions.groupBy("shard").agg(
+        F.sum("deliveries").alias("batches"),
+        F.sum(F.col("deliveries") - 1).alias("repeated_batches"),
+        F.sum("logs").alias("logs"),
+        F.sum(F.col("logs") - F.col("first_logs")).alias("repeated_logs"),
+        F.max("deliveries").alias("most_deliveries"),
+        F.count_if("changed").alias("changed_positions"),
+    )
+
+
 def shard_activity(batches: DataFrame) -> DataFrame:
     """Per shard that has delivered anything: how many batches, the first one, and when."""
     return batches.groupBy("shard").agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.frames import computed_once
+from windrow.frames import byte_size, computed_once
 from windrow.functions import uri
 from windrow.functions.messages import NO_TIMESTAMP, index_document
 from windrow.functions.times import MINUTE, epoch_seconds
@@ -76,13 +76,13 @@ def count_for_jobs(batches: DataFrame, jobs: DataFrame, seconds: int = MINUTE) -
     path and parameter, and only the counts are copied to the jobs.
     """
     jobs = jobs.select("job_id", F.lower("job_path").alias("lower_path"), "parameter")
-    n_jobs = jobs.count()
-    targets = broadcast_if_small(jobs.drop("job_id").distinct(), n_jobs)
+    (size,) = jobs.agg(byte_size(jobs)).first()
+    targets = broadcast_if_small(jobs.drop("job_id").distinct(), size)
     requests = timed_requests(batches).withColumn("lower_path", F.lower("path"))
     matched = computed_once(requests, "lower_path").join(targets, "lower_path")
     keyed = computed_once(with_key(matched, _raw_value_per_job(jobs)), "key")
     counts = count_hits(keyed.where(F.isnotnull("key")), seconds, "lower_path", "parameter")
-    per_job = counts.join(broadcast_if_small(jobs, n_jobs), ["lower_path", "parameter"])
+    per_job = counts.join(broadcast_if_small(jobs, size), ["lower_path", "parameter"])
     return per_job.select("job_id", *WINDOW_KEY, "count")
 
 

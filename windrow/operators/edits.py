@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from windrow.frames import named
 from windrow.functions.times import HOUR, epoch_seconds
+from windrow.operators.decoding import decode_edit_feed, is_ok
 from windrow.operators.windows import top_per_group, tumbling
 
 DEFAULT_WINDOW_SECONDS = 5
@@ -34,6 +35,12 @@ def first_receipts(edits: DataFrame, *columns: str) -> DataFrame:
     return edits.groupBy("edit_id").agg(*named(earliest_receipt(*columns)))
 
 
+def merge_feeds(edits: DataFrame, raw_feed: DataFrame) -> DataFrame:
+    """The collected edits and the good lines of the raw feed, as one table or stream to sum."""
+    shared = ["received_at", "edit_time", "user_name", "title", "byte_diff"]
+    return edits.select(*shared).union(decode_edit_feed(raw_feed).where(is_ok()).select(*shared))
+
+
 def with_edit_time(edits: DataFrame) -> DataFrame:
     """Add ``event_s``: when the edit was made, or when it was received if that is unknown."""
     return edits.withColumn("event_s", epoch_seconds(F.coalesce("edit_time", "received_at")))

@@ -1,31 +1,44 @@
-"""Joins that hold up when one side is large or one key is hot."""
+"""Joins that hold up when one side is large or one key is hot.
+
+The functions take the ``size`` of the smaller side in bytes, and measure it if it is not given.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most narrow rows that are sent to every executor: some tens of megabytes.
-BROADCAST_ROW_LIMIT = 1_000_000
+from windrow.frames import byte_size
+
+BROADCAST_BYTE_LIMIT = 64 * 2**20
 
 # Where a table is too large to broadcast, so many of its most used entries still are.
 HOT_KEYS = 10_000
 
 
-def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a narrow join side of known row count, or leave it to a shuffle join if large."""
-    return F.broadcast(frame) if rows <= BROADCAST_ROW_LIMIT else frame
+def is_small(frame: DataFrame, size: int | None = None) -> bool:
+    """Tell whether a frame may be sent to every executor."""
+    if size is None:
+        (size,) = frame.agg(byte_size(frame)).first()
+    return size <= BROADCAST_BYTE_LIMIT
+
+
+def broadcast_if_small(frame: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark a join side for broadcasting, or leave it to a shuffle join if it is too large."""
+    return F.broadcast(frame) if is_small(frame, size) else frame
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], table_rows: int) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], size: int | None = None
+) -> DataFrame:
     """Left-join ``rows`` to a ``table`` with one row per key, however the rows pile up on a key.
 
-    A table of few enough ``table_rows`` is broadcast. Of a larger one only the entries for the
-    most frequent keys are, and the other rows are shuffled; none of their keys can hold more than
-    a ten-thousandth of all. ``rows`` is then read more than once, so it should be stored.
+    A small table is broadcast. Of a larger one only the entries for the most frequent keys are,
+    and the other rows are shuffled; none of their keys can hold more than a ten-thousandth of all.
+    ``rows`` is then read more than once, so it should be stored.
     """
     on = list(on)
-    if table_rows <= BROADCAST_ROW_LIMIT:
+    if is_small(table, size):
         return rows.join(F.broadcast(table), on, "left")
     uses = rows.groupBy(*on).agg(F.count("*").alias("_uses"))
     hot = F.broadcast(uses.orderBy(F.desc("_uses"), *on).limit(HOT_KEYS).select(*on))

@@ -41,6 +41,33 @@ def trace_watermark(batches: DataFrame, target: Target) -> DataFrame:
     )
 
 
+def watermark_jumps(batches: DataFrame, target: Target, seconds: int = MINUTE) -> DataFrame:
+    """The batches that close windows: up to when, how many (null at first), and how promptly.
+
+    ``wait_seconds`` runs from the end of the last window that a batch closes to the batch's ingest.
+    Large values mean a stale index. Negative ones mean that a server's clock is ahead and has
+    closed a window before it ended, which makes the rest of its hits late.
+    """
+    offers = (
+        judge_logs(batches, target)
+        .where(is_hit() & offer().isNotNull())
+        .select("batch_id", "shard", "ingest_s", window_of("batch_min_s", seconds).alias("until_s"))
+        .distinct()
+    )
+    until, before = F.col("until_s"), F.col("before_s")
+    return (
+        _with_greatest_so_far(offers, "before_s", until)
+        .where(before.isNull() | (until > before))
+        .select(
+            "batch_id",
+            "shard",
+            from_seconds(until).alias("closed_until"),
+            ((until - before) / seconds).cast("bigint").alias("windows_closed"),
+            (F.col("ingest_s") - until).alias("wait_seconds"),
+        )
+    )
+
+
 def late_hits(hits: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """The hits that arrive after their window closed, with the watermark that each one met."""
     identity = [*ARRIVAL_ORDER, "shard", "path", "key"]
@@ -60,7 +87,7 @@ def _marked(hits: DataFrame, seconds: int) -> DataFrame:
     needed = hits.select(*ARRIVAL_ORDER, "path", "key", "event_s", "batch_min_s")
     stored = materialize(needed, "hits").rows
     closings = materialize(window_closings(stored, seconds), "closings")
-    return mark_late(stored, closings.rows, closings.count, seconds)
+    return mark_late(stored, closings.rows, seconds)
 
 
 def reconcile_windows(hits: DataFrame, seconds: int = MINUTE) -> DataFrame:

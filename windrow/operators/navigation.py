@@ -1,12 +1,12 @@
 """Ranking keys by how visitors move between them: PageRank over the graph of moves."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.frames import cached, window_by
 from windrow.functions.times import window_of
 from windrow.operators.batches import ARRIVAL_ORDER
-from windrow.operators.joins import broadcast_if_small
+from windrow.operators.joins import is_small, look_up
 from windrow.operators.sessions import DEFAULT_GAP_SECONDS
 from windrow.scratch import ScratchTable, materialize
 
@@ -16,6 +16,7 @@ _SLICE_SECONDS = 5
 _POOL = 2**32
 
 _ITERATIONS_PER_CHECKPOINT = 5
+_EDGE_BYTES_PER_TASK = 8 * 2**20
 
 
 def key_moves(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
@@ -49,24 +50,35 @@ def rank_keys(moves: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """The PageRank ``score`` and ``moves_in`` of every key in :func:`key_moves`.
 
     Keys without outgoing moves hand their score evenly to all keys. Their total travels through
-    the graph as one extra node, so an iteration is a single join and sum with no action in
-    between. While the scores are few enough to broadcast, the edges are never shuffled again.
+    the graph as one extra node, so an iteration is a single join and sum. While the scores are
+    few enough to broadcast, the edges are shuffled only once.
     """
     with materialize(moves, "moves") as stored_moves:
         keys = _store_keys(stored_moves.rows)
-        even_share = 1 / max(keys.count, 1)
+        even_share = 1 / max(keys.measures["keys"], 1)
         pool_share = keys.measures["dead_ends"] * even_share
         start = F.when(F.col("target") == _POOL, pool_share).otherwise(even_share)
+        new_score = (1 - damping) * start + damping * F.sum(F.col("weight") * F.col("score"))
 
         pool = moves.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
-        nodes = pool.union(keys.rows.select("key")).toDF("target")
-        from_pool = nodes.select(F.lit(_POOL).alias("source"), "target", start.alias("weight"))
+        scores = pool.union(keys.rows.select("key")).toDF("target").withColumn("score", start)
+        from_pool = scores.select(F.lit(_POOL).alias("source"), "target", start.alias("weight"))
         edges = _weighted_edges(stored_moves.rows, keys).unionByName(from_pool)
 
-        received = F.sum(F.col("weight") * F.col("score"))
-        new_score = (1 - damping) * start + damping * received
-        scores = nodes.withColumn("score", start)
-        scores = _iterate(edges, scores, new_score, keys.count, iterations)
+        stored, per_checkpoint = None, 1
+        if is_small(keys.rows, keys.size):
+            # A target has no more edges than there are keys, so few keys also mean no hot target.
+            edges = edges.repartition(1 + stored_moves.size // _EDGE_BYTES_PER_TASK, "target")
+            per_checkpoint = _ITERATIONS_PER_CHECKPOINT
+        with cached(edges):
+            for done in range(1, iterations + 1):
+                sent = look_up(edges, scores.toDF("source", "score"), ["source"], keys.size)
+                scores = sent.groupBy("target").agg(new_score.alias("score"))
+                if done % per_checkpoint == 0 or done == iterations:
+                    previous, stored = stored, materialize(scores, "scores")
+                    scores = stored.rows
+                    if previous:
+                        previous.discard()
     ranked = keys.rows.join(scores.toDF("key", "score"), "key")
     return ranked.select("key", "score", "moves_in")
 
@@ -78,7 +90,8 @@ def _store_keys(moves: DataFrame) -> ScratchTable:
     keys = ends.groupBy("key").agg(
         F.sum(sent).alias("moves_out"), F.sum(F.col("moves") - sent).alias("moves_in")
     )
-    return materialize(keys, "keys", dead_ends=F.count_if(F.col("moves_out") == 0))
+    dead_ends = F.count_if(F.col("moves_out") == 0)
+    return materialize(keys, "keys", keys=F.count("*"), dead_ends=dead_ends)
 
 
 def _weighted_edges(moves: DataFrame, keys: ScratchTable) -> DataFrame:
@@ -89,25 +102,6 @@ def _weighted_edges(moves: DataFrame, keys: ScratchTable) -> DataFrame:
     with_pool = F.array("target", F.lit(_POOL))
     targets = F.when(F.col("dead_end"), with_pool).otherwise(F.array("target"))
     weight = F.col("moves") / F.col("moves_out")
-    return (
-        moves.join(broadcast_if_small(senders, keys.count), "source")
-        .join(broadcast_if_small(receivers, keys.count), "target")
-        .select("source", F.explode(targets).alias("target"), weight.alias("weight"))
-    )
-
-
-def _iterate(
-    edges: DataFrame, scores: DataFrame, new_score: Column, n_keys: int, iterations: int
-) -> DataFrame:
-    """Send scores along the edges again and again, storing them now and then to cut the lineage."""
-    stored = None
-    with cached(edges.repartition("target")) as edges:
-        for done in range(1, iterations + 1):
-            senders = broadcast_if_small(scores.toDF("source", "score"), n_keys)
-            scores = edges.join(senders, "source").groupBy("target").agg(new_score.alias("score"))
-            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                previous, stored = stored, materialize(scores, "scores")
-                scores = stored.rows
-                if previous:
-                    previous.discard()
-    return scores
+    moves = look_up(moves, senders, ["source"], keys.size)
+    moves = look_up(moves, receivers, ["target"], keys.size)
+    return moves.select("source", F.explode(targets).alias("target"), weight.alias("weight"))

@@ -66,7 +66,7 @@ def strict_stops(batches: DataFrame, target: Target) -> DataFrame:
     stops = materialize(first_fatal, "stops")
     stopped = F.col("batch_id") >= F.col("stop_id")
     return (
-        look_up(stored, stops.rows, ["shard"], stops.count)
+        look_up(stored, stops.rows, ["shard"], stops.size)
         .groupBy("shard")
         .agg(
             F.count("*").alias("batches"),

@@ -53,18 +53,18 @@ def window_closings(hits: DataFrame, seconds: int, by: Sequence[str] = ()) -> Da
 
 
 def mark_late(
-    hits: DataFrame, closings: DataFrame, n_closings: int, seconds: int, by: Sequence[str] = ()
+    hits: DataFrame, closings: DataFrame, seconds: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``window_s``, whether that window is ever ``closed``, and whether the hit is ``late``."""
     windowed = hits.withColumn("window_s", window_of("event_s", seconds))
     closed = F.isnotnull("closed_at")
     marks = {"closed": closed, "late": closed & (arrival_number() > F.col("closed_at"))}
-    return look_up(windowed, closings, [*by, "window_s"], n_closings).withColumns(marks)
+    return look_up(windowed, closings, [*by, "window_s"]).withColumns(marks)
 
 
 @contextmanager
 def timely_hits(hits: DataFrame, seconds: int, by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Yield the hits that are not late. ``hits`` is read twice, so it should be stored."""
     with cached(window_closings(hits, seconds, by)) as closings:
-        marked = mark_late(hits, closings, closings.count(), seconds, by)
+        marked = mark_late(hits, closings, seconds, by)
         yield marked.where(~F.col("late")).select(*hits.columns)

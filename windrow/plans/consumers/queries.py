@@ -40,6 +40,11 @@ def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.consumer_lag(read_table(spark, data_dir, "log_batches"), checkpoints)
 
 
+def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches and logs that each shard delivered again, and whether the repeats differ."""
+    return consumers.audit_redeliveries(read_table(spark, data_dir, "log_batches"))
+
+
 def throttled_catch_up_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly throughput per shard after working off the table a third at a time.
 

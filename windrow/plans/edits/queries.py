@@ -4,9 +4,8 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from windrow.functions.times import HOUR, timestamp_literal
+from windrow.functions.times import HOUR
 from windrow.jobs import edit_streams
 from windrow.jobs.backfill import backfill_edit_sums
 from windrow.jobs.totals import UserTotals
@@ -18,7 +17,6 @@ from windrow.operators.windows import keyed_window_sums
 from windrow.plans.defaults import final_state, one_off_run
 from windrow.scratch import scratch_folder
 from windrow.sinks.destination import Folder
-from windrow.sinks.tables import write_table
 from windrow.sources.files import FileSource, read_stream, read_table, table_source
 from windrow.streaming.clocks import stop_after_last_window
 from windrow.streaming.run import StreamRun, finish
@@ -63,6 +61,17 @@ def edit_sums_event_time_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return FileSource(spark, sums.path, edit_streams.SUM_SCHEMA).table()
 
 
+def merged_feed_sums_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-second sums by edit time over both sources: collected edits and the raw JSON feed."""
+    folder, run = one_off_run(spark, "edit-sums")
+    sums = Folder(f"{folder}/sums")
+    both = edits.merge_feeds(
+        read_stream(spark, data_dir, "page_edits"), read_stream(spark, data_dir, "edit_feed")
+    )
+    finish(edit_streams.start_edit_time_sums(both, sums, run))
+    return FileSource(spark, sums.path, edit_streams.SUM_SCHEMA).table()
+
+
 def edit_sums_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-second sums of all stored edits, each counted once, in a table partitioned by day."""
     stored = table_source(spark, data_dir, "page_edits")
@@ -109,15 +118,10 @@ def revision_chain_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bot_edit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bot scores for later edits from a model saved on earlier ones; its quality is logged."""
-    folder = scratch_folder(spark, "bots")
     received = read_table(spark, data_dir, "page_edits")
-    distinct = edits.first_receipts(received, "is_bot", *bots.INPUTS)
-    is_earlier = F.col("received_at") < timestamp_literal(_TRAINING_ENDS)
-    bots.train(distinct.where(is_earlier), f"{folder}/model")
-    scored = bots.score(distinct.where(~is_earlier), f"{folder}/model")
-    scores = write_table(scored.select("edit_id", "is_bot", "bot_score"), f"{folder}/scores")
-    log.info("area under the ROC curve on held-out edits: %s", bots.area_under_roc(scores))
-    return scores
+    result = bots.backtest(received, _TRAINING_ENDS, scratch_folder(spark, "bots"))
+    log.info("area under the ROC curve on held-out edits: %s", result.area_under_roc)
+    return result.scores
 
 
 def events_window_sums_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,11 @@ def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.trace_watermark(read_table(spark, data_dir, "log_batches"), TARGET)
 
 
+def window_close_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches that close windows, and how long after, or before, those windows ended."""
+    return lateness.watermark_jumps(read_table(spark, data_dir, "log_batches"), TARGET)
+
+
 def late_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits that the live job drops because their window had closed, as a side table."""
     late = lateness.late_hits(read_hits(spark, data_dir))

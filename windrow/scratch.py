@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
-from windrow.frames import named
+from windrow.frames import byte_size, named
 from windrow.storage import OwnFolder, runs_on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -38,13 +37,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @dataclass(frozen=True)
 class ScratchTable:
-    """Stored rows, their number, and the measures taken while writing them.
+    """Stored rows, their ``size`` in bytes, and the measures taken while writing them.
 
     The files stay until the application ends, :meth:`discard` is called or a ``with`` block ends.
     """
 
     rows: DataFrame
-    count: int
+    size: int
     measures: dict[str, Any]
     folder: OwnFolder
 
@@ -67,8 +66,8 @@ def materialize(frame: DataFrame, purpose: str, /, **measures: Column) -> Scratc
     spark = frame.sparkSession
     folder = _new_folder(spark, purpose)
     observation = Observation()
-    observed = frame.observe(observation, F.count("*").alias("_rows"), *named(measures))
+    observed = frame.observe(observation, byte_size(frame).alias("_size"), *named(measures))
     observed.write.mode("append").parquet(folder.path)
     measured = dict(observation.get)
     rows = spark.read.schema(frame.schema).parquet(folder.path)
-    return ScratchTable(rows, measured.pop("_rows"), measured, folder)
+    return ScratchTable(rows, measured.pop("_size"), measured, folder)

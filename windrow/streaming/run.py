@@ -29,6 +29,9 @@ _LOCAL_DISK_SETTINGS = {
     ),
 }
 
+# Often enough not to miss a cycle, of which Spark remembers the last hundred.
+_REPORT_SECONDS = 20
+
 _POLL_SECONDS = 0.05
 _starting = threading.Lock()
 
@@ -147,28 +150,31 @@ def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
                 spark.conf.set(key, value)
 
 
-@dataclass(frozen=True)
+@dataclass
 class RunReport:
-    """Totals over the cycles whose progress Spark still holds, by default the last hundred.
+    """Totals over the cycles of one run.
 
     Spark drops late rows after combining them, so ``late_groups`` counts pairs of window and key.
     """
 
-    cycles: int
-    input_rows: int
-    late_groups: int
+    cycles: int = 0
+    input_rows: int = 0
+    late_groups: int = 0
 
 
 def finish(query: StreamingQuery) -> RunReport:
-    """Wait for a query to end, raise its error if it has one, and log and return its totals."""
-    query.awaitTermination()
-    progress = query.recentProgress
-    report = RunReport(
-        cycles=len(progress),
-        input_rows=sum(cycle.numInputRows for cycle in progress),
-        late_groups=sum(op.numRowsDroppedByWatermark for c in progress for op in c.stateOperators),
-    )
-    log.info("stream %s ended: %s", query.id, report)
+    """Wait for a query to end or fail, logging its totals now and then, and return them."""
+    report, last_cycle, ended = RunReport(), -1, False
+    while not ended:
+        ended = query.awaitTermination(_REPORT_SECONDS)
+        for cycle in query.recentProgress:
+            # Spark also reports idle waits, under the number of the cycle to come.
+            if cycle.batchId > last_cycle and "addBatch" in cycle.durationMs:
+                last_cycle = cycle.batchId
+                report.cycles += 1
+                report.input_rows += cycle.numInputRows
+                report.late_groups += sum(s.numRowsDroppedByWatermark for s in cycle.stateOperators)
+        log.info("stream %s %s: %s", query.id, "ended" if ended else "is running", report)
     return report
 
 
