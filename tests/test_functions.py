@@ -10,7 +10,7 @@ from tests import by_hand
 from tests.building import at
 from tests.odd_rows import ODD_URIS, USERS
 from windrow.functions import messages, text, times, uri
-from windrow.operators.hits import Target, with_key, with_path
+from windrow.operators.hits import Target, with_key, with_path, with_query
 
 # URI: path, first value of id, key.
 URI_RULES = {
@@ -46,7 +46,7 @@ def apply(spark, function, values, kind="string"):
 
 
 def split(spark, uris):
-    return with_path(spark.createDataFrame([(value,) for value in uris], "uri string"))
+    return with_query(with_path(spark.createDataFrame([(value,) for value in uris], "uri string")))
 
 
 def test_uri_rules(spark):

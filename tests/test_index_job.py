@@ -9,6 +9,7 @@ from tests import by_hand, odd_rows
 from tests.building import PATH, at, batch, cut, hit, log, miss
 from tests.comparing import rows_of
 from tests.failing import dying
+from windrow.jobs import index
 from windrow.jobs.closed_windows import start_cycle_watermark_documents
 from windrow.jobs.index import DOCUMENT_SCHEMA, IndexJob
 from windrow.operators.hits import Target
@@ -62,8 +63,8 @@ def test_windows_close_on_the_batch_minimum(landing, run_job, published, cycles)
 
 def test_the_light_job_agrees_when_each_batch_is_a_cycle(landing, published, tmp_path, drain):
     batches = landing("log_batches").add(*cut(TRACE, len(TRACE))).stream()
-    index = Folder(f"{tmp_path}/index")
-    finish(start_cycle_watermark_documents(batches, Target(PATH), index, drain))
+    folder = Folder(f"{tmp_path}/index")
+    finish(start_cycle_watermark_documents(batches, Target(PATH), folder, drain))
     assert published() == TRACE_DOCUMENTS
 
 
@@ -88,12 +89,16 @@ def test_restarts_and_empty_cycles_change_nothing(landing, run_job, published):
     assert published() == by_hand.documents(batches, seconds=45)
 
 
-@pytest.mark.parametrize("after", [False, True], ids=["state unsaved", "state saved"])
-def test_a_cycle_that_dies_after_publishing_is_not_published_again(
-    spark, tmp_path, landing, run_job, published, after
+@pytest.mark.parametrize(
+    ("owner", "step", "after"),
+    [(CarriedTable, "save", False), (CarriedTable, "save", True), (index, "to_documents", False)],
+    ids=["state unsaved", "all written", "documents unpublished"],
+)
+def test_a_cycle_that_dies_between_its_writes_is_completed_once(
+    spark, tmp_path, landing, run_job, published, owner, step, after
 ):
     source = landing("log_batches").add(*cut(TRACE, 2))
-    with dying(CarriedTable, "save", call=2, after=after):
+    with dying(owner, step, call=2, after=after):
         run_job(source)
     run_job(source)
     assert published() == TRACE_DOCUMENTS
@@ -116,8 +121,8 @@ def test_a_strict_job_names_the_fatal_batch_and_publishes_nothing(tmp_path, land
 
 
 def test_a_connector_is_sent_strings_and_a_stable_id(tmp_path, landing, run_job):
-    index = index_connector("json", {"path": f"{tmp_path}/sent"})
-    run_job(landing("log_batches").add(TRACE[:2]), index=index, strict=True)
+    connector = index_connector("json", {"path": f"{tmp_path}/sent"})
+    run_job(landing("log_batches").add(TRACE[:2]), index=connector, strict=True)
     lines = "".join(file.read_text() for file in (tmp_path / "sent").glob("*.json")).splitlines()
     assert list(map(json.loads, lines)) == [
         {"path": PATH, "count": "2", "key": "1", "timestamp": "10000", "doc_id": f"0:1:{PATH}"}

@@ -1,6 +1,8 @@
 """The live access-log job: per-minute hit counts, published as search-index documents."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +20,7 @@ from windrow.operators.watermarks import offer, timely_hits
 from windrow.scratch import materialize
 from windrow.sinks.destination import Destination
 from windrow.streaming.carried import CarriedTable
-from windrow.streaming.run import Cycle, StreamRun
+from windrow.streaming.run import Cycle, StreamRun, run_together
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +36,45 @@ _OPEN_WINDOW_SCHEMA = f"{TALLY_SCHEMA}, watermark_s BIGINT"
 _NO_WATERMARK = -(2**62)
 
 
+class _CycleWindows:
+    """Divides a cycle's hits and the windows carried into it by whether the cycle closes them."""
+
+    def __init__(
+        self, hits: DataFrame, offer_s: int | None, carried: DataFrame | None, seconds: int
+    ):
+        any_open = carried.first() if carried else None
+        self._hits, self._carried, self._seconds = hits, carried, seconds
+        self._before_s = any_open.watermark_s if any_open else _NO_WATERMARK
+        self._after_s = self._before_s if offer_s is None else max(self._before_s, offer_s)
+
+    @contextmanager
+    def closing(self) -> Iterator[DataFrame]:
+        """Yield the final tallies of the windows that close, without their late hits."""
+        candidates = self._hits.where(~self._is_closed(F.col("event_s"), self._before_s))
+        with timely_hits(candidates, self._seconds) as timely:
+            yield self._tallies(timely, closed=True)
+
+    def still_open(self) -> DataFrame:
+        """The other tallies, for which no hit can be late, with the watermark after the cycle."""
+        watermark = F.lit(self._after_s).cast("bigint")
+        return self._tallies(self._hits, closed=False).withColumn("watermark_s", watermark)
+
+    def _tallies(self, hits: DataFrame, *, closed: bool) -> DataFrame:
+        def wanted(time_s: Column) -> Column:
+            closes = self._is_closed(time_s, self._after_s)
+            return closes if closed else ~closes
+
+        new = tally_hits(hits.where(wanted(F.col("event_s"))), self._seconds)
+        if self._carried is None:
+            return new
+        old = self._carried.where(wanted(epoch_seconds("window_start"))).drop("watermark_s")
+        return new.unionByName(old).groupBy(*WINDOW_KEY).agg(*named(tally_merge()))
+
+    def _is_closed(self, time_s: Column, watermark_s: int) -> Column:
+        """Whether a time's window ends at or before the watermark."""
+        return time_s < watermark_s - watermark_s % self._seconds
+
+
 @dataclass(frozen=True)
 class IndexJob:
     """Counts hits per window, path and key, and publishes each window once, when it closes.
@@ -80,37 +121,22 @@ class IndexJob:
             if (batch_id := stored.measures["fatal_batch_id"]) is not None:
                 raise FatalBatchError(batch_id)
             log.info("cycle %d: %s", cycle.number, stored.measures)
-            self.reports.publish(_batch_reports(stored.rows), cycle.label)
-            hits = stored.rows.where("is_hit")
-            self._count(hits, stored.measures["offer_s"], open_windows, cycle)
-
-    def _count(
-        self, hits: DataFrame, offer_s: int | None, open_windows: CarriedTable, cycle: Cycle
-    ) -> None:
-        """Publish the windows that this cycle closes, and carry on the others."""
-        carried = open_windows.before(hits.sparkSession, cycle)
-        any_open = carried.first() if carried else None
-        before_s = any_open.watermark_s if any_open else _NO_WATERMARK
-        after_s = before_s if offer_s is None else max(before_s, offer_s)
-
-        def tallies(new_hits: DataFrame, *, closed: bool) -> DataFrame:
-            wanted = self._is_closed(F.col("event_s"), after_s) == closed
-            new = tally_hits(new_hits.where(wanted), self.window_seconds)
-            if not any_open:
-                return new
-            old = carried.where(self._is_closed(epoch_seconds("window_start"), after_s) == closed)
-            both = new.unionByName(old.drop("watermark_s"))
-            return both.groupBy(*WINDOW_KEY).agg(*named(tally_merge()))
-
-        candidates = hits.where(~self._is_closed(F.col("event_s"), before_s))
-        with timely_hits(candidates, self.window_seconds) as timely:
-            self.index.publish(to_documents(tallies(timely, closed=True)), cycle.label)
-        watermark = F.lit(after_s).cast("bigint")
-        open_windows.save(tallies(hits, closed=False).withColumn("watermark_s", watermark), cycle)
-
-    def _is_closed(self, time_s: Column, watermark_s: int) -> Column:
-        """Whether a time's window ends at or before the watermark."""
-        return time_s < watermark_s - watermark_s % self.window_seconds
+            windows = _CycleWindows(
+                stored.rows.where("is_hit"),
+                stored.measures["offer_s"],
+                open_windows.before(logs.sparkSession, cycle),
+                self.window_seconds,
+            )
+            run_together(
+                logs.sparkSession,
+                lambda: self._publish_closed(windows, cycle),
+                lambda: open_windows.save(windows.still_open(), cycle),
+                lambda: self.reports.publish(_batch_reports(stored.rows), cycle.label),
+            )
+
+    def _publish_closed(self, windows: _CycleWindows, cycle: Cycle) -> None:
+        with windows.closing() as tallies:
+            self.index.publish(to_documents(tallies), cycle.label)
 
 
 def _batch_reports(logs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from windrow.frames import byte_size, computed_once
 from windrow.functions import uri
 from windrow.functions.messages import NO_TIMESTAMP, index_document
 from windrow.functions.times import MINUTE, epoch_seconds
-from windrow.operators.hits import timed_requests, with_key
+from windrow.operators.hits import timed_requests, with_key, with_query
 from windrow.operators.joins import broadcast_if_small
 from windrow.operators.windows import tumbling
 
@@ -80,7 +80,7 @@ def count_for_jobs(batches: DataFrame, jobs: DataFrame, seconds: int = MINUTE) -
     targets = broadcast_if_small(jobs.drop("job_id").distinct(), size)
     requests = timed_requests(batches).withColumn("lower_path", F.lower("path"))
     matched = computed_once(requests, "lower_path").join(targets, "lower_path")
-    keyed = computed_once(with_key(matched, _raw_value_per_job(jobs)), "key")
+    keyed = computed_once(with_key(with_query(matched), _raw_value_per_job(jobs)), "key")
     counts = count_hits(keyed.where(F.isnotnull("key")), seconds, "lower_path", "parameter")
     per_job = counts.join(broadcast_if_small(jobs, size), ["lower_path", "parameter"])
     return per_job.select("job_id", *WINDOW_KEY, "count")

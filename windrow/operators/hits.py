@@ -27,6 +27,14 @@ class Target:
         if not self.parameter:
             raise ValueError("the parameter to count by needs a name")
 
+    def matches_path(self) -> Column:
+        """Whether a row's ``path`` is this one."""
+        return F.lower("path") == F.lower(F.lit(self.path))
+
+    def raw_value(self) -> Column:
+        """The first value, still encoded, of this parameter in a row's ``raw_query``."""
+        return uri.raw_value(F.col("raw_query"), self.parameter)
+
 
 def is_hit() -> Column:
     """Whether a log from :func:`judge_logs` is counted."""
@@ -39,13 +47,14 @@ def is_bad() -> Column:
 
 
 def with_path(rows: DataFrame, source: str = "uri") -> DataFrame:
-    """Split the URI in column ``source`` into its ``raw_query`` and its decoded ``path``.
+    """Add the decoded ``path`` of the URI in column ``source``; null if absent or undecodable."""
+    encoded = rows.withColumn("path", uri.raw_path(F.col(source)))
+    return encoded.withColumn("path", uri.decode_path(F.col("path")))
 
-    The path is null if the URI is absent or the path cannot be decoded.
-    """
-    text = F.col(source)
-    split = rows.withColumns({"path": uri.raw_path(text), "raw_query": uri.raw_query(text)})
-    return split.withColumn("path", uri.decode_path(F.col("path")))
+
+def with_query(rows: DataFrame, source: str = "uri") -> DataFrame:
+    """Add the ``raw_query`` of the URI in column ``source``."""
+    return rows.withColumn("raw_query", uri.raw_query(F.col(source)))
 
 
 def with_key(rows: DataFrame, raw_value: Column) -> DataFrame:
@@ -81,9 +90,9 @@ def judge_logs(batches: DataFrame, target: Target, *, keep_empty: bool = False)
     leaves have no verdict.
     """
     logs = with_path(flatten_logs(batches, keep_empty=keep_empty))
-    logs = logs.withColumn("on_path", F.lower("path") == F.lower(F.lit(target.path)))
-    on_path = F.col("on_path")
-    logs = with_key(logs, F.when(on_path, uri.raw_value(F.col("raw_query"), target.parameter)))
+    logs, on_path = logs.withColumn("on_path", target.matches_path()), F.col("on_path")
+    logs = logs.withColumn("raw_query", F.when(on_path, uri.raw_query(F.col("uri"))))
+    logs = with_key(logs, target.raw_value())
     verdict = (
         F.when(F.isnull("log_pos"), None)
         .when(F.isnull("path"), "bad_uri")
@@ -98,8 +107,13 @@ def judge_logs(batches: DataFrame, target: Target, *, keep_empty: bool = False)
 
 
 def extract_hits(batches: DataFrame, target: Target) -> DataFrame:
-    """One row per hit, with its place, shard, path as logged, key, times and client."""
-    hits = judge_logs(batches, target).where(is_hit())
+    """One row per hit, with its place, shard, path as logged, key, times and client.
+
+    These are the hits of :func:`judge_logs`, found faster by leaving out other paths first.
+    """
+    logs = computed_once(with_path(flatten_logs(batches)), "path").where(target.matches_path())
+    logs = with_event_time(with_key(with_query(logs), target.raw_value()))
+    hits = computed_once(logs, "key", "event_s").dropna(subset=["key", "event_s"])
     return hits.select(
         *ARRIVAL_ORDER,
         "shard",
@@ -115,4 +129,4 @@ def extract_hits(batches: DataFrame, target: Target) -> DataFrame:
 def timed_requests(batches: DataFrame) -> DataFrame:
     """Every log that has a decodable ``path`` and an ``event_s``, whatever it asked for."""
     logs = computed_once(with_event_time(with_path(flatten_logs(batches))), "path", "event_s")
-    return logs.where(F.isnotnull("path") & F.isnotnull("event_s"))
+    return logs.dropna(subset=["path", "event_s"])

@@ -40,7 +40,8 @@ def list_parameters(rows: DataFrame, source: str) -> DataFrame:
     ``param_pos`` counts from 1 and ``is_first`` marks the first use of a name in its URI. A URI
     without parameters keeps one row at position 0.
     """
-    parsed = with_path(rows, source).withColumn("found", uri.parameters(F.col("raw_query")))
+    found = uri.parameters(uri.raw_query(F.col(source)))
+    parsed = with_path(rows, source).withColumn("found", found)
     position = F.col("place") + 1
     return (
         computed_once(parsed, "path", "found")

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions import uri
 from windrow.functions.times import from_seconds
 from windrow.operators import profiles, quality
 from windrow.operators.batches import ARRIVAL_ORDER, flatten_logs, summarize_batches
-from windrow.operators.hits import with_key, with_path
+from windrow.operators.hits import with_key, with_path, with_query
 from windrow.plans.defaults import TARGET, read_hits
 from windrow.scratch import scratch_folder
 from windrow.sinks.tables import write_table
@@ -17,7 +16,7 @@ from windrow.sources.files import read_table
 def uri_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log's decoded path, the first value of its id, and that value as an integer."""
     logs = with_path(flatten_logs(read_table(spark, data_dir, "log_batches")))
-    keyed = with_key(logs, uri.raw_value(F.col("raw_query"), TARGET.parameter))
+    keyed = with_key(with_query(logs), TARGET.raw_value())
     renamed = keyed.withColumnsRenamed({"has_key": "has_id", "key_text": "id_value"})
     return renamed.select(*ARRIVAL_ORDER, "path", "has_id", "id_value", "key")
 

@@ -3,9 +3,11 @@
 import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -150,6 +152,15 @@ def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
                 spark.conf.set(key, value)
 
 
+def run_together(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    """Run a cycle's independent writes side by side, so that their start-up times overlap."""
+    in_same_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(in_same_job_group(step)) for step in steps]
+    for step in running:
+        step.result()
+
+
 @dataclass
 class RunReport:
     """Totals over the cycles of one run.
