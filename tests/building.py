@@ -116,9 +116,10 @@ class Landing:
         """Land one file for each list of rows."""
         for rows in files:
             self._files += 1
-            file = self._folder / f"{self._files:04d}.parquet"
-            write_rows(file, self._table, rows)
-            os.utime(file, (self._opened + self._files,) * 2)
+            hidden = self._folder / "_uploading"
+            write_rows(hidden, self._table, rows)
+            os.utime(hidden, (self._opened + self._files,) * 2)
+            hidden.rename(self._folder / f"{self._files:04d}.parquet")
         return self.source
 
 

@@ -118,18 +118,19 @@ def page_edits(seed: int = 1, count: int = 300) -> list[dict]:
 
 def _broken_json(good: str) -> list[str | None]:
     wrapped = [f"[{good}]", f"{good}{good}", f"{good},{good}", f"{good}]", f"{good} x", f"x{good}"]
-    damaged = [good[:-1], good[:-1] + ",}", good.replace('"', "'"), good.replace(": ", ":\x00", 1)]
+    damaged = [good[:-1], good[:-1] + ",}", good.replace('"', "'"), good.replace(":", ":\x00", 1)]
     return [None, "", " ", "null", "7", '"text"', "{}", f" \t{good}\r\n", *wrapped, *damaged]
 
 
 def _variants(good: dict, **others: list) -> list[str | None]:
-    """The JSON of ``good``, then with each member left out or changed, then broken."""
+    """``good`` with each member left out or changed, as compact and spaced JSON; then broken."""
     objects = [good, good, dict(reversed(good.items())), good | {"extra": [{"deep": None}]}]
     for name, values in others.items():
         objects.append({key: value for key, value in good.items() if key != name})
         objects.append({key.upper() if key == name else key: value for key, value in good.items()})
         objects += [good | {name: value} for value in [None, True, [], {"a": 1}, *values]]
-    return [*map(json.dumps, objects), *_broken_json(json.dumps(good))]
+    compact = [json.dumps(each, separators=(",", ":"), ensure_ascii=False) for each in objects]
+    return [*compact, *map(json.dumps, objects), *_broken_json(compact[0])]
 
 
 def index_documents() -> list[dict]:

@@ -128,6 +128,14 @@ def test_catching_up_pauses_stops_and_goes_on(tmp_path, landing, odd_dir):
     assert_same(job.throughput(), run_sql(odd_dir, statements()["throttled_catch_up_stream"]))
 
 
+def test_each_call_takes_exactly_its_cycles_even_without_a_pause(tmp_path, landing):
+    logs = landing("log_batches").add(*([batch(number)] for number in range(8)))
+    job = CatchUp(logs, f"{tmp_path}/figures", f"{tmp_path}/checkpoint", pause_seconds=0)
+    for cycles, total in [(1, 1), (1, 2), (3, 5), (1, 6), (5, 8)]:
+        job.run(max_cycles=cycles)
+        assert rows_of(job.intake(), "batches") == [(1,)] * total
+
+
 def test_a_single_file_is_spread_over_cycles(spark, tmp_path, odd_dir):
     source = spread_over_cycles(table_source(spark, odd_dir, "log_batches"), cycles=3)
     query, cycles = ids_per_cycle(source.stream(), StreamRun(str(tmp_path), drain=True))

@@ -79,7 +79,9 @@ def test_chains_are_followed_across_many_blocks(spark, landing, join_strategy):
     assert rows_of(revision_chains(stored, block_rows=200)) == sorted(expected.values())
 
 
-@pytest.mark.parametrize(("span_seconds", "gap_seconds"), [(60, 1800), (400, 2), (9000, 100)])
+@pytest.mark.parametrize(
+    ("span_seconds", "gap_seconds"), [(9, 0), (60, 1800), (400, 2), (9000, 100)]
+)
 def test_moves_equal_those_of_one_sorted_list(spark, span_seconds, gap_seconds):
     hits = random_hits(1, span_seconds)
     expected = Counter(

@@ -68,10 +68,17 @@ def test_reports_read_the_logs_once_inside_the_jvm(spark, sample_dir, executed_p
     assert not re.search("Python|CartesianProduct|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("name", ["top_keys_hourly", "top_editors_hourly"])
-def test_rankings_are_cut_before_their_shuffle(spark, sample_dir, executed_plan, name):
+@pytest.mark.parametrize(
+    ("name", "group"),
+    [
+        ("top_keys_hourly", "hour_s"),
+        ("top_editors_hourly", "hour_start"),
+        ("page_churn_hourly", "edit_id"),
+    ],
+)
+def test_groups_are_cut_before_their_shuffle(spark, sample_dir, executed_plan, name, group):
     plan = executed_plan(queries()[name](spark, sample_dir))
-    assert re.search("WindowGroupLimit .* Partial", plan)
+    assert re.search(rf"WindowGroupLimit \[{group}.* Partial", plan)
 
 
 def test_a_start_time_reaches_the_parquet_scan(spark, sample_dir, capsys):

@@ -40,11 +40,9 @@ def is_absent(member: Column) -> Column:
     return member.isNull() | F.is_variant_null(member)
 
 
-def string_value(member: Column) -> Column:
-    """A ``VARIANT`` member's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+def value_if(member: Column, kind: str) -> Column:
+    """A ``VARIANT`` member's value if it is of this kind, else null.
 
-
-def integer_value(member: Column) -> Column:
-    """A ``VARIANT`` member's value if it is a 64-bit JSON number without fraction or exponent."""
-    return F.when(F.schema_of_variant(member) == "BIGINT", member.cast("bigint"))
+    A ``STRING`` is a JSON string, and a ``BIGINT`` a 64-bit number without fraction or exponent.
+    """
+    return F.when(F.schema_of_variant(member) == kind, member.cast(kind))

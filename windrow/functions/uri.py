@@ -66,18 +66,19 @@ def raw_value(query: Column, name: str) -> Column:
     """The first value, still encoded, of the named parameter in a raw query; null if absent.
 
     One pattern covers every way to encode the name, so the other parameters are neither split nor
-    decoded. A query that opens with the plain name, as most do, needs no pattern at all.
+    decoded. Most queries need no pattern at all, as they open with the name or plainly lack it.
     """
     if not name or "\N{REPLACEMENT CHARACTER}" in name:
         return raw_value_by_column(query, F.lit(name))
     any_spelling = "".join(map(_spellings, name))
     pattern = rf"(?:\A|[&;])=*+{any_spelling}(?:=([^&;]*+)|(?![^&;]))"
     anywhere = F.get(F.regexp_extract_all(query, F.lit(pattern), 1), 0)
-    if _SYNTAX_CHARACTERS.intersection(name):
+    if " " in name or _SYNTAX_CHARACTERS.intersection(name):
         return anywhere
     first_piece = F.substring_index(F.substring_index(query, "&", 1), ";", 1)
     leading = F.substr(first_piece, F.lit(len(name) + 2))
-    return F.when(query.startswith(f"{name}="), leading).otherwise(anywhere)
+    may_hold_name = query.contains(name) | query.contains("%")
+    return F.when(query.startswith(f"{name}="), leading).when(may_hold_name, anywhere)
 
 
 def _spellings(character: str) -> str:

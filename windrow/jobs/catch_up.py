@@ -12,7 +12,7 @@ from windrow.operators.batches import with_sizes
 from windrow.operators.windows import tumbling
 from windrow.sinks.destination import Folder
 from windrow.sources.files import FileSource
-from windrow.streaming.run import Cycle, StreamRun, stop_when
+from windrow.streaming.run import Cycle, StreamRun, hold_until_stopped, stop_when
 
 _FIGURE_SCHEMA = """
     hour_start TIMESTAMP_NTZ, shard BIGINT, batches BIGINT, n_groups BIGINT, logs BIGINT,
@@ -34,19 +34,24 @@ class CatchUp:
 
         With ``max_cycles`` the job stops in mid-backlog, and the next call goes on from there.
         """
-        cycles_done = 0
+        if max_cycles is not None and max_cycles < 1:
+            raise ValueError("a run takes at least one cycle")
+        spark, cycles_done = self.logs.spark, 0
 
         def record(sizes: DataFrame, cycle: Cycle) -> None:
             nonlocal cycles_done
             if cycles_done:
                 time.sleep(self.pause_seconds)
-            Folder(self.table).publish(_hourly_figures(sizes), cycle.label)
-            cycles_done += 1
+            partition = Folder(self.table).partition(cycle.label)
+            if storage.publish_once(_hourly_figures(sizes), partition):
+                cycles_done += 1
+            if cycles_done == max_cycles:
+                hold_until_stopped(spark, cycle)
 
-        storage.make_folder(self.logs.spark, self.table)
+        storage.make_folder(spark, self.table)
         sizes = with_sizes(self.logs.stream()).drop("batch_id", "log_groups")
         query = StreamRun(self.checkpoint, drain=True).each_cycle(sizes, record)
-        stop_when(query, lambda: max_cycles is not None and cycles_done >= max_cycles)
+        stop_when(query, lambda: cycles_done == max_cycles)
 
     def throughput(self) -> DataFrame:
         """Batches, groups, logs and the greatest cursor per shard and hour of ingest."""

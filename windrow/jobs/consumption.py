@@ -69,7 +69,8 @@ class ResumedCounts:
 
     A run first notes the range of cursors that it takes from each shard, then counts, and only then
     stores the new positions. If it dies in between, the next call finishes that same range, so no
-    batch is counted twice or skipped even if more have landed meanwhile.
+    batch is counted twice or skipped even if more have landed meanwhile. A group that was moved
+    back reads batches again and adds them again, so give it a new ``path``.
     """
 
     def __init__(self, spark: SparkSession, path: str, window_seconds: int = MINUTE):

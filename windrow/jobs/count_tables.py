@@ -127,7 +127,8 @@ class ShardWatermarkCounts:
         with materialize(arrived, "cycle") as stored:
             hits = stored.rows
             offers = hits.select("shard", offer().alias("watermark_s"))
-            if carried := watermarks.before(hits.sparkSession, cycle):
+            carried = watermarks.before(hits.sparkSession, cycle)
+            if carried is not None:
                 offers = offers.unionByName(carried)
                 window_end = window_of("event_s", self._seconds) + self._seconds
                 still_open = F.isnull("watermark_s") | (window_end > F.col("watermark_s"))

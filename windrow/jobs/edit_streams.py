@@ -8,7 +8,6 @@ from windrow.functions.messages import topic_line
 from windrow.functions.times import epoch_seconds
 from windrow.operators.edits import (
     DEFAULT_WINDOW_SECONDS,
-    earliest_receipt,
     first_receipts,
     sum_measures,
     wide_diff,
@@ -26,11 +25,15 @@ MESSAGE_SCHEMA = "window_start TIMESTAMP_NTZ, user_name STRING, sum_diff BIGINT,
 SUM_SCHEMA = "window_start TIMESTAMP_NTZ, user_name STRING, edits BIGINT, sum_diff BIGINT"
 
 
+def _with_line(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("value", topic_line(F.col("user_name"), F.col("sum_diff")))
+
+
 def _messages(timed: DataFrame, ticks: DataFrame, seconds: int, delay_seconds: int) -> DataFrame:
     edits = timed.select("user_name", "byte_diff", "event_s")
     measures = {"sum_diff": F.sum(wide_diff())}
     sums = clocks.ticked_tumbling(edits, ticks, seconds, ["user_name"], measures, delay_seconds)
-    return sums.withColumn("value", topic_line(F.col("user_name"), F.col("sum_diff")))
+    return _with_line(sums)
 
 
 def _by_arrival(edits: DataFrame) -> DataFrame:
@@ -94,8 +97,7 @@ def start_edit_time_sums(
     """Append each user's sums per window of edit time, waiting ``delay_seconds`` for late edits."""
     timed = with_watermark(with_edit_time(edits), delay_seconds)
     sums = closing_tumbling(timed, window_seconds, ["user_name"], sum_measures())
-    lines = sums.withColumn("value", topic_line(F.col("user_name"), F.col("sum_diff")))
-    return run.start(lines, destination.stream_writer)
+    return run.start(_with_line(sums), destination.stream_writer)
 
 
 class DistinctEdits:
@@ -104,23 +106,21 @@ class DistinctEdits:
     ``dropDuplicates`` would keep an arbitrary receipt within a cycle, and every id in its state.
     """
 
-    _VALUES = ("edit_time", "user_name", "title", "byte_diff")
+    _VALUES = ("received_at", "edit_time", "user_name", "title", "byte_diff")
     _SCHEMA = """
         edit_id BIGINT, received_at TIMESTAMP_NTZ, edit_time TIMESTAMP_NTZ,
         user_name STRING, title STRING, byte_diff INT
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        earliest = earliest_receipt(*self._VALUES)
+        # Rows of one edit that were received at the same moment are copies, so values never mix.
+        earliest = {name: F.min_by(name, "received_at") for name in self._VALUES}
         self._table = KeyedTable(spark, path, self._SCHEMA, ["edit_id"], earliest)
 
     def start(self, edits: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start taking in a stream of edits, in any order."""
-        return run.merge_partials(
-            edits.select("edit_id", "received_at", *self._VALUES),
-            lambda new: first_receipts(new, *self._VALUES),
-            self._table,
-        )
+        kept = edits.select("edit_id", *self._VALUES)
+        return run.merge_partials(kept, first_receipts, self._table)
 
     def read(self) -> DataFrame:
         """One row per ``edit_id``."""

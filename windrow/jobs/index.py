@@ -42,7 +42,7 @@ class _CycleWindows:
     def __init__(
         self, hits: DataFrame, offer_s: int | None, carried: DataFrame | None, seconds: int
     ):
-        any_open = carried.first() if carried else None
+        any_open = None if carried is None else carried.first()
         self._hits, self._carried, self._seconds = hits, carried, seconds
         self._before_s = any_open.watermark_s if any_open else _NO_WATERMARK
         self._after_s = self._before_s if offer_s is None else max(self._before_s, offer_s)

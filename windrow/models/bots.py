@@ -15,8 +15,6 @@ from windrow.operators.edits import first_receipts
 from windrow.operators.joins import look_up
 from windrow.sinks.tables import write_table
 
-INPUTS = ("byte_diff", "summary", "is_minor", "title")
-
 # Decimal weights add up exactly, so a score does not depend on the order of its terms.
 _WEIGHT = "DECIMAL(8, 6)"
 MODEL_SCHEMA = f"term STRING, bots BIGINT, humans BIGINT, weight {_WEIGHT}"
@@ -49,8 +47,8 @@ def backtest(edits: DataFrame, training_ends: datetime, folder: str) -> Backtest
     The new tables ``model`` and ``scores`` are written to ``folder``.
     """
     is_earlier = F.col("received_at") < timestamp_literal(training_ends)
-    train(first_receipts(edits.where(is_earlier), "is_bot", *INPUTS), f"{folder}/model")
-    held_out = first_receipts(edits, "is_bot", *INPUTS).where(~is_earlier)
+    train(first_receipts(edits.where(is_earlier)), f"{folder}/model")
+    held_out = first_receipts(edits).where(~is_earlier)
     scores = write_table(score(held_out, f"{folder}/model"), f"{folder}/scores")
     return Backtest(scores, area_under_roc(scores))
 

@@ -7,6 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windrow.frames import named
 from windrow.functions.times import DAY, MINUTE, epoch_seconds, from_seconds, window_of
 from windrow.operators.hits import Target, extract_hits
 from windrow.operators.traffic import minute_counts
@@ -34,7 +35,8 @@ def backtest(batches: DataFrame, target: Target) -> Backtest:
 
     The model is a ridge regression for the change from the previous minute. It learns how fast
     noise around the recent median fades, and how fast a burst above it does. A fall beyond the
-    noise is taken to last, as an outage would. With nothing to learn, it repeats the last minute.
+    noise, or a rise that has stopped moving, is taken to last. With nothing to learn, the model
+    repeats the previous minute.
     """
     span = _minutes_of_ingest(batches)
     test_from_s = span.stop - len(span) // 4 * MINUTE
@@ -45,7 +47,7 @@ def backtest(batches: DataFrame, target: Target) -> Backtest:
         _with_inputs(_hits_per_minute(extract_hits(batches, target), span)),
         "minutes",
         training=F.count_if(in_training),
-        spread=F.stddev_pop(F.when(in_training, actual - previous)),
+        spread=F.stddev_pop(F.when(in_training, F.col("label"))),
     )
     weights = []
     if minutes.measures["training"] >= _MIN_TRAINING_MINUTES and minutes.measures["spread"] > 0:
@@ -77,7 +79,7 @@ def _hits_per_minute(hits: DataFrame, span: range) -> DataFrame:
 
 
 def _with_inputs(minutes: DataFrame) -> DataFrame:
-    """Add ``previous`` and the model's ``inputs``. Days run apart, each with the last one's end."""
+    """Add ``previous``, ``inputs`` and ``label``. Days run apart, each with the last one's end."""
     own_day = window_of("minute_s", DAY)
     later_day = window_of(F.col("minute_s") + _HISTORY_MINUTES * MINUTE, DAY)
     before = Window.partitionBy("day_s").orderBy("minute_s").rowsBetween(-_HISTORY_MINUTES, -1)
@@ -89,14 +91,20 @@ def _with_inputs(minutes: DataFrame) -> DataFrame:
     previous = F.try_element_at("history", F.lit(-1))
     median = F.get(F.sort_array("history"), (F.array_size("history") / 2).cast("int"))
     excess, band = previous - median, _NOISE_BAND * F.sqrt(median + 1)
-    noise = F.greatest(-band, F.least(excess, band))
-    burst = F.greatest(excess - band, F.lit(0.0))
-    inputs = F.array(noise, burst).alias("inputs")
-    return recent.select("minute_s", "actual", previous.alias("previous"), inputs)
+    last_step = F.abs(previous - F.try_element_at("history", F.lit(-2)))
+    noise = _within(excess, band)
+    burst = F.greatest(F.least(excess - band, last_step), F.lit(0.0))
+    # Nothing foretells the onset of a burst, and a single huge one would swamp the fit.
+    label = _within(F.col("actual") - previous, F.abs(excess) + band)
+    columns = {"previous": previous, "inputs": F.array(noise, burst), "label": label}
+    return recent.select("minute_s", "actual", *named(columns))
+
+
+def _within(value: Column, limit: Column) -> Column:
+    return F.greatest(-limit, F.least(value, limit))
 
 
 def _fit(training: DataFrame, penalty: float) -> list[float]:
-    change = F.col("actual") - F.col("previous")
-    examples = training.select(change.alias("label"), array_to_vector("inputs").alias("features"))
+    examples = training.select("label", array_to_vector("inputs").alias("features"))
     regression = LinearRegression(solver="normal", fitIntercept=False, regParam=penalty)
     return [float(weight) for weight in regression.fit(examples).coefficients]

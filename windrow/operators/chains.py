@@ -24,7 +24,7 @@ def revision_chains(edits: DataFrame, block_rows: int = 2_000_000) -> DataFrame:
     a root. A task holds about ``block_rows`` edits in memory at a time.
     """
     ordered = (
-        first_receipts(edits, "parent_id", "byte_diff")
+        first_receipts(edits)
         .select("edit_id", F.least("parent_id", "edit_id").alias("parent_or_self"), wide_diff())
         .repartitionByRange("edit_id")
         .sortWithinPartitions("edit_id")

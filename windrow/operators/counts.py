@@ -7,7 +7,8 @@ from windrow.frames import byte_size, computed_once
 from windrow.functions import uri
 from windrow.functions.messages import NO_TIMESTAMP, index_document
 from windrow.functions.times import MINUTE, epoch_seconds
-from windrow.operators.hits import timed_requests, with_key, with_query
+from windrow.operators.batches import flatten_logs
+from windrow.operators.hits import with_event_time, with_key, with_path, with_query
 from windrow.operators.joins import broadcast_if_small
 from windrow.operators.windows import tumbling
 
@@ -78,10 +79,13 @@ def count_for_jobs(batches: DataFrame, jobs: DataFrame, seconds: int = MINUTE) -
     jobs = jobs.select("job_id", F.lower("job_path").alias("lower_path"), "parameter")
     (size,) = jobs.agg(byte_size(jobs)).first()
     targets = broadcast_if_small(jobs.drop("job_id").distinct(), size)
-    requests = timed_requests(batches).withColumn("lower_path", F.lower("path"))
-    matched = computed_once(requests, "lower_path").join(targets, "lower_path")
-    keyed = computed_once(with_key(with_query(matched), _raw_value_per_job(jobs)), "key")
-    counts = count_hits(keyed.where(F.isnotnull("key")), seconds, "lower_path", "parameter")
+
+    logs = with_path(flatten_logs(batches)).withColumn("lower_path", F.lower("path"))
+    matched = with_query(computed_once(logs, "path", "lower_path").join(targets, "lower_path"))
+    keyed = computed_once(with_key(matched, _raw_value_per_job(jobs)), "key").dropna(subset="key")
+    hits = computed_once(with_event_time(keyed), "event_s").dropna(subset="event_s")
+
+    counts = count_hits(hits, seconds, "parameter").withColumn("lower_path", F.lower("path"))
     per_job = counts.join(broadcast_if_small(jobs, size), ["lower_path", "parameter"])
     return per_job.select("job_id", *WINDOW_KEY, "count")
 

@@ -37,8 +37,26 @@ def _with_object(rows: DataFrame, text: str, members: str) -> DataFrame:
     return computed_once(sealed, "sealed").withColumn("object", unsealed)
 
 
-def _of_any_type(*names: str) -> str:
-    return ", ".join(f"{name} VARIANT" for name in names)
+def _with_members(rows: DataFrame, text: str, kinds: Mapping[str, str]) -> DataFrame:
+    """Add ``members``: those of the one JSON object in ``text``, each null unless of its kind.
+
+    ``members`` is null if there is no such object; ``any_missing`` says whether one is absent.
+    Most texts are exactly what writing their members back gives, which proves them right. Only
+    the others take the strict parse, which costs several times as much.
+    """
+    schema = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
+    quick, strict, is_plain = F.col("quick"), F.col("object"), F.col("is_plain")
+    rows = (
+        computed_once(rows.withColumn("quick", F.from_json(text, schema)), "quick")
+        .withColumn("is_plain", F.to_json(quick) == F.col(text))
+        .withColumn("doubtful", F.when(is_plain, None).otherwise(F.col(text)))
+    )
+    rows = _with_object(rows, "doubtful", ", ".join(f"{name} VARIANT" for name in kinds))
+
+    checked = [json_text.value_if(strict[name], kind).alias(name) for name, kind in kinds.items()]
+    members = F.when(is_plain, quick).when(strict.isNotNull(), F.struct(*checked))
+    missing = [F.isnull(f"members.{name}") & json_text.is_absent(strict[name]) for name in kinds]
+    return rows.withColumn("members", members).withColumn("any_missing", reduce(or_, missing))
 
 
 def _judged(
@@ -63,44 +81,38 @@ def decode_edit_feed(feed: DataFrame) -> DataFrame:
 
     Members must have the right JSON type: a quoted number is no number, and a number is no name.
     """
-    members = _of_any_type("user", "byteDiff", "timestamp", "title")
-    member, millis = F.col("object"), F.col("millis")
-    parsed = _with_object(feed, "payload", members)
-    parsed = parsed.withColumn("millis", json_text.integer_value(member["timestamp"]))
+    kinds = {"timestamp": "BIGINT", "title": "STRING", "user": "STRING", "byteDiff": "BIGINT"}
+    millis = F.col("members.timestamp")
     typed = {
-        "user_name": json_text.string_value(member["user"]),
-        "byte_diff": json_text.integer_value(member["byteDiff"]).try_cast("int"),
+        "user_name": F.col("members.user"),
+        "byte_diff": F.col("members.byteDiff").try_cast("int"),
         "edit_time": F.when(millis.between(1, _MAX_FEED_MILLIS), from_millis(millis)),
-        "title": json_text.string_value(member["title"]),
+        "title": F.col("members.title"),
     }
     fault = (
-        F.when(F.isnull("object"), "malformed")
+        F.when(F.isnull("members"), "malformed")
         .when(F.isnull("user_name"), "bad_user")
         .when(F.isnull("byte_diff"), "bad_diff")
         .when(F.isnull("edit_time"), "bad_time")
     )
-    return _judged(feed, parsed, typed, fault)
+    return _judged(feed, _with_members(feed, "payload", kinds), typed, fault)
 
 
 def decode_documents(documents: DataFrame) -> DataFrame:
     """Parse each all-string JSON ``body`` into typed ``path, key, count, timestamp``."""
-    names = messages.DOCUMENT_MEMBERS
-    members = {name: F.col("object")[name] for name in names}
-    texts = {name: json_text.string_value(member) for name, member in members.items()}
-    parsed = _with_object(documents, "body", _of_any_type(*names)).withColumns(texts)
+    kinds = dict.fromkeys(messages.DOCUMENT_MEMBERS, "STRING")
     typed = {
-        "path": F.col("path"),
-        "key": to_int(F.col("key")),
-        "count": to_int(F.col("count")),
-        "timestamp": to_bigint(F.col("timestamp")),
+        "path": F.col("members.path"),
+        "key": to_int(F.col("members.key")),
+        "count": to_int(F.col("members.count")),
+        "timestamp": to_bigint(F.col("members.timestamp")),
     }
-    any_missing = reduce(or_, map(json_text.is_absent, members.values()))
     fault = (
-        F.when(F.isnull("object"), "malformed")
-        .when(any_missing, "missing_field")
+        F.when(F.isnull("members"), "malformed")
+        .when(F.col("any_missing"), "missing_field")
         .when(_any_null(*typed), "bad_type")
     )
-    return _judged(documents, parsed, typed, fault)
+    return _judged(documents, _with_members(documents, "body", kinds), typed, fault)
 
 
 def decode_topic_lines(topic: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.frames import named
 from windrow.functions.times import HOUR, epoch_seconds
 from windrow.operators.decoding import decode_edit_feed, is_ok
 from windrow.operators.windows import top_per_group, tumbling
@@ -21,18 +20,9 @@ def sum_measures() -> dict[str, Column]:
     return {"edits": F.count("*"), "sum_diff": F.sum(wide_diff())}
 
 
-def earliest_receipt(*columns: str) -> dict[str, Column]:
-    """Aggregates that pick ``received_at`` and ``columns`` from an edit's first receipt.
-
-    Rows of one edit that were received at the same moment are copies, so values never mix.
-    """
-    picked = {column: F.min_by(column, "received_at") for column in columns}
-    return {"received_at": F.min("received_at"), **picked}
-
-
-def first_receipts(edits: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``edit_id`` with ``received_at`` and ``columns`` as first received."""
-    return edits.groupBy("edit_id").agg(*named(earliest_receipt(*columns)))
+def first_receipts(edits: DataFrame) -> DataFrame:
+    """Of each ``edit_id``, the row that was received first."""
+    return top_per_group(edits, "edit_id", ["received_at"], 1).drop("rank")
 
 
 def merge_feeds(edits: DataFrame, raw_feed: DataFrame) -> DataFrame:
@@ -46,19 +36,14 @@ def with_edit_time(edits: DataFrame) -> DataFrame:
     return edits.withColumn("event_s", epoch_seconds(F.coalesce("edit_time", "received_at")))
 
 
-def _distinct_timed_edits(edits: DataFrame, *columns: str) -> DataFrame:
-    return with_edit_time(first_receipts(edits, "edit_time", "byte_diff", *columns))
-
-
 def user_sums(edits: DataFrame, seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Each user's edits and byte sum per window of edit time, counting every edit once."""
-    distinct = _distinct_timed_edits(edits, "user_name")
-    return tumbling(distinct, seconds, ["user_name"], sum_measures())
+    return tumbling(with_edit_time(first_receipts(edits)), seconds, ["user_name"], sum_measures())
 
 
 def top_editors(edits: DataFrame, limit: int = 10) -> DataFrame:
     """The named users who added and removed the most bytes in each hour; ties go by name."""
-    by_named_users = _distinct_timed_edits(edits, "user_name").where(F.isnotnull("user_name"))
+    by_named_users = with_edit_time(first_receipts(edits)).where(F.isnotnull("user_name"))
     measures = {**sum_measures(), "bytes_changed": F.sum(F.abs(wide_diff()))}
     users = tumbling(by_named_users, HOUR, ["user_name"], measures)
     hours = users.withColumnRenamed("window_start", "hour_start")
@@ -77,5 +62,5 @@ def page_churn(edits: DataFrame) -> DataFrame:
         "bytes_removed": removed,
         "sum_diff": added - removed,
     }
-    pages = tumbling(_distinct_timed_edits(edits, "user_name", "title"), HOUR, ["title"], measures)
+    pages = tumbling(with_edit_time(first_receipts(edits)), HOUR, ["title"], measures)
     return pages.withColumnRenamed("window_start", "hour_start")

@@ -4,14 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.frames import cached, window_by
-from windrow.functions.times import window_of
 from windrow.operators.batches import ARRIVAL_ORDER
 from windrow.operators.joins import is_small, look_up
 from windrow.operators.sessions import DEFAULT_GAP_SECONDS
 from windrow.scratch import ScratchTable, materialize
 
-_SLICE_SECONDS = 5
-
 # An extra node, outside the range of 32-bit keys, that holds the score of all dead ends.
 _POOL = 2**32
 
@@ -22,24 +19,23 @@ _EDGE_BYTES_PER_TASK = 8 * 2**20
 def key_moves(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Count the ``moves`` from ``source`` key to ``target`` key between a client's next hits.
 
-    Neighbours are found within slices of a few seconds, so a crawler is spread over many tasks.
-    Only the first and last hit of each slice are then lined up per client to bridge the slices.
+    Neighbours are found within each second first, so a crawler is spread over many tasks. Only
+    the first and last hit of each second are then lined up per client to bridge the seconds.
     """
     order = ["event_s", *ARRIVAL_ORDER]
-    slice_s = window_of("event_s", min(_SLICE_SECONDS, gap_seconds + 1))
-    in_slice = window_by("client_ip", slice_s).orderBy(*order)
-    before, after = F.lag("key").over(in_slice), F.lead("key").over(in_slice)
-    sliced = hits.where(F.isnotnull("client_ip")).select(
+    in_second = window_by("client_ip", "event_s").orderBy(*ARRIVAL_ORDER)
+    before, after = F.lag("key").over(in_second), F.lead("key").over(in_second)
+    lined_up = hits.where(F.isnotnull("client_ip")).select(
         "client_ip", *order, "key", before.alias("before"), after.alias("after")
     )
 
-    # Hits inside a slice stay with it, while those at its ends, with a null here, come together.
-    inside = F.when(F.isnotnull("before") & F.isnotnull("after"), slice_s)
+    # Hits inside a second stay with it, while those at its ends, with a null here, come together.
+    inside = F.when(F.isnotnull("before") & F.isnotnull("after"), F.col("event_s"))
     at_ends = window_by("client_ip", inside).orderBy(*order)
     pause = F.col("event_s") - F.lag("event_s").over(at_ends)
     source = F.coalesce("before", F.when(pause <= gap_seconds, F.lag("key").over(at_ends)))
     return (
-        sliced.select(source.alias("source"), F.col("key").alias("target"))
+        lined_up.select(source.alias("source"), F.col("key").alias("target"))
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")
         .agg(F.count("*").alias("moves"))

@@ -1,8 +1,10 @@
 """Ready-made queries over a data folder, each a function of ``(spark, data_dir)``.
 
 A query that stands for a job runs that job to the end of its input, writing to a new folder under
-``spark.checkpoint.dir``, and returns what the job stored. To keep a job running or to choose where
-it writes, use :mod:`windrow.jobs` or the command line.
+``spark.checkpoint.dir``, and returns what the job stored. Unless a query says otherwise, its stream
+takes the stored table in one cycle, so the order of the table's files does not matter. To keep a
+job running, limit its intake or choose where it writes, use :mod:`windrow.jobs` or the command
+line.
 
 Where SQL can state a query's result, a DuckDB statement of the same name lies beside it.
 """

@@ -2,6 +2,7 @@
 
 import logging
 import threading
+import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -116,12 +117,8 @@ class StreamRun:
 
     def _defaults(self, spark: SparkSession) -> dict[str, str]:
         """Settings for whatever the session leaves open."""
-        defaults = {
-            # Stateful shuffles are not resized adaptively, so they are sized to the cluster.
-            "spark.sql.shuffle.partitions": str(_state_partitions(spark)),
-            # A task meets few days or routes, so it keeps a file open for each and sorts nothing.
-            "spark.sql.maxConcurrentOutputFileWriters": "8",
-        }
+        # Stateful shuffles are not resized adaptively, so they are sized to the cluster.
+        defaults = {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
         if not storage.runs_on_one_machine(spark):
             defaults |= CLUSTER_STATE_SETTINGS
         if storage.is_on_local_disk(spark, self.checkpoint):
@@ -154,9 +151,9 @@ def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
 
 def run_together(spark: SparkSession, *steps: Callable[[], None]) -> None:
     """Run a cycle's independent writes side by side, so that their start-up times overlap."""
-    in_same_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as threads:
-        running = [threads.submit(in_same_job_group(step)) for step in steps]
+        # Each step gets its own copy of the cycle's job group, so stopping the query cancels it.
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
     for step in running:
         step.result()
 
@@ -196,3 +193,10 @@ def stop_when(query: StreamingQuery, reached: Callable[[], bool]) -> None:
             continue
     finally:
         query.stop()
+
+
+def hold_until_stopped(spark: SparkSession, cycle: Cycle) -> None:
+    """Keep a cycle from ending until its query is told to stop, so that no further one begins."""
+    query = spark.streams.get(cycle.stream_id)
+    while query is not None and query.isActive:
+        time.sleep(_POLL_SECONDS)
