@@ -1,11 +1,14 @@
 """The command line, from its arguments to what the jobs leave behind."""
 
+import json
+
 import pytest
 
 from tests import by_hand, odd_rows
 from tests.building import PATH, at, batch, edit, hit
 from tests.comparing import assert_same, rows_of, run_sql
-from windrow.cli import build_parser, main
+from windrow.cli import main
+from windrow.cli.arguments import build_parser
 from windrow.jobs.consumption import ResumedCounts
 from windrow.jobs.index import DOCUMENT_SCHEMA
 from windrow.jobs.replay import ReplayableCounts
@@ -67,6 +70,18 @@ def test_sum_edits_through_a_connector(spark, tmp_path, landing, windrow, clock,
     assert rows_of(spark.read.text(f"{tmp_path}/topic")) == [(line,) for line in lines]
 
 
+def test_sum_edits_from_a_connector_that_limits_its_own_intake(spark, tmp_path, windrow):
+    (tmp_path / "in").mkdir()
+    for diff in (1, 2):
+        message = {"received_at": "2019-05-18T00:00:00", "user_name": "u", "byte_diff": diff}
+        (tmp_path / "in" / str(diff)).write_text(json.dumps(message))
+    windrow(
+        "sum-edits --source-connector text --source-option path={out}/in --drain"
+        " --source-option maxFilesPerTrigger=1 --folder {out}/topic --checkpoint {out}/checkpoint"
+    )
+    assert rows_of(spark.read.parquet(f"{tmp_path}/topic"), "value") == [("(u,3)",)]
+
+
 def test_reset_offsets_and_resume_from_there(spark, tmp_path, landing, windrow, capsys):
     logs = landing("log_batches").add([batch(1, [hit(1)]), batch(2, [hit(2)], ingest=60)]).path
     shared = f"--source {logs} --positions {{out}}/positions"

@@ -15,7 +15,7 @@ from windrow.operators import joins
 from windrow.plans.statements import statements
 from windrow.sinks.destination import Folder
 from windrow.sources.files import FileSource, read_table
-from windrow.sources.messages import read_messages
+from windrow.sources.messages import MessageSource
 from windrow.streaming.run import finish
 
 
@@ -108,8 +108,8 @@ def test_each_surplus_copy_names_its_survivor(spark, tmp_path, monkeypatch, broa
 
 def test_json_messages_become_rows_or_fail_the_stream(spark, tmp_path, lines_dir, drain):
     def run():
-        batches = read_messages(spark, schemas.LOG_BATCHES, "text", {"path": str(lines_dir)})
-        finish(drain.start(batches, Folder(f"{tmp_path}/read").stream_writer))
+        source = MessageSource(spark, schemas.LOG_BATCHES, "text", {"path": str(lines_dir)})
+        finish(drain.start(source.stream(), Folder(f"{tmp_path}/read").stream_writer))
 
     (lines_dir / "1").write_text(as_json(batch(1, [hit(5)])))
     run()

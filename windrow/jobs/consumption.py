@@ -11,6 +11,7 @@ from windrow.functions.times import MINUTE, timestamp_literal
 from windrow.operators.consumers import plan_reset
 from windrow.operators.counts import TALLY_SCHEMA, WINDOW_KEY, tally_hits, tally_merge
 from windrow.operators.hits import Target, extract_hits
+from windrow.operators.joins import broadcast_if_small
 from windrow.scratch import materialize
 from windrow.sinks.keyed import KeyedTable
 from windrow.sources.files import FileSource
@@ -85,7 +86,8 @@ class ResumedCounts:
             return False
         ranges = self._spark.read.schema(_RANGE_SCHEMA).parquet(f"{self._ranges}/{label}")
         in_range = F.col("cursor_pos").between(F.col("low"), F.col("high"))
-        hits = extract_hits(logs.stream().join(ranges, "shard").where(in_range), target)
+        taken = logs.stream().join(broadcast_if_small(ranges), "shard").where(in_range)
+        hits = extract_hits(taken, target)
         query = StreamRun(f"{self._checkpoints}/{label}", drain=True).merge_partials(
             hits.select("batch_id", "path", "key", "event_s", "batch_min_s"),
             lambda new: tally_hits(new, self._seconds),

@@ -22,7 +22,7 @@ from windrow.operators.batches import (
 )
 from windrow.operators.counts import COUNT_SCHEMA, WINDOW_KEY, count_hits
 from windrow.operators.hits import Target, extract_hits, is_hit, judge_logs
-from windrow.operators.joins import broadcast_if_small
+from windrow.operators.joins import broadcast_if_small, look_up
 from windrow.operators.watermarks import offer, timely_hits
 from windrow.scratch import materialize
 from windrow.sinks.destination import Folder
@@ -132,7 +132,7 @@ class ShardWatermarkCounts:
                 offers = offers.unionByName(carried)
                 window_end = window_of("event_s", self._seconds) + self._seconds
                 still_open = F.isnull("watermark_s") | (window_end > F.col("watermark_s"))
-                hits = hits.join(carried, "shard", "left").where(still_open)
+                hits = look_up(hits, carried, ["shard"]).where(still_open)
             with timely_hits(hits, self._seconds, by=["shard"]) as timely:
                 self._table.upsert(count_hits(timely, self._seconds, "shard"), cycle.label)
             highest = offers.groupBy("shard").agg(F.max("watermark_s").alias("watermark_s"))

@@ -17,6 +17,7 @@ from windrow.operators.windows import closing_tumbling, with_watermark
 from windrow.sinks.destination import Destination
 from windrow.sinks.keyed import KeyedTable
 from windrow.sources.files import FileSource
+from windrow.sources.messages import MessageSource
 from windrow.streaming import clocks
 from windrow.streaming.run import StreamRun, finish
 
@@ -41,7 +42,7 @@ def _by_arrival(edits: DataFrame) -> DataFrame:
 
 
 def start_arrival_sums(
-    edits: FileSource,
+    edits: FileSource | MessageSource,
     topic: Destination,
     run: StreamRun,
     *,
@@ -59,7 +60,7 @@ def start_arrival_sums(
     lines = _messages(_by_arrival(edits.stream()), end.ticks, window_seconds, delay)
     if run.drain:
         complete = _by_arrival(edits.table())
-        if edits.files_per_cycle is not None:
+        if not edits.takes_all_at_once:
             # The closing tick must not be read before the last of the edits.
             finish(run.start(lines, topic.stream_writer, clocks.FASTEST_WATERMARK))
         end.declare(complete, window_seconds)

@@ -26,8 +26,14 @@ def request_seconds(log: Column) -> Column:
 
 
 def field_count(contents: Column | str) -> Column:
-    """The number of fields with a value in a log's map."""
-    return F.zeroifnull(F.array_size(F.array_compact(F.map_values(contents))))
+    """The number of fields with a value in a log's map.
+
+    Nulls are counted by joining the values with and without a stand-in for them. Filtering the
+    list would need a lambda, which takes the whole step out of code generation.
+    """
+    values = F.map_values(contents)
+    nulls = F.octet_length(F.array_join(values, "", "-")) - F.octet_length(F.array_join(values, ""))
+    return F.coalesce(F.array_size(values) - nulls, F.lit(0))
 
 
 def _total(items: Column | str, amount: Callable[[Column], Column]) -> Column:

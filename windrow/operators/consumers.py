@@ -1,7 +1,6 @@
 """Consumer groups and shards: what a start position delivers, lag, and rewinding.
 
-The tables of shards and positions do not grow with the traffic. Spark broadcasts them after a look
-at their size, so batches are never shuffled by shard before they are aggregated.
+Batches are never shuffled by shard alone before they are aggregated, so a hot shard does no harm.
 """
 
 from collections.abc import Sequence
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.times import timestamp_literal
 from windrow.operators.batches import POSITION, first_deliveries, with_sizes
+from windrow.operators.joins import is_small
 from windrow.sources.positions import StartPosition, group_positions, is_unread
 
 # The log groups that a reader takes per second from one shard.
@@ -58,6 +58,8 @@ def consumer_lag(batches: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """
     stored = checkpoints.select("consumer_group", "shard", F.col("cursor_pos").alias("stored_pos"))
     cuts = stored.groupBy("shard").agg(F.collect_set("stored_pos").alias("cuts"))
+    if is_small(stored):
+        cuts = F.broadcast(cuts)
     stretch = F.array_size(F.filter("cuts", lambda cut: cut <= F.col("cursor_pos")))
     stretches = (
         _distinct_batches(batches)

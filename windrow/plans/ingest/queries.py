@@ -6,6 +6,7 @@ from windrow.jobs import ingest
 from windrow.operators.decoding import is_ok
 from windrow.plans.defaults import one_off_run
 from windrow.scratch import scratch_folder
+from windrow.settings import unsorted_writes
 from windrow.sources.files import FileSource, read_stream, read_table
 from windrow.streaming.run import finish
 
@@ -14,7 +15,8 @@ def log_flatten_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per log of the flat archive, with its place and its raw URI and time."""
     folder, run = one_off_run(spark, "archive")
     batches = read_stream(spark, data_dir, "log_batches")
-    finish(ingest.start_log_archive(batches, f"{folder}/logs", run))
+    with unsorted_writes(spark):
+        finish(ingest.start_log_archive(batches, f"{folder}/logs", run))
     archive = FileSource(spark, f"{folder}/logs", ingest.ARCHIVE_SCHEMA).table()
     return archive.drop("contents", "ingest_date")
 
@@ -23,7 +25,8 @@ def edit_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every line of the raw edit feed, with the typed values of the good ones."""
     folder, run = one_off_run(spark, "feed")
     table = ingest.feed_table(spark, f"{folder}/edits")
-    finish(ingest.start_feed_ingest(read_stream(spark, data_dir, "edit_feed"), table, run))
+    with unsorted_writes(spark):
+        finish(ingest.start_feed_ingest(read_stream(spark, data_dir, "edit_feed"), table, run))
     return table.read().select("line_id", "outcome", "user_name", "byte_diff", "edit_time")
 
 
@@ -31,7 +34,9 @@ def topic_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the result topic, with its user and sum if it is a valid line."""
     folder, run = one_off_run(spark, "topic")
     table = ingest.topic_table(spark, f"{folder}/sums")
-    finish(ingest.start_topic_ingest(read_stream(spark, data_dir, "topic_messages"), table, run))
+    topic = read_stream(spark, data_dir, "topic_messages")
+    with unsorted_writes(spark):
+        finish(ingest.start_topic_ingest(topic, table, run))
     return table.read().select("msg_offset", is_ok().alias("valid"), "user_name", "sum_diff")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from windrow.operators.decoding import is_ok
+from windrow.settings import unsorted_writes
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,8 @@ class RoutedTable:
 
     def write(self, decoded: DataFrame) -> None:
         """Write a new table and quarantine."""
-        self._routed(decoded).write.partitionBy("route", *self.partition_by).parquet(self.path)
+        with unsorted_writes(self.spark):
+            self._routed(decoded).write.partitionBy("route", *self.partition_by).parquet(self.path)
 
     def stream_writer(self, decoded: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to both, exactly once."""

@@ -23,6 +23,11 @@ class FileSource:
     format: str = "parquet"
     files_per_cycle: int | None = None
 
+    @property
+    def takes_all_at_once(self) -> bool:
+        """Whether a stream takes a backlog in one cycle."""
+        return self.files_per_cycle is None
+
     def table(self) -> DataFrame:
         """Everything that is there now."""
         return self.spark.read.schema(self.schema).format(self.format).load(self.path)

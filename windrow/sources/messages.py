@@ -1,19 +1,37 @@
 """Records that arrive as JSON messages through a Spark connector."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_messages(
-    spark: SparkSession, schema: str, format: str, options: Mapping[str, str]
-) -> DataFrame:
-    """Stream any source with a ``value`` column, such as ``kafka``, as rows of ``schema``.
+@dataclass(frozen=True)
+class MessageSource:
+    """Any source with a ``value`` column, such as ``kafka``, read as rows of ``schema``.
 
     Where to start, how much to take per cycle and how to find new partitions are the connector's
-    own ``options``. A message that does not fit the schema fails the stream rather than vanish.
+    own ``options``. A message that does not fit the schema fails the job rather than vanish.
     """
-    messages = spark.readStream.format(format).options(**options).load()
-    record = F.from_json(F.col("value").cast("string"), schema, {"mode": "FAILFAST"})
-    return messages.select(F.inline(F.array(record)))
+
+    spark: SparkSession
+    schema: str
+    format: str
+    options: Mapping[str, str] = field(repr=False)
+
+    # Whether a backlog is sure to be taken in one cycle, which only the connector knows.
+    takes_all_at_once = False
+
+    def table(self) -> DataFrame:
+        """The messages that are there now."""
+        return self._parsed(self.spark.read.format(self.format).options(**self.options).load())
+
+    def stream(self) -> DataFrame:
+        """The messages as they come."""
+        reader = self.spark.readStream.format(self.format).options(**self.options)
+        return self._parsed(reader.load())
+
+    def _parsed(self, messages: DataFrame) -> DataFrame:
+        record = F.from_json(F.col("value").cast("string"), self.schema, {"mode": "FAILFAST"})
+        return messages.select(F.inline(F.array(record)))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from windrow import storage
 from windrow.functions.times import timestamp_literal
+from windrow.operators.joins import broadcast_if_small
 from windrow.sources.files import FileSource
+from windrow.sources.messages import MessageSource
 
 
 def is_unread() -> Column:
@@ -91,15 +93,15 @@ class FromCheckpoint(StartPosition):
     group: str
 
     def prepare(self, batches: DataFrame) -> DataFrame:
-        # One row per shard, which Spark broadcasts after a look at the size of its files.
-        return batches.join(group_positions(self.checkpoints, self.group), "shard", "left")
+        stored = broadcast_if_small(group_positions(self.checkpoints, self.group))
+        return batches.join(stored, "shard", "left")
 
     def takes(self) -> Column:
         return is_unread()
 
 
 def read_log_batches(
-    source: FileSource, start: StartPosition | None = None, *, stream: bool = False
+    source: FileSource | MessageSource, start: StartPosition | None = None, *, stream: bool = False
 ) -> DataFrame:
     """Read log batches from a start position, by default the oldest, as a table or a stream."""
     batches = source.stream() if stream else source.table()

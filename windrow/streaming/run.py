@@ -3,9 +3,8 @@
 import logging
 import threading
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from windrow import storage
+from windrow.settings import left_open, session_settings
 from windrow.sinks.keyed import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -79,7 +79,8 @@ class StreamRun:
         else:
             milliseconds = round(self.interval_seconds * 1000)
             writer = writer.trigger(processingTime=f"{milliseconds} milliseconds")
-        with _starting, _session_settings(spark, {**self._defaults(spark), **(settings or {})}):
+        # A query copies the session's settings as it starts.
+        with _starting, session_settings(spark, {**self._defaults(spark), **(settings or {})}):
             return writer.start()
 
     def each_cycle(
@@ -123,7 +124,7 @@ class StreamRun:
             defaults |= CLUSTER_STATE_SETTINGS
         if storage.is_on_local_disk(spark, self.checkpoint):
             defaults |= _LOCAL_DISK_SETTINGS
-        return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        return left_open(spark, defaults)
 
 
 def _state_partitions(spark: SparkSession) -> int:
@@ -133,22 +134,6 @@ def _state_partitions(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings while a query starts and copies them, then put the old ones back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_together(spark: SparkSession, *steps: Callable[[], None]) -> None:
     """Run a cycle's independent writes side by side, so that their start-up times overlap."""
     with ThreadPoolExecutor(len(steps)) as threads:
