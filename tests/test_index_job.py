@@ -105,6 +105,13 @@ def test_a_cycle_that_dies_between_its_writes_is_completed_once(
     assert spark.read.parquet(f"{tmp_path}/reports").count() == len(TRACE)
 
 
+def test_a_checkpoint_is_not_shared_with_another_count(landing, run_job):
+    source = landing("log_batches").add(TRACE[:1])
+    run_job(source)
+    with pytest.raises(ValueError, match="other arguments"):
+        run_job(source, window_seconds=30)
+
+
 def test_every_batch_is_reported_with_its_bad_logs(spark, tmp_path, landing, run_job):
     bad = [log(None, 5), log(f"{PATH}?id=x", 6), hit("soon")]
     run_job(landing("log_batches").add([batch(0, [hit(9), miss(1)], bad), batch(1), batch(2, [])]))

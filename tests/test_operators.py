@@ -36,9 +36,10 @@ def random_hits(seed, span_seconds):
     )
 
 
-def test_a_running_maximum_crosses_blocks_and_ignores_ties(spark):
+def test_a_running_maximum_crosses_even_blocks_of_uneven_ids(spark):
     random = Random(1)
-    rows = [(random.randrange(-9, 99) ** 9, random.choice([None, n])) for n in range(300)]
+    places = [-(2**63), *(n**7 for n in range(-9, 290)), 2**63 - 1]
+    rows = [(place, random.choice([None, n, n - 50])) for n, place in enumerate(places)]
     blocks = with_range_block(spark.createDataFrame(rows, "place BIGINT, value INT"), "place")
     assert blocks.groupBy("block").count().agg(F.max("count")).first()[0] < len(rows) / 10
 

@@ -1,5 +1,6 @@
 """Atomic publishing, scratch space, upserts and the settings of streaming runs."""
 
+import shutil
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -88,6 +89,15 @@ def test_folders_of_an_earlier_run_are_never_removed(spark, tmp_path):
     assert rows_of(table.read(), "total") == [(4,)]
 
 
+def test_a_clash_of_two_writers_is_reported_rather_than_half_read(spark, tmp_path):
+    table = totals_table(spark, tmp_path)
+    table.upsert(change(spark, "a", 1), "ours")
+    (ours,) = tmp_path.iterdir()
+    shutil.copytree(ours, tmp_path / ours.name.replace("ours", "theirs"))
+    with pytest.raises(RuntimeError, match="two writers"):
+        table.read()
+
+
 def test_a_label_cannot_leave_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         totals_table(spark, tmp_path).upsert(change(spark, "a", 1), "../elsewhere")

@@ -55,6 +55,7 @@ def start_arrival_sums(
     several collectors land files out of step. A draining run takes the input to be complete: it
     closes no window before the input ends, and then all of them, so files may come in any order.
     """
+    run.claim(edits.spark, "arrival", window_seconds)
     end = clocks.EndOfInput(edits.spark, f"{run.checkpoint}/end_of_input")
     delay = clocks.NEVER_SECONDS if run.drain else delay_seconds
     lines = _messages(_by_arrival(edits.stream()), end.ticks, window_seconds, delay)
@@ -81,6 +82,7 @@ def start_wall_clock_sums(
     """
     if run.drain:
         raise ValueError("wall-clock windows need a live run: a drain would end before they do")
+    run.claim(edits.sparkSession, "wall clock", window_seconds)
     ticks = clocks.wall_clock_ticks(edits.sparkSession)
     timed = clocks.with_wall_clock(edits.select("user_name", "byte_diff"))
     lines = _messages(timed, ticks, window_seconds, delay_seconds=0)
@@ -96,6 +98,7 @@ def start_edit_time_sums(
     delay_seconds: int = 60,
 ) -> StreamingQuery:
     """Append each user's sums per window of edit time, waiting ``delay_seconds`` for late edits."""
+    run.claim(edits.sparkSession, "edit time", window_seconds)
     timed = with_watermark(with_edit_time(edits), delay_seconds)
     sums = closing_tumbling(timed, window_seconds, ["user_name"], sum_measures())
     return run.start(_with_line(sums), destination.stream_writer)

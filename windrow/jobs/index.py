@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -97,6 +97,7 @@ class IndexJob:
 
     def start(self, batches: DataFrame) -> StreamingQuery:
         """Start the job on a stream of log batches."""
+        self.run.claim(batches.sparkSession, *astuple(self.target), self.window_seconds)
         roles = {
             "is_hit": is_hit(),
             "is_bad": is_bad(),

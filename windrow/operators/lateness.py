@@ -119,7 +119,9 @@ def loss_by_delay(hits: DataFrame, delays: Sequence[int], seconds: int = MINUTE)
     per_batch = hits.groupBy("batch_id", window_of("event_s", seconds).alias("window_s")).agg(
         F.count("*").alias("hits"), F.max("event_s").alias("newest_s")
     )
-    clocked = _with_greatest_so_far(per_batch, "clock_s", F.col("newest_s"))
+    # Of its own batch, a row sees only earlier windows, whose hits can never make it late.
+    order = ["batch_id", "window_s"]
+    clocked = _with_greatest_so_far(per_batch, "clock_s", F.col("newest_s"), order)
     overdue = F.col("clock_s") - (F.col("window_s") + seconds)
     losses = [F.sum(F.when(overdue >= delay, F.col("hits"))) for delay in delays]
     per_window = clocked.groupBy("window_s").agg(

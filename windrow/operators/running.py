@@ -39,10 +39,9 @@ def with_running(
 ) -> DataFrame:
     """Add ``name``: the ``extreme`` (``F.min`` or ``F.max``) of ``value`` over all earlier rows.
 
-    ``order`` is one integer column, whose ties do not see each other, or several columns without
-    ties; none may be null. ``rows`` needs a column ``block`` that never falls along that order,
-    which is dropped. With ``by``, each group of those columns is scanned separately. ``rows`` is
-    read twice, so it should be stored or come straight from an aggregation.
+    ``order`` must have neither ties nor nulls. ``rows`` needs a column ``block`` that never falls
+    along that order, which is dropped. With ``by``, each group of those columns is scanned
+    separately. ``rows`` is read twice, so it should be stored or come straight from an aggregation.
     """
     earlier = (Window.unboundedPreceding, -1)
     valued = rows.withColumn("_value", value)
@@ -54,11 +53,10 @@ def with_running(
     )
 
     # A seed is null in the columns of the order, which puts it first in its block.
-    in_block = Window.partitionBy(*by, "block").orderBy(*order)
-    frame = in_block.rangeBetween(*earlier) if len(order) == 1 else in_block.rowsBetween(*earlier)
+    in_block = Window.partitionBy(*by, "block").orderBy(*order).rowsBetween(*earlier)
     return (
         valued.unionByName(seeds, allowMissingColumns=True)
-        .withColumn(name, extreme("_value").over(frame))
+        .withColumn(name, extreme("_value").over(in_block))
         .where(F.isnull("_seed"))
         .drop("block", "_value", "_seed")
     )

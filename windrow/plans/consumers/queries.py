@@ -19,7 +19,11 @@ _LATE_START = datetime(2019, 5, 18, 3)
 
 
 def consumer_offset_reset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed shard's position before and after rewinding the group on the first shard."""
+    """Each listed shard's position before and after rewinding the group on the first shard.
+
+    ``time_cursor`` is where the rewind time lies in each shard, so the rows also show what
+    resetting all shards would do. The change goes to a copy of the position table.
+    """
     positions = PositionTable(spark, scratch_folder(spark, "positions"))
     positions.copy_from(read_table(spark, data_dir, "consumer_checkpoints"))
     batches = read_table(spark, data_dir, "log_batches")
@@ -28,14 +32,21 @@ def consumer_offset_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_position_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each shard delivers from the oldest, newest, a timed or the stored position."""
+    """What each shard delivers from the oldest, newest, a timed or the stored position.
+
+    One row per start mode and shard, without redeliveries, to size a job before starting it.
+    """
     stored = FromCheckpoint(read_table(spark, data_dir, "consumer_checkpoints"), CONSUMER_GROUP)
     starts = [Oldest(), Newest(_LATE_START), FromTime(REWIND_TIME), stored]
     return consumers.volumes_by_start(read_table(spark, data_dir, "log_batches"), starts)
 
 
 def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each consumer group is behind on each shard, and how long it needs to catch up."""
+    """How far each consumer group is behind on each shard, and how long it needs to catch up.
+
+    One row per group and shard that has batches, without redeliveries. A group that has no position
+    for a shard has all of it before it.
+    """
     checkpoints = read_table(spark, data_dir, "consumer_checkpoints")
     return consumers.consumer_lag(read_table(spark, data_dir, "log_batches"), checkpoints)
 
@@ -58,7 +69,10 @@ def throttled_catch_up_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_discovery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shards that a running job meets as batches are replayed to it, against the listing."""
+    """The shards that a running job meets as batches are replayed to it, against the listing.
+
+    A shard that delivers but is ``unlisted`` is new, and a reset by the listing would miss it.
+    """
     folder = scratch_folder(spark, "shards")
     batches = read_table(spark, data_dir, "log_batches").drop("log_groups")
     replay = OrderedReplay(batches, "batch_id", segments=2)

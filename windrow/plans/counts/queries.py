@@ -16,7 +16,11 @@ from windrow.streaming.run import finish
 
 
 def access_log_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that the live job publishes: closed windows only, without their late hits."""
+    """The documents that the live job publishes: closed windows only, without their late hits.
+
+    One row per minute, path as logged and id, with the JSON that the index gets. Redelivered
+    batches count again, and bad logs are skipped and reported per batch.
+    """
     folder, run = one_off_run(spark, "index")
     job = IndexJob(TARGET, Folder(f"{folder}/index"), Folder(f"{folder}/reports"), run)
     finish(job.start(read_stream(spark, data_dir, "log_batches")))
@@ -33,13 +37,21 @@ def cycle_watermark_documents_stream(spark: SparkSession, data_dir: str) -> Data
 
 
 def access_log_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A full recount of all stored batches, written to a table partitioned by day."""
+    """A full recount of all stored batches, written to a table partitioned by day.
+
+    One row per minute, path and id. Unlike the live job it keeps late hits and the newest windows,
+    so it is the figure to trust after an outage.
+    """
     logs = table_source(spark, data_dir, "log_batches")
     return backfill.backfill_hit_counts(logs, TARGET, scratch_folder(spark, "backfill"))
 
 
 def access_log_multi_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts of every submitted job, each with its own path and parameter."""
+    """The counts of every submitted job, each with its own path and parameter.
+
+    One row per job, minute, path and id. The logs are read once however many jobs there are, and a
+    job without a path is refused.
+    """
     folder = scratch_folder(spark, "jobs")
     return backfill.run_submitted_jobs(
         read_table(spark, data_dir, "log_batches"),
@@ -50,7 +62,11 @@ def access_log_multi_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def access_log_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts of the batches that the consumer group had not read yet."""
+    """The counts of the batches that the consumer group had not read yet.
+
+    A shard without a stored position is read whole, and no hit is too late. The new positions go to
+    a copy of the position table once the counts are written.
+    """
     folder = scratch_folder(spark, "resume")
     positions = PositionTable(spark, f"{folder}/positions")
     positions.copy_from(read_table(spark, data_dir, "consumer_checkpoints"))
@@ -60,7 +76,11 @@ def access_log_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def access_log_replay_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts after a first run and a replay, without redeliveries, from the rewind time."""
+    """The counts after a first run and a replay, without redeliveries, from the rewind time.
+
+    ``origin`` says which run wrote a row. Windows that begin before the rewind time keep their
+    first count, as the replay sees only part of them.
+    """
     logs = table_source(spark, data_dir, "log_batches")
     counts = ReplayableCounts(spark, scratch_folder(spark, "counts"))
     counts.fill(logs.table(), TARGET)
@@ -69,7 +89,11 @@ def access_log_replay_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivery_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed counts in which a batch that was delivered again counts once."""
+    """Streamed counts in which a batch that was delivered again counts once.
+
+    Of the batches at one shard and cursor position, only the least ``batch_id`` counts. Equal logs
+    elsewhere are separate requests.
+    """
     folder, run = one_off_run(spark, "deduplicated")
     counts = count_tables.DeduplicatedCounts(spark, f"{folder}/counts", f"{folder}/discarded")
     finish(counts.start(read_stream(spark, data_dir, "log_batches"), TARGET, run))
@@ -77,7 +101,11 @@ def redelivery_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_watermark_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed counts in which a hit is late only by the watermark of its own shard."""
+    """Streamed counts in which a hit is late only by the watermark of its own shard.
+
+    One row per minute, path and id, with the number of shards behind it. Under a single watermark,
+    a shard that is read late would lose nearly all its hits.
+    """
     folder, run = one_off_run(spark, "shard-watermarks")
     counts = count_tables.ShardWatermarkCounts(spark, f"{folder}/counts")
     finish(counts.start(read_stream(spark, data_dir, "log_batches"), TARGET, run))
@@ -85,7 +113,11 @@ def shard_watermark_counts_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def bounded_delay_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that a stream has emitted after waiting two minutes for stragglers."""
+    """The windows that a stream has emitted after waiting two minutes for stragglers.
+
+    One row per minute, path and id, for the minutes that end at least two minutes before the newest
+    hit.
+    """
     folder, run = one_off_run(spark, "bounded-delay")
     counts = Folder(f"{folder}/counts")
     batches = read_stream(spark, data_dir, "log_batches")
@@ -94,7 +126,11 @@ def bounded_delay_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def live_counts_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A count table kept current by upserts, in which late hits correct old windows."""
+    """A count table kept current by upserts, in which late hits correct old windows.
+
+    One row per minute, path and id, the newest minutes included, for readers who prefer a figure
+    that may still grow to waiting for the window to close.
+    """
     folder, run = one_off_run(spark, "live-counts")
     counts = count_tables.LiveCounts(spark, f"{folder}/counts")
     finish(counts.start(read_stream(spark, data_dir, "log_batches"), TARGET, run))
@@ -102,7 +138,10 @@ def live_counts_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_key_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each id's hits in five-minute windows that start every minute."""
+    """Each id's hits in five-minute windows that start every minute.
+
+    All spellings of the path count together, and every hit lies in five windows.
+    """
     folder, run = one_off_run(spark, "sliding")
     counts = count_tables.SlidingCounts(spark, f"{folder}/counts")
     finish(counts.start(read_stream(spark, data_dir, "log_batches"), TARGET, run))
@@ -110,12 +149,19 @@ def sliding_key_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_merged_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts with all spellings of the path merged, showing where case splits the job's counts."""
+    """Counts with all spellings of the path merged, showing where case splits the job's counts.
+
+    One row per minute and id, with the number of spellings and the most used one.
+    """
     return merge_spellings(count_hits(read_hits(spark, data_dir)))
 
 
 def key_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals per path and id from the index, after merging in the new logs' hits."""
+    """The totals per path and id from the index, after merging in the new logs' hits.
+
+    Invalid documents are ignored and copies count once. ``action`` says whether the load inserted,
+    updated or kept a row.
+    """
     totals = KeyTotals(spark, scratch_folder(spark, "key-totals"))
     totals.open_with(read_table(spark, data_dir, "index_documents"))
     totals.add(read_hits(spark, data_dir), load_id="log_batches")

@@ -32,7 +32,11 @@ def _published_lines(spark: SparkSession, topic: Folder) -> DataFrame:
 
 
 def edit_sums_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``(user,sum)`` lines published for every five seconds of arrival."""
+    """The ``(user,sum)`` lines published for every five seconds of arrival.
+
+    One row per window and user. Going by arrival, no edit is late and one that is received again
+    counts again. A missing name is written as ``null``.
+    """
     folder, run = one_off_run(spark, "topic")
     topic = Folder(f"{folder}/topic")
     finish(edit_streams.start_arrival_sums(table_source(spark, data_dir, "page_edits"), topic, run))
@@ -54,7 +58,11 @@ def edit_sums_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_sums_event_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-second sums by edit time that a stream has emitted after waiting one minute."""
+    """The five-second sums by edit time that a stream has emitted after waiting one minute.
+
+    One row per window and user, for the windows that end at least a minute before the newest edit.
+    Repeated receipts count each time.
+    """
     folder, run = one_off_run(spark, "edit-sums")
     sums = Folder(f"{folder}/sums")
     finish(edit_streams.start_edit_time_sums(read_stream(spark, data_dir, "page_edits"), sums, run))
@@ -73,13 +81,19 @@ def merged_feed_sums_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_sums_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-second sums of all stored edits, each counted once, in a table partitioned by day."""
+    """Five-second sums of all stored edits, each counted once, in a table partitioned by day.
+
+    One row per window of edit time and user. An edit without a time counts when it was received.
+    """
     stored = table_source(spark, data_dir, "page_edits")
     return backfill_edit_sums(stored, scratch_folder(spark, "backfill"))
 
 
 def edit_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The at-least-once edit stream as a table that holds each edit once."""
+    """The at-least-once edit stream as a table that holds each edit once.
+
+    The first receipt wins, however late the others come and whatever they hold.
+    """
     folder, run = one_off_run(spark, "distinct-edits")
     table = edit_streams.DistinctEdits(spark, f"{folder}/edits")
     finish(table.start(read_stream(spark, data_dir, "page_edits"), run))
@@ -87,7 +101,10 @@ def edit_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's running byte total: the topic's history plus the edit stream."""
+    """Each user's running byte total: the topic's history plus the edit stream.
+
+    One row per user in either source. A missing name counts as ``null``, as it does on the topic.
+    """
     folder, run = one_off_run(spark, "user-totals")
     totals = UserTotals(spark, f"{folder}/totals")
     totals.open_with(read_table(spark, data_dir, "topic_messages"))
@@ -96,28 +113,45 @@ def user_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_editors_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten users who changed the most bytes in every hour."""
+    """The ten users who changed the most bytes in every hour.
+
+    Bytes added and removed both count, each edit counts once, and edits without a name are left
+    out.
+    """
     return edits.top_editors(read_table(spark, data_dir, "page_edits"))
 
 
 def page_churn_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes added and removed per page and hour, to tell growing pages from contested ones."""
+    """Bytes added and removed per page and hour, to tell growing pages from contested ones.
+
+    Each edit counts once, in the hour in which it was made.
+    """
     return edits.page_churn(read_table(spark, data_dir, "page_edits"))
 
 
 def approx_active_editors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated active users and edited pages per ten minutes of the edit stream."""
+    """Estimated active users and edited pages per ten minutes of the edit stream.
+
+    Windows go by arrival, and each needs the same bounded memory however busy it is.
+    """
     active = active_editors(read_stream(spark, data_dir, "page_edits"))
     return final_state(active, ["window_start"], "active-editors")
 
 
 def revision_chain_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each edit's root revision, its distance from it and the bytes changed along the way."""
+    """Each edit's root revision, its distance from it and the bytes changed along the way.
+
+    An edit whose parent is missing, or does not have a lower id, is a root.
+    """
     return revision_chains(read_table(spark, data_dir, "page_edits"))
 
 
 def bot_edit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bot scores for later edits from a model saved on earlier ones; its quality is logged."""
+    """Bot scores for later edits from a model saved on earlier ones; its quality is logged.
+
+    The model sees only size, summary, minor flag and title, so it also finds bots that are not
+    flagged and can keep them out of the sums.
+    """
     received = read_table(spark, data_dir, "page_edits")
     result = bots.backtest(received, _TRAINING_ENDS, scratch_folder(spark, "bots"))
     log.info("area under the ROC curve on held-out edits: %s", result.area_under_roc)
@@ -125,7 +159,10 @@ def bot_edit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_window_sums_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed tumbling count and sum on a flat event stream, hourly by event type."""
+    """The keyed tumbling count and sum on a flat event stream, hourly by event type.
+
+    Events may come in any order. Those without a time are skipped, and none is too late.
+    """
     events = read_stream(spark, data_dir, "events")
     sums = keyed_window_sums(events, key="event_type", time="ts", value="value", seconds=HOUR)
     return final_state(sums, ["window_start", "event_type"], "event-sums")

@@ -12,7 +12,11 @@ from windrow.streaming.run import finish
 
 
 def log_flatten_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per log of the flat archive, with its place and its raw URI and time."""
+    """One row per log of the flat archive, with its place and its raw URI and time.
+
+    Good and bad logs alike are kept, unparsed, so that later questions need not unpack batches
+    again.
+    """
     folder, run = one_off_run(spark, "archive")
     batches = read_stream(spark, data_dir, "log_batches")
     with unsorted_writes(spark):
@@ -22,7 +26,11 @@ def log_flatten_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of every line of the raw edit feed, with the typed values of the good ones."""
+    """The outcome of every line of the raw edit feed, with the typed values of the good ones.
+
+    The outcome is the first that applies of ``malformed``, ``bad_user``, ``bad_diff``, ``bad_time``
+    and ``ok``. Rejected lines are quarantined with their payload.
+    """
     folder, run = one_off_run(spark, "feed")
     table = ingest.feed_table(spark, f"{folder}/edits")
     with unsorted_writes(spark):
@@ -31,7 +39,11 @@ def edit_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of the result topic, with its user and sum if it is a valid line."""
+    """Every message of the result topic, with its user and sum if it is a valid line.
+
+    Names are not escaped on the topic, so the sum is what follows the last comma. Invalid messages
+    are quarantined with their text.
+    """
     folder, run = one_off_run(spark, "topic")
     table = ingest.topic_table(spark, f"{folder}/sums")
     topic = read_stream(spark, data_dir, "topic_messages")
@@ -41,14 +53,22 @@ def topic_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_mapping_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of every index document, with the typed values of those that fit the mapping."""
+    """The outcome of every index document, with the typed values of those that fit the mapping.
+
+    The outcome is the first that applies of ``malformed``, ``missing_field``, ``bad_type`` and
+    ``ok``. Rejected documents are quarantined with their body.
+    """
     documents = read_table(spark, data_dir, "index_documents")
     table = ingest.load_documents(documents, f"{scratch_folder(spark, 'mapping')}/documents")
     return table.read().select("doc_id", "outcome", "path", "key", "count", "timestamp")
 
 
 def index_duplicate_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid index documents that remain after removing copies, and how many each had."""
+    """The valid index documents that remain after removing copies, and how many each had.
+
+    An index that assigns its own ids stores a replayed document again. The ids to delete are
+    written beside the survivors.
+    """
     folder = scratch_folder(spark, "cleanup")
     documents = read_table(spark, data_dir, "index_documents")
     kept = ingest.clean_duplicate_documents(documents, f"{folder}/kept", f"{folder}/to_delete")

@@ -13,23 +13,35 @@ _CANDIDATE_DELAYS = (0, 5, 30, 60, 120, 300, 900, 3600)
 
 
 def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch-minimum watermark batch by batch, to see what holds windows open."""
+    """The batch-minimum watermark batch by batch, to see what holds windows open.
+
+    One row per batch. A batch offers its minimum only if one of its hits is timed at or after it.
+    """
     return lateness.trace_watermark(read_table(spark, data_dir, "log_batches"), TARGET)
 
 
 def window_close_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batches that close windows, and how long after, or before, those windows ended."""
+    """The batches that close windows, and how long after, or before, those windows ended.
+
+    A long wait means a stale index, and a negative one a server whose clock is ahead.
+    """
     return lateness.watermark_jumps(read_table(spark, data_dir, "log_batches"), TARGET)
 
 
 def late_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hits that the live job drops because their window had closed, as a side table."""
+    """The hits that the live job drops because their window had closed, as a side table.
+
+    One row per late hit, with the watermark it met and how far that was past its window's end.
+    """
     late = lateness.late_hits(read_hits(spark, data_dir))
     return write_table(late, f"{scratch_folder(spark, 'late')}/hits")
 
 
 def stream_backfill_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute by minute, what the live job publishes against a full recount."""
+    """Minute by minute, what the live job publishes against a full recount.
+
+    ``short_documents`` counts the pairs of path and id that lost a hit, and so need repair.
+    """
     return lateness.reconcile_windows(read_hits(spark, data_dir))
 
 
@@ -39,10 +51,16 @@ def index_repair_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hits that each choice of watermark delay, from none to an hour, would lose."""
+    """The hits that each choice of watermark delay, from none to an hour, would lose.
+
+    One row per delay, for a watermark that trails the newest hit of earlier batches by that much.
+    """
     return lateness.loss_by_delay(read_hits(spark, data_dir), _CANDIDATE_DELAYS)
 
 
 def approx_ingest_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per shard, estimated quantiles of how long logs take to reach the log service."""
+    """Per shard, estimated quantiles of how long logs take to reach the log service.
+
+    Delays are in seconds, and each estimate is within a thousandth of the wanted rank.
+    """
     return ingest_delay_quantiles(read_table(spark, data_dir, "log_batches"))

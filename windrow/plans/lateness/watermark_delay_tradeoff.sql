@@ -1,6 +1,6 @@
 WITH {{hits}}, overdue AS (
     SELECT window_start, max(event_s) OVER (
-        ORDER BY batch_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ORDER BY batch_id RANGE UNBOUNDED PRECEDING EXCLUDE GROUP
     ) - window_end_s AS seconds
     FROM hits
 ), losses AS (

@@ -14,7 +14,10 @@ from windrow.sources.files import read_table
 
 
 def uri_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every log's decoded path, the first value of its id, and that value as an integer."""
+    """Every log's decoded path, the first value of its id, and that value as an integer.
+
+    One row per log, whatever its path. What is absent or cannot be decoded is null.
+    """
     logs = with_path(flatten_logs(read_table(spark, data_dir, "log_batches")))
     keyed = with_key(with_query(logs), TARGET.raw_value())
     renamed = keyed.withColumnsRenamed({"has_key": "has_id", "key_text": "id_value"})
@@ -22,7 +25,11 @@ def uri_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hit_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hits as typed rows with key, event time and batch minimum."""
+    """The hits as typed rows with key, event time and batch minimum.
+
+    One row per hit, ready for any windowed count. ``time_from_ingest`` marks the hits that had no
+    usable time of their own.
+    """
     return read_hits(spark, data_dir).select(
         *ARRIVAL_ORDER,
         "path",
@@ -34,43 +41,70 @@ def hit_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch's raw log count, the minimum that the watermark uses, and its true minimum."""
+    """Each batch's raw log count, the minimum that the watermark uses, and its true minimum.
+
+    Where the true minimum is lower, the batch holds logs out of order, which can come late.
+    """
     return summarize_batches(read_table(spark, data_dir, "log_batches"))
 
 
 def page_url_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decoded path and all parameters, in order, of each stored page's URL."""
+    """The decoded path and all parameters, in order, of each stored page's URL.
+
+    One row per page and parameter; a page without any keeps one row at position 0.
+    """
     parameters = profiles.list_parameters(read_table(spark, data_dir, "pages"), "url")
     return parameters.select("page_id", "param_pos", "path", "name", "value")
 
 
 def uri_parameter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parameters that each path receives and how often they are integers worth counting by."""
+    """The parameters that each path receives and how often they are integers worth counting by.
+
+    One row per path and parameter name, both with their case. Values are judged by the first one in
+    each URI, as that is the one a job would count.
+    """
     return profiles.profile_parameters(read_table(spark, data_dir, "log_batches"))
 
 
 def log_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The field names that occur in the logs, how often, and with what kind of values."""
+    """The field names that occur in the logs, how often, and with what kind of values.
+
+    One row per name, compared exactly, so a server that spells a field differently shows up.
+    """
     return profiles.profile_fields(read_table(spark, data_dir, "log_batches"))
 
 
 def bad_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logs that the job cannot use and why, as written to the quarantine."""
+    """The logs that the job cannot use and why, as written to the quarantine.
+
+    The ``reason`` is ``bad_uri``, ``bad_key`` or ``bad_time``. Logs for other paths or without an
+    id are of no interest, but not bad.
+    """
     bad = quality.bad_logs(read_table(spark, data_dir, "log_batches"), TARGET)
     stored = write_table(bad, f"{scratch_folder(spark, 'quarantine')}/logs")
     return stored.select(*ARRIVAL_ORDER, "shard", "reason", "uri", "request_time")
 
 
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every log accounted for, per hour and shard: counted, filtered out or rejected."""
+    """Every log accounted for, per hour and shard: counted, filtered out or rejected.
+
+    The six verdicts add up to ``logs``, which explains any gap between traffic and counts.
+    """
     return quality.verdict_funnel(read_table(spark, data_dir, "log_batches"), TARGET)
 
 
 def access_log_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each shard would stop if the count job ran with ``strict`` set."""
+    """Where each shard would stop if the count job ran with ``strict`` set.
+
+    One row per shard, with its fatal batches, the first of them and the logs before it. The report
+    itself never fails on bad data.
+    """
     return quality.strict_stops(read_table(spark, data_dir, "log_batches"), TARGET)
 
 
 def group_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per web server, whether times ascend within its log groups as the watermark assumes."""
+    """Per web server, whether times ascend within its log groups as the watermark assumes.
+
+    Logs without a readable, positive time are skipped when neighbours are compared.
+    """
     return quality.audit_group_order(read_table(spark, data_dir, "log_batches"))

@@ -1,4 +1,7 @@
-"""What the traffic looks like over time, per id, per path and per client."""
+"""What the traffic looks like over time, per id, per path and per client.
+
+Late hits and redelivered batches count, and so do all spellings of the counted path, together.
+"""
 
 import logging
 
@@ -17,7 +20,10 @@ log = logging.getLogger(__name__)
 
 
 def hit_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each id's hits, active minutes and peak minute per hour and per day."""
+    """Each id's hits, active minutes and peak minute per hour and per day.
+
+    One row per ``grain``, period and id. Of equally busy minutes, the earliest is the peak.
+    """
     return traffic.roll_up(read_hits(spark, data_dir))
 
 
@@ -27,23 +33,35 @@ def top_keys_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes in which an id has over five times its mean of the half hour before."""
+    """The minutes in which an id has over five times its mean of the half hour before.
+
+    A minute needs at least ten hits to count, and minutes without hits lower the mean.
+    """
     return traffic.spikes(read_hits(spark, data_dir))
 
 
 def traffic_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of two or more minutes without hits, which leave holes in the index."""
+    """The stretches of two or more minutes without hits, which leave holes in the index.
+
+    One row per stretch, with the hits of the minutes on either side of it.
+    """
     return traffic.silent_gaps(read_hits(spark, data_dir))
 
 
 def path_error_rates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests and server errors per minute for every path, kept current by a stream."""
+    """Requests and server errors per minute for every path, kept current by a stream.
+
+    Every log with a decodable path and an event time counts. A server error is a status of 5xx.
+    """
     rates = traffic.error_rates(read_stream(spark, data_dir, "log_batches"))
     return final_state(rates, ["window_start", "path"], "error-rates")
 
 
 def visitor_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each client's visits, which end after more than thirty minutes of silence."""
+    """Each client's visits, which end after more than thirty minutes of silence.
+
+    One row per visit to the counted path, open ones included, with its hits and different ids.
+    """
     folder, run = one_off_run(spark, "visits")
     tracker = VisitTracker(spark, f"{folder}/activity")
     finish(tracker.start(read_stream(spark, data_dir, "log_batches"), TARGET, run))
@@ -51,24 +69,37 @@ def visitor_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated different ids and clients per hour and day, from stored hourly sketches."""
+    """Estimated different ids and clients per hour and day, from stored hourly sketches.
+
+    Days are merged from the hours without reading the logs again. The standard error is 0.8%.
+    """
     hourly = sketches.hourly_sketches(read_hits(spark, data_dir))
     stored = write_table(hourly, f"{scratch_folder(spark, 'sketches')}/hourly")
     return sketches.distinct_estimates(stored)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids with half a percent of all hits or more, found without counting every id."""
+    """The ids with half a percent of all hits or more, found without counting every id.
+
+    Estimates are within a thousandth of all hits, and no id below 0.4% appears.
+    """
     return sketches.heavy_keys(read_hits(spark, data_dir))
 
 
 def key_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids ranked by how visitors move from one to the next rather than by their counts."""
+    """Ids ranked by how visitors move from one to the next rather than by their counts.
+
+    A move is two successive hits of one client with different ids, at most thirty minutes apart.
+    Scores come from twenty PageRank iterations and add up to 1.
+    """
     return navigation.rank_keys(navigation.key_moves(read_hits(spark, data_dir)))
 
 
 def minute_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual and forecast hits for the last quarter of the minutes; the errors are logged."""
+    """Actual and forecast hits for the last quarter of the minutes; the errors are logged.
+
+    Each forecast uses earlier minutes only, which makes it an expected level to monitor against.
+    """
     result = forecast.backtest(read_table(spark, data_dir, "log_batches"), TARGET)
     log.info(
         "forecast RMSE %s; repeating the previous minute %s", result.model_rmse, result.naive_rmse
@@ -77,6 +108,10 @@ def minute_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every client's behaviour, how unusual it is, and the signal that makes it so."""
+    """Every client's behaviour, how unusual it is, and the signal that makes it so.
+
+    Crawlers stand out by their volume and probes by their bad requests; ``hits`` is what each one
+    added to the counts.
+    """
     batches = read_table(spark, data_dir, "log_batches")
     return anomalies.score_clients(anomalies.client_profiles(batches, TARGET))

@@ -108,7 +108,10 @@ class KeyedTable:
 
     def _history(self) -> list[_Changes]:
         found = map(_FOLDER_NAME.fullmatch, storage.names_in(self._spark, self._path))
-        return [_Changes(int(match[1]), int(match[2]), match[3]) for match in found if match]
+        history = [_Changes(int(match[1]), int(match[2]), match[3]) for match in found if match]
+        if len({changes.last for changes in history}) < len(history):
+            raise RuntimeError(f"two writers have upserted into {self._path} at the same time")
+        return history
 
     def _load(self, folders: Sequence[_Changes]) -> DataFrame:
         paths = [f"{self._path}/{changes.name}" for changes in folders]

@@ -1,5 +1,6 @@
 """How a streaming job runs: its checkpoint, its pace, and whether it stops after the backlog."""
 
+import hashlib
 import logging
 import threading
 import time
@@ -65,6 +66,17 @@ class StreamRun:
     interval_seconds: float = 5
     drain: bool = False
 
+    def claim(self, spark: SparkSession, *arguments: str | int) -> None:
+        """Tie the checkpoint to a job's arguments, and refuse one that was made with others.
+
+        Spark would go on from it and mix the state of two different counts.
+        """
+        digest = hashlib.sha256(repr(arguments).encode()).hexdigest()
+        folder = f"{self.checkpoint}/arguments"
+        if storage.names_in(spark, folder) not in ([], [digest]):
+            raise ValueError(f"{self.checkpoint} belongs to a job with other arguments")
+        storage.make_folder(spark, f"{folder}/{digest}")
+
     def start(
         self,
         rows: DataFrame,
