@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
-PIECE_BYTES = 2**20
+PIECE_BYTES = 2**18
 SHARED_BYTE_LIMIT = 256 * 2**20
 ROWS_AT_ONCE = 256
 
@@ -117,6 +117,7 @@ def measure_texts(
     prepare: Callable[[], Callable[[Texts], Columns]],
     schema: str,
     keep: Sequence[str] = ("doc_id",),
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """The ``keep`` columns of each row, then the columns of ``schema`` as measured on its text.
 
@@ -130,7 +131,7 @@ def measure_texts(
 
     def measure_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = prepare()
-        for rows, texts in pieces(batches):
+        for rows, texts in pieces(batches, piece_bytes):
             columns = map(pa.array, measure(texts), kinds)
             yield pa.record_batch([*rows.select(kept).columns, *columns], names)
 

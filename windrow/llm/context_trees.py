@@ -10,9 +10,10 @@ from typing import Self
 
 import numpy as np
 
-from windrow.llm.batches import PIECE_BYTES, Texts, eight_bytes, run_offsets, sums_between
+from windrow.llm.batches import Texts, eight_bytes, run_offsets, sums_between
 
 MAX_ORDER = 6
+STRETCH_BYTES = 3 * 2**20
 
 
 def gram_mask(order: int) -> int:
@@ -27,8 +28,8 @@ def grams_of(texts: Texts, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]
     """
     blank = int.from_bytes(b" " * (order + 1))
     windows = eight_bytes(np.concatenate([np.zeros(7, np.uint8), texts.data]))
-    for start in range(0, len(texts.data), 2 * PIECE_BYTES):
-        end = min(start + 2 * PIECE_BYTES, len(texts.data))
+    for start in range(0, len(texts.data), STRETCH_BYTES):
+        end = min(start + STRETCH_BYTES, len(texts.data))
         grams = windows[start:end].view(">i8").astype(np.int64)
         grams &= gram_mask(order)
         # The nearest start of a text comes last, and so decides how much of a context is real.

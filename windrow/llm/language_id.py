@@ -22,6 +22,7 @@ MAX_LANGUAGES = 4096
 
 _PREDICTION = "lang_pred STRING, score DOUBLE, code_bits DOUBLE, has_letter BOOLEAN"
 _COUNTED_AT_ONCE = 8 * 2**20
+_CODED_AT_ONCE = 2 * 2**20
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,7 @@ def identify_languages(
     or has no letter, which ``has_letter`` tells. Every row is judged, repeated or without an id.
     """
     shared = Shared(docs.sparkSession, model)
-    return measure_texts(docs, lambda: shared.load().predict, _PREDICTION, keep)
+    return measure_texts(docs, lambda: shared.load().predict, _PREDICTION, keep, _CODED_AT_ONCE)
 
 
 def _count_longest_grams(docs: DataFrame, order: int) -> DataFrame:

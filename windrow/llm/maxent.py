@@ -22,7 +22,7 @@ _END = 0
 _SPELLING_BYTES = 6
 _OWN_CLASSES = 48
 _MINIBATCH = 1024
-_SCORED_AT_ONCE = 2048
+_CUMULATION = np.tri(BRANCHES, dtype=np.float32)
 
 # A row learns as if it had been used this often already, which keeps rare features small.
 _PRIOR_USES = 64
@@ -95,45 +95,46 @@ class ClassModel:
     def log10_probabilities(self, tokens: Tokens, classes: np.ndarray) -> np.ndarray:
         """How likely each of the ``classes`` is in the context of the token at the same place."""
         found = []
-        for rows, choices, targets in self._batches(tokens, classes, _SCORED_AT_ONCE):
-            odds, totals = self._odds(rows, choices)
-            found.append(np.log10(odds.take(targets) / totals).reshape(2, -1).sum(axis=0))
+        for rows, choices, observed in self._batches(tokens, classes):
+            odds = self._odds(rows, choices)
+            shares = odds.take(np.arange(0, odds.size, BRANCHES) + observed) / (odds @ _CUMULATION[-1])
+            found.append(np.log10(shares).reshape(2, -1).sum(axis=0))
         return np.concatenate(found)
 
     def learn(self, tokens: Tokens, rate: float) -> None:
-        """Climb the gradient of the log likelihood, one minibatch of tokens after the other."""
-        # Seen as complex numbers the weights are updated in pairs, in half the scattered writes.
-        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
-        for rows, choices, targets in self._batches(tokens, self.classes(tokens), _MINIBATCH):
-            gradient, totals = self._odds(rows, choices)
-            gradient /= -totals[:, None]
-            gradient.ravel()[targets] += 1
-            for own in rows:
-                np.add.at(self.uses, own, 1.0)
-                steps = (rate / np.sqrt(self.uses[own] + _PRIOR_USES)).astype(np.float32)
-                places = own[:, None] * len(columns) + columns
-                updates = (gradient * steps[:, None]).view(np.complex64)
-                np.add.at(pairs, places.ravel(), updates.ravel())
+        """Climb the gradient of the log likelihood, one minibatch of tokens after the other.
+
+        The gradient is the observed outcome less the expected one. An outcome drawn from the model
+        stands in for that without bias, so a step changes two weights of a row instead of all.
+        """
+        weights, random = self.weights.ravel(), np.random.default_rng(abs(int(tokens.hashes.sum())))
+        for rows, choices, observed in self._batches(tokens, self.classes(tokens)):
+            cumulated = _CUMULATION @ self._odds(rows, choices).T
+            drawn = (cumulated < cumulated[-1] * random.random(len(choices), np.float32)).sum(axis=0)
+            np.add.at(self.uses, rows.ravel(), 1.0)
+            steps = rate / np.sqrt(self.uses.take(rows.ravel()).astype(np.float32) + _PRIOR_USES)
+            np.add.at(weights, (rows * BRANCHES + observed).ravel(), steps)
+            np.subtract.at(weights, (rows * BRANCHES + drawn).ravel(), steps)
 
     def _batches(
-        self, tokens: Tokens, classes: np.ndarray, size: int
+        self, tokens: Tokens, classes: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Sparse batches with two entries per token, its choice of group and its choice of class.
 
-        Each has the active weight rows, which choice is made, and the flat place of its outcome.
+        Each has the active weight rows, which choice is made, and its observed outcome.
         """
         section = len(self.weights) // TEMPLATES
         slots = np.array([(feature >> 33).astype(np.int32) for feature in tokens.features()])
         sections = np.arange(TEMPLATES)[:, None] * section
-        for start in range(0, len(classes), size):
-            groups, members = np.divmod(classes[start : start + size], BRANCHES)
+        for start in range(0, len(classes), _MINIBATCH):
+            some = slice(start, start + _MINIBATCH)
+            groups, members = np.divmod(classes[some], BRANCHES)
             choices = np.concatenate([np.zeros_like(groups), groups + 1])
-            rows = (np.tile(slots[:, start : start + size], 2) + choices & section - 1) + sections
-            yield rows, choices, np.arange(len(choices)) * BRANCHES + np.append(groups, members)
+            rows = ((np.tile(slots[:, some], 2) + choices) & (section - 1)) + sections
+            yield rows, choices, np.append(groups, members)
 
-    def _odds(self, rows: np.ndarray, choices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _odds(self, rows: np.ndarray, choices: np.ndarray) -> np.ndarray:
         logits = self.biases.take(choices, axis=0)
         for own in rows:
             logits += self.weights.take(own, axis=0)
-        odds = np.exp(logits.clip(-60, 60, out=logits), out=logits)
-        return odds, np.einsum("ij->i", odds)
+        return np.exp(logits.clip(-40, 40, out=logits), out=logits)
