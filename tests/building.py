@@ -1,5 +1,6 @@
 """Building input rows and files for tests."""
 
+import json
 import os
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -127,3 +128,9 @@ def cut(rows: Sequence[dict], pieces: int) -> list[Sequence[dict]]:
     """Cut rows into consecutive pieces of about equal length."""
     ends = [len(rows) * piece // pieces for piece in range(pieces + 1)]
     return [rows[start:end] for start, end in zip(ends, ends[1:], strict=False)]
+
+
+def feed_line(line_id: int, received: float, user: object = "u", diff: object = 1, **more) -> dict:
+    """A line of the raw edit feed with these JSON members."""
+    payload = json.dumps({"user": user, "byteDiff": diff, **more})
+    return {"line_id": line_id, "received_at": at(received), "payload": payload}

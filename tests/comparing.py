@@ -7,18 +7,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from windrow import schemas
 from windrow.plans.statements import expand
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in schemas.BY_TABLE:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(expand(sql)).to_arrow_table()
 
 

@@ -13,6 +13,7 @@ from tests.comparing import rows_of
 from windrow import scratch, storage
 from windrow.operators.consumers import shard_activity
 from windrow.sinks.keyed import KeyedTable
+from windrow.sinks.tables import replace_days
 from windrow.streaming.carried import CarriedTable
 from windrow.streaming.run import Cycle, StreamRun, finish
 
@@ -98,6 +99,16 @@ def test_a_clash_of_two_writers_is_reported_rather_than_half_read(spark, tmp_pat
         table.read()
 
 
+def test_a_folder_of_another_layout_is_refused(spark, tmp_path):
+    days = change(spark, "a", 1).withColumn("window_start", F.lit("2019-05-18"))
+    replace_days(days, f"{tmp_path}/days")
+    totals_table(spark, tmp_path / "keyed").upsert(change(spark, "a", 1), "first")
+    with pytest.raises(ValueError, match="other than an upserted table"):
+        totals_table(spark, tmp_path / "days").upsert(change(spark, "a", 1), "first")
+    with pytest.raises(ValueError, match="other than a table of days"):
+        replace_days(days, f"{tmp_path}/keyed")
+
+
 def test_a_label_cannot_leave_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         totals_table(spark, tmp_path).upsert(change(spark, "a", 1), "../elsewhere")

@@ -41,6 +41,16 @@ def computed_once(frame: DataFrame, *columns: str) -> DataFrame:
     return frame.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
+def spanned_by(frame: DataFrame, ids: str) -> Column:
+    """A filter for the range from the least to the greatest value of an integer column.
+
+    Spark skips no Parquet data for a filter on a timestamp without zone. Where ids rise with time,
+    this filter does, at the price of one scan of the id and time columns alone.
+    """
+    least, greatest = frame.agg(F.min(ids), F.max(ids)).first()
+    return F.col(ids).between(least, greatest)
+
+
 def window_by(*keys: Column | str) -> WindowSpec:
     """Like ``Window.partitionBy``, but with the keys' hash in front.
 

@@ -1,10 +1,10 @@
 """Conversions between UTC timestamps and epoch seconds, whatever the session's time zone.
 
 Operators carry times as whole epoch seconds, in columns whose names end in ``_s``, and turn them
-into timestamps only for output. All functions here take a column or its name.
+into timestamps only for output. Where a function takes a column, its name will do.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +40,12 @@ def epoch_seconds(timestamp: Column | str) -> Column:
     return since_year_one.cast("bigint") - _YEAR_ONE_TO_EPOCH
 
 
+def epoch_micros(timestamp: Column | str) -> Column:
+    """A timestamp without zone in epoch microseconds."""
+    since_epoch = _column(timestamp) - timestamp_literal(_EPOCH)
+    return (since_epoch.cast("decimal(18, 6)") * 10**6).cast("bigint")
+
+
 def from_seconds(seconds: Column | str) -> Column:
     """The timestamp at the given epoch seconds."""
     return F.timestamp_add("SECOND", seconds, timestamp_literal(_EPOCH))
@@ -62,3 +68,8 @@ def parse_seconds(text: Column | str) -> Column:
     """Epoch seconds written as text, zero and negative ones included; null if unreadable."""
     text = _column(text)
     return F.when(text.rlike(_EPOCH_SECONDS), text.try_cast("bigint"))
+
+
+def day_of(seconds: int) -> date:
+    """The UTC date at the given epoch seconds."""
+    return (_EPOCH + timedelta(seconds=seconds)).date()

@@ -1,4 +1,4 @@
-"""Running minima and maxima over a total order, without sorting everything in one task.
+"""Running minima, maxima and sums over a total order, without sorting everything in one task.
 
 The order is cut into blocks. Each block is scanned on its own, starting from one value that sums
 up the blocks before it; only those values, one per block, are scanned together.
@@ -31,13 +31,13 @@ def with_range_block(rows: DataFrame, column: str, blocks: int | None = None) ->
 def with_running(
     rows: DataFrame,
     name: str,
-    extreme: Callable[[str], Column],
+    combine: Callable[[str], Column],
     value: Column,
     *,
     order: Sequence[Column | str],
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``name``: the ``extreme`` (``F.min`` or ``F.max``) of ``value`` over all earlier rows.
+    """Add ``name``: the ``combine`` (``F.min``, ``F.max`` or ``F.sum``) of ``value`` before a row.
 
     ``order`` must have neither ties nor nulls. ``rows`` needs a column ``block`` that never falls
     along that order, which is dropped. With ``by``, each group of those columns is scanned
@@ -47,16 +47,22 @@ def with_running(
     valued = rows.withColumn("_value", value)
 
     earlier_blocks = Window.partitionBy(*by).orderBy("block").rowsBetween(*earlier)
-    totals = valued.groupBy(*by, "block").agg(extreme("_value").alias("_value"))
+    totals = valued.groupBy(*by, "block").agg(combine("_value").alias("_value"))
     seeds = totals.withColumns(
-        {"_value": extreme("_value").over(earlier_blocks), "_seed": F.lit(True)}
+        {"_value": combine("_value").over(earlier_blocks), "_seed": F.lit(True)}
     )
 
     # A seed is null in the columns of the order, which puts it first in its block.
     in_block = Window.partitionBy(*by, "block").orderBy(*order).rowsBetween(*earlier)
     return (
         valued.unionByName(seeds, allowMissingColumns=True)
-        .withColumn(name, extreme("_value").over(in_block))
+        .withColumn(name, combine("_value").over(in_block))
         .where(F.isnull("_seed"))
         .drop("block", "_value", "_seed")
     )
+
+
+def with_number(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Number stored rows from 0 in an ``order`` without ties, whose first column is numeric."""
+    numbered = with_running(with_range_block(rows, order[0]), name, F.sum, F.lit(1), order=order)
+    return numbered.withColumn(name, F.zeroifnull(name))

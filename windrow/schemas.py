@@ -40,6 +40,12 @@ BY_TABLE = {
     "pages": PAGES,
 }
 
+# The columns without which a record is not one of its table.
+REQUIRED = {
+    LOG_BATCHES: ("batch_id", "shard", "cursor_pos", "ingest_time"),
+    PAGE_EDITS: ("received_at",),
+}
+
 
 class SchemaMismatchError(ValueError):
     """An input lacks a declared column or holds it with another type."""

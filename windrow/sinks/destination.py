@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from windrow.functions.messages import DOCUMENT_MEMBERS
-from windrow.storage import publish_once
+from windrow.storage import exists, publish_once
 
 
 @dataclass(frozen=True)
@@ -23,13 +24,21 @@ class Folder:
         """A writer that appends a stream to the folder."""
         return rows.select(*self.columns).writeStream.format(self.format).option("path", self.path)
 
-    def publish(self, rows: DataFrame, label: str) -> None:
-        """Add one cycle's rows as the partition ``cycle=label``; repeating a label adds nothing."""
-        publish_once(rows.select(*self.columns), self.partition(label), self.format)
+    def publish(self, rows: DataFrame, day: date, label: str) -> None:
+        """Add one cycle's rows under ``day=`` and ``cycle=``; repeating that adds nothing.
 
-    def partition(self, label: str) -> str:
-        """The folder that holds what was published under a label."""
-        return f"{self.path}/cycle={label}"
+        The day must follow from the cycle's input, so that a repeated cycle names the same one.
+        """
+        publish_once(rows.select(*self.columns), self.partition(day, label), self.format)
+
+    def partition(self, day: date, label: str) -> str:
+        """The folder that holds what one cycle published."""
+        return f"{self.path}/day={day.isoformat()}/cycle={label}"
+
+    def published(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The rows of all cycles so far, with their ``day`` and ``cycle``."""
+        reader = spark.read.schema(f"{schema}, day DATE, cycle STRING").format(self.format)
+        return reader.load([self.path] if exists(spark, self.path) else [])
 
 
 @dataclass(frozen=True)
@@ -47,7 +56,7 @@ class Connector:
         """A writer that appends a stream to the connector."""
         return self._sent(rows).writeStream.format(self.format).options(**self.options)
 
-    def publish(self, rows: DataFrame, label: str) -> None:
+    def publish(self, rows: DataFrame, day: date, label: str) -> None:
         """Add one cycle's rows."""
         self._sent(rows).write.format(self.format).options(**self.options).mode("append").save()
 

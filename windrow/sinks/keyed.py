@@ -68,6 +68,10 @@ class KeyedTable:
         rows = self._load(current)
         return (self._merged(rows) if len(current) > 1 else rows).drop("_version")
 
+    def claim(self, *arguments: str | int) -> None:
+        """Tie the table to a job's arguments, and refuse it if it was written with others."""
+        storage.claim(self._spark, self._path, *arguments)
+
     def is_new(self) -> bool:
         """Tell whether nothing has been applied yet."""
         return not self._history()
@@ -107,8 +111,10 @@ class KeyedTable:
         return span
 
     def _history(self) -> list[_Changes]:
-        found = map(_FOLDER_NAME.fullmatch, storage.names_in(self._spark, self._path))
-        history = [_Changes(int(match[1]), int(match[2]), match[3]) for match in found if match]
+        found = list(map(_FOLDER_NAME.fullmatch, storage.names_in(self._spark, self._path)))
+        if not all(found):
+            raise ValueError(f"{self._path} holds something other than an upserted table")
+        history = [_Changes(int(match[1]), int(match[2]), match[3]) for match in found]
         if len({changes.last for changes in history}) < len(history):
             raise RuntimeError(f"two writers have upserted into {self._path} at the same time")
         return history

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from windrow import storage
 from windrow.operators.decoding import is_ok
 from windrow.settings import unsorted_writes
 
@@ -30,6 +31,8 @@ class RoutedTable:
 
     def stream_writer(self, decoded: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to both, exactly once."""
+        # By this folder a reader knows the layout, even if it starts before the first row is in.
+        storage.make_folder(self.spark, f"{self.path}/route=accepted")
         writer = self._routed(decoded).writeStream.partitionBy("route", *self.partition_by)
         return writer.format("parquet").option("path", self.path)
 

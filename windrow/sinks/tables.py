@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windrow import storage
+
 
 def _read_back(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
@@ -15,8 +17,15 @@ def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def replace_days(windows: DataFrame, path: str) -> DataFrame:
-    """Write to a table partitioned by ``window_date``, replacing only the days that have rows."""
+    """Write to a table partitioned by ``window_date``, replacing only the days that have rows.
+
+    Rebalancing gives a small day one file, and still spreads a large day over many tasks.
+    """
+    names = storage.names_in(windows.sparkSession, path)
+    if not all(name.startswith("window_date=") for name in names):
+        raise ValueError(f"{path} holds something other than a table of days")
     dated = windows.withColumn("window_date", F.col("window_start").cast("date"))
+    dated = dated.hint("rebalance", "window_date")
     writer = dated.write.partitionBy("window_date").option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)
     return _read_back(windows, path)

@@ -1,10 +1,17 @@
 """Folders on any Hadoop-compatible file system: listing them, and publishing them atomically."""
 
+import hashlib
+import json
 import posixpath
 import uuid
+from collections.abc import Callable, Sequence
+from contextlib import closing
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_NOTE_FILE = "note.json"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -44,6 +51,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> list[int]:
+    """The sizes in bytes of the files that match a pattern, but for hidden ones."""
+    file_system, location = _locate(spark, pattern)
+    files = (status for status in file_system.globStatus(location) or () if status.isFile())
+    return [file.getLen() for file in files if not file.getPath().getName().startswith(("_", "."))]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, folder)
@@ -58,6 +72,17 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def claim(spark: SparkSession, folder: str, *arguments: str | int | None) -> None:
+    """Tie a checkpoint or table to a job's arguments, and refuse one that was made with others.
+
+    The job would otherwise go on from it, and mix two different counts.
+    """
+    digest = hashlib.sha256(repr(arguments).encode()).hexdigest()
+    if names_in(spark, f"{folder}/_arguments") not in ([], [digest]):
+        raise ValueError(f"{folder} belongs to a job with other arguments")
+    make_folder(spark, f"{folder}/_arguments/{digest}")
+
+
 class OwnFolder:
     """A new folder with a random name. Such folders are the only ones the library ever removes."""
 
@@ -88,18 +113,42 @@ class OwnFolder:
         file_system.deleteOnExit(location)
 
 
-def publish_once(rows: DataFrame, path: str, format: str = "parquet") -> OwnFolder | None:
+def publish_once(
+    rows: DataFrame, path: str, format: str = "parquet", partition_by: Sequence[str] = ()
+) -> OwnFolder | None:
     """Write ``rows`` as the folder ``path``; return None and write nothing if it exists already.
 
     Readers see all of the folder or none of it, as it is written under a hidden name first. Like
     Spark's own streaming checkpoints, this relies on a file system that renames atomically.
     """
-    spark = rows.sparkSession
+    writer = rows.write.format(format).partitionBy(*partition_by).mode("append")
+    return _publish(rows.sparkSession, path, writer.save)
+
+
+def publish_note(spark: SparkSession, path: str, note: Any) -> OwnFolder | None:
+    """Like :func:`publish_once` for a small value, which is stored as JSON without a Spark job."""
+
+    def write(folder: str) -> None:
+        file_system, location = _locate(spark, f"{folder}/{_NOTE_FILE}")
+        with closing(file_system.create(location)) as file:
+            file.write(json.dumps(note).encode())
+
+    return _publish(spark, path, write)
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The value that :func:`publish_note` stored."""
+    file_system, location = _locate(spark, f"{path}/{_NOTE_FILE}")
+    with closing(file_system.open(location)) as file:
+        return json.loads(file.readAllBytes())
+
+
+def _publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> OwnFolder | None:
     if exists(spark, path):
         return None
     folder = OwnFolder(spark, posixpath.dirname(path), "_pending")
     try:
-        rows.write.format(format).mode("append").save(folder.path)
+        write(folder.path)
         folder.move_to(path)
     except Exception:
         folder.remove()

@@ -1,31 +1,91 @@
-"""State that a cycle hands to the next one as a table."""
+"""State that a cycle hands to the next one, in a folder inside the job's checkpoint.
+
+It serves logic that spans all keys, such as a watermark that moves within a cycle, which Spark's
+keyed state cannot express. A cycle that is run again finds the same state before it.
+"""
+
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow.storage import OwnFolder, publish_once
+from windrow import storage
 from windrow.streaming.run import Cycle
 
 
-class CarriedTable:
-    """One snapshot per cycle in ``folder``, which belongs inside the job's checkpoint.
+class _Carried:
+    def __init__(self, folder: str):
+        self._folder = folder
+        self._written: dict[int, storage.OwnFolder] = {}
+
+    def _last_number(self, spark: SparkSession) -> int:
+        names = storage.names_in(spark, self._folder)
+        return max((int(name.partition("-")[0]) for name in names), default=-1)
+
+    def _remember(self, written: storage.OwnFolder | None, cycle: Cycle) -> None:
+        if written:
+            self._written[cycle.number] = written
 
-    It serves logic that spans all keys, such as a watermark that moves within a cycle, which
-    Spark's keyed state cannot express. A cycle that is run again finds the same snapshot before it.
-    """
+    def _free_before(self, number: int) -> None:
+        """Remove what this run wrote for earlier cycles, which no retry can need any more."""
+        for outdated in [own for own in self._written if own < number]:
+            self._written.pop(outdated).remove()
+
+
+class CarriedTable(_Carried):
+    """Rows, which each cycle either replaces or adds to."""
 
     def __init__(self, folder: str, schema: str):
-        self._folder, self._schema = folder, schema
-        self._written: dict[int, OwnFolder] = {}
+        super().__init__(folder)
+        self._schema = schema
 
     def before(self, spark: SparkSession, cycle: Cycle) -> DataFrame | None:
-        """What the previous cycle left; None in the first one."""
-        if cycle.number == 0:
-            return None
-        return spark.read.schema(self._schema).parquet(f"{self._folder}/{cycle.number - 1}")
+        """What the previous cycles left; None in the first one."""
+        return self._left_by(spark, cycle.number - 1) if cycle.number else None
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """What the last cycle left, even if it did not end; no rows before the first."""
+        return self._left_by(spark, self._last_number(spark))
 
     def save(self, rows: DataFrame, cycle: Cycle) -> None:
-        """Leave ``rows`` for the next cycle, and free this run's snapshot that no retry needs."""
-        if snapshot := publish_once(rows, f"{self._folder}/{cycle.number}"):
-            self._written[cycle.number] = snapshot
-        if outdated := self._written.pop(cycle.number - 2, None):
-            outdated.remove()
+        """Leave exactly ``rows`` for the next cycle."""
+        self._remember(storage.publish_once(rows, f"{self._folder}/{cycle.number}"), cycle)
+        if not storage.exists(rows.sparkSession, self._additions(cycle.number - 1)):
+            self._free_before(cycle.number - 1)
+
+    def add(self, rows: DataFrame, cycle: Cycle) -> None:
+        """Leave ``rows`` together with all that this cycle found, without rewriting that."""
+        self._remember(storage.publish_once(rows, self._additions(cycle.number)), cycle)
+
+    def _left_by(self, spark: SparkSession, number: int) -> DataFrame:
+        paths = []
+        while storage.exists(spark, self._additions(number)):
+            paths.append(self._additions(number))
+            number -= 1
+        if number >= 0:
+            paths.append(f"{self._folder}/{number}")
+        return spark.read.schema(self._schema).parquet(*paths)
+
+    def _additions(self, number: int) -> str:
+        return f"{self._folder}/{number}-added"
+
+
+class CarriedNote(_Carried):
+    """A few values, at most some for each shard, which take no Spark job to read or write."""
+
+    def before(self, spark: SparkSession, cycle: Cycle) -> dict[str, Any]:
+        """What the previous cycle noted; nothing in the first one."""
+        return self._read(spark, cycle.number - 1)
+
+    def latest(self, spark: SparkSession) -> dict[str, Any]:
+        """The last note, even if its cycle did not end."""
+        return self._read(spark, self._last_number(spark))
+
+    def save(self, spark: SparkSession, note: dict[str, Any], cycle: Cycle) -> dict[str, Any]:
+        """Store a cycle's note, unless an earlier attempt at it did; return the one that holds."""
+        written = storage.publish_note(spark, f"{self._folder}/{cycle.number}", note)
+        self._remember(written, cycle)
+        self._free_before(cycle.number - 1)
+        return note if written else self._read(spark, cycle.number)
+
+    def _read(self, spark: SparkSession, number: int) -> dict[str, Any]:
+        return storage.read_note(spark, f"{self._folder}/{number}") if number >= 0 else {}

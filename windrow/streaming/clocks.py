@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windrow import storage
-from windrow.functions.times import DAY, window_of
+from windrow.functions.times import DAY
 from windrow.operators.windows import closing_tumbling, with_watermark
 from windrow.sources.files import FileSource
 from windrow.streaming.run import stop_when
 
-# Lets whichever watermark of a query is furthest ahead close its windows.
+# Which of a query's watermarks closes its windows: the one furthest ahead, or furthest behind.
 FASTEST_WATERMARK = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
+SLOWEST_WATERMARK = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
 
 # A delay under which a watermark closes nothing: ten thousand years.
 NEVER_SECONDS = 10_000 * 365 * DAY
@@ -61,18 +62,17 @@ def stop_after_last_window(query: StreamingQuery, seconds: int) -> None:
     stop_when(query, published)
 
 
-class EndOfInput:
-    """Ticks that are written on purpose, to declare that the windows so far are complete."""
+class Signals:
+    """A stream of rows that are sent on purpose, to start a cycle when no data comes."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
         storage.make_folder(spark, folder)
-        self._folder = folder
-        self.ticks = FileSource(spark, f"{folder}/tick-*", "event_s BIGINT").stream()
+        self._spark, self._folder = spark, folder
+        self.stream = FileSource(spark, f"{folder}/signal-*", schema, "json").stream()
 
-    def declare(self, rows: DataFrame, seconds: int) -> None:
-        """Add a tick at the end of the last window of the table ``rows``."""
-        tick = rows.agg((window_of(F.max("event_s"), seconds) + seconds).alias("event_s"))
-        storage.publish_once(tick, f"{self._folder}/tick-{uuid.uuid4().hex}")
+    def send(self, **values: object) -> None:
+        """Add one row."""
+        storage.publish_note(self._spark, f"{self._folder}/signal-{uuid.uuid4().hex}", values)
 
 
 def ticked_tumbling(
@@ -81,14 +81,13 @@ def ticked_tumbling(
     seconds: int,
     keys: Sequence[str],
     measures: Mapping[str, Column],
-    delay_seconds: int = 0,
 ) -> DataFrame:
-    """Windows that close on a tick, or once ``rows`` are ``delay_seconds`` past their end.
+    """Windows that close once a tick or one of the ``rows`` reaches their end.
 
     Ticks are null in every other column, so ``measures`` must ignore nulls. Start the query with
     ``FASTEST_WATERMARK``.
     """
-    counted = with_watermark(rows.withColumn("is_data", F.lit(True)), delay_seconds)
+    counted = with_watermark(rows.withColumn("is_data", F.lit(True)), 0)
     both = counted.unionByName(with_watermark(ticks, 0), allowMissingColumns=True)
     windows = closing_tumbling(both, seconds, keys, {**measures, "data_rows": F.count("is_data")})
     return windows.where(F.col("data_rows") > 0).drop("data_rows")

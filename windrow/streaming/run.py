@@ -1,9 +1,7 @@
 """How a streaming job runs: its checkpoint, its pace, and whether it stops after the backlog."""
 
-import hashlib
 import logging
 import threading
-import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -36,7 +34,7 @@ _LOCAL_DISK_SETTINGS = {
 # Often enough not to miss a cycle, of which Spark remembers the last hundred.
 _REPORT_SECONDS = 20
 
-_POLL_SECONDS = 0.05
+POLL_SECONDS = 0.05
 _starting = threading.Lock()
 
 
@@ -66,17 +64,6 @@ class StreamRun:
     interval_seconds: float = 5
     drain: bool = False
 
-    def claim(self, spark: SparkSession, *arguments: str | int) -> None:
-        """Tie the checkpoint to a job's arguments, and refuse one that was made with others.
-
-        Spark would go on from it and mix the state of two different counts.
-        """
-        digest = hashlib.sha256(repr(arguments).encode()).hexdigest()
-        folder = f"{self.checkpoint}/arguments"
-        if storage.names_in(spark, folder) not in ([], [digest]):
-            raise ValueError(f"{self.checkpoint} belongs to a job with other arguments")
-        storage.make_folder(spark, f"{folder}/{digest}")
-
     def start(
         self,
         rows: DataFrame,
@@ -186,14 +173,7 @@ def finish(query: StreamingQuery) -> RunReport:
 def stop_when(query: StreamingQuery, reached: Callable[[], bool]) -> None:
     """Stop a query as soon as ``reached()`` holds, or return when it ends by itself."""
     try:
-        while not reached() and not query.awaitTermination(_POLL_SECONDS):
+        while not reached() and not query.awaitTermination(POLL_SECONDS):
             continue
     finally:
         query.stop()
-
-
-def hold_until_stopped(spark: SparkSession, cycle: Cycle) -> None:
-    """Keep a cycle from ending until its query is told to stop, so that no further one begins."""
-    query = spark.streams.get(cycle.stream_id)
-    while query is not None and query.isActive:
-        time.sleep(_POLL_SECONDS)
