@@ -1,21 +1,21 @@
 """Streamed edit sums, deduplication and totals over several cycles and restarts."""
 
 import time
-from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_rows
-from tests.building import at, cut, edit
+from tests.building import at, cut, edit, feed_line
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.failing import dying
 from windrow.jobs import edit_streams
 from windrow.jobs.totals import UserTotals
+from windrow.operators.edits import feed_edits
 from windrow.operators.windows import keyed_window_sums
 from windrow.plans.edits.queries import edit_sums_wall_clock
 from windrow.plans.statements import statements
-from windrow.sinks.destination import Folder, topic_connector
+from windrow.sinks.destination import Folder
 from windrow.sinks.keyed import KeyedTable
 from windrow.sources.files import read_table
 from windrow.streaming.run import StreamRun, finish
@@ -28,31 +28,6 @@ def shuffled_edits(landing):
     return landing("page_edits").add(edits[2::3], edits[1::3], edits[0::3])
 
 
-def test_a_drain_publishes_each_line_once_in_any_file_order(
-    spark, tmp_path, drain, odd_dir, shuffled_edits
-):
-    topic = Folder(f"{tmp_path}/topic")
-    for _ in range(2):
-        finish(edit_streams.start_arrival_sums(shuffled_edits, topic, drain))
-    lines = spark.read.parquet(topic.path).withColumnRenamed("value", "line")
-    assert_same(lines, run_sql(odd_dir, statements()["edit_sums_topic_job"]))
-
-
-def test_a_live_run_publishes_as_windows_end_and_a_drain_finishes_it(
-    spark, tmp_path, landing, drain
-):
-    files, topic = landing("page_edits"), topic_connector("text", {"path": f"{tmp_path}/topic"})
-    source = files.add([edit(1, 100, "a", 5), edit(2, 104, "a", -25), edit(3, 105, None, 7)])
-    live = replace(drain, drain=False, interval_seconds=0)
-    query = edit_streams.start_arrival_sums(source, topic, live)
-    query.processAllAvailable()
-    query.stop()
-    assert rows_of(spark.read.text(f"{tmp_path}/topic")) == [("(a,-20)",)]
-
-    finish(edit_streams.start_arrival_sums(files.add([edit(4, 106, None, 1)]), topic, drain))
-    assert rows_of(spark.read.text(f"{tmp_path}/topic")) == [("(a,-20)",), ("(null,8)",)]
-
-
 def test_wall_clock_windows_hold_every_edit_and_have_really_ended(spark, odd_dir):
     started = time.time()
     lines = edit_sums_wall_clock(spark, odd_dir)
@@ -74,11 +49,42 @@ def test_edit_time_sums_wait_a_minute_over_a_restart(spark, tmp_path, landing, d
     on_time = [edit(1, 101, diff=1), edit(2, 106, diff=2), edit(3, 165)]
     late = [edit(4, 166, diff=4, edit_time=at(104)), edit(5, 167, diff=8, edit_time=at(105))]
     for rows in (on_time, [*late, edit(6, 170)]):
-        finish(edit_streams.start_edit_time_sums(files.add(rows).stream(), sums, drain))
+        finish(edit_streams.start_edit_time_sums([files.add(rows).stream()], sums, drain))
     published = rows_of(spark.read.parquet(sums.path), "window_start", "edits", "value")
     assert published == [(at(100), 1, "(u,1)"), (at(105), 2, "(u,10)")]
 
 
+@pytest.mark.parametrize(("edit_files", "feed_files"), [(1, 4), (4, 1)])
+def test_neither_of_two_sources_loses_an_edit_by_lagging(
+    spark, tmp_path, landing, drain, edit_files, feed_files
+):
+    times, sums = [100, 200, 300, 400], Folder(f"{tmp_path}/sums")
+    collected = landing("page_edits").add(*cut([edit(t, t, diff=1) for t in times], edit_files))
+    lines = [feed_line(t, t, diff=10, timestamp=t * 1000) for t in times]
+    fed = feed_edits(landing("edit_feed").add(*cut(lines, feed_files)).stream())
+    query = edit_streams.start_edit_time_sums([collected.stream(), fed], sums, drain)
+    assert finish(query).late_groups == 0
+    published = rows_of(spark.read.parquet(sums.path), "window_start", "edits", "sum_diff")
+    assert published == [(at(100), 2, 11), (at(200), 2, 11), (at(300), 2, 11)]
+
+
+def test_an_empty_source_holds_windows_open_until_it_delivers(spark, tmp_path, landing, drain):
+    collected = landing("page_edits").add([edit(1, 100), edit(2, 500)])
+    feed, sums = landing("edit_feed"), Folder(f"{tmp_path}/sums")
+
+    sources = [collected.stream(), feed_edits(feed.source.stream())]
+    query = edit_streams.start_edit_time_sums(sources, sums, StreamRun(drain.checkpoint, 0))
+
+    def published():
+        query.processAllAvailable()
+        return rows_of(spark.read.schema(edit_streams.SUM_SCHEMA).parquet(sums.path))
+
+    assert published() == []
+    feed.add([feed_line(1, 600, timestamp=165_000)])
+    assert published() == [(at(100), "u", 1, 1)]
+    query.stop()
+
+
 def test_edits_are_kept_once_despite_disorder_failure_and_a_second_feed(
     spark, tmp_path, drain, odd_dir, shuffled_edits
 ):

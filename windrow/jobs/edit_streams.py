@@ -1,11 +1,14 @@
-"""Streaming jobs on page edits: byte sums under three notions of time, and deduplication."""
+"""Streaming jobs on page edits: byte sums by the job's clock or by edit time, and deduplication."""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from windrow import storage
 from windrow.functions.messages import topic_line
-from windrow.functions.times import epoch_seconds
 from windrow.operators.edits import (
     DEFAULT_WINDOW_SECONDS,
     first_receipts,
@@ -16,13 +19,10 @@ from windrow.operators.edits import (
 from windrow.operators.windows import closing_tumbling, with_watermark
 from windrow.sinks.destination import Destination
 from windrow.sinks.keyed import KeyedTable
-from windrow.sources.files import FileSource
-from windrow.sources.messages import MessageSource
 from windrow.streaming import clocks
-from windrow.streaming.run import StreamRun, finish
+from windrow.streaming.run import StreamRun
 
-# A message has a value and no key. The other columns are for readers of a folder.
-MESSAGE_SCHEMA = "window_start TIMESTAMP_NTZ, user_name STRING, sum_diff BIGINT, value STRING"
+LINE_SCHEMA = "window_start TIMESTAMP_NTZ, user_name STRING, sum_diff BIGINT, value STRING"
 SUM_SCHEMA = "window_start TIMESTAMP_NTZ, user_name STRING, edits BIGINT, sum_diff BIGINT"
 
 
@@ -30,44 +30,6 @@ def _with_line(sums: DataFrame) -> DataFrame:
     return sums.withColumn("value", topic_line(F.col("user_name"), F.col("sum_diff")))
 
 
-def _messages(timed: DataFrame, ticks: DataFrame, seconds: int, delay_seconds: int) -> DataFrame:
-    edits = timed.select("user_name", "byte_diff", "event_s")
-    measures = {"sum_diff": F.sum(wide_diff())}
-    sums = clocks.ticked_tumbling(edits, ticks, seconds, ["user_name"], measures, delay_seconds)
-    return _with_line(sums)
-
-
-def _by_arrival(edits: DataFrame) -> DataFrame:
-    return edits.withColumn("event_s", epoch_seconds("received_at"))
-
-
-def start_arrival_sums(
-    edits: FileSource | MessageSource,
-    topic: Destination,
-    run: StreamRun,
-    *,
-    window_seconds: int = DEFAULT_WINDOW_SECONDS,
-    delay_seconds: int = 0,
-) -> StreamingQuery:
-    """Publish one ``(user,sum)`` line per user and window of ``received_at``.
-
-    A live run closes a window when an edit arrives ``delay_seconds`` after its end; set a delay if
-    several collectors land files out of step. A draining run takes the input to be complete: it
-    closes no window before the input ends, and then all of them, so files may come in any order.
-    """
-    run.claim(edits.spark, "arrival", window_seconds)
-    end = clocks.EndOfInput(edits.spark, f"{run.checkpoint}/end_of_input")
-    delay = clocks.NEVER_SECONDS if run.drain else delay_seconds
-    lines = _messages(_by_arrival(edits.stream()), end.ticks, window_seconds, delay)
-    if run.drain:
-        complete = _by_arrival(edits.table())
-        if not edits.takes_all_at_once:
-            # The closing tick must not be read before the last of the edits.
-            finish(run.start(lines, topic.stream_writer, clocks.FASTEST_WATERMARK))
-        end.declare(complete, window_seconds)
-    return run.start(lines, topic.stream_writer, clocks.FASTEST_WATERMARK)
-
-
 def start_wall_clock_sums(
     edits: DataFrame,
     topic: Destination,
@@ -82,26 +44,34 @@ def start_wall_clock_sums(
     """
     if run.drain:
         raise ValueError("wall-clock windows need a live run: a drain would end before they do")
-    run.claim(edits.sparkSession, "wall clock", window_seconds)
+    storage.claim(edits.sparkSession, run.checkpoint, "wall clock", window_seconds)
     ticks = clocks.wall_clock_ticks(edits.sparkSession)
     timed = clocks.with_wall_clock(edits.select("user_name", "byte_diff"))
-    lines = _messages(timed, ticks, window_seconds, delay_seconds=0)
-    return run.start(lines, topic.stream_writer, clocks.FASTEST_WATERMARK)
+    measures = {"sum_diff": F.sum(wide_diff())}
+    sums = clocks.ticked_tumbling(timed, ticks, window_seconds, ["user_name"], measures)
+    return run.start(_with_line(sums), topic.stream_writer, clocks.FASTEST_WATERMARK)
 
 
 def start_edit_time_sums(
-    edits: DataFrame,
+    sources: Sequence[DataFrame],
     destination: Destination,
     run: StreamRun,
     *,
     window_seconds: int = DEFAULT_WINDOW_SECONDS,
     delay_seconds: int = 60,
 ) -> StreamingQuery:
-    """Append each user's sums per window of edit time, waiting ``delay_seconds`` for late edits."""
-    run.claim(edits.sparkSession, "edit time", window_seconds)
-    timed = with_watermark(with_edit_time(edits), delay_seconds)
-    sums = closing_tumbling(timed, window_seconds, ["user_name"], sum_measures())
-    return run.start(_with_line(sums), destination.stream_writer)
+    """Append each user's sums per window of edit time, over one or more streams of edits.
+
+    Each source has a watermark of its own, and a window closes when every source is
+    ``delay_seconds`` past its end. So a source loses nothing by lagging behind the others, and
+    one that is silent, or has had no edit since the job was last started, holds all later windows
+    open until it delivers.
+    """
+    storage.claim(sources[0].sparkSession, run.checkpoint, "edit time", window_seconds)
+    timed = (with_edit_time(edits).select("user_name", "byte_diff", "event_s") for edits in sources)
+    merged = reduce(DataFrame.union, (with_watermark(edits, delay_seconds) for edits in timed))
+    sums = closing_tumbling(merged, window_seconds, ["user_name"], sum_measures())
+    return run.start(_with_line(sums), destination.stream_writer, clocks.SLOWEST_WATERMARK)
 
 
 class DistinctEdits:

@@ -101,7 +101,7 @@ def score(edits: DataFrame, model_path: str) -> DataFrame:
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
-    """How often a flagged bot outscores a flagged human; None unless there are both.
+    """About how often a flagged bot outscores a flagged human; None unless there are both.
 
     Scores are compared at four decimals, with ties counting half, which bounds what is sorted.
     """

@@ -70,16 +70,17 @@ def _judged(
 
 def decode_log_lines(lines: DataFrame) -> DataFrame:
     """Parse the log batch in each JSON ``line``; one without its identity is ``incomplete``."""
-    identity = ("batch_id", "shard", "cursor_pos", "ingest_time")
+    identity = schemas.REQUIRED[schemas.LOG_BATCHES]
     typed = {name: F.col("object")[name] for name in (*identity, "log_groups")}
     fault = F.when(F.isnull("object"), "malformed").when(_any_null(*identity), "incomplete")
     return _judged(lines, _with_object(lines, "line", schemas.LOG_BATCHES), typed, fault)
 
 
-def decode_edit_feed(feed: DataFrame) -> DataFrame:
+def decode_edit_feed(feed: DataFrame, *, needs_time: bool = True) -> DataFrame:
     """Parse each JSON ``payload`` into ``user_name``, ``byte_diff``, ``edit_time`` and ``title``.
 
     Members must have the right JSON type: a quoted number is no number, and a number is no name.
+    Unless it ``needs_time``, an edit may lack a usable time.
     """
     kinds = {"timestamp": "BIGINT", "title": "STRING", "user": "STRING", "byteDiff": "BIGINT"}
     millis = F.col("members.timestamp")
@@ -93,7 +94,7 @@ def decode_edit_feed(feed: DataFrame) -> DataFrame:
         F.when(F.isnull("members"), "malformed")
         .when(F.isnull("user_name"), "bad_user")
         .when(F.isnull("byte_diff"), "bad_diff")
-        .when(F.isnull("edit_time"), "bad_time")
+        .when(F.isnull("edit_time") & F.lit(needs_time), "bad_time")
     )
     return _judged(feed, _with_members(feed, "payload", kinds), typed, fault)
 

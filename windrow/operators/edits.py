@@ -25,10 +25,9 @@ def first_receipts(edits: DataFrame) -> DataFrame:
     return top_per_group(edits, "edit_id", ["received_at"], 1).drop("rank")
 
 
-def merge_feeds(edits: DataFrame, raw_feed: DataFrame) -> DataFrame:
-    """The collected edits and the good lines of the raw feed, as one table or stream to sum."""
-    shared = ["received_at", "edit_time", "user_name", "title", "byte_diff"]
-    return edits.select(*shared).union(decode_edit_feed(raw_feed).where(is_ok()).select(*shared))
+def feed_edits(raw_feed: DataFrame) -> DataFrame:
+    """The good lines of the raw feed, as edits."""
+    return decode_edit_feed(raw_feed).where(is_ok()).drop("payload", "outcome")
 
 
 def with_edit_time(edits: DataFrame) -> DataFrame:

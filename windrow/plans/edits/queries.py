@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from windrow.functions.times import HOUR
 from windrow.jobs import edit_streams
 from windrow.jobs.backfill import backfill_edit_sums
+from windrow.jobs.topic import MESSAGE_SCHEMA, TopicJob
 from windrow.jobs.totals import UserTotals
 from windrow.models import bots
 from windrow.operators import edits
@@ -27,7 +28,7 @@ _TRAINING_ENDS = datetime(2019, 5, 18, 2)
 
 
 def _published_lines(spark: SparkSession, topic: Folder) -> DataFrame:
-    messages = FileSource(spark, topic.path, edit_streams.MESSAGE_SCHEMA).table()
+    messages = topic.published(spark, MESSAGE_SCHEMA).drop("day", "cycle")
     return messages.withColumnRenamed("value", "line")
 
 
@@ -39,7 +40,20 @@ def edit_sums_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder, run = one_off_run(spark, "topic")
     topic = Folder(f"{folder}/topic")
-    finish(edit_streams.start_arrival_sums(table_source(spark, data_dir, "page_edits"), topic, run))
+    finish(TopicJob(topic, run).start(table_source(spark, data_dir, "page_edits"), final=True))
+    return _published_lines(spark, topic).drop("edits")
+
+
+def edit_feed_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``(user,sum)`` lines published for every five seconds of arrival on the raw JSON feed.
+
+    A line is an edit if it is one JSON object with a text as ``user`` and a 32-bit integer as
+    ``byteDiff``. All other lines go to a quarantine, with the reason.
+    """
+    folder, run = one_off_run(spark, "feed-topic")
+    topic = Folder(f"{folder}/topic")
+    job = TopicJob(topic, run, quarantine=Folder(f"{folder}/quarantine"))
+    finish(job.start(table_source(spark, data_dir, "edit_feed"), final=True))
     return _published_lines(spark, topic)
 
 
@@ -54,7 +68,8 @@ def edit_sums_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     received = read_stream(spark, data_dir, "page_edits")
     query = edit_streams.start_wall_clock_sums(received, topic, run)
     stop_after_last_window(query, edits.DEFAULT_WINDOW_SECONDS)
-    return _published_lines(spark, topic)
+    lines = FileSource(spark, topic.path, edit_streams.LINE_SCHEMA).table()
+    return lines.withColumnRenamed("value", "line")
 
 
 def edit_sums_event_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,18 +80,21 @@ def edit_sums_event_time_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """
     folder, run = one_off_run(spark, "edit-sums")
     sums = Folder(f"{folder}/sums")
-    finish(edit_streams.start_edit_time_sums(read_stream(spark, data_dir, "page_edits"), sums, run))
+    received = read_stream(spark, data_dir, "page_edits")
+    finish(edit_streams.start_edit_time_sums([received], sums, run))
     return FileSource(spark, sums.path, edit_streams.SUM_SCHEMA).table()
 
 
 def merged_feed_sums_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-second sums by edit time over both sources: collected edits and the raw JSON feed."""
+    """Five-second sums by edit time over both sources: collected edits and the raw JSON feed.
+
+    A window is emitted once both sources are a minute past its end, so the slower loses nothing.
+    """
     folder, run = one_off_run(spark, "edit-sums")
     sums = Folder(f"{folder}/sums")
-    both = edits.merge_feeds(
-        read_stream(spark, data_dir, "page_edits"), read_stream(spark, data_dir, "edit_feed")
-    )
-    finish(edit_streams.start_edit_time_sums(both, sums, run))
+    collected = read_stream(spark, data_dir, "page_edits")
+    fed = edits.feed_edits(read_stream(spark, data_dir, "edit_feed"))
+    finish(edit_streams.start_edit_time_sums([collected, fed], sums, run))
     return FileSource(spark, sums.path, edit_streams.SUM_SCHEMA).table()
 
 
@@ -154,7 +172,7 @@ def bot_edit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     received = read_table(spark, data_dir, "page_edits")
     result = bots.backtest(received, _TRAINING_ENDS, scratch_folder(spark, "bots"))
-    log.info("area under the ROC curve on held-out edits: %s", result.area_under_roc)
+    log.info("approximate area under the ROC curve on held-out edits: %s", result.area_under_roc)
     return result.scores
 
 

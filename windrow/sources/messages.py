@@ -6,13 +6,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow import schemas
+from windrow.functions.times import from_millis
+
 
 @dataclass(frozen=True)
 class MessageSource:
     """Any source with a ``value`` column, such as ``kafka``, read as rows of ``schema``.
 
     Where to start, how much to take per cycle and how to find new partitions are the connector's
-    own ``options``. A message that does not fit the schema fails the job rather than vanish.
+    own ``options``. A message that does not fit the schema, or lacks one of its required members,
+    fails the job rather than vanish.
     """
 
     spark: SparkSession
@@ -33,5 +37,28 @@ class MessageSource:
         return self._parsed(reader.load())
 
     def _parsed(self, messages: DataFrame) -> DataFrame:
-        record = F.from_json(F.col("value").cast("string"), self.schema, {"mode": "FAILFAST"})
-        return messages.select(F.inline(F.array(record)))
+        text, record = F.col("value").cast("string"), F.col("record")
+        parsed = messages.withColumn("record", F.from_json(text, self.schema, {"mode": "FAILFAST"}))
+        checked = record
+        for name in schemas.REQUIRED.get(self.schema, ()):
+            complaint = F.concat_ws(": ", F.lit(f"a message has no {name}"), text)
+            checked = F.when(F.isnull(record[name]), F.raise_error(complaint)).otherwise(checked)
+        return parsed.select(F.inline(F.array(checked)))
+
+
+@dataclass(frozen=True)
+class RawMessageSource(MessageSource):
+    """Messages as the unparsed lines of a feed.
+
+    A line's id and time of receipt are the connector's ``offset`` and ``timestamp``. If it has no
+    such columns, the id is null and the time is that at which the job took the line in.
+    """
+
+    def _parsed(self, messages: DataFrame) -> DataFrame:
+        line_id = F.col("offset") if "offset" in messages.columns else F.lit(None)
+        received = F.col("timestamp") if "timestamp" in messages.columns else F.current_timestamp()
+        return messages.select(
+            line_id.cast("bigint").alias("line_id"),
+            from_millis(F.unix_millis(received)).alias("received_at"),
+            F.col("value").cast("string").alias("payload"),
+        )
