@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Iterator
+from datetime import datetime, timedelta
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -57,12 +58,40 @@ def documents(batches: Iterable[dict], seconds: int = 60) -> list[tuple]:
     """The sorted ``(window_start, path, key, count, timestamp)`` that the index job publishes."""
     watermark, tallies = 0, {}
     for hit in hits(batches):
-        start = hit.time - hit.time % seconds
-        if start + seconds > watermark:
-            stamp = 2**63 - 1 if hit.batch_min is None else hit.batch_min * 1000
-            tallies.setdefault((start, hit.path, hit.key), [0, stamp])[0] += 1
+        _tally(tallies, hit, watermark, seconds)
         if hit.batch_min is not None and hit.time >= hit.batch_min:
             watermark = max(watermark, hit.batch_min)
+    return _closed(tallies, watermark, seconds)
+
+
+def slowest_shard_documents(batches: Iterable[dict], idle_seconds: int) -> list[tuple]:
+    """Like :func:`documents`, when windows wait for the slowest shard that is not idle."""
+    watermark, tallies, last_heard, marks, clock = 0, {}, {}, {}, datetime.min
+
+    def least_active() -> int:
+        idle = timedelta(seconds=idle_seconds)
+        active = (shard for shard, time in last_heard.items() if clock - time <= idle)
+        return min(marks.get(shard, 0) for shard in active)
+
+    for batch in sorted(batches, key=lambda batch: batch["batch_id"]):
+        clock = last_heard[batch["shard"]] = max(clock, batch["ingest_time"])
+        watermark = max(watermark, least_active())
+        for hit in hits([batch]):
+            _tally(tallies, hit, watermark, 60)
+            if hit.batch_min is not None and hit.time >= hit.batch_min:
+                marks[hit.shard] = max(marks.get(hit.shard, 0), hit.batch_min)
+            watermark = max(watermark, least_active())
+    return _closed(tallies, watermark, 60)
+
+
+def _tally(tallies: dict, hit: Hit, watermark: int, seconds: int) -> None:
+    start = hit.time - hit.time % seconds
+    if start + seconds > watermark:
+        stamp = 2**63 - 1 if hit.batch_min is None else hit.batch_min * 1000
+        tallies.setdefault((start, hit.path, hit.key), [0, stamp])[0] += 1
+
+
+def _closed(tallies: dict, watermark: int, seconds: int) -> list[tuple]:
     return sorted(
         (at(start), path, key, *tally)
         for (start, path, key), tally in tallies.items()

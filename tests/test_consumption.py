@@ -1,6 +1,5 @@
-"""Start positions, resets, resuming, replaying and catching up."""
+"""Start positions, resets, committing, resuming and replaying."""
 
-import time
 from datetime import UTC, datetime
 
 import pytest
@@ -9,16 +8,34 @@ from tests import odd_rows
 from tests.building import PATH, at, batch, cut, hit
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.failing import dying
-from windrow.jobs.catch_up import CatchUp
-from windrow.jobs.consumption import PositionTable, ResumedCounts, reset_positions
+from windrow.functions.times import DAY
+from windrow.jobs import replay
+from windrow.jobs.consumption import (
+    GroupProgress,
+    PositionsMovedError,
+    PositionTable,
+    ResumedCounts,
+    reset_positions,
+)
+from windrow.jobs.index import DOCUMENT_SCHEMA, IndexJob
 from windrow.jobs.monitors import start_monitor
 from windrow.jobs.replay import ReplayableCounts
 from windrow.operators.consumers import shard_activity
+from windrow.operators.hits import Target
 from windrow.plans.defaults import CONSUMER_GROUP, REWIND_TIME, TARGET
 from windrow.plans.statements import statements
-from windrow.sources.files import read_table, table_source
-from windrow.sources.positions import FromCheckpoint, FromTime, Newest, Oldest, read_log_batches
-from windrow.sources.replay import OrderedReplay, spread_over_cycles
+from windrow.sinks.destination import Folder
+from windrow.sources.files import read_table
+from windrow.sources.positions import (
+    FromCheckpoint,
+    FromTime,
+    Newest,
+    Oldest,
+    may_reach,
+    read_log_batches,
+)
+from windrow.sources.replay import OrderedReplay
+from windrow.streaming.carried import CarriedTable
 from windrow.streaming.run import StreamRun, finish
 
 
@@ -110,44 +127,114 @@ def test_replaying_in_cycles_and_again_changes_nothing(spark, tmp_path, landing,
     logs = landing("log_batches").add(*cut(odd_rows.log_batches(), 3))
     counts = ReplayableCounts(spark, f"{tmp_path}/counts")
     for _ in range(2):
-        counts.fill(logs.table(), TARGET)
+        counts.fill(logs, TARGET)
         counts.replay(logs, TARGET, REWIND_TIME)
     assert_same(counts.read(), run_sql(odd_dir, statements()["access_log_replay_upsert"]))
 
 
-def test_catching_up_pauses_stops_and_goes_on(tmp_path, landing, odd_dir):
-    logs = landing("log_batches").add(*cut(odd_rows.log_batches(), 4))
-    job = CatchUp(logs, f"{tmp_path}/figures", f"{tmp_path}/checkpoint")
-    job.run(max_cycles=1)
-    assert rows_of(job.intake(), "batches") == [(30,)]
+def test_a_replay_reads_and_rewrites_only_from_its_day_on(spark, tmp_path, landing, monkeypatch):
+    old = [batch(number, [hit(5)], ingest=5) for number in range(50)]
+    new = [batch(50, [hit(DAY)], ingest=DAY), batch(51, [hit(DAY)], cursor=3, ingest=DAY)]
+    logs = landing("log_batches").add(old, new)
+    counts = ReplayableCounts(spark, f"{tmp_path}/counts")
+    counts.fill(logs, TARGET)
+    first_day, reports = set(tmp_path.glob("counts/window_date=1970-01-01/*")), []
+    monkeypatch.setattr(replay, "finish", lambda query: reports.append(finish(query)))
+
+    counts.replay(logs, TARGET, at(DAY))
+    assert rows_of(counts.read(), "count", "origin") == [(1, "replay"), (50, "first")]
+    assert reports[0].input_rows == len(new)
+    assert set(tmp_path.glob("counts/window_date=1970-01-01/*")) == first_day
+    with pytest.raises(ValueError, match="other arguments"):
+        counts.replay(logs, Target(PATH, "sku"), at(DAY))
 
-    started = time.monotonic()
-    job.run()
-    assert time.monotonic() - started >= 2
-    assert rows_of(job.intake(), "batches") == [(30,)] * 4
-    assert_same(job.throughput(), run_sql(odd_dir, statements()["throttled_catch_up_stream"]))
 
+def test_resuming_skips_old_files_and_refuses_a_rewind_or_another_key(
+    spark, tmp_path, landing, odd_dir, positions
+):
+    files, counts = landing("log_batches"), ResumedCounts(spark, f"{tmp_path}/counts")
+
+    def run(target=TARGET):
+        return counts.run(files.source, target, positions, CONSUMER_GROUP)
 
-def test_each_call_takes_exactly_its_cycles_even_without_a_pause(tmp_path, landing):
-    logs = landing("log_batches").add(*([batch(number)] for number in range(8)))
-    job = CatchUp(logs, f"{tmp_path}/figures", f"{tmp_path}/checkpoint", pause_seconds=0)
-    for cycles, total in [(1, 1), (1, 2), (3, 5), (1, 6), (5, 8)]:
-        job.run(max_cycles=cycles)
-        assert rows_of(job.intake(), "batches") == [(1,)] * total
+    files.add([batch(number, [hit(1)]) for number in range(500, 600)])
+    assert run().input_rows == 100
+    files.add([batch(600, [hit(1)])])
+    assert run().input_rows == 1
+
+    shards = read_table(spark, odd_dir, "log_shards")
+    reset_positions(files.source.table(), shards, positions, CONSUMER_GROUP, at(0))
+    with pytest.raises(PositionsMovedError, match="shard 0 up to cursor 600"):
+        run()
+    with pytest.raises(ValueError, match="other arguments"):
+        run(Target(PATH, "sku"))
+    assert rows_of(counts.read(), "count") == [(101,)]
 
 
-def test_a_single_file_is_spread_over_cycles(spark, tmp_path, odd_dir):
-    source = spread_over_cycles(table_source(spark, odd_dir, "log_batches"), cycles=3)
-    query, cycles = ids_per_cycle(source.stream(), StreamRun(str(tmp_path), drain=True))
-    finish(query)
-    assert len(cycles) == 3
-    assert sorted(sum(cycles, [])) == [row["batch_id"] for row in odd_rows.log_batches()]
+@pytest.mark.parametrize("shards", [5, 500])
+def test_the_scan_filter_keeps_everything_unread_however_many_shards(spark, shards):
+    floors = {shard: shard % 7 or None for shard in range(-2, shards, 2)} | {2**63 - 1: 0}
+    grid = spark.range(8 * shards).selectExpr("id DIV 8 - 3 AS shard", "id % 8 AS cursor_pos")
+    unread = {(shard, pos) for shard, pos in rows_of(grid) if pos >= (floors.get(shard) or 0)}
+    kept = set(rows_of(grid.where(may_reach(floors, other_shards=True))))
+    assert kept == unread if shards == 5 else kept >= unread
+
+
+@pytest.fixture
+def count_for_group(spark, tmp_path, positions):
+    """Runs the live job for the consumer group, and returns the counts in its index."""
+
+    def run(source, checkpoint="checkpoint", index="index"):
+        drain = StreamRun(f"{tmp_path}/{checkpoint}", drain=True)
+        group = GroupProgress(positions, CONSUMER_GROUP, drain.checkpoint)
+        folders = Folder(f"{tmp_path}/{index}"), Folder(f"{tmp_path}/reports")
+        job = IndexJob(TARGET, *folders, drain, group=group)
+        finish(job.start(group.opening().select(source.stream())))
+        return rows_of(folders[0].published(spark, DOCUMENT_SCHEMA), "window_start", "count")
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("owner", "step", "after", "stored"),
+    [
+        (CarriedTable, "save", False, 411),
+        (PositionTable, "store", False, 411),
+        (PositionTable, "store", True, 421),
+    ],
+    ids=["windows unsaved", "position unsaved", "all written"],
+)
+def test_the_live_job_advances_its_group_last_in_every_cycle_and_never_back(
+    landing, positions, count_for_group, owner, step, after, stored
+):
+    before, first = cursors(positions), [batch(400, [hit(1)]), batch(410, [hit(2)])]
+    redelivered = [batch(430, [hit(2)], cursor=410), batch(431, [hit(60)], shard=9, cursor=0)]
+    source = landing("log_batches").add(first, [batch(420, [hit(3)])], redelivered)
+    with dying(owner, step, call=2, after=after):
+        count_for_group(source)
+    assert cursors(positions) == before | {(CONSUMER_GROUP, 0): stored}
+    assert count_for_group(source) == [(at(0), 3)]
+    assert cursors(positions) == before | {(CONSUMER_GROUP, 0): 421, (CONSUMER_GROUP, 9): 1}
+
+
+def test_a_reset_is_refused_by_the_old_job_and_honoured_by_a_new_one(
+    spark, landing, odd_dir, positions, count_for_group
+):
+    source = landing("log_batches").add([batch(405, [hit(1)]), batch(410, [hit(60)])])
+    assert count_for_group(source) == [(at(0), 1)]
+    shards = read_table(spark, odd_dir, "log_shards")
+    reset_positions(source.table(), shards, positions, CONSUMER_GROUP, at(0))
+    with pytest.raises(PositionsMovedError, match="new checkpoint and a new index"):
+        count_for_group(source)
+    with pytest.raises(ValueError, match="index belongs to"):
+        count_for_group(source, "second-checkpoint")
+    assert count_for_group(source, "second-checkpoint", "second-index") == [(at(0), 1)]
 
 
 def test_an_ordered_replay_releases_the_table_in_order(spark, tmp_path, odd_dir):
-    replay = OrderedReplay(read_table(spark, odd_dir, "log_batches"), "batch_id", segments=4)
-    query, cycles = ids_per_cycle(replay.source.stream(), StreamRun(str(tmp_path), 0))
-    replay.play(query)
+    ordered = OrderedReplay(read_table(spark, odd_dir, "log_batches"), "batch_id", segments=4)
+    query, cycles = ids_per_cycle(ordered.source.stream(), StreamRun(str(tmp_path), 0))
+    ordered.play(query)
     query.stop()
     assert len(cycles) == 4
     assert sum(cycles, []) == [row["batch_id"] for row in odd_rows.log_batches()]

@@ -9,12 +9,13 @@ from tests import by_hand, odd_rows
 from tests.building import PATH, at, batch, cut, hit, log, miss
 from tests.comparing import rows_of
 from tests.failing import dying
+from windrow.functions.times import DAY
 from windrow.jobs import index
 from windrow.jobs.closed_windows import start_cycle_watermark_documents
 from windrow.jobs.index import DOCUMENT_SCHEMA, IndexJob
 from windrow.operators.hits import Target
 from windrow.sinks.destination import Folder, index_connector
-from windrow.streaming.carried import CarriedTable
+from windrow.streaming.carried import CarriedNote, CarriedTable
 from windrow.streaming.run import finish
 
 TRACE = [
@@ -91,8 +92,13 @@ def test_restarts_and_empty_cycles_change_nothing(landing, run_job, published):
 
 @pytest.mark.parametrize(
     ("owner", "step", "after"),
-    [(CarriedTable, "save", False), (CarriedTable, "save", True), (index, "to_documents", False)],
-    ids=["state unsaved", "all written", "documents unpublished"],
+    [
+        (CarriedTable, "save", False),
+        (CarriedTable, "save", True),
+        (CarriedNote, "save", True),
+        (index, "to_documents", False),
+    ],
+    ids=["windows unsaved", "watermark unsaved", "all written", "documents unpublished"],
 )
 def test_a_cycle_that_dies_between_its_writes_is_completed_once(
     spark, tmp_path, landing, run_job, published, owner, step, after
@@ -134,3 +140,68 @@ def test_a_connector_is_sent_strings_and_a_stable_id(tmp_path, landing, run_job)
     assert list(map(json.loads, lines)) == [
         {"path": PATH, "count": "2", "key": "1", "timestamp": "10000", "doc_id": f"0:1:{PATH}"}
     ]
+
+
+@pytest.mark.parametrize("cycles", [1, 3])
+def test_late_hits_are_reported_with_their_batch(spark, tmp_path, landing, run_job, cycles):
+    run_job(landing("log_batches").add(*cut(TRACE[:3], cycles)))
+    figures = rows_of(spark.read.parquet(f"{tmp_path}/reports"), "batch_id", "hits", "late_hits")
+    assert figures == [(0, 2, 0), (1, 2, 0), (2, 3, 1)]
+
+
+def test_a_batch_that_lands_after_a_later_one_stops_the_job_until_that_is_allowed(
+    spark, tmp_path, landing, run_job
+):
+    source = landing("log_batches").add(TRACE[0::2], TRACE[1::2])
+    with pytest.raises(StreamingQueryException, match="batch 1 landed after batch 6"):
+        run_job(source)
+    run_job(source, allow_disorder=True)
+    late = spark.read.parquet(f"{tmp_path}/reports").where("late_hits > 0")
+    assert rows_of(late, "batch_id", "late_hits") == [(1, 2), (5, 1)]
+
+
+def test_only_cycles_that_close_a_window_add_a_folder_and_that_under_its_day(
+    tmp_path, landing, run_job
+):
+    times = [DAY - 50, DAY - 40, DAY + 5, DAY + 6, DAY + 70]
+    run_job(landing("log_batches").add(*([batch(time, [hit(time)])] for time in times)))
+    outputs = sorted(tmp_path.glob("index/*/*"))
+    found = [(output.parent.name, int(output.name[6:16])) for output in outputs]
+    assert found == [("day=1970-01-01", 0), ("day=1970-01-01", 2), ("day=1970-01-02", 4)]
+
+
+@pytest.mark.parametrize("cycles", [1, 3])
+def test_windows_wait_for_a_lagging_and_a_new_shard_but_not_for_an_idle_one(
+    spark, tmp_path, landing, run_job, published, cycles
+):
+    batches = [
+        batch(0, [hit(10)], shard=0, ingest=10),
+        batch(1, [hit(200)], shard=1, ingest=200),
+        # Shard 0 lags, so its first minute is still open. This batch keeps it active until 800.
+        batch(2, [hit(20)], shard=0, ingest=20),
+        batch(3, [hit(300)], shard=1, ingest=800),
+        # Shard 0 is idle from here on, but the new shard 2 has no watermark and holds all open.
+        batch(4, [miss(800)], shard=2, ingest=800.000001),
+        batch(5, [hit(400), hit(30)], shard=1, ingest=801),
+        batch(6, [hit(250)], shard=2, ingest=802),
+        # Shard 0 returns too late for its first minute, and is then waited for again.
+        batch(7, [hit(40), hit(260)], shard=0, ingest=803),
+        batch(8, [hit(500)], shard=2, ingest=804),
+    ]
+    files = landing("log_batches")
+    for rows in cut(batches, cycles):
+        run_job(files.add(rows), idle_seconds=600)
+    expected = [(at(0), PATH, 1, 3, 10_000), (at(180), PATH, 1, 1, 200_000)]
+    assert published() == expected == by_hand.slowest_shard_documents(batches, 600)
+    late = spark.read.parquet(f"{tmp_path}/reports").where("late_hits > 0")
+    assert rows_of(late, "batch_id", "late_hits") == [(7, 1)]
+
+
+def test_shards_are_followed_over_a_failure_and_an_empty_cycle(landing, run_job, published):
+    batches = odd_rows.log_batches(seed=3)
+    first, second = cut(batches, 2)
+    source = landing("log_batches").add(first, [], second)
+    with dying(CarriedNote, "save", call=3, after=False):
+        run_job(source, idle_seconds=60)
+    run_job(source, idle_seconds=60)
+    assert published() == by_hand.slowest_shard_documents(batches, 60)

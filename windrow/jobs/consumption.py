@@ -1,8 +1,10 @@
 """Jobs about a consumer group's read positions: moving them, and resuming from them."""
 
 import uuid
+from dataclasses import astuple
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,24 @@ from windrow.operators.counts import TALLY_SCHEMA, WINDOW_KEY, tally_hits, tally
 from windrow.operators.hits import Target, extract_hits
 from windrow.operators.joins import broadcast_if_small
 from windrow.scratch import materialize
+from windrow.sinks.destination import Destination, Folder
 from windrow.sinks.keyed import KeyedTable
 from windrow.sources.files import FileSource
-from windrow.sources.positions import FromCheckpoint, read_log_batches
-from windrow.streaming.run import StreamRun, finish
+from windrow.sources.positions import (
+    FromCheckpoint,
+    group_positions,
+    ingested,
+    may_reach,
+    read_log_batches,
+)
+from windrow.streaming.carried import CarriedNote
+from windrow.streaming.run import Cycle, RunReport, StreamRun, finish
 
-_RANGE_SCHEMA = "shard BIGINT, low BIGINT, high BIGINT"
+_RANGE_SCHEMA = "shard BIGINT, low BIGINT, high BIGINT, since TIMESTAMP_NTZ, first_id BIGINT"
+
+
+class PositionsMovedError(ValueError):
+    """A consumer group was moved in a way that a job cannot follow without miscounting."""
 
 
 class PositionTable:
@@ -26,7 +40,9 @@ class PositionTable:
 
     def __init__(self, spark: SparkSession, path: str):
         keys = ["consumer_group", "shard"]
+        self.spark = spark
         self._table = KeyedTable(spark, path, schemas.CONSUMER_CHECKPOINTS, keys, keep_history=True)
+        self._forgetful = KeyedTable(spark, path, schemas.CONSUMER_CHECKPOINTS, keys)
 
     def copy_from(self, checkpoints: DataFrame) -> None:
         """Open the table with exported positions, unless it holds positions already."""
@@ -37,14 +53,76 @@ class PositionTable:
         """The positions as they are now."""
         return self._table.read()
 
+    def cursors(self, group: str) -> dict[int, int]:
+        """A group's position on each shard where it has one."""
+        return dict(group_positions(self.read(), group).dropna().collect())
+
     def has(self, label: str) -> bool:
         """Tell whether positions were stored under this label."""
         return self._table.has(label)
 
-    def store(self, group: str, positions: DataFrame, label: str) -> None:
-        """Set a group's ``cursor_pos`` for the shards given; all other rows stay as they are."""
+    def store(self, group: str, positions: DataFrame, label: str, *, lasting: bool = True) -> None:
+        """Set a group's ``cursor_pos`` for the shards given; all other rows stay as they are.
+
+        A label that is not ``lasting`` is forgotten some stores later, so that a job which stores
+        in every cycle does not fill the folder.
+        """
         stamp = {"consumer_group": F.lit(group), "updated_at": timestamp_literal(datetime.now(UTC))}
-        self._table.upsert(positions.withColumns(stamp), label)
+        (self._table if lasting else self._forgetful).upsert(positions.withColumns(stamp), label)
+
+
+class GroupProgress:
+    """Advances a consumer group as a live job works, so that lag reports show the job's progress.
+
+    The job's checkpoint decides what it reads, and its published windows cannot be taken back. So
+    if anything else has moved the group since the job last did, the job refuses to go on.
+    """
+
+    def __init__(self, positions: PositionTable, group: str, checkpoint: str):
+        self._spark, self._positions, self._group = positions.spark, positions, group
+        self._checkpoint, self._moves = checkpoint, CarriedNote(f"{checkpoint}/group_moves")
+
+    def opening(self) -> FromCheckpoint:
+        """The positions at the job's first start, which hold for all its later runs too."""
+        path = f"{self._checkpoint}/opening_positions"
+        storage.publish_once(self._positions.read(), path)
+        opened = self._spark.read.schema(schemas.CONSUMER_CHECKPOINTS).parquet(path)
+        return FromCheckpoint(opened, self._group)
+
+    def begin(self, destination: Destination) -> None:
+        """Refuse a group that was moved, and a folder that another checkpoint has published to."""
+        storage.claim(self._spark, f"{self._checkpoint}/group", self._group)
+        self._unmoved_cursors()
+        if isinstance(destination, Folder):
+            identity = f"{self._checkpoint}/identity"
+            storage.publish_note(self._spark, identity, uuid.uuid4().hex)
+            storage.claim(self._spark, destination.path, storage.read_note(self._spark, identity))
+
+    def advance(self, batches: DataFrame, cycle: Cycle) -> None:
+        """Move each shard's position past the cycle's batches, but never back."""
+        before = self._unmoved_cursors()
+        reached = batches.groupBy("shard").agg(F.max("cursor_pos") + 1).collect()
+        moved = {shard: to for shard, to in reached if shard not in before or to > before[shard]}
+        move = {"label": cycle.label, "before": [*before.items()], "moved": [*moved.items()]}
+        self._moves.save(self._spark, move, cycle)
+        if moved:
+            table = pa.table({"shard": list(moved), "cursor_pos": list(moved.values())})
+            rows = self._spark.createDataFrame(table).coalesce(1)
+            self._positions.store(self._group, rows, cycle.label, lasting=False)
+
+    def _unmoved_cursors(self) -> dict[int, int]:
+        if move := self._moves.latest(self._spark):
+            was_stored = self._positions.has(move["label"])
+            expected = dict(move["before"] + (move["moved"] if was_stored else []))
+        else:
+            opened = group_positions(self.opening().checkpoints, self._group)
+            expected = dict(opened.dropna().collect())
+        if self._positions.cursors(self._group) != expected:
+            raise PositionsMovedError(
+                f"the group {self._group} is not where the job of {self._checkpoint} left it; to"
+                " read from its new positions, start with a new checkpoint and a new index"
+            )
+        return expected
 
 
 def reset_positions(
@@ -70,37 +148,51 @@ class ResumedCounts:
 
     A run first notes the range of cursors that it takes from each shard, then counts, and only then
     stores the new positions. If it dies in between, the next call finishes that same range, so no
-    batch is counted twice or skipped even if more have landed meanwhile. A group that was moved
-    back reads batches again and adds them again, so give it a new ``path``.
+    batch is counted twice or skipped even if more have landed meanwhile. The ranges reach the scan,
+    which skips older files. A group that was moved back into a range that has been counted is
+    refused, and so is another path, parameter or window.
     """
 
     def __init__(self, spark: SparkSession, path: str, window_seconds: int = MINUTE):
-        self._spark, self._seconds = spark, window_seconds
+        self._spark, self._path, self._seconds = spark, path, window_seconds
         self._ranges, self._checkpoints = f"{path}/ranges", f"{path}/checkpoints"
         self._table = KeyedTable(spark, f"{path}/counts", TALLY_SCHEMA, WINDOW_KEY, tally_merge())
 
-    def run(self, logs: FileSource, target: Target, positions: PositionTable, group: str) -> bool:
-        """Work off what is unread; if nothing is, write nothing and return false."""
+    def run(
+        self, logs: FileSource, target: Target, positions: PositionTable, group: str
+    ) -> RunReport | None:
+        """Work off what is unread; if nothing is, write nothing and return None."""
+        storage.claim(self._spark, self._path, group, *astuple(target), self._seconds)
         label = self._unfinished_run(positions) or self._begin_run(logs, positions, group)
         if label is None:
-            return False
-        ranges = self._spark.read.schema(_RANGE_SCHEMA).parquet(f"{self._ranges}/{label}")
+            return None
+        ranges = self._read_ranges(label)
+        per_shard = ranges.collect()
+        recent = (
+            ingested(logs.stream(), min(row.since for row in per_shard))
+            .where(F.col("batch_id") >= min(row.first_id for row in per_shard))
+            .where(may_reach({row.shard: row.low for row in per_shard}, other_shards=False))
+        )
         in_range = F.col("cursor_pos").between(F.col("low"), F.col("high"))
-        taken = logs.stream().join(broadcast_if_small(ranges), "shard").where(in_range)
+        taken = recent.join(broadcast_if_small(ranges), "shard").where(in_range)
         hits = extract_hits(taken, target)
         query = StreamRun(f"{self._checkpoints}/{label}", drain=True).merge_partials(
             hits.select("batch_id", "path", "key", "event_s", "batch_min_s"),
             lambda new: tally_hits(new, self._seconds),
             self._table,
         )
-        finish(query)
+        report = finish(query)
         positions.store(group, ranges.withColumn("cursor_pos", F.col("high") + 1), label)
-        return True
+        return report
 
     def read(self) -> DataFrame:
         """The ``count`` and ``timestamp`` per window, path and key, over all runs."""
         return self._table.read().drop("first_batch_id")
 
+    def _read_ranges(self, *labels: str) -> DataFrame:
+        paths = (f"{self._ranges}/{label}" for label in labels)
+        return self._spark.read.schema(_RANGE_SCHEMA).parquet(*paths)
+
     def _unfinished_run(self, positions: PositionTable) -> str | None:
         runs = storage.names_in(self._spark, self._ranges)
         return runs[-1] if runs and not positions.has(runs[-1]) else None
@@ -109,9 +201,23 @@ class ResumedCounts:
         unread = read_log_batches(logs, FromCheckpoint(positions.read(), group))
         if unread.isEmpty():
             return None
-        label = f"{len(storage.names_in(self._spark, self._ranges)):010d}-{uuid.uuid4().hex}"
         ranges = unread.groupBy("shard").agg(
-            F.min("cursor_pos").alias("low"), F.max("cursor_pos").alias("high")
+            F.min("cursor_pos").alias("low"),
+            F.max("cursor_pos").alias("high"),
+            F.min("ingest_time").alias("since"),
+            F.min("batch_id").alias("first_id"),
         )
+        if earlier_runs := storage.names_in(self._spark, self._ranges):
+            self._refuse_overlap(ranges, self._read_ranges(*earlier_runs))
+        label = f"{len(earlier_runs):010d}-{uuid.uuid4().hex}"
         storage.publish_once(ranges, f"{self._ranges}/{label}")
         return label
+
+    def _refuse_overlap(self, ranges: DataFrame, earlier: DataFrame) -> None:
+        counted = earlier.groupBy("shard").agg(F.max("high").alias("counted"))
+        again = ranges.join(counted, "shard").where(F.col("low") <= F.col("counted")).first()
+        if again:
+            raise PositionsMovedError(
+                f"{self._path} has counted shard {again.shard} up to cursor {again.counted}; to"
+                f" read again from {again.low}, use a new table"
+            )

@@ -1,25 +1,32 @@
 """The live access-log job: per-minute hit counts, published as search-index documents."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack
 from dataclasses import astuple, dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from windrow.frames import named
-from windrow.functions.times import MINUTE, epoch_seconds
-from windrow.operators.batches import ARRIVAL_ORDER, opens_batch, with_sizes
-from windrow.operators.counts import TALLY_SCHEMA, WINDOW_KEY, tally_hits, tally_merge, to_documents
+from windrow import storage
+from windrow.frames import cached, named
+from windrow.functions.times import MINUTE, day_of, epoch_micros, epoch_seconds
+from windrow.jobs.consumption import GroupProgress
+from windrow.operators import slowest_shard
+from windrow.operators.batches import ARRIVAL_ORDER, DisorderError, opens_batch, with_sizes
+from windrow.operators.counts import (
+    TALLY_SCHEMA,
+    WINDOW_KEY,
+    single_tallies,
+    tally_merge,
+    to_documents,
+)
 from windrow.operators.hits import Target, is_bad, is_hit, judge_logs
 from windrow.operators.quality import FatalBatchError, is_fatal
-from windrow.operators.watermarks import offer, timely_hits
-from windrow.scratch import materialize
+from windrow.operators.watermarks import NO_WATERMARK, mark_late, offer, window_closings
+from windrow.scratch import ScratchTable, materialize
 from windrow.sinks.destination import Destination
-from windrow.streaming.carried import CarriedTable
+from windrow.streaming.carried import CarriedNote, CarriedTable
 from windrow.streaming.run import Cycle, StreamRun, run_together
 
 log = logging.getLogger(__name__)
@@ -28,51 +35,11 @@ DOCUMENT_SCHEMA = """
     window_start TIMESTAMP_NTZ, path STRING, key INT, count BIGINT, timestamp BIGINT,
     document STRING, doc_id STRING
 """
-
-# The hit that set the watermark is in a window that is still open, so those can always carry it.
-_OPEN_WINDOW_SCHEMA = f"{TALLY_SCHEMA}, watermark_s BIGINT"
-
-# Earlier than any event time, so it closes no window.
-_NO_WATERMARK = -(2**62)
-
-
-class _CycleWindows:
-    """Divides a cycle's hits and the windows carried into it by whether the cycle closes them."""
-
-    def __init__(
-        self, hits: DataFrame, offer_s: int | None, carried: DataFrame | None, seconds: int
-    ):
-        any_open = None if carried is None else carried.first()
-        self._hits, self._carried, self._seconds = hits, carried, seconds
-        self._before_s = any_open.watermark_s if any_open else _NO_WATERMARK
-        self._after_s = self._before_s if offer_s is None else max(self._before_s, offer_s)
-
-    @contextmanager
-    def closing(self) -> Iterator[DataFrame]:
-        """Yield the final tallies of the windows that close, without their late hits."""
-        candidates = self._hits.where(~self._is_closed(F.col("event_s"), self._before_s))
-        with timely_hits(candidates, self._seconds) as timely:
-            yield self._tallies(timely, closed=True)
-
-    def still_open(self) -> DataFrame:
-        """The other tallies, for which no hit can be late, with the watermark after the cycle."""
-        watermark = F.lit(self._after_s).cast("bigint")
-        return self._tallies(self._hits, closed=False).withColumn("watermark_s", watermark)
-
-    def _tallies(self, hits: DataFrame, *, closed: bool) -> DataFrame:
-        def wanted(time_s: Column) -> Column:
-            closes = self._is_closed(time_s, self._after_s)
-            return closes if closed else ~closes
-
-        new = tally_hits(hits.where(wanted(F.col("event_s"))), self._seconds)
-        if self._carried is None:
-            return new
-        old = self._carried.where(wanted(epoch_seconds("window_start"))).drop("watermark_s")
-        return new.unionByName(old).groupBy(*WINDOW_KEY).agg(*named(tally_merge()))
-
-    def _is_closed(self, time_s: Column, watermark_s: int) -> Column:
-        """Whether a time's window ends at or before the watermark."""
-        return time_s < watermark_s - watermark_s % self._seconds
+REPORT_SCHEMA = """
+    batch_id BIGINT, shard BIGINT, raw_log_count BIGINT, batch_min_ms BIGINT,
+    bad_logs BIGINT, hits BIGINT, late_hits BIGINT
+"""
+_OPEN_WINDOW_SCHEMA = f"{TALLY_SCHEMA}, shard BIGINT"
 
 
 @dataclass(frozen=True)
@@ -81,11 +48,18 @@ class IndexJob:
 
     Windows close on the batch-minimum watermark, and hits that come later are dropped. Spark's
     own watermark moves only between cycles, so its results depend on how the input is cut. This
-    job applies the watermark hit by hit within a cycle and carries it on with the open windows:
-    as long as batches land in order, neither cutting nor restarts change a document.
-
-    ``reports`` receives one row per batch with its raw log count, batch minimum and bad logs. Bad
-    logs are skipped; with ``strict`` the job fails before it publishes anything of their cycle.
+    job applies the watermark hit by hit within a cycle and carries it on with the open windows, so
+    neither cutting nor restarts change a document. A cycle's documents go under the day in which
+    its last closed window ends, and a cycle that closes nothing publishes nothing.
+
+    - Batches must land in the order of their ids. The job fails at one that comes in a later cycle
+      than a higher one, unless it may ``allow_disorder`` and take them as they land.
+    - With ``idle_seconds``, each shard has a watermark of its own, and windows wait for the slowest
+      shard that has delivered within so many seconds of ingest time.
+    - ``reports`` receives one row per batch with its raw log count, batch minimum, bad logs, hits
+      and late hits. Bad logs are skipped; with ``strict`` the job fails before it publishes
+      anything of their cycle.
+    - The positions of a consumer ``group`` advance after each cycle, once all else is saved.
     """
 
     target: Target
@@ -94,56 +68,133 @@ class IndexJob:
     run: StreamRun
     window_seconds: int = MINUTE
     strict: bool = False
+    allow_disorder: bool = False
+    idle_seconds: int | None = None
+    group: GroupProgress | None = None
 
     def start(self, batches: DataFrame) -> StreamingQuery:
         """Start the job on a stream of log batches."""
-        self.run.claim(batches.sparkSession, *astuple(self.target), self.window_seconds)
+        if (self.idle_seconds or 0) < 0:
+            raise ValueError("the idle timeout cannot be negative")
+        arguments = (*astuple(self.target), self.window_seconds, self.idle_seconds)
+        storage.claim(batches.sparkSession, self.run.checkpoint, *arguments)
+        if self.group:
+            self.group.begin(self.index)
         roles = {
             "is_hit": is_hit(),
             "is_bad": is_bad(),
             "is_fatal": is_fatal() if self.strict else F.lit(False),
             "opens_batch": opens_batch(),
         }
-        kept = [*ARRIVAL_ORDER, "shard", "n_logs", "batch_min_s", "path", "key", "event_s"]
-        logs = judge_logs(with_sizes(batches), self.target, keep_empty=True)
-        relevant = logs.select(*kept, *named(roles)).where(F.greatest(*roles))
-        open_windows = CarriedTable(f"{self.run.checkpoint}/open_windows", _OPEN_WINDOW_SCHEMA)
-        return self.run.each_cycle(relevant, partial(self._run_cycle, open_windows))
-
-    def _run_cycle(self, open_windows: CarriedTable, logs: DataFrame, cycle: Cycle) -> None:
-        totals = {
+        of_batch = ["shard", "cursor_pos", "ingest_us", "n_logs", "batch_min_s"]
+        of_hit = ["path", "key", F.when(is_hit(), F.col("event_s")).alias("event_s")]
+        timed = with_sizes(batches).withColumn("ingest_us", epoch_micros("ingest_time"))
+        relevant = (
+            judge_logs(timed, self.target, keep_empty=True)
+            .select(*ARRIVAL_ORDER, *of_batch, *of_hit, *named(roles))
+            .where(F.greatest(*roles))
+        )
+        return self.run.each_cycle(relevant, _Cycles(self).run)
+
+    def open_windows(self, spark: SparkSession) -> DataFrame:
+        """The tallies, per shard, that the job holds for the windows which have not closed yet."""
+        return _Cycles(self).open_windows.latest(spark)
+
+
+class _Cycles:
+    """The work of one cycle after another, and the state that passes between them."""
+
+    def __init__(self, job: IndexJob):
+        self._job, checkpoint = job, job.run.checkpoint
+        self.open_windows = CarriedTable(f"{checkpoint}/open_windows", _OPEN_WINDOW_SCHEMA)
+        self._shards = CarriedTable(f"{checkpoint}/shards", slowest_shard.SHARD_STATE)
+        self._progress = CarriedNote(f"{checkpoint}/progress")
+        self._totals = {
             "batches": F.count_if("opens_batch"),
             "hits": F.count_if("is_hit"),
             "bad_logs": F.count_if("is_bad"),
-            "offer_s": F.max(F.when(F.col("is_hit"), offer())),
+            "offer_s": F.max(offer()),
+            "ingest_us": F.max("ingest_us"),
+            "first_batch_id": F.min("batch_id"),
+            "last_batch_id": F.max("batch_id"),
             "fatal_batch_id": F.min(F.when(F.col("is_fatal"), F.col("batch_id"))),
         }
-        with materialize(logs, "cycle", **totals) as stored:
-            if (batch_id := stored.measures["fatal_batch_id"]) is not None:
-                raise FatalBatchError(batch_id)
-            log.info("cycle %d: %s", cycle.number, stored.measures)
-            windows = _CycleWindows(
-                stored.rows.where("is_hit"),
-                stored.measures["offer_s"],
-                open_windows.before(logs.sparkSession, cycle),
-                self.window_seconds,
-            )
-            run_together(
-                logs.sparkSession,
-                lambda: self._publish_closed(windows, cycle),
-                lambda: open_windows.save(windows.still_open(), cycle),
-                lambda: self.reports.publish(_batch_reports(stored.rows), cycle.label),
-            )
-
-    def _publish_closed(self, windows: _CycleWindows, cycle: Cycle) -> None:
-        with windows.closing() as tallies:
-            self.index.publish(to_documents(tallies), cycle.label)
-
-
-def _batch_reports(logs: DataFrame) -> DataFrame:
-    figures = {"raw_log_count": F.col("n_logs"), "batch_min_ms": F.col("batch_min_s") * 1000}
-    return (
-        logs.where(F.col("opens_batch") | F.col("is_bad"))
-        .groupBy("batch_id", "shard", *named(figures))
-        .agg(F.count_if("is_bad").alias("bad_logs"))
-    )
+
+    def run(self, logs: DataFrame, cycle: Cycle) -> None:
+        """Take in one cycle's logs. Every write is skipped if an earlier attempt has made it."""
+        job, spark, seconds = self._job, logs.sparkSession, self._job.window_seconds
+        before = self._progress.before(spark, cycle)
+        with ExitStack() as scratch:
+            stored = scratch.enter_context(materialize(logs, "cycle", **self._totals))
+            totals = stored.measures
+            log.info("cycle %d: %s", cycle.number, totals)
+            self._check(totals, before.get("last_batch_id"))
+
+            offers, offer_s = self._offers(stored, cycle, scratch)
+            was_closed_s = closed_s = before.get("closed_until_s", NO_WATERMARK)
+            if offer_s is not None:
+                closed_s = max(was_closed_s, offer_s - offer_s % seconds)
+
+            marked, is_late = stored.rows, F.col("event_s") < was_closed_s
+            if closed_s > was_closed_s:
+                closings = scratch.enter_context(cached(window_closings(offers, seconds)))
+                marked = mark_late(marked, closings, seconds)
+                is_late |= F.col("late")
+            tallies = single_tallies(marked.where(F.col("is_hit") & ~is_late), seconds)
+            if (carried := self.open_windows.before(spark, cycle)) is not None:
+                tallies = tallies.unionByName(carried)
+
+            writes = [lambda: self._save_open(tallies, closed_s, cycle)]
+            if closed_s > was_closed_s:
+                writes.append(lambda: self._publish_closed(tallies, closed_s, cycle))
+            if totals["batches"]:
+                writes.append(lambda: self._report(marked, is_late, totals["ingest_us"], cycle))
+            run_together(spark, *writes)
+
+            last = totals["last_batch_id"] if totals["batches"] else before.get("last_batch_id")
+            self._progress.save(spark, {"closed_until_s": closed_s, "last_batch_id": last}, cycle)
+            if job.group:
+                job.group.advance(stored.rows, cycle)
+
+    def _check(self, totals: dict, last_batch_id: int | None) -> None:
+        if totals["fatal_batch_id"] is not None:
+            raise FatalBatchError(totals["fatal_batch_id"])
+        ids = (totals["first_batch_id"], last_batch_id)
+        if not self._job.allow_disorder and None not in ids and ids[0] <= ids[1]:
+            raise DisorderError(*ids)
+
+    def _offers(
+        self, logs: ScratchTable, cycle: Cycle, scratch: ExitStack
+    ) -> tuple[DataFrame, int | None]:
+        """The cycle's hits together with the offers to the job's watermark, and the highest."""
+        hits = logs.rows.where("is_hit")
+        if self._job.idle_seconds is None:
+            return hits, logs.measures["offer_s"]
+        shards = self._shards.before(hits.sparkSession, cycle)
+        with materialize(slowest_shard.batch_offers(logs.rows), "offers") as batches:
+            scan = slowest_shard.scan_shards(batches.rows, shards, self._job.idle_seconds)
+            highest = F.max(F.when(F.isnotnull("batch_id"), F.col("after_s")))
+            scanned = scratch.enter_context(materialize(scan, "shards", offer_s=highest))
+        self._shards.save(slowest_shard.latest_states(scanned.rows), cycle)
+        offers = slowest_shard.job_offers(scanned.rows)
+        silent_hits = hits.select(*ARRIVAL_ORDER, "event_s")
+        both = offers.unionByName(silent_hits, allowMissingColumns=True)
+        return both, scanned.measures["offer_s"]
+
+    def _save_open(self, tallies: DataFrame, closed_s: int, cycle: Cycle) -> None:
+        still_open = tallies.where(epoch_seconds("window_start") >= closed_s)
+        merged = still_open.groupBy(*WINDOW_KEY, "shard").agg(*named(tally_merge()))
+        self.open_windows.save(merged, cycle)
+
+    def _publish_closed(self, tallies: DataFrame, closed_s: int, cycle: Cycle) -> None:
+        closing = tallies.where(epoch_seconds("window_start") < closed_s)
+        merged = closing.groupBy(*WINDOW_KEY).agg(*named(tally_merge()))
+        self._job.index.publish(to_documents(merged), day_of(closed_s - 1), cycle.label)
+
+    def _report(self, logs: DataFrame, is_late: Column, ingest_us: int, cycle: Cycle) -> None:
+        figures = {"raw_log_count": F.col("n_logs"), "batch_min_ms": F.col("batch_min_s") * 1000}
+        counted = {"bad_logs": F.col("is_bad"), "hits": F.col("is_hit"), "late_hits": is_late}
+        reports = logs.groupBy("batch_id", "shard", *named(figures)).agg(
+            *(F.count_if(condition).alias(name) for name, condition in counted.items())
+        )
+        self._job.reports.publish(reports, day_of(ingest_us // 10**6), cycle.label)

@@ -20,6 +20,16 @@ POSITION = ("shard", "cursor_pos")
 _LOG_LISTS = "log_groups.logs"
 
 
+class DisorderError(ValueError):
+    """A job that depends on the order of arrival met a batch that should have come earlier."""
+
+    def __init__(self, batch_id: int, after_batch_id: int):
+        super().__init__(
+            f"batch {batch_id} landed after batch {after_batch_id}; take a backlog whose files are"
+            " not in batch_id order without an intake limit, or through the fetch job"
+        )
+
+
 def request_seconds(log: Column) -> Column:
     """The readable ``request_time`` of a log struct, else null."""
     return parse_seconds(log["contents"]["request_time"])
@@ -126,13 +136,17 @@ def opens_batch() -> Column:
     return (F.zeroifnull("group_pos") == 0) & (F.zeroifnull("log_pos") == 0)
 
 
+def place_in_batch() -> Column:
+    """A log's ``group_pos`` and, in the lowest 31 bits, its ``log_pos`` as one number."""
+    return F.shiftleft(F.col("group_pos").cast("bigint"), 31) + F.col("log_pos")
+
+
 def arrival_number() -> Column:
     """A log's place in ``ARRIVAL_ORDER`` as one number.
 
     Unlike a struct, a number lets Spark find a group's first arrival without sorting the rows.
     """
-    in_batch = F.shiftleft(F.col("group_pos").cast("bigint"), 31) + F.col("log_pos")
-    return F.col("batch_id").cast("decimal(19, 0)") * 2**62 + in_batch
+    return F.col("batch_id").cast("decimal(19, 0)") * 2**62 + place_in_batch()
 
 
 def first_deliveries(batches: DataFrame, *columns: str) -> DataFrame:

@@ -178,3 +178,29 @@ def compare_with_listing(activity: DataFrame, shards: DataFrame) -> DataFrame:
         "first_ingest_time",
         "last_ingest_time",
     )
+
+
+def account_for_hits(
+    opening: DataFrame, current: DataFrame, group: str, reports: DataFrame, open_windows: DataFrame
+) -> DataFrame:
+    """Every position before and after a live job, and what became of the hits in between.
+
+    ``reports`` and ``open_windows`` are those of the job, which read for ``group``. Each of its
+    hits was dropped as late, has been published, or is held in a window that is still open.
+    """
+    keys = ["consumer_group", "shard"]
+    old = opening.select(*keys, F.col("cursor_pos").alias("old_cursor"))
+    new = current.select(*keys, F.col("cursor_pos").alias("new_cursor"))
+    taken = reports.select("shard", F.lit(1).alias("batches"), "hits", "late_hits")
+    held = open_windows.select("shard", F.col("count").alias("open_hits"))
+    figures = ["batches", "hits", "late_hits", "open_hits"]
+    per_shard = (
+        taken.unionByName(held, allowMissingColumns=True)
+        .groupBy(F.lit(group).alias("consumer_group"), "shard")
+        .agg(*(F.sum(name).alias(name) for name in figures))
+    )
+    published = (F.col("hits") - F.col("late_hits") - F.col("open_hits")).alias("published_hits")
+    accounts = new.join(old, keys, "left").join(per_shard, keys, "left").fillna(0, figures)
+    return accounts.select(
+        *keys, "old_cursor", "new_cursor", "batches", "late_hits", published, "open_hits"
+    )

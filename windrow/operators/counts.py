@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from windrow.frames import byte_size, computed_once
 from windrow.functions import uri
 from windrow.functions.messages import NO_TIMESTAMP, index_document
-from windrow.functions.times import MINUTE, epoch_seconds
+from windrow.functions.times import MINUTE, epoch_seconds, from_seconds, window_of
 from windrow.operators.batches import flatten_logs
 from windrow.operators.hits import with_event_time, with_key, with_path, with_query
 from windrow.operators.joins import broadcast_if_small
@@ -22,12 +22,15 @@ TALLY_SCHEMA = f"{COUNT_SCHEMA}, timestamp BIGINT, first_batch_id BIGINT"
 _NAMES_WITH_OWN_PATTERN = 8
 
 
+def _timestamp() -> Column:
+    return F.coalesce(F.col("batch_min_s") * 1000, F.lit(NO_TIMESTAMP))
+
+
 def tally_measures() -> dict[str, Column]:
     """The aggregates that turn hits into a tally."""
-    timestamp = F.coalesce(F.col("batch_min_s") * 1000, F.lit(NO_TIMESTAMP))
     return {
         "count": F.count("*"),
-        "timestamp": F.min_by(timestamp, "batch_id"),
+        "timestamp": F.min_by(_timestamp(), "batch_id"),
         "first_batch_id": F.min("batch_id"),
     }
 
@@ -49,6 +52,19 @@ def tally_hits(hits: DataFrame, seconds: int = MINUTE) -> DataFrame:
     return tumbling(hits, seconds, ["path", "key"], tally_measures())
 
 
+def single_tallies(hits: DataFrame, seconds: int = MINUTE) -> DataFrame:
+    """Each hit as a tally of one, with its shard, to be merged with stored tallies in one step."""
+    return hits.select(
+        from_seconds(window_of("event_s", seconds)).alias("window_start"),
+        "path",
+        "key",
+        F.lit(1).cast("bigint").alias("count"),
+        _timestamp().alias("timestamp"),
+        F.col("batch_id").alias("first_batch_id"),
+        "shard",
+    )
+
+
 def count_hits(hits: DataFrame, seconds: int = MINUTE, *also_by: str) -> DataFrame:
     """The plain ``count`` per window, path, key and any further columns."""
     return tumbling(hits, seconds, ["path", "key", *also_by], {"count": F.count("*")})

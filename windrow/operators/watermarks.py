@@ -21,6 +21,9 @@ from windrow.operators.batches import arrival_number
 from windrow.operators.joins import look_up
 from windrow.operators.running import with_running
 
+# Earlier than any event time, so it closes no window.
+NO_WATERMARK = -(2**62)
+
 
 def offer() -> Column:
     """The watermark that a hit offers, in epoch seconds; null if it offers none."""
@@ -53,13 +56,20 @@ def window_closings(hits: DataFrame, seconds: int, by: Sequence[str] = ()) -> Da
 
 
 def mark_late(
-    hits: DataFrame, closings: DataFrame, seconds: int, by: Sequence[str] = ()
+    hits: DataFrame,
+    closings: DataFrame,
+    seconds: int,
+    by: Sequence[str] = (),
+    size: int | None = None,
 ) -> DataFrame:
-    """Add ``window_s``, whether that window is ever ``closed``, and whether the hit is ``late``."""
+    """Add ``window_s``, whether that window is ever ``closed``, and whether the hit is ``late``.
+
+    ``size`` is that of the closings in bytes, if it is known.
+    """
     windowed = hits.withColumn("window_s", window_of("event_s", seconds))
     closed = F.isnotnull("closed_at")
     marks = {"closed": closed, "late": closed & (arrival_number() > F.col("closed_at"))}
-    return look_up(windowed, closings, [*by, "window_s"]).withColumns(marks)
+    return look_up(windowed, closings, [*by, "window_s"], size).withColumns(marks)
 
 
 @contextmanager

@@ -14,6 +14,8 @@ from windrow.sinks.destination import Folder
 from windrow.sources.files import FileSource, read_stream, read_table, table_source
 from windrow.streaming.run import finish
 
+_IDLE_SECONDS = 600
+
 
 def access_log_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the live job publishes: closed windows only, without their late hits.
@@ -21,10 +23,24 @@ def access_log_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per minute, path as logged and id, with the JSON that the index gets. Redelivered
     batches count again, and bad logs are skipped and reported per batch.
     """
+    return _published_documents(spark, data_dir, idle_seconds=None)
+
+
+def slowest_shard_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts that the live job publishes when its windows wait for the slowest shard.
+
+    A shard that has delivered nothing for ten minutes of ingest time is not waited for until it
+    delivers again, and what it then brings for closed windows is late.
+    """
+    return _published_documents(spark, data_dir, _IDLE_SECONDS).drop("document")
+
+
+def _published_documents(spark: SparkSession, data_dir: str, idle_seconds: int | None) -> DataFrame:
     folder, run = one_off_run(spark, "index")
-    job = IndexJob(TARGET, Folder(f"{folder}/index"), Folder(f"{folder}/reports"), run)
+    index, reports = Folder(f"{folder}/index"), Folder(f"{folder}/reports")
+    job = IndexJob(TARGET, index, reports, run, idle_seconds=idle_seconds)
     finish(job.start(read_stream(spark, data_dir, "log_batches")))
-    return FileSource(spark, f"{folder}/index", DOCUMENT_SCHEMA).table().drop("doc_id", "cycle")
+    return index.published(spark, DOCUMENT_SCHEMA).drop("doc_id", "day", "cycle")
 
 
 def cycle_watermark_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +99,7 @@ def access_log_replay_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     logs = table_source(spark, data_dir, "log_batches")
     counts = ReplayableCounts(spark, scratch_folder(spark, "counts"))
-    counts.fill(logs.table(), TARGET)
+    counts.fill(logs, TARGET)
     counts.replay(logs, TARGET, REWIND_TIME)
     return counts.read()
 

@@ -11,10 +11,13 @@ _SELF_DESCRIBING_FORMATS = ("parquet", "orc")
 
 @dataclass(frozen=True)
 class FileSource:
-    """Files with a declared schema. A stream takes at most ``files_per_cycle`` at a time.
+    """Files with a declared schema, of which a stream takes a limited number or volume at a time.
 
     A stream lists the folder in every cycle, so it finds new files, and with them new shards,
-    without a restart. It takes files in the order in which they landed.
+    without a restart. It takes files in the order in which they landed, and always at least one.
+
+    Of a table that an ingest job wrote, only the accepted rows are read, never the quarantine. Its
+    partition column ``ingest_date`` is kept, so that a filter on it skips whole days.
     """
 
     spark: SparkSession
@@ -22,15 +25,17 @@ class FileSource:
     schema: str
     format: str = "parquet"
     files_per_cycle: int | None = None
+    bytes_per_cycle: int | None = None
 
     @property
     def takes_all_at_once(self) -> bool:
         """Whether a stream takes a backlog in one cycle."""
-        return self.files_per_cycle is None
+        return self.files_per_cycle is None and self.bytes_per_cycle is None
 
     def table(self) -> DataFrame:
         """Everything that is there now."""
-        return self.spark.read.schema(self.schema).format(self.format).load(self.path)
+        reader = self.spark.read.schema(self._stored_schema()).format(self.format)
+        return _accepted(reader.load(self.path))
 
     def checked_table(self) -> DataFrame:
         """Like :meth:`table`, but refuse input that does not have the declared schema.
@@ -40,15 +45,23 @@ class FileSource:
         """
         reader = self.spark.read.format(self.format)
         if self.format in _SELF_DESCRIBING_FORMATS:
-            return schemas.conform(reader.load(self.path), self.schema)
+            return _accepted(schemas.conform(reader.load(self.path), self._stored_schema()))
         return reader.schema(self.schema).option("mode", "FAILFAST").load(self.path)
 
     def stream(self) -> DataFrame:
         """Everything that is there now, from the oldest file, and whatever lands later."""
-        reader = self.spark.readStream.schema(self.schema).format(self.format)
+        reader = self.spark.readStream.schema(self._stored_schema()).format(self.format)
         if self.files_per_cycle is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_cycle)
-        return reader.load(self._streamable_path())
+        elif self.bytes_per_cycle is not None:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_cycle)
+        return _accepted(reader.load(self._streamable_path()))
+
+    def _stored_schema(self) -> str:
+        if not storage.exists(self.spark, f"{self.path}/route=accepted"):
+            return self.schema
+        by_date = ", ingest_date DATE" if self.schema == schemas.LOG_BATCHES else ""
+        return f"{self.schema}, route STRING{by_date}"
 
     def _streamable_path(self) -> str:
         """Spark streams folders and patterns only, so a single file is named by a pattern."""
@@ -57,6 +70,10 @@ class FileSource:
         return f"{self.path[:-1]}[{self.path[-1]}]"
 
 
+def _accepted(rows: DataFrame) -> DataFrame:
+    return rows.where("route = 'accepted'").drop("route") if "route" in rows.columns else rows
+
+
 def table_source(spark: SparkSession, data_dir: str, name: str) -> FileSource:
     """The table ``name`` of a data folder, where it is the file or folder ``<name>.parquet``."""
     return FileSource(spark, f"{data_dir}/{name}.parquet", schemas.BY_TABLE[name])

@@ -1,6 +1,8 @@
 """Where a reader of log batches begins. Each position is a filter, for tables and streams alike."""
 
+import math
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import ClassVar, Self
@@ -14,6 +16,10 @@ from windrow.operators.joins import broadcast_if_small
 from windrow.sources.files import FileSource
 from windrow.sources.messages import MessageSource
 
+# A scan filter has at most so many terms; beyond that, neighbouring shards share one.
+_FILTER_TERMS = 100
+_LEAST, _GREATEST = -(2**63), 2**63 - 1
+
 
 def is_unread() -> Column:
     """Whether ``cursor_pos`` is at or above ``stored_pos``. Without a position, all is unread."""
@@ -26,11 +32,49 @@ def group_positions(checkpoints: DataFrame, group: str) -> DataFrame:
     return own.select("shard", F.col("cursor_pos").alias("stored_pos"))
 
 
+def may_reach(cursors: Mapping[int, int | None], *, other_shards: bool) -> Column:
+    """A filter of literals, by which a scan skips files that end before the cursor of each shard.
+
+    It keeps every batch at or above its shard's cursor, and with ``other_shards`` all batches of
+    the shards that have none. It may keep more, so an exact test has to follow.
+    """
+    ranges, unlisted = [], _LEAST
+    for shard, cursor in sorted(item for item in cursors.items() if item[1] is not None):
+        if other_shards and unlisted < shard:
+            ranges.append((unlisted, shard - 1, _LEAST))
+        ranges.append((shard, shard, cursor))
+        unlisted = shard + 1
+    if other_shards and unlisted <= _GREATEST:
+        ranges.append((unlisted, _GREATEST, _LEAST))
+
+    terms, step = ["false"], max(math.ceil(len(ranges) / _FILTER_TERMS), 1)
+    for start in range(0, len(ranges), step):
+        firsts, lasts, floors = zip(*ranges[start : start + step], strict=True)
+        shards = f"shard >= {firsts[0]} AND shard <= {lasts[-1]}"
+        terms.append(f"{shards} AND cursor_pos >= {min(floors)}")
+    return F.expr(" OR ".join(terms))
+
+
+def ingested(batches: DataFrame, since: datetime, until: datetime | None = None) -> DataFrame:
+    """The batches ingested from ``since`` on and before ``until``; other days are not opened."""
+    kept = batches.where(F.col("ingest_time") >= timestamp_literal(since))
+    if until:
+        kept = kept.where(F.col("ingest_time") < timestamp_literal(until))
+    if "ingest_date" in batches.columns:
+        days = (timestamp_literal(moment).cast("date") for moment in (since, until or datetime.max))
+        kept = kept.where(F.col("ingest_date").between(*days))
+    return kept
+
+
 class StartPosition(ABC):
     """A rule for which batches a reader takes."""
 
     mode: ClassVar[str]
 
+    def skip_files(self, batches: DataFrame) -> DataFrame:
+        """Leave out, by a filter that reaches the scan, batches that are certainly not taken."""
+        return batches
+
     def prepare(self, batches: DataFrame) -> DataFrame:
         """Add whatever columns :meth:`takes` needs."""
         return batches
@@ -41,7 +85,7 @@ class StartPosition(ABC):
 
     def select(self, batches: DataFrame) -> DataFrame:
         """Keep the batches from this position on."""
-        return self.prepare(batches).where(self.takes()).select(*batches.columns)
+        return self.prepare(self.skip_files(batches)).where(self.takes()).select(*batches.columns)
 
 
 @dataclass(frozen=True)
@@ -69,6 +113,9 @@ class Newest(StartPosition):
             storage.make_folder(spark, f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
         return cls(datetime.fromisoformat(storage.names_in(spark, folder)[0]))
 
+    def skip_files(self, batches: DataFrame) -> DataFrame:
+        return ingested(batches, self.started_at)
+
     def takes(self) -> Column:
         return F.col("ingest_time") > timestamp_literal(self.started_at)
 
@@ -80,6 +127,9 @@ class FromTime(StartPosition):
     mode = "timestamp"
     moment: datetime
 
+    def skip_files(self, batches: DataFrame) -> DataFrame:
+        return ingested(batches, self.moment)
+
     def takes(self) -> Column:
         return F.col("ingest_time") >= timestamp_literal(self.moment)
 
@@ -92,6 +142,10 @@ class FromCheckpoint(StartPosition):
     checkpoints: DataFrame
     group: str
 
+    def skip_files(self, batches: DataFrame) -> DataFrame:
+        per_shard = dict(group_positions(self.checkpoints, self.group).collect())
+        return batches.where(may_reach(per_shard, other_shards=True))
+
     def prepare(self, batches: DataFrame) -> DataFrame:
         stored = broadcast_if_small(group_positions(self.checkpoints, self.group))
         return batches.join(stored, "shard", "left")
