@@ -45,6 +45,16 @@ def test_a_straggler_does_not_replace_a_day_that_was_not_named(tmp_path, stored)
     assert rows_of(table, "window_start", "sum_diff") == [(at(10), 7), (at(DAY), 9)]
 
 
+def test_a_range_of_arrival_takes_exactly_its_batches_and_a_day_gets_one_file(tmp_path, stored):
+    arrivals = [9, 10, 20, 19, 5]
+    rows = [batch(n, [hit(1, key=n)], ingest=time) for n, time in enumerate(arrivals)]
+    part = {"days": (date(1970, 1, 1),) * 2, "arrived": (at(10), at(20))}
+    logs = stored("log_batches", *rows)
+    table = backfill.backfill_hit_counts(logs, TARGET, str(tmp_path), **part)
+    assert rows_of(table, "key") == [(1,), (3,)]
+    assert len(list(tmp_path.glob("window_date=*/*.parquet"))) == 1
+
+
 def test_path_parameter_and_window_are_arguments(tmp_path, stored):
     requests = [log("/Shop?sku=4", 11), log("/Shop?sku=04", 19), hit(11)]
     logs, target = stored("log_batches", batch(1, requests)), Target("/SHOP", "sku")

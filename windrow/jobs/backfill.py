@@ -1,12 +1,15 @@
 """Batch recomputation of counts and sums from stored input."""
 
 import logging
-from datetime import date
+from dataclasses import astuple
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.times import MINUTE
+from windrow import storage
+from windrow.frames import spanned_by
+from windrow.functions.times import MINUTE, timestamp_literal
 from windrow.operators.counts import count_for_jobs, tally_hits
 from windrow.operators.edits import DEFAULT_WINDOW_SECONDS, user_sums
 from windrow.operators.hits import DEFAULT_PARAMETER, Target, extract_hits
@@ -14,10 +17,18 @@ from windrow.operators.quality import require_clean
 from windrow.operators.windows import with_window_end
 from windrow.sinks.tables import replace_days, write_table
 from windrow.sources.files import FileSource
+from windrow.sources.positions import ingested
 
 log = logging.getLogger(__name__)
 
+# The first and the last day; a first moment, and the one before which to stop.
 DayRange = tuple[date, date]
+TimeRange = tuple[datetime, datetime]
+
+
+def _require_days(days: DayRange | None, arrived: TimeRange | None) -> None:
+    if arrived and not days:
+        raise ValueError("a part of the input may only replace days that are named")
 
 
 def _store_days(windows: DataFrame, seconds: int, table: str, days: DayRange | None) -> DataFrame:
@@ -34,6 +45,7 @@ def backfill_hit_counts(
     *,
     window_seconds: int = MINUTE,
     days: DayRange | None = None,
+    arrived: TimeRange | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Recount all hits, late ones included, into a table partitioned by day, and return the table.
@@ -41,10 +53,18 @@ def backfill_hit_counts(
     The days that get rows are replaced and no others. Name the first and last day in ``days``
     when the input is a slice, so that its stragglers cannot replace a neighbouring day. With
     ``strict``, a bad log raises ``FatalBatchError`` before anything is written.
+
+    A hit may be ingested at any time, so all input is read unless ``arrived`` says between which
+    ingest times the hits of ``days`` lie. That range reaches the scan, which skips the rest.
     """
+    _require_days(days, arrived)
     batches = logs.checked_table()
+    if arrived:
+        batches = ingested(batches, *arrived)
+        batches = batches.where(spanned_by(batches, "batch_id"))
     if strict:
         require_clean(batches, target)
+    storage.claim(logs.spark, table, *astuple(target), window_seconds)
     tallies = tally_hits(extract_hits(batches, target), window_seconds).drop("first_batch_id")
     return _store_days(tallies, window_seconds, table, days)
 
@@ -55,10 +75,20 @@ def backfill_edit_sums(
     *,
     window_seconds: int = DEFAULT_WINDOW_SECONDS,
     days: DayRange | None = None,
+    arrived: TimeRange | None = None,
 ) -> DataFrame:
-    """Recompute users' byte sums by edit time, replacing days like :func:`backfill_hit_counts`."""
-    sums = user_sums(edits.checked_table(), window_seconds)
-    return _store_days(sums, window_seconds, table, days)
+    """Recompute users' byte sums by edit time, replacing days like :func:`backfill_hit_counts`.
+
+    ``arrived`` is a range of ``received_at`` that holds all receipts of the edits of ``days``.
+    """
+    _require_days(days, arrived)
+    stored = edits.checked_table()
+    if arrived:
+        since, until = map(timestamp_literal, arrived)
+        stored = stored.where((F.col("received_at") >= since) & (F.col("received_at") < until))
+        stored = stored.where(spanned_by(stored, "edit_id"))
+    storage.claim(edits.spark, table, "edit sums", window_seconds)
+    return _store_days(user_sums(stored, window_seconds), window_seconds, table, days)
 
 
 def run_submitted_jobs(
@@ -83,4 +113,5 @@ def run_submitted_jobs(
         F.col("path_arg").alias("job_path"),
         F.coalesce("key_arg", F.lit(DEFAULT_PARAMETER)).alias("parameter"),
     )
-    return write_table(count_for_jobs(batches, jobs, window_seconds), table, "job_id")
+    counts = count_for_jobs(batches, jobs, window_seconds)
+    return write_table(counts.hint("rebalance", "job_id"), table, "job_id")

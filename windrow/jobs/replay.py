@@ -1,71 +1,100 @@
-"""Repairing a count table by reading the logs again from a point in time."""
+"""Repairing the count table of a backfill by reading the logs again from a point in time."""
 
-import uuid
+from dataclasses import astuple, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow import storage
+from windrow.frames import spanned_by
 from windrow.functions.times import MINUTE, timestamp_literal
+from windrow.jobs.backfill import backfill_hit_counts
 from windrow.operators.batches import first_deliveries, redeliveries
-from windrow.operators.counts import COUNT_SCHEMA, WINDOW_KEY, count_hits
+from windrow.operators.counts import TALLY_SCHEMA, WINDOW_KEY, tally_hits, tally_merge
 from windrow.operators.hits import Target, extract_hits
 from windrow.operators.joins import broadcast_if_small
+from windrow.operators.windows import with_window_end
 from windrow.scratch import materialize, scratch_folder
 from windrow.sinks.keyed import KeyedTable
+from windrow.sinks.tables import replace_days
 from windrow.sources.files import FileSource
-from windrow.sources.positions import FromTime, read_log_batches
+from windrow.sources.positions import FromTime, may_reach, read_log_batches
 from windrow.streaming.run import StreamRun, finish
 
+# The days that only a backfill has written lack ``replayed``, which then reads as null.
+_TABLE_SCHEMA = """
+    window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, path STRING, key INT, count BIGINT,
+    timestamp BIGINT, replayed BOOLEAN, window_date DATE
+"""
 
+
+@dataclass(frozen=True)
 class ReplayableCounts:
-    """A count table whose rows say whether the ``first`` run or a ``replay`` wrote them."""
+    """The day-partitioned table that ``backfill_hit_counts`` writes, repaired row by row."""
 
-    def __init__(self, spark: SparkSession, path: str, window_seconds: int = MINUTE):
-        self._table = KeyedTable(spark, path, f"{COUNT_SCHEMA}, replayed BOOLEAN", WINDOW_KEY)
-        self._seconds = window_seconds
+    spark: SparkSession
+    path: str
+    window_seconds: int = MINUTE
 
-    def fill(self, batches: DataFrame, target: Target) -> None:
+    def fill(self, logs: FileSource, target: Target) -> None:
         """Count all batches, redelivered ones included, unless the table has been filled before."""
-        if self._table.is_new():
-            counts = count_hits(extract_hits(batches, target), self._seconds)
-            self._table.upsert(counts.withColumn("replayed", F.lit(False)), "first")
+        if not storage.names_in(self.spark, self.path):
+            backfill_hit_counts(logs, target, self.path, window_seconds=self.window_seconds)
 
     def replay(self, logs: FileSource, target: Target, moment: datetime) -> None:
-        """Stream the first deliveries from ``moment`` on again and replace the windows they cover.
+        """Stream the first deliveries from ``moment`` on again and replace the rows they cover.
 
         Windows that start before the moment would be incomplete and are left alone. The replay
-        has a checkpoint of its own and is applied in one step when it is complete, so it neither
-        disturbs a live job nor shows half a count. Repeating it changes nothing.
+        has a checkpoint of its own and is applied only when it is complete, so it neither disturbs
+        a live job nor shows half a count. It skips older logs and rewrites only the days that it
+        has rows for. Repeating it changes nothing.
         """
-        folder = scratch_folder(logs.spark, "replay")
-        recount = KeyedTable(
-            logs.spark, f"{folder}/counts", COUNT_SCHEMA, WINDOW_KEY, {"count": F.sum("count")}
-        )
+        storage.claim(self.spark, self.path, *astuple(target), self.window_seconds)
+        recount = with_window_end(self._recount(logs, target, moment), self.window_seconds)
+        days = recount.select(F.col("window_start").cast("date").cast("string")).distinct()
+        affected = self._table().where(F.col("window_date").isin([d for (d,) in days.collect()]))
+        kept = affected.drop("window_date").join(recount, list(WINDOW_KEY), "left_anti")
+        repaired = kept.unionByName(recount.withColumn("replayed", F.lit(True)))
+        with materialize(repaired.select(*recount.columns, "replayed"), "repaired") as stored:
+            replace_days(stored.rows, self.path)
+
+    def read(self) -> DataFrame:
+        """The ``count`` per window, path and key, and its ``origin``: ``first`` or ``replay``."""
+        origin = F.when(F.col("replayed"), "replay").otherwise("first")
+        return self._table().select(*WINDOW_KEY, "count", origin.alias("origin"))
+
+    def _table(self) -> DataFrame:
+        return self.spark.read.schema(_TABLE_SCHEMA).parquet(self.path)
+
+    def _recount(self, logs: FileSource, target: Target, moment: datetime) -> DataFrame:
+        folder = scratch_folder(self.spark, "replay")
+        recount = KeyedTable(self.spark, f"{folder}/new", TALLY_SCHEMA, WINDOW_KEY, tally_merge())
         hits = extract_hits(_first_deliveries_since(logs, moment), target)
         complete = F.col("window_start") >= timestamp_literal(moment)
         query = StreamRun(f"{folder}/checkpoint", drain=True).merge_partials(
-            hits.select("path", "key", "event_s"),
-            lambda new: count_hits(new, self._seconds).where(complete),
+            hits.select("batch_id", "path", "key", "event_s", "batch_min_s"),
+            lambda new: tally_hits(new, self.window_seconds).where(complete),
             recount,
         )
         finish(query)
-        replayed = recount.read().withColumn("replayed", F.lit(True))
-        self._table.upsert(replayed, f"replay-{uuid.uuid4().hex}")
-
-    def read(self) -> DataFrame:
-        """The ``count`` per window, path and key, and its ``origin``."""
-        origin = F.when(F.col("replayed"), "replay").otherwise("first")
-        return self._table.read().select(*WINDOW_KEY, "count", origin.alias("origin"))
+        return recount.read().drop("first_batch_id")
 
 
 def _first_deliveries_since(logs: FileSource, moment: datetime) -> DataFrame:
-    """Stream the batches stored by now, without those delivered before, at whatever time."""
-    stored = logs.table()
-    (last_batch_id,) = stored.agg(F.max("batch_id")).first()
-    repeats = materialize(redeliveries(stored, first_deliveries(stored)), "redeliveries")
+    """Stream the batches stored by now, without those delivered before, at whatever time.
+
+    An earlier delivery has the same cursor, so it is looked for only from each shard's least
+    replayed cursor on.
+    """
+    replayed = read_log_batches(logs, FromTime(moment))
+    in_replay = spanned_by(replayed, "batch_id")
+    replayed = replayed.where(in_replay)
+    least_cursors = dict(replayed.groupBy("shard").agg(F.min("cursor_pos")).collect())
+    deliveries = logs.table().where(may_reach(least_cursors, other_shards=False))
+    repeats = materialize(redeliveries(replayed, first_deliveries(deliveries)), "redeliveries")
     return (
         read_log_batches(logs, FromTime(moment), stream=True)
-        .where(F.col("batch_id") <= last_batch_id)
+        .where(in_replay)
         .join(broadcast_if_small(repeats.rows, repeats.size), "batch_id", "left_anti")
     )
