@@ -1,7 +1,7 @@
 """Working off a backlog of log batches at a limited pace."""
 
-import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from windrow import storage
 from windrow.functions.times import HOUR, epoch_seconds
 from windrow.operators.batches import with_sizes
+from windrow.operators.running import with_number
 from windrow.operators.windows import tumbling
-from windrow.sinks.destination import Folder
+from windrow.scratch import materialize
 from windrow.sources.files import FileSource
-from windrow.streaming.run import Cycle, StreamRun, hold_until_stopped, stop_when
+from windrow.streaming.pace import Pace, Portions
+from windrow.streaming.run import Cycle
+
+DEFAULT_BYTES_PER_CYCLE = 16 * 2**30
+SLOW_START_FACTOR = 32
 
 _FIGURE_SCHEMA = """
     hour_start TIMESTAMP_NTZ, shard BIGINT, batches BIGINT, n_groups BIGINT, logs BIGINT,
@@ -22,36 +27,27 @@ _FIGURE_SCHEMA = """
 
 @dataclass(frozen=True)
 class CatchUp:
-    """Takes the source's ``files_per_cycle`` at a time, and records in ``table`` what it took."""
+    """Takes a limited volume per cycle, and records in ``table`` what it took.
+
+    The files are read in place and once, as many at a time as the source allows, by default 16 GiB.
+    A cycle takes at most ``batches_per_cycle`` of their batches. A new job starts slowly, with one
+    batch, and each cycle may take 32 times as many as the one before until it meets a limit.
+    """
 
     logs: FileSource
     table: str
-    checkpoint: str
-    pause_seconds: float = 1
+    pace: Pace
+    batches_per_cycle: int = 10_000_000
 
     def run(self, max_cycles: int | None = None) -> None:
-        """Run, with a pause between cycles, until the backlog is empty.
-
-        With ``max_cycles`` the job stops in mid-backlog, and the next call goes on from there.
-        """
-        if max_cycles is not None and max_cycles < 1:
-            raise ValueError("a run takes at least one cycle")
-        spark, cycles_done = self.logs.spark, 0
-
-        def record(sizes: DataFrame, cycle: Cycle) -> None:
-            nonlocal cycles_done
-            if cycles_done:
-                time.sleep(self.pause_seconds)
-            partition = Folder(self.table).partition(cycle.label)
-            if storage.publish_once(_hourly_figures(sizes), partition):
-                cycles_done += 1
-            if cycles_done == max_cycles:
-                hold_until_stopped(spark, cycle)
-
-        storage.make_folder(spark, self.table)
-        sizes = with_sizes(self.logs.stream()).drop("batch_id", "log_groups")
-        query = StreamRun(self.checkpoint, drain=True).each_cycle(sizes, record)
-        stop_when(query, lambda: cycles_done == max_cycles)
+        """Run until the backlog is empty, or for ``max_cycles``; the next call goes on."""
+        if self.batches_per_cycle < 1:
+            raise ValueError("a cycle takes at least one batch")
+        storage.make_folder(self.logs.spark, self.table)
+        storage.claim(self.logs.spark, self.pace.checkpoint, self.batches_per_cycle)
+        volume = self.logs.bytes_per_cycle or DEFAULT_BYTES_PER_CYCLE
+        batches = replace(self.logs, bytes_per_cycle=volume).stream()
+        self.pace.run(with_sizes(batches).drop("log_groups"), self._portions, max_cycles)
 
     def throughput(self) -> DataFrame:
         """Batches, groups, logs and the greatest cursor per shard and hour of ingest."""
@@ -61,19 +57,29 @@ class CatchUp:
         """Batches, groups and logs per cycle."""
         return self._summed(["cycle"])
 
+    def _portions(self, sizes: DataFrame, batch: Cycle) -> Portions:
+        with materialize(sizes, "intake", batches=F.count("*")) as taken:
+            numbered = materialize(with_number(taken.rows, "place", ["batch_id"]), "intake")
+        with numbered:
+            start, limit = 0, self.batches_per_cycle if batch.number else 1
+            while start < taken.measures["batches"]:
+                in_portion = F.col("place").between(start, start + limit - 1)
+                yield partial(self._record, numbered.rows.where(in_portion))
+                start, limit = start + limit, min(limit * SLOW_START_FACTOR, self.batches_per_cycle)
+
+    def _record(self, sizes: DataFrame, label: str) -> None:
+        measures = {
+            "batches": F.count("*"),
+            "n_groups": F.sum("n_groups"),
+            "logs": F.sum("n_logs"),
+            "last_cursor": F.max("cursor_pos"),
+        }
+        timed = sizes.withColumn("event_s", epoch_seconds("ingest_time"))
+        hours = tumbling(timed, HOUR, ["shard"], measures)
+        figures = hours.withColumnRenamed("window_start", "hour_start")
+        storage.publish_once(figures, f"{self.table}/cycle={label}")
+
     def _summed(self, by: list[str], *more: Column) -> DataFrame:
         figures = self.logs.spark.read.schema(_FIGURE_SCHEMA).parquet(self.table)
         volumes = [F.sum(name).alias(name) for name in ("batches", "n_groups", "logs")]
         return figures.groupBy(*by).agg(*volumes, *more)
-
-
-def _hourly_figures(sizes: DataFrame) -> DataFrame:
-    measures = {
-        "batches": F.count("*"),
-        "n_groups": F.sum("n_groups"),
-        "logs": F.sum("n_logs"),
-        "last_cursor": F.max("cursor_pos"),
-    }
-    timed = sizes.withColumn("event_s", epoch_seconds("ingest_time"))
-    hours = tumbling(timed, HOUR, ["shard"], measures)
-    return hours.withColumnRenamed("window_start", "hour_start")

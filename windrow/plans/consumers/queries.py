@@ -5,15 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.jobs.catch_up import CatchUp
-from windrow.jobs.consumption import PositionTable, reset_positions
+from windrow.jobs.consumption import GroupProgress, PositionTable, reset_positions
+from windrow.jobs.fetching import FetchJob
+from windrow.jobs.index import REPORT_SCHEMA, IndexJob
 from windrow.jobs.monitors import start_monitor
 from windrow.operators import consumers
-from windrow.plans.defaults import CONSUMER_GROUP, REWIND_TIME
+from windrow.plans.defaults import CONSUMER_GROUP, REWIND_TIME, TARGET, one_off_run
 from windrow.scratch import scratch_folder
-from windrow.sources.files import read_table, table_source
+from windrow.sinks.destination import Folder
+from windrow.sources.files import read_stream, read_table, table_source
 from windrow.sources.positions import FromCheckpoint, FromTime, Newest, Oldest
-from windrow.sources.replay import OrderedReplay, spread_over_cycles
-from windrow.streaming.run import StreamRun
+from windrow.sources.replay import OrderedReplay
+from windrow.streaming.pace import Pace
+from windrow.streaming.run import StreamRun, finish
 
 _LATE_START = datetime(2019, 5, 18, 3)
 
@@ -56,18 +60,54 @@ def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.audit_redeliveries(read_table(spark, data_dir, "log_batches"))
 
 
+def consumer_group_commit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored position before and after the live job, and the fate of the hits in between.
+
+    The job reads from its group's positions and advances them in a copy of the position table. Each
+    hit that it took is late, published, or held in a window that is still open.
+    """
+    folder, run = one_off_run(spark, "group")
+    positions = PositionTable(spark, f"{folder}/positions")
+    positions.copy_from(read_table(spark, data_dir, "consumer_checkpoints"))
+    group = GroupProgress(positions, CONSUMER_GROUP, run.checkpoint)
+    opening, reports = group.opening(), Folder(f"{folder}/reports")
+    job = IndexJob(TARGET, Folder(f"{folder}/index"), reports, run, group=group)
+    finish(job.start(opening.select(read_stream(spark, data_dir, "log_batches"))))
+    return consumers.account_for_hits(
+        opening.checkpoints,
+        positions.read(),
+        CONSUMER_GROUP,
+        reports.published(spark, REPORT_SCHEMA),
+        job.open_windows(spark),
+    )
+
+
 def throttled_catch_up_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly throughput per shard after working off the table a third at a time.
+    """Hourly throughput per shard after working off the table under the default intake limits.
 
     A stored table has no service behind it to spare, so the cycles follow without a pause.
     """
     folder = scratch_folder(spark, "catch-up")
-    backlog = spread_over_cycles(table_source(spark, data_dir, "log_batches"), cycles=3)
-    job = CatchUp(backlog, f"{folder}/figures", f"{folder}/checkpoint", pause_seconds=0)
+    logs = table_source(spark, data_dir, "log_batches")
+    job = CatchUp(logs, f"{folder}/figures", Pace(f"{folder}/checkpoint", pause_seconds=0))
     job.run()
     return job.throughput()
 
 
+def volume_limited_fetch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetches of 100 log groups in which each shard's backlog is handed on, without a pause.
+
+    A stored batch may be split between fetches, and only a shard's last fetch may be smaller.
+    """
+    folder = scratch_folder(spark, "fetches")
+    logs = table_source(spark, data_dir, "log_batches")
+    job = FetchJob(logs, f"{folder}/fetches", Pace(f"{folder}/checkpoint", pause_seconds=0))
+    job.run()
+    return job.fetches().select(
+        "shard", "fetch_no", "first_batch_id", "first_group_pos", "n_groups", "logs", "batch_min_ms"
+    )
+
+
 def shard_discovery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shards that a running job meets as batches are replayed to it, against the listing.
 

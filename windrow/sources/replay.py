@@ -1,12 +1,9 @@
 """Feeding stored tables to streaming jobs in several cycles.
 
 A file stream takes whole files in the order in which they landed, while a stored table has few,
-large files in no particular order. These helpers lay its rows out again, unchanged.
+large files in no particular order. A replay lays its rows out again, unchanged.
 """
 
-import math
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,20 +38,3 @@ class OrderedReplay:
             block = self._waiting.pop(0)
             storage.rename(self._spark, f"{self._held}/block={block}", f"{self._released}/{block}")
             query.processAllAvailable()
-
-
-def spread_over_cycles(source: FileSource, cycles: int) -> FileSource:
-    """Limit a source's intake so that its backlog takes about ``cycles`` cycles.
-
-    A backlog of enough files is read in place. Only one with too few is copied to smaller files.
-    """
-    backlog = source.table()
-    files = len(backlog.inputFiles())
-    if files < cycles:
-        folder = scratch_folder(source.spark, "backlog")
-        wanted_files = cycles * source.spark.sparkContext.defaultParallelism
-        rows_per_file = max(1, math.ceil(backlog.count() / wanted_files))
-        backlog.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(folder)
-        source = replace(source, path=folder, format="parquet")
-        files = len(source.table().inputFiles())
-    return replace(source, files_per_cycle=max(1, math.ceil(files / cycles)))
