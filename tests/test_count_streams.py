@@ -1,6 +1,7 @@
 """Streamed hit counts over several cycles, with a failure or restart in between."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import odd_rows
 from tests.building import PATH, at, batch, cut, hit
@@ -8,9 +9,8 @@ from tests.comparing import assert_same, rows_of, run_sql
 from tests.failing import dying
 from windrow.jobs import count_tables
 from windrow.jobs.closed_windows import start_bounded_delay_counts
-from windrow.jobs.monitors import VisitTracker, start_monitor
+from windrow.jobs.monitors import ErrorRates, VisitTracker
 from windrow.operators.hits import Target
-from windrow.operators.traffic import error_rates
 from windrow.plans.statements import statements
 from windrow.sinks.destination import Folder
 from windrow.sinks.keyed import KeyedTable
@@ -45,12 +45,27 @@ def test_a_failure_in_the_second_of_three_cycles_changes_nothing(
     assert_same(table.read(), run_sql(odd_dir, statements()[statement]))
 
 
-def test_a_monitor_takes_batches_in_any_order(tmp_path, landing, drain, odd_dir):
+def test_error_rates_take_batches_in_any_order_over_a_failure_and_without_state(
+    spark, tmp_path, landing, drain, odd_dir
+):
     source = landing("log_batches").add(*reversed(cut(odd_rows.log_batches(), 3)))
-    rates = error_rates(source.stream())
-    query, table = start_monitor(rates, ["window_start", "path"], f"{tmp_path}/rates", drain)
+    rates = ErrorRates(spark, f"{tmp_path}/rates")
+    with dying(KeyedTable, "upsert", call=2):
+        finish(rates.start(source.stream(), drain))
+    query = rates.start(source.stream(), drain)
     finish(query)
-    assert_same(table.read(), run_sql(odd_dir, statements()["path_error_rates_stream"]))
+    assert query.lastProgress.stateOperators == []
+    assert_same(rates.read(), run_sql(odd_dir, statements()["path_error_rates_stream"]))
+
+
+@pytest.mark.parametrize("make_table", [deduplicated, count_tables.ShardWatermarkCounts])
+def test_disorder_that_changes_a_count_stops_the_job(spark, tmp_path, landing, drain, make_table):
+    on_another_shard = [batch(2, [hit(5)], shard=1, cursor=7)]
+    files = [batch(9, [hit(5)], cursor=7)], on_another_shard, [batch(3, [hit(5)], cursor=7)]
+    table = make_table(spark, f"{tmp_path}/table")
+    with pytest.raises(StreamingQueryException, match="batch 3 landed after batch 9"):
+        finish(table.start(landing("log_batches").add(*files).stream(), TARGET, drain))
+    assert rows_of(table.read(), "count") == [(2,)]
 
 
 def test_a_changed_redelivery_is_discarded_after_a_restart(spark, tmp_path, landing, drain):
@@ -77,15 +92,17 @@ def test_a_late_hit_joins_two_visits(spark, tmp_path, landing, drain):
     assert rows_of(tracker.read()) == expected
 
 
-def test_a_horizon_makes_old_windows_final_and_frees_their_state(spark, tmp_path, landing, drain):
+def test_live_counts_take_late_hits_without_state_but_no_other_key(spark, tmp_path, landing, drain):
     times = [10, 1000, 1001, 20, 900]
     source = landing("log_batches").add(*([batch(i, [hit(t)])] for i, t in enumerate(times)))
     table = count_tables.LiveCounts(spark, f"{tmp_path}/table")
-    query = table.start(source.stream(), TARGET, drain, horizon_seconds=300)
-    assert finish(query).late_groups == 1
+    query = table.start(source.stream(), TARGET, drain)
+    finish(query)
     counts = rows_of(table.read(), "window_start", "count")
-    assert counts == [(at(0), 1), (at(900), 1), (at(960), 2)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert counts == [(at(0), 2), (at(900), 1), (at(960), 2)]
+    assert query.lastProgress.stateOperators == []
+    with pytest.raises(ValueError, match="other arguments"):
+        table.start(source.stream(), Target(PATH, "sku"), drain)
 
 
 def test_bounded_delay_keeps_open_windows_over_a_restart(spark, tmp_path, landing, drain):

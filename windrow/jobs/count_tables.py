@@ -4,18 +4,21 @@ Each class owns a table at ``path``: ``start`` begins feeding it, and ``read`` r
 """
 
 import logging
+from dataclasses import astuple
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from windrow import storage
 from windrow.frames import byte_size
 from windrow.functions.times import MINUTE, from_seconds, window_of
 from windrow.operators import windows
 from windrow.operators.batches import (
     ARRIVAL_ORDER,
     POSITION,
+    DisorderError,
     first_deliveries,
     opens_batch,
     redeliveries,
@@ -25,7 +28,6 @@ from windrow.operators.hits import Target, extract_hits, is_hit, judge_logs
 from windrow.operators.joins import broadcast_if_small, look_up
 from windrow.operators.watermarks import offer, timely_hits
 from windrow.scratch import materialize
-from windrow.sinks.destination import Folder
 from windrow.sinks.keyed import KeyedTable
 from windrow.streaming.carried import CarriedTable
 from windrow.streaming.run import Cycle, StreamRun
@@ -33,37 +35,46 @@ from windrow.streaming.run import Cycle, StreamRun
 log = logging.getLogger(__name__)
 
 _DELIVERY_SCHEMA = "batch_id BIGINT, shard BIGINT, cursor_pos BIGINT"
-_WATERMARK_SCHEMA = "shard BIGINT, watermark_s BIGINT"
+_WATERMARK_SCHEMA = "shard BIGINT, watermark_s BIGINT, last_batch_id BIGINT"
+_CARRIED_PER_SHARD = ("watermark_s", "last_batch_id")
+
+
+def _require_order(overtaken: DataFrame) -> None:
+    """Fail if there is a ``batch_id`` here, which should have come before ``last_batch_id``."""
+    (first,) = overtaken.agg(F.min(F.struct("batch_id", "last_batch_id"))).first()
+    if first:
+        raise DisorderError(*first)
 
 
 class LiveCounts:
-    """Counts per window, path and key, in which late hits correct old windows."""
+    """Counts per window, path and key, in which late hits correct old windows.
+
+    Each cycle's counts are merged into the table, so the stream itself holds no state.
+    """
 
     def __init__(self, spark: SparkSession, path: str, window_seconds: int = MINUTE):
         schema = f"{COUNT_SCHEMA}, first_event_time TIMESTAMP_NTZ, last_event_time TIMESTAMP_NTZ"
-        self._table = KeyedTable(spark, path, schema, WINDOW_KEY)
+        merge = {
+            "count": F.sum("count"),
+            "first_event_time": F.min("first_event_time"),
+            "last_event_time": F.max("last_event_time"),
+        }
+        self._table = KeyedTable(spark, path, schema, WINDOW_KEY, merge)
         self._seconds = window_seconds
 
-    def start(
-        self, batches: DataFrame, target: Target, run: StreamRun, horizon_seconds: int | None = None
-    ) -> StreamingQuery:
-        """Start upserting the rows that change.
-
-        With ``horizon_seconds``, windows that far behind the newest hit become final, which bounds
-        the job's state.
-        """
-        hits = extract_hits(batches, target)
+    def start(self, batches: DataFrame, target: Target, run: StreamRun) -> StreamingQuery:
+        """Start upserting the rows that change."""
+        self._table.claim(*astuple(target), self._seconds)
         measures = {
             "count": F.count("*"),
             "first_event_time": from_seconds(F.min("event_s")),
             "last_event_time": from_seconds(F.max("event_s")),
         }
-        if horizon_seconds is None:
-            counts = windows.tumbling(hits, self._seconds, ["path", "key"], measures)
-        else:
-            hits = windows.with_watermark(hits, horizon_seconds)
-            counts = windows.closing_tumbling(hits, self._seconds, ["path", "key"], measures)
-        return run.upsert_changes(counts, self._table)
+        return run.merge_partials(
+            extract_hits(batches, target).select("path", "key", "event_s"),
+            lambda hits: windows.tumbling(hits, self._seconds, ["path", "key"], measures),
+            self._table,
+        )
 
     def read(self) -> DataFrame:
         """Each count with the first and last event time behind it."""
@@ -87,6 +98,7 @@ class SlidingCounts:
 
     def start(self, batches: DataFrame, target: Target, run: StreamRun) -> StreamingQuery:
         """Start adding each cycle's hits to the windows that cover them."""
+        self._table.claim(*astuple(target), self._seconds, self._step)
         return run.merge_partials(
             extract_hits(batches, target).select("key", "event_s"),
             lambda hits: windows.sliding_counts(hits, self._seconds, self._step, ["key"]),
@@ -111,7 +123,8 @@ class ShardWatermarkCounts:
         self._seconds = window_seconds
 
     def start(self, batches: DataFrame, target: Target, run: StreamRun) -> StreamingQuery:
-        """Start counting a stream in which each shard's batches come in order."""
+        """Start counting; the job fails if a shard's hits do not land in their batches' order."""
+        self._table.claim(*astuple(target), self._seconds)
         watermarks = CarriedTable(f"{run.checkpoint}/watermarks", _WATERMARK_SCHEMA)
         needed = [*ARRIVAL_ORDER, "shard", "path", "key", "event_s", "batch_min_s"]
         hits = extract_hits(batches, target).select(*needed)
@@ -126,17 +139,19 @@ class ShardWatermarkCounts:
     def _run_cycle(self, watermarks: CarriedTable, arrived: DataFrame, cycle: Cycle) -> None:
         with materialize(arrived, "cycle") as stored:
             hits = stored.rows
-            offers = hits.select("shard", offer().alias("watermark_s"))
+            offers = hits.select("shard", offer(), "batch_id").toDF("shard", *_CARRIED_PER_SHARD)
             carried = watermarks.before(hits.sparkSession, cycle)
             if carried is not None:
                 offers = offers.unionByName(carried)
                 window_end = window_of("event_s", self._seconds) + self._seconds
                 still_open = F.isnull("watermark_s") | (window_end > F.col("watermark_s"))
-                hits = look_up(hits, carried, ["shard"]).where(still_open)
+                hits = look_up(hits, carried, ["shard"])
+                _require_order(hits.where(F.col("batch_id") <= F.col("last_batch_id")))
+                hits = hits.where(still_open)
             with timely_hits(hits, self._seconds, by=["shard"]) as timely:
                 self._table.upsert(count_hits(timely, self._seconds, "shard"), cycle.label)
-            highest = offers.groupBy("shard").agg(F.max("watermark_s").alias("watermark_s"))
-            watermarks.save(highest, cycle)
+            highest = [F.max(name).alias(name) for name in _CARRIED_PER_SHARD]
+            watermarks.save(offers.groupBy("shard").agg(*highest), cycle)
 
 
 class DeduplicatedCounts:
@@ -150,10 +165,11 @@ class DeduplicatedCounts:
         self, spark: SparkSession, path: str, discarded: str, window_seconds: int = MINUTE
     ):
         self._table = KeyedTable(spark, path, COUNT_SCHEMA, WINDOW_KEY, {"count": F.sum("count")})
-        self._spark, self._discarded, self._seconds = spark, Folder(discarded), window_seconds
+        self._spark, self._discarded, self._seconds = spark, discarded, window_seconds
 
     def start(self, batches: DataFrame, target: Target, run: StreamRun) -> StreamingQuery:
-        """Start counting a stream in which batches come in order."""
+        """Start counting; the job fails at a first delivery that lands after its own repeat."""
+        self._table.claim(*astuple(target), self._seconds)
         earliest = {"batch_id": F.min("batch_id")}
         folder = f"{run.checkpoint}/deliveries"
         ledger = KeyedTable(self._spark, folder, _DELIVERY_SCHEMA, POSITION, earliest)
@@ -171,17 +187,22 @@ class DeduplicatedCounts:
 
     def discarded(self) -> DataFrame:
         """The batches that were left out, each with the ``cycle`` it came in."""
-        return self._spark.read.schema(_DELIVERY_SCHEMA).parquet(self._discarded.path)
+        return self._spark.read.schema(_DELIVERY_SCHEMA).parquet(self._discarded)
 
     def _run_cycle(self, ledger: KeyedTable, logs: DataFrame, cycle: Cycle) -> None:
         with materialize(logs, "cycle", lowest=F.min("cursor_pos")) as stored:
             arrived = stored.rows.where("opens_batch")
-            ledger.upsert(first_deliveries(arrived), cycle.label)
-            known = ledger.read().where(F.col("cursor_pos") >= stored.measures["lowest"])
-            self._discarded.publish(redeliveries(arrived, known), cycle.label)
-
-            reader = self._spark.read.schema("batch_id BIGINT")
-            repeats = reader.parquet(self._discarded.partition(cycle.label))
+            firsts = first_deliveries(arrived)
+            in_reach = F.col("cursor_pos") >= stored.measures["lowest"]
+            if cycle.number:
+                counted = ledger.read().withColumnRenamed("batch_id", "last_batch_id")
+                met = firsts.join(counted.where(in_reach), list(POSITION))
+                _require_order(met.where(F.col("batch_id") < F.col("last_batch_id")))
+            ledger.upsert(firsts, cycle.label)
+            discarded = f"{self._discarded}/cycle={cycle.label}"
+            storage.publish_once(redeliveries(arrived, ledger.read().where(in_reach)), discarded)
+
+            repeats = self._spark.read.schema("batch_id BIGINT").parquet(discarded)
             n_repeats, size = repeats.agg(F.count("*"), byte_size(repeats)).first()
             log.info("cycle %d: %d redelivered batches discarded", cycle.number, n_repeats)
             repeats = broadcast_if_small(repeats, size)

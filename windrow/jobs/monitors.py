@@ -1,11 +1,13 @@
-"""Tables that a stream keeps current for dashboards: any running aggregate, and visits."""
+"""Tables that a stream keeps current for dashboards: running aggregates, error rates and visits."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from windrow.operators import sessions
+from windrow.functions.times import MINUTE
+from windrow.operators import sessions, traffic
 from windrow.operators.hits import Target, extract_hits
 from windrow.sinks.keyed import KeyedTable
 from windrow.streaming.run import StreamRun
@@ -20,6 +22,33 @@ def start_monitor(
     return run.upsert_changes(aggregated, table), table
 
 
+class ErrorRates:
+    """Requests and server errors per window and path. No request is too late.
+
+    Clients choose the paths, so there is no bound on them. Each cycle's counts are therefore merged
+    into the table, and the stream itself holds no state.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, window_seconds: int = MINUTE):
+        schema = "window_start TIMESTAMP_NTZ, path STRING, requests BIGINT, errors BIGINT"
+        sums = {name: F.sum(name) for name in ("requests", "errors")}
+        self._table = KeyedTable(spark, path, schema, ["window_start", "path"], sums)
+        self._seconds = window_seconds
+
+    def start(self, batches: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Start counting a stream of log batches, in any order."""
+        self._table.claim(self._seconds)
+        return run.merge_partials(
+            traffic.request_outcomes(batches),
+            lambda requests: traffic.error_counts(requests, self._seconds),
+            self._table,
+        )
+
+    def read(self) -> DataFrame:
+        """The counts so far, with their ``error_rate``."""
+        return self._table.read().withColumn("error_rate", F.col("errors") / F.col("requests"))
+
+
 class VisitTracker:
     """Clients' visits to the counted path. A hit may come however late, and may join two visits.
 

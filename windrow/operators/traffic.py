@@ -93,8 +93,13 @@ def silent_gaps(hits: DataFrame, min_minutes: int = 2) -> DataFrame:
     )
 
 
-def error_rates(batches: DataFrame, seconds: int = MINUTE) -> DataFrame:
-    """Requests and server errors (status 5xx) per window, for every path."""
-    requests, errors = F.count("*"), F.count_if(F.col("contents.status").rlike(_SERVER_ERROR))
-    measures = {"requests": requests, "errors": errors, "error_rate": errors / requests}
-    return tumbling(timed_requests(batches), seconds, ["path"], measures)
+def request_outcomes(batches: DataFrame) -> DataFrame:
+    """Every request's ``path`` and ``event_s``, and whether it met a server error (status 5xx)."""
+    is_error = F.col("contents.status").rlike(_SERVER_ERROR)
+    return timed_requests(batches).select("path", "event_s", is_error.alias("is_error"))
+
+
+def error_counts(outcomes: DataFrame, seconds: int = MINUTE) -> DataFrame:
+    """The ``requests`` and ``errors`` among :func:`request_outcomes` per window and path."""
+    measures = {"requests": F.count("*"), "errors": F.count_if("is_error")}
+    return tumbling(outcomes, seconds, ["path"], measures)

@@ -7,10 +7,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow.jobs.monitors import VisitTracker
+from windrow.jobs.monitors import ErrorRates, VisitTracker
 from windrow.models import anomalies, forecast
 from windrow.operators import navigation, sketches, traffic
-from windrow.plans.defaults import TARGET, final_state, one_off_run, read_hits
+from windrow.plans.defaults import TARGET, one_off_run, read_hits
 from windrow.scratch import scratch_folder
 from windrow.sinks.tables import write_table
 from windrow.sources.files import read_stream, read_table
@@ -53,8 +53,10 @@ def path_error_rates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every log with a decodable path and an event time counts. A server error is a status of 5xx.
     """
-    rates = traffic.error_rates(read_stream(spark, data_dir, "log_batches"))
-    return final_state(rates, ["window_start", "path"], "error-rates")
+    folder, run = one_off_run(spark, "error-rates")
+    rates = ErrorRates(spark, f"{folder}/rates")
+    finish(rates.start(read_stream(spark, data_dir, "log_batches"), run))
+    return rates.read()
 
 
 def visitor_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +103,8 @@ def minute_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     Each forecast uses earlier minutes only, which makes it an expected level to monitor against.
     """
     result = forecast.backtest(read_table(spark, data_dir, "log_batches"), TARGET)
-    log.info(
-        "forecast RMSE %s; repeating the previous minute %s", result.model_rmse, result.naive_rmse
-    )
+    of_model = "none was fitted or tested" if result.model_rmse is None else result.model_rmse
+    log.info("RMSE of the model: %s; of repeating the last minute: %s", of_model, result.naive_rmse)
     return result.predictions
 
 
