@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.building import edit
 from tests.comparing import rows_of
+from windrow.functions.times import DAY
 from windrow.operators import joins, navigation, sessions
 from windrow.operators.chains import revision_chains
 from windrow.operators.running import with_range_block, with_running
@@ -94,6 +95,13 @@ def test_moves_equal_those_of_one_sorted_list(spark, span_seconds, gap_seconds):
     assert rows_of(moves) == sorted((*pair, count) for pair, count in expected.items())
 
 
+def test_a_move_across_midnight_counts_once(spark):
+    steps = [(DAY - 9, 1), (DAY - 1, 2), (DAY - 1, 3), (DAY - 1, 4), (DAY + 9, 5), (DAY + 20, 6)]
+    hits = [("c", time, number, 0, 0, key) for number, (time, key) in enumerate(steps)]
+    moves = navigation.key_moves(spark.createDataFrame(hits, HIT_SCHEMA), gap_seconds=10)
+    assert rows_of(moves) == [(1, 2, 1), (2, 3, 1), (3, 4, 1), (4, 5, 1)]
+
+
 def test_ranks_equal_the_matrix_iteration_with_dead_ends(spark, join_strategy):
     moves = [(0, 1, 3), (0, 2, 1), (1, 0, 2), (1, 3, 5), (4, 1, 1), (4, 3, 1)]
     shares = np.zeros((5, 5))

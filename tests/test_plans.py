@@ -1,14 +1,18 @@
 """Properties of the executed plans that only show at scale: scans, shuffles, sorts and pruning."""
 
 import re
+from datetime import datetime
 
 import pytest
 
+from windrow import schemas
+from windrow.jobs import backfill
 from windrow.operators.counts import tally_hits
+from windrow.operators.lateness import late_hits
 from windrow.operators.watermarks import timely_hits, window_closings
 from windrow.plans.catalog import queries
-from windrow.plans.defaults import REWIND_TIME, read_hits
-from windrow.sources.files import table_source
+from windrow.plans.defaults import REWIND_TIME, TARGET, read_hits
+from windrow.sources.files import FileSource, table_source
 from windrow.sources.positions import FromTime, read_log_batches
 
 SHUFFLE = r"[+:]- Exchange hashpartitioning"
@@ -85,3 +89,34 @@ def test_a_start_time_reaches_the_parquet_scan(spark, sample_dir, capsys):
     logs = table_source(spark, sample_dir, "log_batches")
     read_log_batches(logs, FromTime(REWIND_TIME)).explain()
     assert "GreaterThanOrEqual(ingest_time" in capsys.readouterr().out
+
+
+def test_a_start_time_prunes_the_days_of_an_ingested_table(spark, tmp_path, sample_dir, capsys):
+    batches = table_source(spark, sample_dir, "log_batches").table().limit(1)
+    batches.write.parquet(f"{tmp_path}/route=accepted/ingest_date=2019-05-17")
+    logs = FileSource(spark, str(tmp_path), schemas.LOG_BATCHES)
+    read_log_batches(logs, FromTime(REWIND_TIME)).explain("formatted")
+    assert re.search(r"PartitionFilters: .*ingest_date#\d+ >= 2019-05-18", capsys.readouterr().out)
+
+
+def test_a_backfill_of_one_day_scans_only_its_range_of_arrival(
+    spark, tmp_path, sample_dir, capsys, monkeypatch
+):
+    monkeypatch.setattr(backfill, "replace_days", lambda rows, path: rows.explain("formatted"))
+    one_day = {"days": (REWIND_TIME.date(),) * 2, "arrived": (REWIND_TIME, datetime(2019, 5, 20))}
+    logs, edits = (table_source(spark, sample_dir, name) for name in ("log_batches", "page_edits"))
+    backfill.backfill_hit_counts(logs, TARGET, f"{tmp_path}/hits", **one_day)
+    backfill.backfill_edit_sums(edits, f"{tmp_path}/edits", **one_day)
+    plans = capsys.readouterr().out
+    for column in ("batch_id", "edit_id"):
+        assert f"GreaterThanOrEqual({column}" in plans and f"LessThanOrEqual({column}" in plans
+    with pytest.raises(ValueError, match="days that are named"):
+        backfill.backfill_edit_sums(edits, f"{tmp_path}/edits", arrived=one_day["arrived"])
+
+
+def test_listing_late_hits_neither_sorts_nor_shuffles_timely_ones(spark, sample_dir, executed_plan):
+    steps = executed_plan(late_hits(read_hits(spark, sample_dir))).splitlines()
+    scan = next(number for number, step in enumerate(steps) if re.search("FileScan.*path#", step))
+    late_only = max(n for n, step in enumerate(steps[:scan]) if re.search("> closed_at#", step))
+    assert not re.search("Sort|Exchange", "".join(steps[late_only:scan]))
+    assert not any(re.search(r"(Sort|Window) .*log_pos", step) for step in steps)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.times import MINUTE, from_seconds, window_of
-from windrow.operators.batches import ARRIVAL_ORDER
+from windrow.operators.batches import ARRIVAL_ORDER, arrival_number
 from windrow.operators.counts import tally_measures, to_documents
 from windrow.operators.hits import Target, is_hit, judge_logs
 from windrow.operators.running import with_range_block, with_running
@@ -69,25 +69,36 @@ def watermark_jumps(batches: DataFrame, target: Target, seconds: int = MINUTE) -
 
 
 def late_hits(hits: DataFrame, seconds: int = MINUTE) -> DataFrame:
-    """The hits that arrive after their window closed, with the watermark that each one met."""
+    """The hits that arrive after their window closed, with the watermark that each one met.
+
+    Timely hits are neither sorted nor shuffled. All hits of a batch offer the same watermark, so
+    the running maximum needs only one row per batch.
+    """
     identity = [*ARRIVAL_ORDER, "shard", "path", "key"]
-    narrow = hits.select(*identity, "event_s", "batch_min_s")
-    met = _with_greatest_so_far(narrow, "watermark_s", offer(), ARRIVAL_ORDER)
-    seconds_late = F.col("watermark_s") - (window_of("event_s", seconds) + seconds)
-    return met.where(seconds_late >= 0).select(
+    marked = _marked(hits, seconds)
+    offers = marked.groupBy("batch_id").agg(
+        F.max(offer()).alias("offer_s"),
+        F.min(F.when(offer().isNotNull(), arrival_number())).alias("offered_at"),
+        F.bool_or("late").alias("any_late"),
+    )
+    met = _with_greatest_so_far(offers, "before_s", F.col("offer_s")).where("any_late")
+    from_own_batch = F.when(F.col("offered_at") < arrival_number(), F.col("offer_s"))
+    watermark_s = F.greatest("before_s", from_own_batch)
+    late = marked.where("late").join(met, "batch_id")
+    return late.select(
         *identity,
         from_seconds("event_s").alias("event_time"),
-        from_seconds("watermark_s").alias("watermark"),
-        seconds_late.alias("seconds_late"),
+        from_seconds(watermark_s).alias("watermark"),
+        (watermark_s - (F.col("window_s") + seconds)).alias("seconds_late"),
     )
 
 
 def _marked(hits: DataFrame, seconds: int) -> DataFrame:
     """All hits with ``closed`` and ``late`` as the live job would find them."""
-    needed = hits.select(*ARRIVAL_ORDER, "path", "key", "event_s", "batch_min_s")
+    needed = hits.select(*ARRIVAL_ORDER, "shard", "path", "key", "event_s", "batch_min_s")
     stored = materialize(needed, "hits").rows
     closings = materialize(window_closings(stored, seconds), "closings")
-    return mark_late(stored, closings.rows, seconds)
+    return mark_late(stored, closings.rows, seconds, size=closings.size)
 
 
 def reconcile_windows(hits: DataFrame, seconds: int = MINUTE) -> DataFrame:

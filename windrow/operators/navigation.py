@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.frames import cached, window_by
+from windrow.functions.times import DAY, window_of
 from windrow.operators.batches import ARRIVAL_ORDER
 from windrow.operators.joins import is_small, look_up
 from windrow.operators.sessions import DEFAULT_GAP_SECONDS
@@ -20,7 +21,8 @@ def key_moves(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFr
     """Count the ``moves`` from ``source`` key to ``target`` key between a client's next hits.
 
     Neighbours are found within each second first, so a crawler is spread over many tasks. Only
-    the first and last hit of each second are then lined up per client to bridge the seconds.
+    the first and last hit of each second are then lined up, per client and day, to bridge the
+    seconds. The day after also gets a copy of those that are near enough to lead into it.
     """
     order = ["event_s", *ARRIVAL_ORDER]
     in_second = window_by("client_ip", "event_s").orderBy(*ARRIVAL_ORDER)
@@ -31,12 +33,17 @@ def key_moves(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFr
 
     # Hits inside a second stay with it, while those at its ends, with a null here, come together.
     inside = F.when(F.isnotnull("before") & F.isnotnull("after"), F.col("event_s"))
-    at_ends = window_by("client_ip", inside).orderBy(*order)
+    period = max(DAY, gap_seconds)
+    own_day = window_of("event_s", period)
+    reach = F.when(F.isnull("after"), gap_seconds).otherwise(0)
+    reached = window_of(F.col("event_s") + reach, period)
+    by_day = lined_up.withColumn("day_s", F.explode(F.sequence(own_day, reached, F.lit(period))))
+    at_ends = window_by("client_ip", "day_s", inside).orderBy(*order)
     pause = F.col("event_s") - F.lag("event_s").over(at_ends)
     source = F.coalesce("before", F.when(pause <= gap_seconds, F.lag("key").over(at_ends)))
     return (
-        lined_up.select(source.alias("source"), F.col("key").alias("target"))
-        .where(F.col("source") != F.col("target"))
+        by_day.withColumns({"source": source, "target": F.col("key")})
+        .where((F.col("source") != F.col("target")) & (F.col("day_s") == own_day))
         .groupBy("source", "target")
         .agg(F.count("*").alias("moves"))
     )
