@@ -14,7 +14,6 @@ from windrow.operators.traffic import minute_counts
 from windrow.scratch import materialize
 
 _HISTORY_MINUTES = 15
-_MIN_TRAINING_MINUTES = 10
 _RIDGE = 0.05
 
 # A count strays by chance by about its square root; up to so many of those are taken as noise.
@@ -23,7 +22,10 @@ _NOISE_BAND = 3
 
 @dataclass(frozen=True)
 class Backtest:
-    """Forecasts for held-out minutes, with their error and that of repeating the last minute."""
+    """Forecasts for held-out minutes, with their error and that of repeating the last minute.
+
+    ``model_rmse`` is None if no model was fitted, and both are if no minute was held out.
+    """
 
     predictions: DataFrame
     model_rmse: float | None
@@ -35,8 +37,8 @@ def backtest(batches: DataFrame, target: Target) -> Backtest:
 
     The model is a ridge regression for the change from the previous minute. It learns how fast
     noise around the recent median fades, and how fast a burst above it does. A fall beyond the
-    noise, or a rise that has stopped moving, is taken to last. With nothing to learn, the model
-    repeats the previous minute.
+    noise, or a rise that has stopped moving, is taken to last. A model is fitted unless all changes
+    in training are equal, which leaves nothing to fit; the previous minute is then repeated.
     """
     span = _minutes_of_ingest(batches)
     test_from_s = span.stop - len(span) // 4 * MINUTE
@@ -46,11 +48,10 @@ def backtest(batches: DataFrame, target: Target) -> Backtest:
     minutes = materialize(
         _with_inputs(_hits_per_minute(extract_hits(batches, target), span)),
         "minutes",
-        training=F.count_if(in_training),
         spread=F.stddev_pop(F.when(in_training, F.col("label"))),
     )
     weights = []
-    if minutes.measures["training"] >= _MIN_TRAINING_MINUTES and minutes.measures["spread"] > 0:
+    if minutes.measures["spread"]:
         weights = _fit(minutes.rows.where(in_training), _RIDGE * minutes.measures["spread"])
     change = sum(weight * F.col("inputs")[i] for i, weight in enumerate(weights))
     predicted = F.greatest(previous + change, F.lit(0.0))
@@ -62,7 +63,8 @@ def backtest(batches: DataFrame, target: Target) -> Backtest:
     predictions = tested.select(
         from_seconds("minute_s").alias("window_start"), actual, predicted.alias("predicted")
     )
-    return Backtest(predictions, *tested.agg(rmse(predicted), rmse(previous)).first())
+    model_rmse, naive_rmse = tested.agg(rmse(predicted), rmse(previous)).first()
+    return Backtest(predictions, model_rmse if weights else None, naive_rmse)
 
 
 def _minutes_of_ingest(batches: DataFrame) -> range:
