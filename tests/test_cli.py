@@ -1,17 +1,21 @@
 """The command line, from its arguments to what the jobs leave behind."""
 
 import json
+from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import by_hand, odd_rows
-from tests.building import PATH, at, batch, edit, hit
+from tests.building import PATH, at, batch, edit, feed_line, hit, write_rows
 from tests.comparing import assert_same, rows_of, run_sql
 from windrow.cli import main
 from windrow.cli.arguments import build_parser
-from windrow.jobs.consumption import ResumedCounts
+from windrow.functions.times import DAY
+from windrow.jobs.consumption import PositionTable, ResumedCounts
 from windrow.jobs.index import DOCUMENT_SCHEMA
 from windrow.jobs.replay import ReplayableCounts
+from windrow.operators.quality import FatalBatchError
 from windrow.plans.statements import statements
 
 COUNT_HITS = "count-hits --source logs --folder index --checkpoint checkpoint"
@@ -59,7 +63,11 @@ def test_count_hits_from_a_point_in_time(spark, tmp_path, windrow):
 
 @pytest.mark.parametrize(
     ("clock", "lines"),
-    [("arrival", ["(u,1)", "(u,2)", "(u,4)"]), ("edit --delay-seconds 5", ["(u,3)"])],
+    [
+        ("arrival", ["(u,1)", "(u,2)"]),
+        ("arrival --final", ["(u,1)", "(u,2)", "(u,4)"]),
+        ("edit --delay-seconds 5", ["(u,3)"]),
+    ],
 )
 def test_sum_edits_through_a_connector(spark, tmp_path, landing, windrow, clock, lines):
     edits = [edit(1, 10), edit(2, 15, diff=2, edit_time=at(14)), edit(3, 20, diff=4)]
@@ -76,7 +84,7 @@ def test_sum_edits_from_a_connector_that_limits_its_own_intake(spark, tmp_path,
         message = {"received_at": "2019-05-18T00:00:00", "user_name": "u", "byte_diff": diff}
         (tmp_path / "in" / str(diff)).write_text(json.dumps(message))
     windrow(
-        "sum-edits --source-connector text --source-option path={out}/in --drain"
+        "sum-edits --source-connector text --source-option path={out}/in --final"
         " --source-option maxFilesPerTrigger=1 --folder {out}/topic --checkpoint {out}/checkpoint"
     )
     assert rows_of(spark.read.parquet(f"{tmp_path}/topic"), "value") == [("(u,3)",)]
@@ -127,6 +135,88 @@ def test_ingest_logs_and_catch_up_on_json_files(spark, tmp_path, windrow, capsys
     assert "|1      |0       |0   |" in capsys.readouterr().out
 
 
+def test_ingested_logs_feed_a_backfill_a_replay_and_a_resume(spark, tmp_path, windrow, capsys):
+    rows = [batch(1, [hit(5)], ingest=5), batch(2, [hit(DAY)], ingest=DAY)]
+    rows.append(rows[1] | {"batch_id": 3})
+    (tmp_path / "in").mkdir()
+    # The last line is broken on purpose.
+    lines = [*(json.dumps(row, default=datetime.isoformat) for row in rows), '{"batch_id": 4, "sh']
+    (tmp_path / "in" / "1.json").write_text("\n".join(lines))
+    windrow("ingest-logs --source {out}/in --table {out}/logs --checkpoint {out}/loaded --drain")
+
+    windrow("backfill-hits --source {out}/logs --path {path} --table {out}/counts")
+    windrow("replay --source {out}/logs --path {path} --table {out}/counts --time 1970-01-02")
+    counts = spark.read.parquet(f"{tmp_path}/counts")
+    assert rows_of(counts, "window_start", "count") == [(at(0), 1), (at(DAY), 1)]
+
+    resume = "resume --source {out}/logs --path {path} --table {out}/resumed --positions {out}/at"
+    windrow(resume)
+    written = set(tmp_path.rglob("*"))
+    windrow(resume)
+    assert set(tmp_path.rglob("*")) == written and "nothing is unread" in capsys.readouterr().out
+    assert PositionTable(spark, f"{tmp_path}/at").cursors("log-analysis") == {0: 3}
+
+
+def test_fetches_feed_the_count_whose_progress_shows_as_lag_and_whose_index_is_compacted(
+    spark, tmp_path, landing, windrow
+):
+    rows = [batch(time, [hit(time)], shard=time % 2) for time in (10, 11, 70, 71)]
+    by_shard = landing("log_batches").add(rows[0::2], rows[1::2]).path
+    windrow(
+        f"fetch --source {by_shard} --table {{out}}/fetches --checkpoint {{out}}/fetched"
+        " --groups-per-fetch 1 --fetches-per-cycle 3 --pause-seconds 0"
+    )
+    shared = "--source {out}/fetches/cycle=* --positions {out}/positions"
+    live = "--path {path} --folder {out}/index --checkpoint {out}/counted --drain"
+    windrow(f"count-hits {shared} {live}")
+    windrow(f"lag {shared} --output {{out}}/lag")
+    lag = spark.read.parquet(f"{tmp_path}/lag")
+    assert rows_of(lag, "shard", "pending_batches") == [(0, 0), (1, 0)]
+
+    windrow("compact --folder {out}/index --first-open-day 1970-01-02 --output {out}/merged")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/merged"), "documents", "files_after") == [(1, 1)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/index"), "window_start", "count") == [(at(0), 2)]
+
+
+def test_a_strict_drain_publishes_nothing_if_any_cycle_would_fail(tmp_path, landing, windrow):
+    sound, fatal = [batch(1, [hit(5)]), batch(2, [hit(70)])], [batch(3, [hit("-")])]
+    logs = landing("log_batches").add(sound, fatal)
+    with pytest.raises(FatalBatchError, match="batch 3"):
+        windrow(
+            f"count-hits --source {logs.path} --path {PATH} --files-per-cycle 1 --strict --drain"
+            " --folder {out}/index --checkpoint {out}/checkpoint"
+        )
+    assert not (tmp_path / "index").exists()
+
+
+def test_raw_messages_are_summed_by_sum_feed_and_refused_by_sum_edits(spark, tmp_path, windrow):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1").write_text('{"user":"u","byteDiff":5,"timestamp":1}\n{"user":"u"}')
+    shared = "--source-connector text --source-option path={out}/in --folder {out}/topic --final"
+    with pytest.raises(StreamingQueryException, match="a message has no received_at"):
+        windrow(f"sum-edits {shared} --checkpoint {{out}}/refused")
+    windrow(f"sum-feed {shared} --checkpoint {{out}}/checkpoint --quarantine {{out}}/misfits")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/topic"), "value") == [("(u,5)",)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/misfits"), "reason") == [("bad_diff",)]
+
+
+def test_the_ingested_feed_is_a_source_of_edits(spark, tmp_path, landing, windrow):
+    lines = [feed_line(1, 10, diff=3, timestamp=9), feed_line(2, 10, user=7)]
+    feed = landing("edit_feed").add(lines).path
+    windrow(f"ingest-feed --source {feed} --table {{out}}/edits --checkpoint {{out}}/a --drain")
+    windrow("sum-edits --source {out}/edits --folder {out}/topic --checkpoint {out}/b --final")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/topic"), "value") == [("(u,3)",)]
+
+
+def test_a_report_is_printed_whole(tmp_path, windrow, capsys):
+    write_rows(tmp_path / "shards", "log_shards", [{"shard": shard} for shard in range(1000, 1150)])
+    windrow(
+        "reset-offsets --source {data}/log_batches.parquet --shards {out}/shards"
+        " --positions {out}/positions --time 2019-05-18"
+    )
+    assert "|1149 " in capsys.readouterr().out
+
+
 def test_query(spark, tmp_path, windrow, odd_dir):
     windrow("query filter_funnel --data-dir {data} --output {out}/funnel")
     expected = run_sql(odd_dir, statements()["filter_funnel"])

@@ -7,10 +7,13 @@ from datetime import date, datetime
 from windrow.cli import commands
 from windrow.functions.times import MINUTE
 from windrow.jobs.catch_up import CatchUp
+from windrow.jobs.compaction import Compaction
+from windrow.jobs.fetching import FetchJob
 from windrow.operators.edits import DEFAULT_WINDOW_SECONDS
 from windrow.operators.hits import DEFAULT_PARAMETER
 from windrow.plans.catalog import queries
 from windrow.plans.defaults import CONSUMER_GROUP
+from windrow.streaming.pace import Pace
 from windrow.streaming.run import StreamRun
 
 _DESCRIPTION = """
@@ -30,6 +33,12 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _not_negative(text: str) -> int:
+    if int(text) < 0:
+        raise ArgumentTypeError(f"{text} is below 0")
+    return int(text)
+
+
 def _not_empty(text: str) -> str:
     if not text:
         raise ArgumentTypeError("must not be empty")
@@ -45,7 +54,7 @@ def _option(text: str) -> tuple[str, str]:
 
 def _add_source(parser: ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="input file or folder")
-    _add_file_options(parser)
+    _add_file_format(parser)
 
 
 def _add_live_source(parser: ArgumentParser) -> None:
@@ -53,20 +62,22 @@ def _add_live_source(parser: ArgumentParser) -> None:
     where.add_argument("--source", help="input file or folder")
     where.add_argument("--source-connector", help="read JSON messages through this Spark connector")
     _add_connector_options(parser, "--source-option")
-    _add_file_options(parser)
+    _add_file_format(parser)
+    _add_intake(parser)
 
 
 def _add_connector_options(parser: ArgumentParser, flag: str) -> None:
     parser.add_argument(flag, type=_option, action="append", default=[], metavar="NAME=VALUE")
 
 
-def _add_file_options(parser: ArgumentParser) -> None:
+def _add_file_format(parser: ArgumentParser) -> None:
     parser.add_argument("--source-format", default="parquet", choices=["parquet", "orc", "json"])
-    _add_intake(parser)
 
 
 def _add_intake(parser: ArgumentParser) -> None:
-    parser.add_argument("--files-per-cycle", type=_positive, help="intake limit of a stream")
+    limit = parser.add_mutually_exclusive_group()
+    limit.add_argument("--files-per-cycle", type=_positive, help="intake limit of a stream")
+    limit.add_argument("--bytes-per-cycle", type=_positive, help="the same in bytes of whole files")
 
 
 def _add_target(parser: ArgumentParser) -> None:
@@ -81,6 +92,11 @@ def _add_edit_window(parser: ArgumentParser) -> None:
     parser.add_argument("--window-seconds", type=_positive, default=DEFAULT_WINDOW_SECONDS)
 
 
+def _add_closing(parser: ArgumentParser) -> None:
+    parser.add_argument("--delay-seconds", type=_not_negative, help="how long a window stays open")
+    parser.add_argument("--final", action="store_true", help="drain, and close the last window too")
+
+
 def _add_checkpoint(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="folder for the job's progress")
 
@@ -91,6 +107,16 @@ def _add_stream_run(parser: ArgumentParser) -> None:
     parser.add_argument("--drain", action="store_true", help="stop when the backlog is done")
 
 
+def _add_pace(parser: ArgumentParser) -> None:
+    _add_checkpoint(parser)
+    parser.add_argument("--pause-seconds", type=float, default=Pace.pause_seconds)
+    parser.add_argument("--max-cycles", type=_positive, help="stop after so many cycles")
+
+
+def _add_output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="write the whole result to this new Parquet folder")
+
+
 def _add_destination(parser: ArgumentParser) -> None:
     where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--folder", help="publish to this folder")
@@ -118,6 +144,9 @@ def _add_days(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--days", nargs=2, type=date.fromisoformat, help="first and last day to replace"
     )
+    parser.add_argument(
+        "--arrived", nargs=2, type=datetime.fromisoformat, help="read only what came in this time"
+    )
 
 
 def _add_strict(parser: ArgumentParser) -> None:
@@ -144,29 +173,51 @@ def build_parser() -> ArgumentParser:
     )
     _add_positions(counting, required=False)
     counting.add_argument("--reports", help="folder for one row per batch (in the checkpoint)")
+    counting.add_argument(
+        "--idle-seconds", type=_not_negative, help="wait for the slowest shard, unless so long idle"
+    )
+    counting.add_argument(
+        "--allow-disorder", action="store_true", help="go on if a batch lands after a later one"
+    )
 
-    summing = add(commands.sum_edits, *live, _add_edit_window)
+    summing = add(commands.sum_edits, *live, _add_edit_window, _add_closing)
     summing.add_argument("--clock", choices=["arrival", "wall", "edit"], default="arrival")
-    summing.add_argument("--delay-seconds", type=int, help="how long to wait for late edits")
 
-    resetting = add(commands.reset_offsets, _add_source, _add_positions, _add_time)
+    feeding = add(commands.sum_feed, *live, _add_edit_window, _add_closing)
+    feeding.add_argument("--quarantine", required=True, help="folder for lines that are no edits")
+
+    resetting = add(commands.reset_offsets, _add_source, _add_positions, _add_time, _add_output)
     resetting.add_argument("--shards", required=True, help="the Parquet list of shards")
     resetting.add_argument("--all-shards", action="store_true", help="not only the first shard")
 
-    pacing = add(commands.catch_up, _add_source, _add_table, _add_checkpoint)
-    pacing.add_argument("--pause-seconds", type=float, default=CatchUp.pause_seconds)
-    pacing.add_argument("--max-cycles", type=_positive, help="stop after so many cycles")
+    add(commands.lag, _add_source, _add_positions, _add_output)
+
+    pacing = add(commands.catch_up, _add_source, _add_intake, _add_table, _add_pace, _add_output)
+    pacing.add_argument("--batches-per-cycle", type=_positive, default=CatchUp.batches_per_cycle)
+
+    fetching = add(commands.fetch, _add_source, _add_table, _add_pace, _add_output)
+    fetching.add_argument("--groups-per-fetch", type=_positive, default=FetchJob.groups_per_fetch)
+    fetching.add_argument("--fetches-per-cycle", type=_positive, default=FetchJob.fetches_per_cycle)
 
-    add(commands.resume, _add_source, _add_target, _add_positions, _add_table)
-    add(commands.replay, _add_source, _add_target, _add_time, _add_table)
+    add(commands.resume, _add_source, _add_intake, _add_target, _add_positions, _add_table)
+    add(commands.replay, _add_source, _add_intake, _add_target, _add_time, _add_table)
     add(commands.backfill_hits, _add_source, _add_target, _add_table, _add_days, _add_strict)
     add(commands.backfill_edits, _add_source, _add_edit_window, _add_table, _add_days)
 
-    loading = add(commands.ingest_logs, _add_intake, _add_table, _add_stream_run)
+    loading = add(commands.ingest_logs, _add_table, _add_stream_run)
     loading.add_argument("--source", required=True, help="folder in which JSON files land")
+    loading.add_argument("--files-per-cycle", type=_positive, help="intake limit")
+
+    add(commands.ingest_feed, _add_live_source, _add_table, _add_stream_run)
+
+    merging = add(commands.compact, _add_output)
+    merging.add_argument("--folder", required=True, help="folder that a live job publishes to")
+    merging.add_argument(
+        "--first-open-day", required=True, type=date.fromisoformat, help="first day to leave alone"
+    )
+    merging.add_argument("--file-bytes", type=_positive, default=Compaction.file_bytes)
 
-    querying = add(commands.query)
+    querying = add(commands.query, _add_output)
     querying.add_argument("name", choices=sorted(queries()), metavar="NAME", help="%(choices)s")
     querying.add_argument("--data-dir", required=True, help="folder that holds the tables")
-    querying.add_argument("--output", help="write the whole result to this new Parquet folder")
     return parser

@@ -3,24 +3,30 @@
 from argparse import Namespace
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from windrow import schemas
-from windrow.jobs import backfill, edit_streams, ingest
+from windrow import schemas, storage
+from windrow.frames import cached
+from windrow.jobs import backfill, compaction, edit_streams, ingest
 from windrow.jobs.catch_up import CatchUp
-from windrow.jobs.consumption import PositionTable, ResumedCounts, reset_positions
+from windrow.jobs.consumption import GroupProgress, PositionTable, ResumedCounts, reset_positions
+from windrow.jobs.fetching import FetchJob
 from windrow.jobs.index import IndexJob
 from windrow.jobs.replay import ReplayableCounts
+from windrow.jobs.topic import TopicJob
+from windrow.operators.consumers import consumer_lag
 from windrow.operators.hits import Target
+from windrow.operators.quality import require_clean
 from windrow.plans.catalog import queries
 from windrow.settings import unsorted_writes
 from windrow.sinks.destination import Destination, Folder, index_connector, topic_connector
 from windrow.sources import positions
 from windrow.sources.files import FileSource
-from windrow.sources.messages import MessageSource
+from windrow.sources.messages import MessageSource, RawMessageSource
+from windrow.streaming.pace import Pace
 from windrow.streaming.run import StreamRun, finish
 
-_SHOWN_ROWS = 100
+_PREVIEW_ROWS = 100
 
 
 class UsageError(ValueError):
@@ -30,44 +36,63 @@ class UsageError(ValueError):
 def count_hits(spark: SparkSession, args: Namespace) -> None:
     """Stream log batches and publish each closed window's counts as index documents."""
     logs = _live_source(spark, args, schemas.LOG_BATCHES)
-    batches = positions.read_log_batches(logs, _start_position(spark, args), stream=True)
+    group = args.positions and GroupProgress(_positions(spark, args), args.group, args.checkpoint)
+    start = _start_position(spark, args, group)
+    if args.strict and args.drain:
+        require_clean(start.select(logs.table()), _target(args))
     job = IndexJob(
         _target(args),
         _destination(args, index_connector),
         Folder(args.reports or f"{args.checkpoint}/reports"),
         _stream_run(args),
-        args.window_seconds,
-        args.strict,
+        window_seconds=args.window_seconds,
+        strict=args.strict,
+        allow_disorder=args.allow_disorder,
+        idle_seconds=args.idle_seconds,
+        group=group,
     )
-    finish(job.start(batches))
+    finish(job.start(start.select(logs.stream())))
 
 
 def sum_edits(spark: SparkSession, args: Namespace) -> None:
     """Stream page edits and publish each user's byte sum per window as a (user,sum) line."""
     edits = _live_source(spark, args, schemas.PAGE_EDITS)
-    topic, run = _destination(args, topic_connector), _stream_run(args)
-    timing = {"window_seconds": args.window_seconds}
-    if args.clock == "wall":
-        if args.drain or args.delay_seconds is not None:
-            raise UsageError("--clock wall takes neither --drain nor --delay-seconds")
-        finish(edit_streams.start_wall_clock_sums(edits.stream(), topic, run, **timing))
-        return
-    if args.delay_seconds is not None:
-        timing["delay_seconds"] = args.delay_seconds
-    if args.clock == "edit":
-        finish(edit_streams.start_edit_time_sums(edits.stream(), topic, run, **timing))
+    topic, run, timing = _destination(args, topic_connector), _stream_run(args), _timing(args)
+    if args.clock == "arrival":
+        finish(TopicJob(topic, run, **timing).start(edits, final=args.final))
+    elif args.final:
+        raise UsageError("only --clock arrival takes --final")
+    elif args.clock == "edit":
+        finish(edit_streams.start_edit_time_sums([edits.stream()], topic, run, **timing))
+    elif args.drain or args.delay_seconds is not None:
+        raise UsageError("--clock wall takes neither --drain nor --delay-seconds")
     else:
-        finish(edit_streams.start_arrival_sums(edits, topic, run, **timing))
+        finish(edit_streams.start_wall_clock_sums(edits.stream(), topic, run, **timing))
+
+
+def sum_feed(spark: SparkSession, args: Namespace) -> None:
+    """Like sum-edits on the raw JSON edit feed, quarantining the lines that are no edits."""
+    feed = _live_source(spark, args, schemas.EDIT_FEED, RawMessageSource)
+    topic, quarantine = _destination(args, topic_connector), Folder(args.quarantine)
+    job = TopicJob(topic, _stream_run(args), quarantine=quarantine, **_timing(args))
+    finish(job.start(feed, final=args.final))
 
 
 def reset_offsets(spark: SparkSession, args: Namespace) -> None:
-    """Move a consumer group's read position to a point in time, and show what changed."""
+    """Move a consumer group's read position to a point in time, and report what changed."""
     batches = _source(spark, args, schemas.LOG_BATCHES).checked_table()
     shards = FileSource(spark, args.shards, schemas.LOG_SHARDS).checked_table()
     changes = reset_positions(
         batches, shards, _positions(spark, args), args.group, args.time, all_shards=args.all_shards
     )
-    changes.orderBy("shard").show(_SHOWN_ROWS)
+    _report(changes.orderBy("shard"), args)
+
+
+def lag(spark: SparkSession, args: Namespace) -> None:
+    """Report how far each consumer group is behind on each shard."""
+    batches = _source(spark, args, schemas.LOG_BATCHES).checked_table()
+    behind = consumer_lag(batches, _positions(spark, args).read())
+    _report(behind.orderBy("consumer_group", "shard"), args)
 
 
 def resume(spark: SparkSession, args: Namespace) -> None:
@@ -79,19 +104,33 @@ def resume(spark: SparkSession, args: Namespace) -> None:
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
-    """Recount from a point in time without redeliveries, and upsert into a count table."""
+    """Recount from a point in time without redeliveries, and repair the table of backfill-hits."""
     logs = _source(spark, args, schemas.LOG_BATCHES)
     counts = ReplayableCounts(spark, args.table, args.window_seconds)
-    counts.fill(logs.checked_table(), _target(args))
+    counts.fill(logs, _target(args))
     counts.replay(logs, _target(args), args.time)
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
-    """Work off a backlog at a limited pace, and show what each cycle took."""
+    """Work off a backlog at a limited pace, and report what each cycle took."""
+    logs = _source(spark, args, schemas.LOG_BATCHES)
+    job = CatchUp(logs, args.table, _pace(args), args.batches_per_cycle)
+    job.run(args.max_cycles)
+    _report(job.intake().orderBy("cycle"), args)
+
+
+def fetch(spark: SparkSession, args: Namespace) -> None:
+    """Hand on a backlog in order, in fetches of limited volume, and report each cycle's."""
     logs = _source(spark, args, schemas.LOG_BATCHES)
-    job = CatchUp(logs, args.table, args.checkpoint, args.pause_seconds)
+    job = FetchJob(logs, args.table, _pace(args), args.groups_per_fetch, args.fetches_per_cycle)
     job.run(args.max_cycles)
-    job.intake().orderBy("cycle").show(_SHOWN_ROWS, truncate=False)
+    _report(job.intake().orderBy("cycle"), args)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge a live job's small outputs into few files per finished day, and report each day."""
+    days = compaction.Compaction(spark, args.folder, args.file_bytes).run(args.first_open_day)
+    _report(spark.createDataFrame(days, compaction.REPORT_SCHEMA), args)
 
 
 def backfill_hits(spark: SparkSession, args: Namespace) -> None:
@@ -102,6 +141,7 @@ def backfill_hits(spark: SparkSession, args: Namespace) -> None:
         args.table,
         window_seconds=args.window_seconds,
         days=args.days,
+        arrived=args.arrived,
         strict=args.strict,
     )
 
@@ -110,7 +150,7 @@ def backfill_edits(spark: SparkSession, args: Namespace) -> None:
     """Recompute users' byte sums from stored edits into a table partitioned by day."""
     edits = _source(spark, args, schemas.PAGE_EDITS)
     backfill.backfill_edit_sums(
-        edits, args.table, window_seconds=args.window_seconds, days=args.days
+        edits, args.table, window_seconds=args.window_seconds, days=args.days, arrived=args.arrived
     )
 
 
@@ -121,22 +161,42 @@ def ingest_logs(spark: SparkSession, args: Namespace) -> None:
         finish(ingest.start_log_file_ingest(args.source, table, run, args.files_per_cycle))
 
 
+def ingest_feed(spark: SparkSession, args: Namespace) -> None:
+    """Parse the raw JSON edit feed into a table of edits, quarantining what does not fit."""
+    feed = _live_source(spark, args, schemas.EDIT_FEED, RawMessageSource).stream()
+    table = ingest.feed_table(spark, args.table)
+    with unsorted_writes(spark):
+        finish(ingest.start_feed_ingest(feed, table, _stream_run(args)))
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder, and show its first rows or store them all."""
     result = queries()[args.name](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(_SHOWN_ROWS, truncate=False)
+        result.show(_PREVIEW_ROWS, truncate=False)
+
+
+def _report(rows: DataFrame, args: Namespace) -> None:
+    """Store or print a whole report, which has a row per shard, cycle or day."""
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        with cached(rows):
+            rows.show(rows.count(), truncate=False)
 
 
 def _source(spark: SparkSession, args: Namespace, schema: str) -> FileSource:
-    return FileSource(spark, args.source, schema, args.source_format, args.files_per_cycle)
+    limits = {name: getattr(args, name, None) for name in ("files_per_cycle", "bytes_per_cycle")}
+    return FileSource(spark, args.source, schema, args.source_format, **limits)
 
 
-def _live_source(spark: SparkSession, args: Namespace, schema: str) -> FileSource | MessageSource:
+def _live_source(
+    spark: SparkSession, args: Namespace, schema: str, messages: type[MessageSource] = MessageSource
+) -> FileSource | MessageSource:
     if args.source_connector:
-        return MessageSource(spark, schema, args.source_connector, dict(args.source_option))
+        return messages(spark, schema, args.source_connector, dict(args.source_option))
     return _source(spark, args, schema)
 
 
@@ -145,7 +205,17 @@ def _target(args: Namespace) -> Target:
 
 
 def _stream_run(args: Namespace) -> StreamRun:
-    return StreamRun(args.checkpoint, args.interval_seconds, args.drain)
+    drain = args.drain or getattr(args, "final", False)
+    return StreamRun(args.checkpoint, args.interval_seconds, drain)
+
+
+def _pace(args: Namespace) -> Pace:
+    return Pace(args.checkpoint, args.pause_seconds)
+
+
+def _timing(args: Namespace) -> dict[str, int]:
+    timing = {"window_seconds": args.window_seconds, "delay_seconds": args.delay_seconds}
+    return {name: seconds for name, seconds in timing.items() if seconds is not None}
 
 
 def _destination(
@@ -162,15 +232,20 @@ def _positions(spark: SparkSession, args: Namespace) -> PositionTable:
     return table
 
 
-def _start_position(spark: SparkSession, args: Namespace) -> positions.StartPosition:
-    match args.start or ("checkpoint" if args.positions else "oldest"):
+def _start_position(
+    spark: SparkSession, args: Namespace, group: GroupProgress | None
+) -> positions.StartPosition:
+    start = args.start or ("checkpoint" if group else "oldest")
+    if start == "checkpoint" and not group:
+        raise UsageError("--start checkpoint needs --positions")
+    # A checkpoint goes on where it stopped, so another start would be ignored if it were accepted.
+    storage.claim(spark, f"{args.checkpoint}/start", str(start))
+    match start:
         case "oldest":
             return positions.Oldest()
         case "newest":
             return positions.Newest.since_first_start(spark, args.checkpoint)
         case "checkpoint":
-            if not args.positions:
-                raise UsageError("--start checkpoint needs --positions")
-            return positions.FromCheckpoint(_positions(spark, args).read(), args.group)
+            return group.opening()
         case moment:
             return positions.FromTime(moment)
