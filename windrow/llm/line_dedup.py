@@ -112,7 +112,8 @@ def _fingerprints(docs: DataFrame, rule: RunRule) -> DataFrame:
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     lines = F.filter(F.transform(trimmed, described), lambda line: line.chars > 0)
-    reach = rule.min_lines - 1
+    # Windows of two lines overlap, and so also cover the blank lines within a run.
+    reach = max(rule.min_lines - 1, 1)
 
     def surroundings(line: Column, place: Column) -> Column:
         before = F.least(place, F.lit(reach))
@@ -123,12 +124,12 @@ def _fingerprints(docs: DataFrame, rule: RunRule) -> DataFrame:
         inside = F.slice("near", window.start, window.length)
         chars = F.aggregate(inside, F.lit(0), lambda total, line: total + line.chars)
         fits = (window.start >= 1) & (window.start + window.length <= F.size("near") + 1)
-        long_enough = (window.length == rule.min_lines) | (chars >= rule.min_chars)
+        long_enough = (window.length >= rule.min_lines) | (chars >= rule.min_chars)
         return F.when(fits, (F.array_min(inside) == F.col("own")) & long_enough)
 
     around = [
         F.struct((F.col("before") + 1 - left).alias("start"), F.lit(length).alias("length"))
-        for length in range(1, rule.min_lines + 1)
+        for length in range(1, reach + 2)
         for left in range(length)
     ]
     chosen = F.struct(
