@@ -142,7 +142,7 @@ def measure_texts(
 def map_rows(
     frame: DataFrame, work: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str | StructType
 ) -> DataFrame:
-    """Stream each partition's rows through ``work`` as tuples, converted a few hundred at a time."""
+    """Stream each partition's rows through ``work`` as tuples, converted in small batches."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 

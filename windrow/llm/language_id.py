@@ -71,11 +71,12 @@ def learn_languages(docs: DataFrame, order: int = 4, max_grams: int = 2**20) ->
             raise ValueError(f"{languages} different labels cannot all be languages")
         counts = _with_shorter_grams(longest.rows, order).join(F.broadcast(sizes), "lang")
         frequent = counts.where(F.col("count") >= F.col("size") * (languages / max_grams))
-        kept = frequent.drop("size").toArrow().sort_by("gram")
+        kept = frequent.drop("size").toArrow()
 
     def counts_of(language: str, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        level = kept.filter(pc.and_(pc.equal(kept["lang"], language), pc.equal(kept["order"], depth)))
-        return level["gram"].to_numpy(), level["count"].to_numpy()
+        level = kept.filter((pc.field("lang") == language) & (pc.field("order") == depth))
+        ordered = level.sort_by("gram")
+        return ordered["gram"].to_numpy(), ordered["count"].to_numpy()
 
     trees = {
         language: ContextTree.from_counts([counts_of(language, n) for n in range(order + 1)])

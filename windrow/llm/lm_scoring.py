@@ -50,7 +50,7 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``count`` of every training ``token``, the most ``frequent`` ones, and the class model."""
+    """The ``count`` of every training ``token``, the ``frequent`` ones, and the class model."""
 
     vocabulary: DataFrame
     frequent: pd.Series
@@ -100,10 +100,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = _score_with_frequent_tokens(docs, model)
 
     rare = scored.select("doc_id", F.explode("rare_tokens").alias("token"))
+    log_count = F.log10(F.col("count") + 1)
     rare_sums = (
         salted_join(rare, model.vocabulary.select("token", "count"), ["token"])
         .groupBy("doc_id")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+        .agg(F.count("*").alias("rare_known"), F.sum(log_count).alias("rare_logs"))
     )
     log_counts = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
     log_total = math.log10(model.tokens + model.distinct_tokens + 1)
@@ -137,7 +138,8 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
 def _class_sizes(vocabulary: DataFrame, bounds: np.ndarray) -> np.ndarray:
     """Each class's tokens, plus one for each different token and one for the unknown word."""
     splits = [-math.inf, *map(float, bounds), math.inf]
-    classed = Bucketizer(splits=splits, inputCol="spelling", outputCol="class").transform(vocabulary)
+    by_spelling = Bucketizer(splits=splits, inputCol="spelling", outputCol="class")
+    classed = by_spelling.transform(vocabulary)
     sizes = (np.arange(CLASSES) <= len(bounds)).astype(np.float64)
     for number, size in classed.groupBy("class").agg(F.sum(F.col("count") + 1)).collect():
         sizes[int(number)] += size
@@ -177,7 +179,8 @@ def _mix_updates(model: ClassModel, texts: DataFrame, rate: float) -> None:
 
 def _blocks(updates: dict[int, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     def packed(place: int, kind: type) -> pa.Array:
-        return pa.array([own[place].astype(kind).tobytes() for own in updates.values()], pa.binary())
+        values = [own[place].astype(kind).tobytes() for own in updates.values()]
+        return pa.array(values, pa.binary())
 
     columns = [pa.array(list(updates), pa.int64()), packed(0, np.float32), packed(1, np.float16)]
     return pa.record_batch(columns, ["block", "uses", "changes"])

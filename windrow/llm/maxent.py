@@ -64,7 +64,8 @@ def class_bounds(spellings: np.ndarray, counts: np.ndarray) -> np.ndarray:
     uses[frequent] = 0
     shares = np.cumsum(uses) * (CLASSES - 2 * _OWN_CLASSES - 2) // (uses.sum() + 1)
     cuts = distinct[1:][np.diff(shares) > 0]
-    return np.unique(np.concatenate([[0], cuts, distinct[frequent], distinct[frequent] + 1]).clip(0))
+    bounds = np.concatenate([[0], cuts, distinct[frequent], distinct[frequent] + 1])
+    return np.unique(bounds.clip(0))
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,8 @@ class ClassModel:
         found = []
         for rows, choices, observed in self._batches(tokens, classes):
             odds = self._odds(rows, choices)
-            shares = odds.take(np.arange(0, odds.size, BRANCHES) + observed) / (odds @ _CUMULATION[-1])
+            own = odds.take(np.arange(0, odds.size, BRANCHES) + observed)
+            shares = own / (odds @ _CUMULATION[-1])
             found.append(np.log10(shares).reshape(2, -1).sum(axis=0))
         return np.concatenate(found)
 
@@ -110,7 +112,8 @@ class ClassModel:
         weights, random = self.weights.ravel(), np.random.default_rng(abs(int(tokens.hashes.sum())))
         for rows, choices, observed in self._batches(tokens, self.classes(tokens)):
             cumulated = _CUMULATION @ self._odds(rows, choices).T
-            drawn = (cumulated < cumulated[-1] * random.random(len(choices), np.float32)).sum(axis=0)
+            points = cumulated[-1] * random.random(len(choices), np.float32)
+            drawn = (cumulated < points).sum(axis=0)
             np.add.at(self.uses, rows.ravel(), 1.0)
             steps = rate / np.sqrt(self.uses.take(rows.ravel()).astype(np.float32) + _PRIOR_USES)
             np.add.at(weights, (rows * BRANCHES + observed).ravel(), steps)

@@ -90,7 +90,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def piece_scores(model: SentencePieceProcessor) -> dict[str, float]:
-    """The pieces that text can consist of, with their scores; control symbols are not among them."""
+    """The pieces that text can consist of, with their scores: no bytes or control symbols."""
     reserved = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
     ordinary = (n for n in range(len(model)) if not any(test(n) for test in reserved))
     return {model.id_to_piece(n): model.get_score(n) for n in ordinary}

@@ -55,7 +55,7 @@ def decode(content: bytes, content_type: str) -> str:
 
 
 def read_page(markup: str) -> Page:
-    """Take HTML apart. Links are given as written, with the element and attribute that hold them."""
+    """Take HTML apart. Links are given as written, with their element and attribute."""
     page, blocks = Page(), [[]]
     parts = iter([*_MARKUP.split(markup), None, None, None, None])
     for text, hidden, content, tag, attributes in zip(*[parts] * 5, strict=True):

@@ -43,7 +43,7 @@ def count_words(texts: Texts) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts, A to Z in lower case; those of text ``i`` begin at ``offsets[i]``."""
+    """The words of some texts, A to Z in lower case. Text ``i`` has those from ``offsets[i]``."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -74,7 +74,7 @@ class Words:
         return hashes
 
     def beginnings(self, size: int) -> np.ndarray:
-        """The first ``size`` bytes (under eight) of every word, as numbers in alphabetical order."""
+        """The first ``size`` bytes (under eight) of every word, as numbers that sort like them."""
         first = eight_bytes(self.data)[self.starts] & _FIRST_BYTES[np.minimum(self.lengths, size)]
         return (first.byteswap() >> 8 * (8 - size)).view(np.int64)
 
