@@ -1,6 +1,7 @@
 """The live access-log job: per-minute hit counts, published as search-index documents."""
 
 import logging
+from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import astuple, dataclass
 
@@ -10,17 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from windrow import storage
 from windrow.frames import cached, named
-from windrow.functions.times import MINUTE, day_of, epoch_micros, epoch_seconds
+from windrow.functions.times import MINUTE, day_of, epoch_micros, from_seconds
 from windrow.jobs.consumption import GroupProgress
 from windrow.operators import slowest_shard
 from windrow.operators.batches import ARRIVAL_ORDER, DisorderError, opens_batch, with_sizes
-from windrow.operators.counts import (
-    TALLY_SCHEMA,
-    WINDOW_KEY,
-    single_tallies,
-    tally_merge,
-    to_documents,
-)
+from windrow.operators.counts import single_tallies, tally_merge, to_documents
 from windrow.operators.hits import Target, is_bad, is_hit, judge_logs
 from windrow.operators.quality import FatalBatchError, is_fatal
 from windrow.operators.watermarks import NO_WATERMARK, mark_late, offer, window_closings
@@ -39,7 +34,10 @@ REPORT_SCHEMA = """
     batch_id BIGINT, shard BIGINT, raw_log_count BIGINT, batch_min_ms BIGINT,
     bad_logs BIGINT, hits BIGINT, late_hits BIGINT
 """
-_OPEN_WINDOW_SCHEMA = f"{TALLY_SCHEMA}, shard BIGINT"
+_OPEN_WINDOW_SCHEMA = """
+    window_s BIGINT, path STRING, key INT, shard BIGINT,
+    count BIGINT, timestamp BIGINT, first_batch_id BIGINT
+"""
 
 
 @dataclass(frozen=True)
@@ -140,13 +138,12 @@ class _Cycles:
                 closings = scratch.enter_context(cached(window_closings(offers, seconds)))
                 marked = mark_late(marked, closings, seconds)
                 is_late |= F.col("late")
-            tallies = single_tallies(marked.where(F.col("is_hit") & ~is_late), seconds)
-            if (carried := self.open_windows.before(spark, cycle)) is not None:
-                tallies = tallies.unionByName(carried)
 
-            writes = [lambda: self._save_open(tallies, closed_s, cycle)]
+            carried = self.open_windows.before(spark, cycle)
+            writes = [lambda: self._save_open(stored.rows, carried, closed_s, cycle)]
             if closed_s > was_closed_s:
-                writes.append(lambda: self._publish_closed(tallies, closed_s, cycle))
+                timely = marked.where(~is_late)
+                writes.append(lambda: self._publish_closed(timely, carried, closed_s, cycle))
             if totals["batches"]:
                 writes.append(lambda: self._report(marked, is_late, totals["ingest_us"], cycle))
             run_together(spark, *writes)
@@ -181,15 +178,32 @@ class _Cycles:
         both = offers.unionByName(silent_hits, allowMissingColumns=True)
         return both, scanned.measures["offer_s"]
 
-    def _save_open(self, tallies: DataFrame, closed_s: int, cycle: Cycle) -> None:
-        still_open = tallies.where(epoch_seconds("window_start") >= closed_s)
-        merged = still_open.groupBy(*WINDOW_KEY, "shard").agg(*named(tally_merge()))
-        self.open_windows.save(merged, cycle)
-
-    def _publish_closed(self, tallies: DataFrame, closed_s: int, cycle: Cycle) -> None:
-        closing = tallies.where(epoch_seconds("window_start") < closed_s)
-        merged = closing.groupBy(*WINDOW_KEY).agg(*named(tally_merge()))
-        self._job.index.publish(to_documents(merged), day_of(closed_s - 1), cycle.label)
+    def _save_open(
+        self, logs: DataFrame, carried: DataFrame | None, closed_s: int, cycle: Cycle
+    ) -> None:
+        """No hit can be late for a window that is still open, so these need no marks."""
+        tallies = self._tallies(logs, carried, lambda time_s: time_s >= closed_s, "shard")
+        self.open_windows.save(tallies, cycle)
+
+    def _publish_closed(
+        self, timely: DataFrame, carried: DataFrame | None, closed_s: int, cycle: Cycle
+    ) -> None:
+        tallies = self._tallies(timely, carried, lambda time_s: time_s < closed_s)
+        dated = tallies.select(from_seconds("window_s").alias("window_start"), *tallies.columns[1:])
+        self._job.index.publish(to_documents(dated), day_of(closed_s - 1), cycle.label)
+
+    def _tallies(
+        self,
+        logs: DataFrame,
+        carried: DataFrame | None,
+        is_wanted: Callable[[Column], Column],
+        *also_by: str,
+    ) -> DataFrame:
+        """The hits and the carried tallies of the wanted times, merged in one shuffle."""
+        tallies = single_tallies(logs.where(is_wanted(F.col("event_s"))), self._job.window_seconds)
+        if carried is not None:
+            tallies = tallies.unionByName(carried.where(is_wanted(F.col("window_s"))))
+        return tallies.groupBy("window_s", "path", "key", *also_by).agg(*named(tally_merge()))
 
     def _report(self, logs: DataFrame, is_late: Column, ingest_us: int, cycle: Cycle) -> None:
         figures = {"raw_log_count": F.col("n_logs"), "batch_min_ms": F.col("batch_min_s") * 1000}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from windrow.frames import byte_size, computed_once
 from windrow.functions import uri
 from windrow.functions.messages import NO_TIMESTAMP, index_document
-from windrow.functions.times import MINUTE, epoch_seconds, from_seconds, window_of
+from windrow.functions.times import MINUTE, epoch_seconds, window_of
 from windrow.operators.batches import flatten_logs
 from windrow.operators.hits import with_event_time, with_key, with_path, with_query
 from windrow.operators.joins import broadcast_if_small
@@ -55,7 +55,7 @@ def tally_hits(hits: DataFrame, seconds: int = MINUTE) -> DataFrame:
 def single_tallies(hits: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """Each hit as a tally of one, with its shard, to be merged with stored tallies in one step."""
     return hits.select(
-        from_seconds(window_of("event_s", seconds)).alias("window_start"),
+        window_of("event_s", seconds).alias("window_s"),
         "path",
         "key",
         F.lit(1).cast("bigint").alias("count"),
