@@ -1,17 +1,20 @@
 """The operators that spread sequential or skewed work over tasks, against brute force."""
 
+import subprocess
+import sys
 from collections import Counter
 from itertools import pairwise
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.building import edit
 from tests.comparing import rows_of
 from windrow.functions.times import DAY
-from windrow.operators import joins, navigation, sessions
+from windrow.operators import joins, navigation, sessions, slowest_shard
 from windrow.operators.chains import revision_chains
 from windrow.operators.running import with_range_block, with_running
 from windrow.operators.windows import sliding_counts
@@ -136,3 +139,9 @@ def test_visits_equal_those_of_one_sorted_list(spark, gap_seconds):
 def test_a_sliding_window_must_be_whole_steps(spark):
     with pytest.raises(ValueError, match="whole number of steps"):
         sliding_counts(spark.range(1).toDF("event_s"), 90, 60, [])
+
+
+def test_the_shard_scan_can_be_loaded_where_the_package_is_not_installed(tmp_path):
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'windrow' not in sys.modules"
+    task = cloudpickle.dumps(slowest_shard._scan_block)
+    subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True)

@@ -8,8 +8,11 @@ That is a scan over all batches in order, whose state is two numbers per shard.
 into blocks, aggregation finds the state before each block, and the blocks are scanned in parallel.
 """
 
+import sys
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,9 @@ from windrow.operators.batches import place_in_batch
 from windrow.operators.running import with_range_block
 from windrow.operators.watermarks import NO_WATERMARK, offer
 
+# The scan travels with its task, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SHARD_STATE = "shard BIGINT, clock_us BIGINT, watermark_s BIGINT"
 
 _SCANNED = f"{SHARD_STATE}, batch_id BIGINT, offered_at BIGINT, before_s BIGINT, after_s BIGINT"
