@@ -1,48 +1,71 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by contracting blocks of links.
 
-from itertools import cycle
+The links are cut into blocks of bounded size, and each task reduces its blocks to trees. A node
+that lies in several blocks bridges their trees, and those bridges are a smaller graph, which is
+contracted in the same way. Roots are chosen at random, so each level removes a constant share of
+the nodes, even from a long chain. Every level is stored, so a lost executor costs one at most.
+"""
 
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm.shuffles import salted_join, store
+from windrow.llm.words import scramble
+
+LINKS_PER_BLOCK = 2**20
 
 
-def least_reachable(links: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the least node it can reach, for every node that is not a root.
+def component_roots(links: DataFrame, level: int = 0) -> DataFrame:
+    """Every ``node`` of a link, with a ``root`` that it shares with exactly the nodes it can reach.
 
-    ``links`` has two columns of node ids, in any order. Each step is stored, so a lost executor
-    costs one step at most, and the number of steps grows with the logarithm of a component's size.
+    ``links`` has two columns of 64-bit ids, in any order.
     """
-    ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
-    edges = store(links.select(*ends).where(F.col("high") != F.col("low")), "edges")
-    steps, calm_steps = cycle([_small_star, _large_star]), 0
-    while calm_steps < 2 and edges.measures["rows"]:
-        with edges:
-            edges = store(next(steps)(edges.rows), "edges", moved=F.count_if("moved"))
-        calm_steps = 0 if edges.measures["moved"] else calm_steps + 1
-    return edges.rows.select(F.col("high").alias("node"), F.col("low").alias("root")).distinct()
-
-
-def _with_least_neighbour(edges: DataFrame, of: str) -> DataFrame:
-    """Each edge once, with the ``least`` of the lower neighbours of one of its ends, if any."""
-    least = edges.groupBy(F.col("high").alias(of)).agg(F.min("low").alias("least"))
-    distinct = edges.select("high", "low").distinct()
-    return salted_join(distinct, least, [of], "left", spread_by=["high", "low"], keys_from=edges)
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang each node's higher neighbours on its least neighbour."""
-    return _with_least_neighbour(edges, "low").select(
-        "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang each node's lower neighbours on the least of them."""
-    moved = F.col("low") != F.col("least")
-    return _with_least_neighbour(edges, "high").select(
-        F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
-        F.col("least").alias("low"),
-        moved.alias("moved"),
-    )
+    with store(links, "links") as stored:
+        blocks = max(math.ceil(stored.measures["rows"] / LINKS_PER_BLOCK), 1)
+        contract = partial(_contract, level=level, limit=LINKS_PER_BLOCK)
+        schema = "node BIGINT, root BIGINT, rank BIGINT"
+        trees = store(stored.rows.coalesce(blocks).mapInArrow(contract, schema), "trees")
+    if blocks == 1:
+        return trees.rows.drop("rank")
+
+    with trees:
+        firsts = trees.rows.groupBy("node").agg(F.min_by("root", "rank").alias("first"))
+        placed = salted_join(trees.rows, firsts, ["node"], spread_by=["root"])
+        bridges = placed.where(F.col("root") != F.col("first")).select("root", "first").distinct()
+        above = component_roots(bridges, level + 1).toDF("first", "root")
+        rooted = salted_join(firsts, above, ["first"], "left", spread_by=["node"])
+        return store(rooted.select("node", F.coalesce("root", "first").alias("root")), "roots").rows
+
+
+def _contract(
+    batches: Iterable[pa.RecordBatch], level: int, limit: int
+) -> Iterator[pa.RecordBatch]:
+    block, size = [], 0
+    for batch in batches:
+        block.append(np.array([column.to_numpy() for column in batch.columns]))
+        size += len(batch)
+        if size > limit:
+            yield _trees(np.hstack(block), level)
+            block, size = [], 0
+    if size:
+        yield _trees(np.hstack(block), level)
+
+
+def _trees(links: np.ndarray, level: int) -> pa.RecordBatch:
+    """Hang every node under the one of least rank that it can reach within its block."""
+    drawn = scramble(scramble(links.view(np.uint64)) + np.uint64(level)).view(np.int64)
+    ranks, places, ends = np.unique(drawn.ravel(), return_index=True, return_inverse=True)
+    nodes, ends, parents = links.ravel()[places], ends.reshape(2, -1), np.arange(len(ranks))
+    while ends.size:
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(parents, grandparents := parents[parents]):
+            parents = grandparents
+        ends = parents[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.record_batch({"node": nodes, "root": nodes[parents], "rank": ranks[parents]})

@@ -6,26 +6,30 @@ number matters, and a document whose prefix holds no others is alone. The rest a
 *groups* of equal size and prefix. Pairs of groups that share a prefix shingle are filtered by size
 and position, and only those that pass are expanded into pairs of members and verified.
 
-A family of near copies would still expand into all its pairs. So each member is first verified
-against its group's leader, and each leader against one anchor per prefix shingle, which connects a
-family in linear work. The full join then leaves out the pairs that are connected already, as they
-cannot change any component.
+A family of near copies has quadratically many links, which components do not need. For them, each
+member is first verified against its group's leader, and each leader against one anchor per prefix
+shingle, which connects a family in linear work. The full join then leaves out the pairs that are
+connected already, as they cannot change any component.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import count
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.llm.components import least_reachable
-from windrow.llm.shingles import rank_shingles
+from windrow.llm.components import component_roots
+from windrow.llm.shingles import ranked_shingles
 from windrow.llm.shuffles import salted_join, store
 from windrow.llm.tables import distinct_documents
+from windrow.operators.joins import is_small
 from windrow.scratch import ScratchTable
 
-# New anchors are tried while more documents than this lie outside a shingle's largest component.
-CROWD = 64
+# A shingle's crowd is its documents outside its largest component. New anchors are tried while
+# the greatest crowd is larger than this, and the last try has shrunk it by more than this.
+CROWD = 256
 
 
 def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -36,23 +40,58 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     null or has no words has none, and links with nothing. Rows without an id are left out, and
     repeated rows are one document.
     """
-    if words < 1 or not 0 < percent <= 100:
-        raise ValueError("shingles need at least one word, and a similarity from 1 to 100 percent")
-    docs = distinct_documents(docs.select(F.col("doc_id").cast("long"), "text"))
-    sizes, shared = rank_shingles(docs, words)
-    labels = _PrefixJoin.of(sizes.join(shared, "doc_id"), percent).components()
-    return sizes.join(labels, "doc_id", "left").select(
+    sizes, join = _prepared(docs, words, percent)
+    return sizes.join(join.least_reachable(), "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.coalesce("component", "doc_id").alias("component_id"),
+        F.coalesce("least", "doc_id").alias("component_id"),
     )
 
 
+def similar_pairs(
+    docs: DataFrame, words: int = 5, percent: int = 80
+) -> tuple[DataFrame, DataFrame]:
+    """All the links of :func:`similar_components`, and the copies that they stand for.
+
+    Documents with equal sets are represented by the least of their ids; the second frame has
+    ``doc_id`` and ``copy_of`` for the others. The first has every link between representatives
+    once, as ``doc_id``, the greater ``other_doc_id``, and their ``similarity``.
+    """
+    _, join = _prepared(docs, words, percent)
+    return join.links_and_copies()
+
+
+def _prepared(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, "_PrefixJoin"]:
+    if words < 1 or not 0 < percent <= 100:
+        raise ValueError("shingles need at least one word, and a similarity from 1 to 100 percent")
+    docs = distinct_documents(docs.select(F.col("doc_id").cast("long"), "text"))
+    with ranked_shingles(docs, words) as (sizes, shared):
+        return sizes, _PrefixJoin.of(sizes.join(shared, "doc_id"), percent)
+
+
+def _digest(value: Column) -> Column:
+    return F.unhex(F.sha2(F.to_json(value), 224))
+
+
+def _expanded(members: DataFrame, group_pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """Every pair of members of some pairs of groups, spread over tasks on both sides."""
+    other_keys = [f"other_{key}" for key in keys]
+    distinct = group_pairs.select(*keys, *other_keys).distinct()
+    half_expanded = store(salted_join(members, distinct, keys), "group-pairs")
+    return salted_join(half_expanded.rows, _as_other(members), other_keys)
+
+
 def _as_other(frame: DataFrame, *but: str) -> DataFrame:
     """The second side of a self-join: ``other_`` before every column name but the given ones."""
     return frame.toDF(*(name if name in but else f"other_{name}" for name in frame.columns))
 
 
+def _greatest_crowd(postings: DataFrame) -> int:
+    sides = postings.groupBy("shingle", "component").agg(F.sum("members").alias("members"))
+    crowds = sides.groupBy("shingle").agg((F.sum("members") - F.max("members")).alias("crowd"))
+    return crowds.agg(F.max("crowd")).first()[0] or 0
+
+
 @dataclass(frozen=True)
 class _PrefixJoin:
     """The documents that share enough to link at all, and their groups.
@@ -67,43 +106,75 @@ class _PrefixJoin:
     percent: int
 
     @classmethod
-    def of(cls, sets: DataFrame, percent: int) -> "_PrefixJoin":
+    def of(cls, sets: DataFrame, percent: int) -> Self:
         n_shared = F.size("shared")
         prefix_length = (n_shared - F.ceil(F.col("size") * percent / 100) + 1).cast("int")
         outline = F.struct(
             "size", n_shared.alias("n_shared"), F.slice("shared", 1, prefix_length).alias("prefix")
         )
-        group = F.unhex(F.sha2(F.to_json(outline), 224))
-        members = store(sets.where(prefix_length > 0).withColumn("group", group), "sets")
+        members = store(sets.where(prefix_length > 0).withColumn("group", _digest(outline)), "sets")
         groups = members.rows.groupBy("group").agg(
             F.min("doc_id").alias("leader"), F.any_value(outline).alias("outline")
         )
         stored = store(groups.select("group", "leader", "outline.*"), "groups")
         return cls(members, stored.rows, percent)
 
-    def components(self) -> DataFrame:
-        """The final ``component`` of every member."""
+    def least_reachable(self) -> DataFrame:
+        """The ``least`` id that each member can reach by links."""
         with self.members:
             labels = self.members.rows.select("doc_id", "group", F.col("doc_id").alias("component"))
-            labels, grew = self._merge(labels, self._leader_pairs(labels))
-            for seed in count(1):
+            labels, crowd = self._merge(labels, self._leader_pairs(labels)), math.inf
+            for seed in count():
                 contested = self._contested_postings(labels)
-                if not grew or (contested.measures["crowd"] or 0) <= CROWD:
+                before, crowd = crowd, _greatest_crowd(contested)
+                if min(crowd, before - crowd) <= CROWD:
                     break
                 at_random = F.xxhash64("doc_id", F.lit(seed))
-                labels, grew = self._merge(labels, self._anchor_pairs(contested.rows, at_random))
-            if contested.measures["rows"]:
-                labels, _ = self._merge(labels, self._remaining_pairs(labels, contested.rows))
-            return store(labels.select("doc_id", "component"), "components").rows
+                labels = self._merge(labels, self._anchor_pairs(contested, at_random))
+            if crowd:
+                labels = self._merge(labels, self._remaining_pairs(labels, contested))
+            least = labels.groupBy("component").agg(F.min("doc_id").alias("least"))
+            named = salted_join(labels, least, ["component"]).select("doc_id", "least")
+            return store(named, "components").rows
+
+    def links_and_copies(self) -> tuple[DataFrame, DataFrame]:
+        """Every link between different sets, and the members that repeat another's set."""
+        with self.members:
+            # A set with shingles of its own cannot be a copy.
+            all_shared = self.members.rows.where(F.col("size") == F.size("shared"))
+            sets = all_shared.select("doc_id", _digest(F.col("shared")).alias("set"))
+            firsts = sets.groupBy("set").agg(F.min("doc_id").alias("copy_of"))
+            repeats = salted_join(sets, firsts, ["set"]).where(F.col("doc_id") != F.col("copy_of"))
+            copies = store(repeats.drop("set"), "copies").rows
+
+            postings = self._postings(self._leaders(), "group")
+            smaller = _as_other(postings.where(self._in_short_prefix()), "shingle")
+            passed = salted_join(postings, smaller, ["shingle"]).where(self._passes_as_larger())
+            distinct = self.members.rows.select("doc_id", "group").join(copies, "doc_id", "anti")
+            ids = F.array("doc_id", "other_doc_id")
+            once = (F.col("group") != F.col("other_group")) | (ids[0] < ids[1])
+            with store(_expanded(distinct, passed, ["group"]).where(once), "candidates") as pairs:
+                union = F.col("size") + F.col("other_size") - F.col("overlap")
+                links = self._verified(pairs).select(
+                    F.array_min(ids).alias("doc_id"),
+                    F.array_max(ids).alias("other_doc_id"),
+                    (F.col("overlap") / union).alias("similarity"),
+                )
+                return store(links, "links").rows, copies
 
     def _suffices(self, overlap: Column, other_size: str = "other_size") -> Column:
         """Whether sets of ``size`` and ``other_size`` link if they have this much in common."""
-        return overlap * 100 >= (F.col("size") + F.col(other_size) - overlap) * self.percent
+        return overlap * (100 + self.percent) >= (F.col("size") + F.col(other_size)) * self.percent
 
     def _may_link(self) -> Column:
         """The size and position filter: at their first common shingle, only what is left counts."""
         return self._suffices(F.least("left", "other_left"))
 
+    def _passes_as_larger(self) -> Column:
+        """The filter for each pair of postings in one of its two orders."""
+        is_larger = F.array("size", "doc_id") >= F.array("other_size", "other_doc_id")
+        return is_larger & self._may_link()
+
     def _in_short_prefix(self) -> Column:
         """Whether a posting is early enough to be the first that a larger or equal set shares."""
         return self._suffices(F.col("left"), other_size="size")
@@ -111,17 +182,19 @@ class _PrefixJoin:
     @staticmethod
     def _postings(outlines: DataFrame, *columns: Column | str) -> DataFrame:
         entries = outlines.select("*", F.posexplode("prefix").alias("place", "shingle"))
-        left = (F.col("n_shared") - F.col("place")).cast("long")
-        return entries.select("shingle", "doc_id", "component", "size", left.alias("left"), *columns)
+        left = (F.col("n_shared") - F.col("place")).cast("long").alias("left")
+        return entries.select("shingle", "doc_id", "component", "size", left, *columns)
+
+    def _leaders(self) -> DataFrame:
+        return self.groups.withColumns({"doc_id": F.col("leader"), "component": F.col("leader")})
 
     def _leader_pairs(self, labels: DataFrame) -> DataFrame:
         """Members with their leader, and leaders with the anchors that have least of their own."""
         led = salted_join(labels, self.groups.select("group", "leader"), ["group"])
-        within = led.where(F.col("doc_id") != F.col("leader")).select("doc_id", "leader")
-        leaders = self.groups.withColumns({"doc_id": F.col("leader"), "component": F.col("leader")})
-        postings = self._postings(leaders, (F.col("size") - F.col("n_shared")).alias("own"))
+        within = led.where(F.col("doc_id") != F.col("leader"))
+        postings = self._postings(self._leaders(), (F.col("size") - F.col("n_shared")).alias("own"))
         between = self._anchor_pairs(postings, F.col("own"))
-        return between.union(within.select("*", "*"))
+        return between.union(within.select("doc_id", "leader", "component", "leader"))
 
     def _anchor_pairs(self, postings: DataFrame, rank: Column) -> DataFrame:
         """Each posting with the one that ranks first under its shingle, if the two may link."""
@@ -131,24 +204,21 @@ class _PrefixJoin:
         apart = pairs.where((F.col("component") != F.col("other_component")) & self._may_link())
         return apart.select("doc_id", "other_doc_id", "component", "other_component").distinct()
 
-    def _contested_postings(self, labels: DataFrame) -> ScratchTable:
-        """The postings of the shingles under which different components may still meet."""
+    def _contested_postings(self, labels: DataFrame) -> DataFrame:
+        """Of shingles with several components, the postings that may link with the smallest set."""
         parts = labels.groupBy("group", "component").agg(
             F.min("doc_id").alias("doc_id"), F.count("*").alias("members")
         )
         outlines = salted_join(parts, self.groups, ["group"], keys_from=labels)
         with store(outlines, "parts") as stored:
             postings = self._postings(stored.rows, "group", "members")
-            sides = postings.groupBy("shingle", "component").agg(
-                F.sum("members").alias("members"), F.bool_or(self._in_short_prefix()).alias("early")
-            )
-            crowds = sides.groupBy("shingle").agg(
-                (F.sum("members") - F.max("members")).alias("crowd"),
-                F.bool_or("early").alias("early"),
+            shingles = postings.groupBy("shingle").agg(
+                F.min(F.when(self._in_short_prefix(), F.col("size"))).alias("least_size"),
+                (F.min("component") < F.max("component")).alias("is_contested"),
             )
-            shingles = crowds.where(F.col("early") & (F.col("crowd") > 0)).drop("early")
-            contested = salted_join(postings.drop("members"), shingles, ["shingle"])
-            return store(contested, "postings", crowd=F.max("crowd"))
+            contested = salted_join(postings, shingles.where("is_contested"), ["shingle"])
+            hopeful = contested.where(self._suffices(F.col("left"), "least_size"))
+            return store(hopeful.select(*postings.columns), "postings").rows
 
     def _remaining_pairs(self, labels: DataFrame, postings: DataFrame) -> DataFrame:
         """All pairs of members in different components whose groups pass the filters.
@@ -156,36 +226,40 @@ class _PrefixJoin:
         A posting first meets the other components under its shingle, and only then their
         postings, so that the pairs within a component are never even formed.
         """
-        postings = postings.drop("crowd")
+        postings = postings.drop("members")
         smaller = _as_other(postings.where(self._in_short_prefix()), "shingle")
         side = ["shingle", "other_component"]
         meetings = salted_join(postings, smaller.select(*side).distinct(), ["shingle"])
         apart = meetings.where(F.col("component") != F.col("other_component"))
-
-        part, other_part = ["group", "component"], ["other_group", "other_component"]
-        is_larger = F.array("size", "doc_id") > F.array("other_size", "other_doc_id")
         with store(apart, "meetings") as probes:
-            passed = salted_join(probes.rows, smaller, side).where(is_larger & self._may_link())
-            group_pairs = passed.select(*part, *other_part).distinct()
-            half_expanded = store(salted_join(labels, group_pairs, part), "group-pairs")
-        pairs = salted_join(half_expanded.rows, _as_other(labels), other_part)
+            passed = salted_join(probes.rows, smaller, side).where(self._passes_as_larger())
+            pairs = _expanded(labels, passed, ["group", "component"])
         return pairs.select("doc_id", "other_doc_id", "component", "other_component")
 
-    def _merge(self, labels: DataFrame, candidates: DataFrame) -> tuple[DataFrame, bool]:
-        """Verify pairs on their whole sets; return the new labels, and whether any pair linked."""
-        sets = self.members.rows.select("doc_id", "size", "shared")
+    def _merge(self, labels: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Unite the components of the pairs that link."""
         with store(candidates, "candidates") as pairs:
             if not pairs.measures["rows"]:
-                return labels, False
-            one = salted_join(pairs.rows, sets, ["doc_id"], spread_by=["other_doc_id"])
-            both = salted_join(one, _as_other(sets), ["other_doc_id"], keys_from=pairs.rows)
-            overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
-            linked = both.where(self._suffices(overlap))
-            links = store(linked.select("component", "other_component"), "links")
-        if not links.measures["rows"]:
-            return labels, False
-        roots = least_reachable(links.rows).withColumnRenamed("node", "component")
+                return labels
+            links = self._verified(pairs).select("component", "other_component")
+            roots = component_roots(links).toDF("component", "root")
         merged = salted_join(labels, roots, ["component"], "left").select(
             "doc_id", "group", F.coalesce("root", "component").alias("component")
         )
-        return store(merged, "labels").rows, True
+        return store(merged, "labels").rows
+
+    def _verified(self, pairs: ScratchTable) -> DataFrame:
+        """The pairs whose whole sets link, with their sizes and ``overlap``."""
+        sets, other_sets = (self._sets_for(pairs, side) for side in ("doc_id", "other_doc_id"))
+        one = salted_join(pairs.rows, sets, ["doc_id"], spread_by=["other_doc_id"])
+        both = salted_join(one, _as_other(other_sets), ["other_doc_id"], keys_from=pairs.rows)
+        overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
+        return both.withColumn("overlap", overlap).where(self._suffices(F.col("overlap")))
+
+    def _sets_for(self, pairs: ScratchTable, side: str) -> DataFrame:
+        """The sets to join to one side of the pairs; if those are few, no others are shuffled."""
+        sets = self.members.rows.select("doc_id", "size", "shared")
+        if not is_small(pairs.rows, pairs.size):
+            return sets
+        wanted = pairs.rows.select(F.col(side).alias("doc_id"))
+        return sets.join(F.broadcast(wanted), "doc_id", "left_semi")

@@ -10,6 +10,7 @@ A shingle goes by a 64-bit hash. Only collisions within one pair of documents ca
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -55,11 +56,13 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_new], sums_between(is_new, offsets, np.int64)
 
 
-def rank_shingles(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+@contextmanager
+def ranked_shingles(docs: DataFrame, width: int) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Every document's ``size`` in shingles, and the ``shared`` ones of those that share any.
 
     ``shared`` lists the shingles that another document has too, in one order for the whole corpus:
     by the number of documents that have them, then by value. The rest cannot add to any overlap.
+    The shared ones can be read only until the block ends.
     """
     census = store(_census(docs, width), "census", shingles=F.sum("size"))
     common = Shared(docs.sparkSession, _common_shingles(census.rows))
@@ -94,8 +97,10 @@ def rank_shingles(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     packed = "bucket BIGINT, ids BINARY, shingles BINARY"
     scattered = docs.mapInArrow(scatter, packed)
     counted = scattered.groupBy("bucket").applyInArrow(count, f"{packed}, counts BINARY")
-    shared = counted.groupBy("bucket").applyInArrow(gather, "doc_id BIGINT, shared ARRAY<BIGINT>")
-    return census.rows.where(F.isnotnull("size")).select("doc_id", "size"), shared
+    sizes = census.rows.where(F.isnotnull("size")).select("doc_id", "size")
+    with store(counted, "shingles") as stored:
+        by_document = stored.rows.groupBy("bucket")
+        yield sizes, by_document.applyInArrow(gather, "doc_id BIGINT, shared ARRAY<BIGINT>")
 
 
 def _census(docs: DataFrame, width: int) -> DataFrame:
