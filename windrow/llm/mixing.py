@@ -16,8 +16,10 @@ from windrow.llm.shuffles import salted_join, store
 from windrow.llm.tables import distinct_documents
 from windrow.llm.words import count_words
 
-# The documents of one source and length are ranked in 2 ** this many ranges of their draw.
-_RANGE_BITS = 8
+# The documents of one source and length are ranked in separate ranges of their draw: at least 256,
+# and so many that none would exceed about a million if all documents were alike.
+_MIN_RANGE_BITS = 8
+_DOCUMENTS_PER_RANGE = 2**20
 
 
 def word_sizes(docs: DataFrame) -> DataFrame:
@@ -33,7 +35,10 @@ def word_sizes(docs: DataFrame) -> DataFrame:
 
 
 def weights_in_turn(sizes: DataFrame, pattern: tuple[float, ...]) -> DataFrame:
-    """Give the sources, by code point and null last, the weights of a repeating pattern."""
+    """Give the sources, by code point and null last, the weights of a repeating pattern.
+
+    Only the names of the sources, once each, are sorted together.
+    """
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.lit([float(weight) for weight in pattern])[place % len(pattern)]
     return sizes.select("source").distinct().withColumn("weight", weight)
@@ -58,12 +63,13 @@ def mix_sources(
     # Wrapped in a struct, a null source joins like any other.
     pool = F.struct("source").alias("pool")
     draw = F.xxhash64("doc_id", F.lit(seed))
+    range_bits = max((sizes.count() // _DOCUMENTS_PER_RANGE).bit_length(), _MIN_RANGE_BITS)
     docs = sizes.select(
         "doc_id",
         pool,
         F.coalesce("size", F.lit(0)).cast("long").alias("size"),
         draw.alias("draw"),
-        F.shiftright(draw, 64 - _RANGE_BITS).alias("range"),
+        F.shiftright(draw, 64 - range_bits).alias("range"),
     )
     cell = ["pool", "size", "range"]
     cells = store(docs.groupBy(*cell).count(), "cells").rows

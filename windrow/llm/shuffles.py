@@ -40,6 +40,8 @@ def salted_join(
     key left unsalted holds more than that fraction of the rows. The keys are counted in a pass of
     their own, over ``keys_from`` if that holds the same keys and is cheaper to read.
     """
+    if rows.select(*on).dtypes != other.select(*on).dtypes:
+        raise TypeError("keys of different types would get different salts")
     slot = F.xxhash64(*on)
     counted = rows if keys_from is None else keys_from
     uses = counted.groupBy(slot.alias("_slot")).agg(F.count("*").alias("uses"))
