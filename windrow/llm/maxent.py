@@ -109,13 +109,15 @@ class ClassModel:
         The gradient is the observed outcome less the expected one. An outcome drawn from the model
         stands in for that without bias, so a step changes two weights of a row instead of all.
         """
-        weights, random = self.weights.ravel(), np.random.default_rng(abs(int(tokens.hashes.sum())))
+        # An unpickled array has a copy of its type, which makes ``ufunc.at`` several times slower.
+        weights, uses = self.weights.view(np.float32).ravel(), self.uses.view(np.float64)
+        random = np.random.default_rng(abs(int(tokens.hashes.sum())))
         for rows, choices, observed in self._batches(tokens, self.classes(tokens)):
             cumulated = _CUMULATION @ self._odds(rows, choices).T
             points = cumulated[-1] * random.random(len(choices), np.float32)
             drawn = (cumulated < points).sum(axis=0)
-            np.add.at(self.uses, rows.ravel(), 1.0)
-            steps = rate / np.sqrt(self.uses.take(rows.ravel()).astype(np.float32) + _PRIOR_USES)
+            np.add.at(uses, rows.ravel(), 1.0)
+            steps = rate / np.sqrt(uses.take(rows.ravel()).astype(np.float32) + _PRIOR_USES)
             np.add.at(weights, (rows * BRANCHES + observed).ravel(), steps)
             np.subtract.at(weights, (rows * BRANCHES + drawn).ravel(), steps)
 
