@@ -35,7 +35,8 @@ class Pace:
     ) -> None:
         """Work off a stream, or stop after ``max_cycles`` for the next call to go on from there.
 
-        Given the same rows again, ``divide`` must yield the same portions.
+        Given the same rows again, ``divide`` must yield the same portions. Spark logs a stop in
+        mid-backlog as a failure of its query.
         """
         if max_cycles is not None and max_cycles < 1:
             raise ValueError("a run takes at least one cycle")
