@@ -14,7 +14,6 @@ An event names its message by ``turn`` and ``message_id``, and is of one of thes
 """
 
 import hashlib
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -43,6 +42,8 @@ _LAST = 2**63 - 1
 
 @dataclass
 class _Message:
+    turn: int
+    first_seq: int
     role: str = ""
     attempt: int = 0
     pieces: list[str] = field(default_factory=list)
@@ -64,7 +65,8 @@ def format_conversations(events: DataFrame, turns_per_part: int = 1024) -> DataF
     """The rendered ``text`` of each ``part`` of each conversation, and its ``loss_spans``.
 
     The parts in their order add up to the conversation. The spans, in code points of the part's
-    text, cover exactly the texts of the assistant.
+    text, cover exactly the texts of the assistant. Messages go by turn, then by the ``seq`` of
+    their first event, then by role and text.
 
     An event that was logged twice counts once, and events that tie in ``seq`` are ordered by their
     other columns. A null ``turn`` or ``seq`` comes last, a null ``message_id`` or ``attempt`` is 0,
@@ -88,11 +90,15 @@ def format_conversations(events: DataFrame, turns_per_part: int = 1024) -> DataF
     def fold(rows: Iterable[tuple]) -> Iterator[tuple]:
         once_each = (row for row, _ in groupby(rows))
         for part, own in groupby(once_each, itemgetter(0, 1)):
-            messages = defaultdict(_Message)
-            for _, _, _, turn, message_id, *event in own:
-                messages[turn, message_id].apply(*event)
-            final = (messages[key] for key in sorted(messages) if not messages[key].is_deleted)
-            yield *part, *render((message.role, "".join(message.pieces)) for message in final)
+            messages = {}
+            for _, _, seq, turn, message_id, *event in own:
+                messages.setdefault((turn, message_id), _Message(turn, seq)).apply(*event)
+            final = sorted(
+                (message.turn, message.first_seq, message.role, "".join(message.pieces))
+                for message in messages.values()
+                if not message.is_deleted
+            )
+            yield *part, *render((role, text) for _, _, role, text in final)
 
     ordered = log.repartition("conv_id", "part").sortWithinPartitions(*log.columns)
     return map_rows(ordered, fold, RENDERED)
