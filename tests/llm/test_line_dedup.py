@@ -57,7 +57,7 @@ def test_a_run_is_found_although_each_of_its_lines_first_stood_elsewhere(spark):
 
 def test_long_texts_many_copies_and_odd_ids_without_any_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTE_LIMIT", 0)
-    long = "\n".join(f"line {number}" for number in range(20_000))
+    long = "\n".join(f"line {number}" for number in range(60_000))
     rows = [(1, long), (1, long), (2, f"own\n{long}"), (None, long)]
     rows += [(number, "a\nb\nc") for number in range(10, 500)]
     result = rows_of(drop_repeated_runs(documents(spark, rows)), "doc_id", "text")

@@ -20,7 +20,7 @@ from windrow.scratch import ScratchTable
 
 WHITE_SPACE = " \t\n\v\f\r"
 DIGIT_GROWTH = 16
-WIDEST_DIGIT = 2**20
+WIDEST_DIGIT = 2**24
 
 
 def without_white_space(text: Column) -> Column:

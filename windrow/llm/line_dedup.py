@@ -117,7 +117,9 @@ def _fingerprints(docs: DataFrame, rule: RunRule) -> DataFrame:
 
     def surroundings(line: Column, place: Column) -> Column:
         before = F.least(place, F.lit(reach))
-        near = F.slice("lines", place - before + 1, before + reach + 1)
+        # Inside a lambda, a slice would copy all the lines of the document for each one of them.
+        places = F.sequence(place - before, F.least(place + reach, F.size("lines") - 1))
+        near = F.transform(places, lambda other: F.col("lines")[other])
         return F.struct(line.alias("own"), before.alias("before"), near.alias("near"))
 
     def chose_this_line(window: Column) -> Column:
