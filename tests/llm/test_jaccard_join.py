@@ -97,11 +97,16 @@ def test_every_link_between_different_sets_is_listed_once(spark):
 
 def test_large_families_of_copies_take_linear_work(spark, verified_pairs):
     random = Random(3)
-    base = prose(random, 200)
-    near_copies = [variant(random, base, 1) + f" own{number}" for number in range(1500)]
-    texts = [*near_copies, *[prose(random, 50)] * 1500]
+    words = [f"w{number}" for number in range(100)]
+
+    def satellite(name):
+        changed = (random.randrange(5, 45), random.randrange(55, 95))
+        return " ".join(name if place in changed else word for place, word in enumerate(words))
+
+    # The satellites link with every copy of their centre, but hardly ever with each other.
+    texts = [*(satellite(f"own{number}") for number in range(1500)), *[" ".join(words)] * 1500]
     found = similar_components(documents(spark, enumerate(texts)))
-    assert [row[2] for row in rows_of(found)] == [0] * 1500 + [1500] * 1500
+    assert [row[2] for row in rows_of(found)] == [0] * 3000
     assert sum(verified_pairs) < 10 * len(texts)
 
 

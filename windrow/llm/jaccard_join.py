@@ -7,9 +7,9 @@ number matters, and a document whose prefix holds no others is alone. The rest a
 and position, and only those that pass are expanded into pairs of members and verified.
 
 A family of near copies has quadratically many links, which components do not need. For them, each
-member is first verified against its group's leader, and each leader against one anchor per prefix
-shingle, which connects a family in linear work. The full join then leaves out the pairs that are
-connected already, as they cannot change any component.
+member is first verified against its group's leader and against one anchor per prefix shingle, which
+connects a family in linear work. The full join then leaves out the pairs that are connected
+already, as they cannot change any component.
 """
 
 import math
@@ -31,6 +31,8 @@ from windrow.scratch import ScratchTable
 # the greatest crowd is larger than this, and the last try has shrunk it by more than this.
 CROWD = 256
 
+_PAIR = ("doc_id", "other_doc_id", "component", "other_component")
+
 
 def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id reachable by links.
@@ -65,8 +67,8 @@ def _prepared(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, "_P
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need at least one word, and a similarity from 1 to 100 percent")
     docs = distinct_documents(docs.select(F.col("doc_id").cast("long"), "text"))
-    with ranked_shingles(docs, words) as (sizes, shared):
-        return sizes, _PrefixJoin.of(sizes.join(shared, "doc_id"), percent)
+    with ranked_shingles(docs, words, percent) as (sizes, sets):
+        return sizes, _PrefixJoin.of(sets, percent)
 
 
 def _digest(value: Column) -> Column:
@@ -112,7 +114,7 @@ class _PrefixJoin:
         outline = F.struct(
             "size", n_shared.alias("n_shared"), F.slice("shared", 1, prefix_length).alias("prefix")
         )
-        members = store(sets.where(prefix_length > 0).withColumn("group", _digest(outline)), "sets")
+        members = store(sets.withColumn("group", _digest(outline)), "sets")
         groups = members.rows.groupBy("group").agg(
             F.min("doc_id").alias("leader"), F.any_value(outline).alias("outline")
         )
@@ -129,8 +131,8 @@ class _PrefixJoin:
                 before, crowd = crowd, _greatest_crowd(contested)
                 if min(crowd, before - crowd) <= CROWD:
                     break
-                at_random = F.xxhash64("doc_id", F.lit(seed))
-                labels = self._merge(labels, self._anchor_pairs(contested, at_random))
+                anchored = self._anchored(contested, F.xxhash64("doc_id", F.lit(seed)))
+                labels = self._merge(labels, anchored.select(*_PAIR).distinct())
             if crowd:
                 labels = self._merge(labels, self._remaining_pairs(labels, contested))
             least = labels.groupBy("component").agg(F.min("doc_id").alias("least"))
@@ -189,20 +191,24 @@ class _PrefixJoin:
         return self.groups.withColumns({"doc_id": F.col("leader"), "component": F.col("leader")})
 
     def _leader_pairs(self, labels: DataFrame) -> DataFrame:
-        """Members with their leader, and leaders with the anchors that have least of their own."""
-        led = salted_join(labels, self.groups.select("group", "leader"), ["group"])
-        within = led.where(F.col("doc_id") != F.col("leader"))
-        postings = self._postings(self._leaders(), (F.col("size") - F.col("n_shared")).alias("own"))
-        between = self._anchor_pairs(postings, F.col("own"))
-        return between.union(within.select("doc_id", "leader", "component", "leader"))
-
-    def _anchor_pairs(self, postings: DataFrame, rank: Column) -> DataFrame:
+        """Each member with its leader, and with the leaders that have its prefix shingles earliest.
+
+        Such an anchor has the fewest rarer shingles, which puts it at the centre of its family.
+        """
+        postings = self._postings(self._leaders(), "group")
+        anchored = self._anchored(postings, F.col("size") - F.col("left"))
+        led = self.groups.select("group", "leader")
+        partners = anchored.select("group", "other_doc_id").distinct().union(led)
+        pairs = salted_join(labels, partners, ["group"])
+        different = pairs.where(F.col("doc_id") != F.col("other_doc_id"))
+        return different.withColumn("other_component", F.col("other_doc_id"))
+
+    def _anchored(self, postings: DataFrame, rank: Column) -> DataFrame:
         """Each posting with the one that ranks first under its shingle, if the two may link."""
         first = F.min(F.struct(rank.alias("rank"), "doc_id", "component", "size", "left"))
         anchors = postings.groupBy("shingle").agg(first.alias("first")).select("shingle", "first.*")
         pairs = salted_join(postings, _as_other(anchors, "shingle"), ["shingle"])
-        apart = pairs.where((F.col("component") != F.col("other_component")) & self._may_link())
-        return apart.select("doc_id", "other_doc_id", "component", "other_component").distinct()
+        return pairs.where((F.col("component") != F.col("other_component")) & self._may_link())
 
     def _contested_postings(self, labels: DataFrame) -> DataFrame:
         """Of shingles with several components, the postings that may link with the smallest set."""
@@ -233,12 +239,11 @@ class _PrefixJoin:
         apart = meetings.where(F.col("component") != F.col("other_component"))
         with store(apart, "meetings") as probes:
             passed = salted_join(probes.rows, smaller, side).where(self._passes_as_larger())
-            pairs = _expanded(labels, passed, ["group", "component"])
-        return pairs.select("doc_id", "other_doc_id", "component", "other_component")
+            return _expanded(labels, passed, ["group", "component"])
 
     def _merge(self, labels: DataFrame, candidates: DataFrame) -> DataFrame:
         """Unite the components of the pairs that link."""
-        with store(candidates, "candidates") as pairs:
+        with store(candidates.select(*_PAIR), "candidates") as pairs:
             if not pairs.measures["rows"]:
                 return labels
             links = self._verified(pairs).select("component", "other_component")

@@ -26,8 +26,9 @@ from windrow.llm.words import GOLDEN, Words, scramble
 SHINGLES_PER_BUCKET = 2**20
 COMMON_SHINGLES = 2**18
 
-_PACKED_AT_ONCE = 4 * 2**20
-_REPEATS_OF_NOTE = 4
+_PACKED = "bucket BIGINT, first_id BIGINT, id_steps BINARY"
+_PACKED_AT_ONCE = 2 * 2**20
+_REPEATS_OF_NOTE = 3
 
 
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,12 +58,14 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @contextmanager
-def ranked_shingles(docs: DataFrame, width: int) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Every document's ``size`` in shingles, and the ``shared`` ones of those that share any.
-
-    ``shared`` lists the shingles that another document has too, in one order for the whole corpus:
-    by the number of documents that have them, then by value. The rest cannot add to any overlap.
-    The shared ones can be read only until the block ends.
+def ranked_shingles(
+    docs: DataFrame, width: int, min_percent: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Every document's ``size`` in shingles, and the sets that share ``min_percent`` of theirs.
+
+    A set's ``shared`` shingles are those that another document has too; the rest cannot add to any
+    overlap. They are in one order for the whole corpus, by the number of documents that have them
+    and then by value. The sets can be read until the block ends.
     """
     census = store(_census(docs, width), "census", shingles=F.sum("size"))
     common = Shared(docs.sparkSession, _common_shingles(census.rows))
@@ -77,30 +80,40 @@ def ranked_shingles(docs: DataFrame, width: int) -> Iterator[tuple[DataFrame, Da
             shingles, sizes = shingle_sets(texts, width)
             ids = np.repeat(rows["doc_id"].to_numpy(), sizes)
             salts = ids * (known.get_indexer(shingles) >= 0)
-            yield _pack(shingles + salts, buckets, ids=ids, shingles=shingles)
+            yield _pack(shingles + salts, buckets, ids, shingles=shingles)
 
     def count(bucket: pa.Table) -> pa.Table:
-        ids, shingles = _unpack(bucket, "ids", "shingles")
+        ids, shingles = _unpack(bucket, "shingles")
         codes, distinct = pd.factorize(shingles)
         known = common.load().reindex(distinct, fill_value=0).to_numpy()
         counts = np.where(known > 0, known, np.bincount(codes))[codes]
         ids, shingles, counts = (column[counts > 1] for column in (ids, shingles, counts))
-        return pa.table(_pack(ids, buckets, ids=ids, shingles=shingles, counts=counts))
-
-    def gather(bucket: pa.Table) -> pa.Table:
-        ids, shingles, counts = _unpack(bucket, "ids", "shingles", "counts")
-        order = np.lexsort((shingles, counts, ids))
-        offsets = run_offsets(ids[order])
-        shared = pa.ListArray.from_arrays(offsets, shingles[order])
-        return pa.table({"doc_id": ids[order[offsets[:-1]]], "shared": shared})
-
-    packed = "bucket BIGINT, ids BINARY, shingles BINARY"
-    scattered = docs.mapInArrow(scatter, packed)
-    counted = scattered.groupBy("bucket").applyInArrow(count, f"{packed}, counts BINARY")
+        return pa.table(_pack(ids, buckets, ids, shingles=shingles, counts=counts))
+
+    def scatter_sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sizes in (map(np.asarray, batch.columns) for batch in batches):
+            yield _pack(ids, buckets, ids, sizes=sizes)
+
+    def gather(bucket: pa.Table, its_sizes: pa.Table) -> pa.Table:
+        ids, shingles, counts = _unpack(bucket, "shingles", "counts")
+        documents, sizes = _unpack(its_sizes, "sizes")
+        owners = pd.Index(documents).get_indexer(ids)
+        n_shared = np.bincount(owners, minlength=len(documents))
+        is_wanted = 100 * n_shared >= min_percent * np.maximum(sizes, 1)
+        owners, shingles, counts = (own[is_wanted[owners]] for own in (owners, shingles, counts))
+        ordered = shingles[np.lexsort((shingles, counts, owners))]
+        shared = pa.ListArray.from_arrays(offsets_of(n_shared[is_wanted]), ordered)
+        columns = [documents[is_wanted], sizes[is_wanted], shared]
+        return pa.table(columns, ["doc_id", "size", "shared"])
+
     sizes = census.rows.where(F.isnotnull("size")).select("doc_id", "size")
+    packed_sizes = sizes.mapInArrow(scatter_sizes, f"{_PACKED}, sizes BINARY")
+    scattered = docs.mapInArrow(scatter, f"{_PACKED}, shingles BINARY").groupBy("bucket")
+    counted = scattered.applyInArrow(count, f"{_PACKED}, shingles BINARY, counts BINARY")
     with store(counted, "shingles") as stored:
-        by_document = stored.rows.groupBy("bucket")
-        yield sizes, by_document.applyInArrow(gather, "doc_id BIGINT, shared ARRAY<BIGINT>")
+        by_document = stored.rows.groupBy("bucket").cogroup(packed_sizes.groupBy("bucket"))
+        schema = "doc_id BIGINT, size BIGINT, shared ARRAY<BIGINT>"
+        yield sizes, by_document.applyInArrow(gather, schema)
 
 
 def _census(docs: DataFrame, width: int) -> DataFrame:
@@ -130,20 +143,30 @@ def _common_shingles(census: DataFrame) -> pd.Series:
     return pd.Series(common["count"].to_numpy(), common["shingle"].to_numpy())
 
 
-def _pack(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """Deal 64-bit columns out to buckets by a key: one row of packed arrays for each bucket."""
+def _pack(keys: np.ndarray, buckets: int, ids: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Deal ids and other 64-bit columns out to buckets by a key, as one row for each bucket.
+
+    The ids are stored as the steps between them, most of which are zero and compress to little.
+    """
     targets = (scramble(keys.view(np.uint64)) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
     offsets = run_offsets(targets[order])
-    ends = pa.py_buffer((8 * offsets).astype(np.int32))
+    firsts, ends = order[offsets[:-1]], pa.py_buffer((8 * offsets).astype(np.int32))
+    steps = np.diff(ids[order], prepend=0)
+    steps[offsets[:-1]] = 0
 
     def packed(values: np.ndarray) -> pa.Array:
-        buffers = [None, ends, pa.py_buffer(values[order])]
-        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+        return pa.Array.from_buffers(pa.binary(), len(firsts), [None, ends, pa.py_buffer(values)])
 
-    arrays = {name: packed(values) for name, values in columns.items()}
-    return pa.record_batch({"bucket": targets[order[offsets[:-1]]].astype(np.int64), **arrays})
+    arrays = {name: packed(values[order]) for name, values in columns.items()}
+    heads = {"bucket": targets[firsts].astype(np.int64), "first_id": ids[firsts]}
+    return pa.record_batch({**heads, "id_steps": packed(steps), **arrays})
 
 
 def _unpack(bucket: pa.Table, *names: str) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(bucket[name].to_pylist()), np.int64) for name in names]
+    """The ids and the named columns of all the rows that :func:`_pack` made for a bucket."""
+    steps, *columns = (Texts.of(bucket[name].combine_chunks()) for name in ("id_steps", *names))
+    climbed, offsets = np.cumsum(steps.data.view(np.int64)), steps.offsets // 8
+    bases = bucket["first_id"].to_numpy() - climbed[offsets[:-1]]
+    ids = climbed + np.repeat(bases, np.diff(offsets))
+    return [ids, *(column.data.view(np.int64) for column in columns)]
