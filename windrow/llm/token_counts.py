@@ -13,20 +13,24 @@ vocabulary has byte pieces; otherwise each run of such characters is one unknown
 import math
 import os
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from windrow.llm.batches import Columns, Shared, Texts, measure_texts
+from windrow.llm.batches import Columns, Shared, Texts, measure_texts, sums_between
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
 _WORD = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+")
+_COUNTED_AT_ONCE = 2 * 2**20
 _REMEMBERED_WORDS = 2**19
 _LONGEST_REMEMBERED = 64
 
@@ -38,18 +42,31 @@ class PieceCounter(dict):
         super().__init__()
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
-            self._automaton.add_word(piece, (len(piece), score))
+            self._automaton.add_word(piece, (len(piece), score, 1))
         self._automaton.make_automaton()
+        self._characters = {piece for piece in scores if len(piece) == 1}
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._byte_fallback = byte_fallback
         # If no piece reaches across the start of a word, every path has a boundary there.
         self._words_are_apart = all(map(_WORD.fullmatch, scores)) and SPACE_MARK in scores
 
-    def count(self, text: str) -> int:
-        """The number of pieces on the best path through a text."""
+    def count(self, texts: Sequence[str]) -> np.ndarray:
+        """The number of pieces on the best path through each text."""
+        laid_out = Texts.of(pa.array(texts, pa.string()))
+        data, is_cut = laid_out.data, np.zeros(len(laid_out.data) + 1, bool)
         if self._words_are_apart:
-            return sum(map(self.__getitem__, _WORD.findall(text)))
-        return self._viterbi(text)
+            first, second, third = SPACE_MARK.encode()
+            marks = np.flatnonzero(data == first)
+            marks = marks[(data[marks + 1] == second) & (data[marks + 2] == third)]
+            is_cut[marks] = True
+            is_cut[marks + 3] = False
+        is_cut[laid_out.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        counts = np.fromiter(map(self.__getitem__, distinct), np.int64)[encoded.indices.to_numpy()]
+        return sums_between(counts, np.searchsorted(cuts, laid_out.offsets), np.int64)
 
     def __missing__(self, word: str) -> int:
         count = self._viterbi(word)
@@ -60,25 +77,26 @@ class PieceCounter(dict):
         return count
 
     def _viterbi(self, text: str) -> int:
-        scores, counts, after_unknown = [0.0], [0], False
         # Matches come in the order of their ends, and the longest first.
         matches = self._automaton.iter(text)
-        match = next(matches, None)
+        if not self._characters.issuperset(text):
+            matches = sorted([*matches, *self._unknown_characters(text)], key=itemgetter(0))
+        # The state after each character; that before the first is the last entry, at place -1.
+        scores, counts = [-math.inf] * len(text) + [0.0], [0] * (len(text) + 1)
+        last_unknown = None
+        for end, (length, score, pieces) in matches:
+            if (total := scores[end - length] + score) > scores[end]:
+                if not pieces:
+                    pieces, last_unknown = last_unknown != end - 1, end
+                scores[end] = total
+                counts[end] = counts[end - length] + pieces
+        return counts[len(text) - 1]
+
+    def _unknown_characters(self, text: str) -> Iterator[tuple[int, tuple[int, float, int]]]:
+        """Their matches, each worth its bytes; or zero pieces, which means one for a whole run."""
         for place, char in enumerate(text):
-            best, count, length = -math.inf, 0, 0
-            while match and match[0] == place:
-                length, score = match[1]
-                if scores[-length] + score > best:
-                    best, count = scores[-length] + score, counts[-length] + 1
-                match = next(matches, None)
-            is_unknown = length != 1 and scores[-1] + self._unknown_score > best
-            if is_unknown:
-                added = len(char.encode()) if self._byte_fallback else int(not after_unknown)
-                best, count = scores[-1] + self._unknown_score, counts[-1] + added
-            after_unknown = is_unknown
-            scores.append(best)
-            counts.append(count)
-        return counts[-1]
+            if char not in self._characters:
+                yield place, (1, self._unknown_score, self._byte_fallback * len(char.encode()))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -113,8 +131,8 @@ def count_tokens(
         counter = PieceCounter(piece_scores(model), any(map(model.is_byte, range(len(model)))))
 
         def count(texts: Texts) -> Columns:
-            return [[counter.count(model.normalize(text)) for text in texts.strings()]]
+            return [counter.count([model.normalize(text) for text in texts.strings()])]
 
         return count
 
-    return measure_texts(docs, prepare, "n_tokens BIGINT", keep)
+    return measure_texts(docs, prepare, "n_tokens BIGINT", keep, _COUNTED_AT_ONCE)
