@@ -110,6 +110,9 @@ def pieces(
         for start, end in spans_of_weight(lengths, limit):
             rows = batch.slice(start, end - start)
             yield rows, Texts.of(rows["text"])
+    # The worker lives on after its task, and would keep what the task has freed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def measure_texts(

@@ -12,15 +12,19 @@ HOT_KEYS = 50_000
 ROWS_PER_SALT = 64
 MAX_SALTS = 4096
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
+}
 
 
 def store(frame: DataFrame, purpose: str, /, **measures: Column) -> ScratchTable:
     """Write a step to the shared folder, where it outlives any executor, and count its ``rows``.
 
     Nothing can need the step's shuffle files afterwards, so Spark is told to free them at once.
+    Texts reach Python in small batches, since both sides keep the memory of their largest one.
     """
-    with session_settings(frame.sparkSession, _FREE_SHUFFLE_FILES):
+    with session_settings(frame.sparkSession, _STEP_SETTINGS):
         return materialize(frame, purpose, rows=F.count("*"), **measures)
 
 
