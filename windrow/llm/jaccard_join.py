@@ -109,23 +109,26 @@ class _PrefixJoin:
 
     @classmethod
     def of(cls, sets: DataFrame, percent: int) -> Self:
-        n_shared = F.size("shared")
+        n_shared = F.size("shared").cast("long")
         prefix_length = (n_shared - F.ceil(F.col("size") * percent / 100) + 1).cast("int")
         outline = F.struct(
             "size", n_shared.alias("n_shared"), F.slice("shared", 1, prefix_length).alias("prefix")
         )
-        members = store(sets.withColumn("group", _digest(outline)), "sets")
+        described = sets.withColumns({"group": _digest(outline), "content": F.xxhash64("shared")})
+        members = store(described, "sets")
         groups = members.rows.groupBy("group").agg(
-            F.min("doc_id").alias("leader"), F.any_value(outline).alias("outline")
+            F.min("doc_id").alias("leader"),
+            F.min_by("content", "doc_id").alias("content"),
+            F.any_value(outline).alias("outline"),
         )
-        stored = store(groups.select("group", "leader", "outline.*"), "groups")
+        stored = store(groups.select("group", "leader", "content", "outline.*"), "groups")
         return cls(members, stored.rows, percent)
 
     def least_reachable(self) -> DataFrame:
         """The ``least`` id that each member can reach by links."""
         with self.members:
             labels = self.members.rows.select("doc_id", "group", F.col("doc_id").alias("component"))
-            labels, crowd = self._merge(labels, self._leader_pairs(labels)), math.inf
+            labels, crowd = self._merge(labels, self._leader_pairs(), F.col("is_twin")), math.inf
             for seed in count():
                 contested = self._contested_postings(labels)
                 before, crowd = crowd, _greatest_crowd(contested)
@@ -157,7 +160,7 @@ class _PrefixJoin:
             once = (F.col("group") != F.col("other_group")) | (ids[0] < ids[1])
             with store(_expanded(distinct, passed, ["group"]).where(once), "candidates") as pairs:
                 union = F.col("size") + F.col("other_size") - F.col("overlap")
-                links = self._verified(pairs).select(
+                links = self._verified(pairs.rows, pairs.size).select(
                     F.array_min(ids).alias("doc_id"),
                     F.array_max(ids).alias("other_doc_id"),
                     (F.col("overlap") / union).alias("similarity"),
@@ -190,18 +193,26 @@ class _PrefixJoin:
     def _leaders(self) -> DataFrame:
         return self.groups.withColumns({"doc_id": F.col("leader"), "component": F.col("leader")})
 
-    def _leader_pairs(self, labels: DataFrame) -> DataFrame:
+    def _leader_pairs(self) -> DataFrame:
         """Each member with its leader, and with the leaders that have its prefix shingles earliest.
 
         Such an anchor has the fewest rarer shingles, which puts it at the centre of its family.
+        A member ``is_twin`` of its leader if their shared shingles are the same, and enough.
         """
         postings = self._postings(self._leaders(), "group")
         anchored = self._anchored(postings, F.col("size") - F.col("left"))
-        led = self.groups.select("group", "leader")
-        partners = anchored.select("group", "other_doc_id").distinct().union(led)
-        pairs = salted_join(labels, partners, ["group"])
-        different = pairs.where(F.col("doc_id") != F.col("other_doc_id"))
-        return different.withColumn("other_component", F.col("other_doc_id"))
+        twins = F.when(self._suffices(F.col("n_shared"), "size"), F.col("content")).alias("twins")
+        led = self.groups.select("group", F.col("leader").alias("other_doc_id"), twins)
+        anchors = anchored.select("group", "other_doc_id").distinct()
+        partners = led.unionByName(anchors, allowMissingColumns=True)
+        pairs = salted_join(self.members.rows, partners, ["group"])
+        return pairs.where(F.col("doc_id") != F.col("other_doc_id")).withColumns(
+            {
+                "component": F.col("doc_id"),
+                "other_component": F.col("other_doc_id"),
+                "is_twin": F.equal_null("content", "twins"),
+            }
+        )
 
     def _anchored(self, postings: DataFrame, rank: Column) -> DataFrame:
         """Each posting with the one that ranks first under its shingle, if the two may link."""
@@ -241,30 +252,31 @@ class _PrefixJoin:
             passed = salted_join(probes.rows, smaller, side).where(self._passes_as_larger())
             return _expanded(labels, passed, ["group", "component"])
 
-    def _merge(self, labels: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Unite the components of the pairs that link."""
-        with store(candidates.select(*_PAIR), "candidates") as pairs:
+    def _merge(
+        self, labels: DataFrame, candidates: DataFrame, is_sure: Column | bool = False
+    ) -> DataFrame:
+        """Unite the components of the pairs that link, verifying all that are not sure to."""
+        with store(candidates.select(*_PAIR, F.lit(is_sure).alias("sure")), "candidates") as pairs:
             if not pairs.measures["rows"]:
                 return labels
-            links = self._verified(pairs).select("component", "other_component")
+            ends = ["component", "other_component"]
+            verified = self._verified(pairs.rows.where(~F.col("sure")), pairs.size)
+            links = pairs.rows.where("sure").select(ends).union(verified.select(ends))
             roots = component_roots(links).toDF("component", "root")
         merged = salted_join(labels, roots, ["component"], "left").select(
             "doc_id", "group", F.coalesce("root", "component").alias("component")
         )
         return store(merged, "labels").rows
 
-    def _verified(self, pairs: ScratchTable) -> DataFrame:
-        """The pairs whose whole sets link, with their sizes and ``overlap``."""
-        sets, other_sets = (self._sets_for(pairs, side) for side in ("doc_id", "other_doc_id"))
-        one = salted_join(pairs.rows, sets, ["doc_id"], spread_by=["other_doc_id"])
-        both = salted_join(one, _as_other(other_sets), ["other_doc_id"], keys_from=pairs.rows)
+    def _verified(self, pairs: DataFrame, size: int) -> DataFrame:
+        """Of stored pairs of ``size`` bytes, those whose sets link, with their ``overlap``."""
+        sets = self.members.rows.select("doc_id", "size", "shared")
+        other_sets = _as_other(sets)
+        if is_small(pairs, size):
+            one = sets.join(F.broadcast(pairs), "doc_id")
+            other_sets = other_sets.join(F.broadcast(pairs), "other_doc_id", "left_semi")
+        else:
+            one = salted_join(pairs, sets, ["doc_id"], spread_by=["other_doc_id"])
+        both = salted_join(one, other_sets, ["other_doc_id"], keys_from=pairs)
         overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
         return both.withColumn("overlap", overlap).where(self._suffices(F.col("overlap")))
-
-    def _sets_for(self, pairs: ScratchTable, side: str) -> DataFrame:
-        """The sets to join to one side of the pairs; if those are few, no others are shuffled."""
-        sets = self.members.rows.select("doc_id", "size", "shared")
-        if not is_small(pairs.rows, pairs.size):
-            return sets
-        wanted = pairs.rows.select(F.col(side).alias("doc_id"))
-        return sets.join(F.broadcast(wanted), "doc_id", "left_semi")
