@@ -6,6 +6,8 @@ bucket of their document. The number of buckets grows with the corpus, so each s
 frequent enough to swell a bucket are found beforehand and spread over all of them.
 
 A shingle goes by a 64-bit hash. Only collisions within one pair of documents can affect a result.
+The larger the corpus, the more of its shingles are shared and have to travel back. They do so as
+*tags* of half that size: a grade of frequency, then a number that is unique within the bucket.
 """
 
 import math
@@ -16,6 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +29,13 @@ from windrow.llm.words import GOLDEN, Words, scramble
 SHINGLES_PER_BUCKET = 2**20
 COMMON_SHINGLES = 2**18
 
-_PACKED = "bucket BIGINT, first_id BIGINT, id_steps BINARY"
+_PACKED = "bucket BIGINT, first_id BIGINT, id_steps BINARY, id_jumps BINARY, entries BINARY"
 _PACKED_AT_ONCE = 2 * 2**20
 _REPEATS_OF_NOTE = 3
+_JUMP = 255
+
+_GRADES_PER_DOUBLING = 8
+_GRADE_BITS, _BUCKET_BITS, _NUMBER_BITS = 8, 31, 24
 
 
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,11 +71,12 @@ def ranked_shingles(
     """Every document's ``size`` in shingles, and the sets that share ``min_percent`` of theirs.
 
     A set's ``shared`` shingles are those that another document has too; the rest cannot add to any
-    overlap. They are in one order for the whole corpus, by the number of documents that have them
-    and then by value. The sets can be read until the block ends.
+    overlap. Each is given as its rank, which no other shingle has and which rises with its grade
+    of frequency, and they are in the order of these. The sets can be read until the block ends.
     """
     census = store(_census(docs, width), "census", shingles=F.sum("size"))
-    common = Shared(docs.sparkSession, _common_shingles(census.rows))
+    common_tags = _common_tags(census.rows)
+    common, n_common = Shared(docs.sparkSession, common_tags), len(common_tags)
     buckets = max(
         math.ceil((census.measures["shingles"] or 0) / SHINGLES_PER_BUCKET),
         2 * docs.sparkSession.sparkContext.defaultParallelism,
@@ -80,36 +88,37 @@ def ranked_shingles(
             shingles, sizes = shingle_sets(texts, width)
             ids = np.repeat(rows["doc_id"].to_numpy(), sizes)
             salts = ids * (known.get_indexer(shingles) >= 0)
-            yield _pack(shingles + salts, buckets, ids, shingles=shingles)
+            yield _pack(shingles + salts, buckets, ids, shingles)
 
     def count(bucket: pa.Table) -> pa.Table:
-        ids, shingles = _unpack(bucket, "shingles")
+        ids, shingles = _unpack(bucket, np.int64)
         codes, distinct = pd.factorize(shingles)
         known = common.load().reindex(distinct, fill_value=0).to_numpy()
-        counts = np.where(known > 0, known, np.bincount(codes))[codes]
-        ids, shingles, counts = (column[counts > 1] for column in (ids, shingles, counts))
-        return pa.table(_pack(ids, buckets, ids, shingles=shingles, counts=counts))
+        tags = np.where(known > 0, known, _tags(np.bincount(codes), n_common))[codes]
+        ids, tags = ids[tags > 0], tags[tags > 0].astype(np.uint32)
+        packed = pa.table(_pack(ids, buckets, ids, tags))
+        return packed.append_column("origin", pa.repeat(bucket["bucket"][0], len(packed)))
 
     def scatter_sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sizes in (map(np.asarray, batch.columns) for batch in batches):
-            yield _pack(ids, buckets, ids, sizes=sizes)
+            yield _pack(ids, buckets, ids, sizes)
 
     def gather(bucket: pa.Table, its_sizes: pa.Table) -> pa.Table:
-        ids, shingles, counts = _unpack(bucket, "shingles", "counts")
-        documents, sizes = _unpack(its_sizes, "sizes")
+        ids, ranks = _ranks(bucket, n_common)
+        documents, sizes = _unpack(its_sizes, np.int64)
         owners = pd.Index(documents).get_indexer(ids)
         n_shared = np.bincount(owners, minlength=len(documents))
         is_wanted = 100 * n_shared >= min_percent * np.maximum(sizes, 1)
-        owners, shingles, counts = (own[is_wanted[owners]] for own in (owners, shingles, counts))
-        ordered = shingles[np.lexsort((shingles, counts, owners))]
+        owners, ranks = owners[is_wanted[owners]], ranks[is_wanted[owners]]
+        ordered = ranks[np.lexsort((ranks, owners))]
         shared = pa.ListArray.from_arrays(offsets_of(n_shared[is_wanted]), ordered)
         columns = [documents[is_wanted], sizes[is_wanted], shared]
         return pa.table(columns, ["doc_id", "size", "shared"])
 
     sizes = census.rows.where(F.isnotnull("size")).select("doc_id", "size")
-    packed_sizes = sizes.mapInArrow(scatter_sizes, f"{_PACKED}, sizes BINARY")
-    scattered = docs.mapInArrow(scatter, f"{_PACKED}, shingles BINARY").groupBy("bucket")
-    counted = scattered.applyInArrow(count, f"{_PACKED}, shingles BINARY, counts BINARY")
+    packed_sizes = sizes.mapInArrow(scatter_sizes, _PACKED)
+    scattered = docs.mapInArrow(scatter, _PACKED).groupBy("bucket")
+    counted = scattered.applyInArrow(count, f"{_PACKED}, origin BIGINT")
     with store(counted, "shingles") as stored:
         by_document = stored.rows.groupBy("bucket").cogroup(packed_sizes.groupBy("bucket"))
         schema = "doc_id BIGINT, size BIGINT, shared ARRAY<BIGINT>"
@@ -135,38 +144,72 @@ def _census(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(take, ", ".join(f"{name} BIGINT" for name in names))
 
 
-def _common_shingles(census: DataFrame) -> pd.Series:
-    """A lower bound on the count of each of the at most ``COMMON_SHINGLES`` most piled up ones."""
+def _common_tags(census: DataFrame) -> pd.Series:
+    """Tags that hold in every bucket, for the at most ``COMMON_SHINGLES`` most piled up ones."""
     piles = census.where(F.isnotnull("shingle"))
     counts = piles.groupBy("shingle").agg(F.sum("count").alias("count"))
-    common = counts.where(F.col("count") >= count_floor(counts, COMMON_SHINGLES)).toArrow()
-    return pd.Series(common["count"].to_numpy(), common["shingle"].to_numpy())
+    frequent = counts.where(F.col("count") >= count_floor(counts, COMMON_SHINGLES))
+    common = frequent.toArrow().sort_by("shingle")
+    return pd.Series(_tags(common["count"].to_numpy(), 0), common["shingle"].to_numpy())
+
+
+def _tags(counts: np.ndarray, first_number: int) -> np.ndarray:
+    """The tags of shingles with these counts, or 0 for those that only one document has."""
+    is_shared = counts > 1
+    numbers = first_number + offsets_of(is_shared)
+    if numbers[-1] > 2**_NUMBER_BITS:
+        raise ValueError("a bucket has more shared shingles than can be numbered")
+    grades = np.minimum(_GRADES_PER_DOUBLING * np.log2(counts), 2**_GRADE_BITS - 1)
+    return (grades.astype(np.int64) << _NUMBER_BITS | numbers[:-1]) * is_shared
+
 
+def _ranks(bucket: pa.Table, n_common: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of packed tags, and the tags made unique in the corpus by their ``origin``."""
+    ids, tags = _unpack(bucket, np.uint32)
+    grades, numbers = np.divmod(tags.astype(np.int64), 2**_NUMBER_BITS)
+    lengths = pc.binary_length(bucket["id_steps"]).to_numpy()
+    origins = np.repeat(bucket["origin"].to_numpy(), lengths)
+    # Common shingles were counted only where they piled up, so they go last in their grade.
+    origins[numbers < n_common] = 2**_BUCKET_BITS - 1
+    return ids, (grades << _BUCKET_BITS | origins) << _NUMBER_BITS | numbers
 
-def _pack(keys: np.ndarray, buckets: int, ids: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """Deal ids and other 64-bit columns out to buckets by a key, as one row for each bucket.
 
-    The ids are stored as the steps between them, most of which are zero and compress to little.
+def _pack(keys: np.ndarray, buckets: int, ids: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
+    """Deal entries and their ids out to buckets by a key, as one row for each bucket.
+
+    The ids are stored as the steps between them, a byte each. A step that does not fit is a jump.
     """
     targets = (scramble(keys.view(np.uint64)) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
     offsets = run_offsets(targets[order])
-    firsts, ends = order[offsets[:-1]], pa.py_buffer((8 * offsets).astype(np.int32))
+    firsts = order[offsets[:-1]]
     steps = np.diff(ids[order], prepend=0)
     steps[offsets[:-1]] = 0
+    short_steps = np.minimum(steps.view(np.uint64), _JUMP).astype(np.uint8)
+    jumps = np.flatnonzero(short_steps == _JUMP)
+    return pa.record_batch(
+        {
+            "bucket": targets[firsts].astype(np.int64),
+            "first_id": ids[firsts],
+            "id_steps": _as_binary(short_steps, offsets),
+            "id_jumps": _as_binary(steps[jumps], np.searchsorted(jumps, offsets)),
+            "entries": _as_binary(entries[order], offsets),
+        }
+    )
 
-    def packed(values: np.ndarray) -> pa.Array:
-        return pa.Array.from_buffers(pa.binary(), len(firsts), [None, ends, pa.py_buffer(values)])
 
-    arrays = {name: packed(values[order]) for name, values in columns.items()}
-    heads = {"bucket": targets[firsts].astype(np.int64), "first_id": ids[firsts]}
-    return pa.record_batch({**heads, "id_steps": packed(steps), **arrays})
+def _as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    ends = pa.py_buffer((values.itemsize * offsets).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends, pa.py_buffer(values)])
 
 
-def _unpack(bucket: pa.Table, *names: str) -> list[np.ndarray]:
-    """The ids and the named columns of all the rows that :func:`_pack` made for a bucket."""
-    steps, *columns = (Texts.of(bucket[name].combine_chunks()) for name in ("id_steps", *names))
-    climbed, offsets = np.cumsum(steps.data.view(np.int64)), steps.offsets // 8
+def _unpack(bucket: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the entries of all the rows that :func:`_pack` made for a bucket."""
+    short_steps, jumps, entries = (
+        Texts.of(bucket[name].combine_chunks()) for name in ("id_steps", "id_jumps", "entries")
+    )
+    steps, offsets = short_steps.data.astype(np.int64), short_steps.offsets
+    steps[steps == _JUMP] = jumps.data.view(np.int64)
+    climbed = np.cumsum(steps)
     bases = bucket["first_id"].to_numpy() - climbed[offsets[:-1]]
-    ids = climbed + np.repeat(bases, np.diff(offsets))
-    return [ids, *(column.data.view(np.int64) for column in columns)]
+    return climbed + np.repeat(bases, np.diff(offsets)), entries.data.view(kind)
