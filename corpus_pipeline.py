@@ -21,6 +21,7 @@ from windrow.llm.tables import DOCUMENT_COLUMNS, distinct_documents, read_table,
 from windrow.operators.joins import broadcast_if_small
 
 MIN_LANGUAGE_SCORE = 0.5
+MIN_FAMILIARITY = 0.25
 
 
 def _documents(docs: DataFrame) -> DataFrame:
@@ -28,16 +29,18 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, and those with no language likelier than not.
+    """Drop texts that are null or have no letter, and those in none of the learned languages.
 
-    The languages are learned from the documents' own labels. Where none has a label, no text is
-    dropped for its score.
+    A text needs a language that is likelier than not, and to which a quarter of its letters are
+    familiar. That rejects other scripts and encoded data, but not prose with keys or names in it.
+    The languages are learned from the documents' own labels. Where none has a label, every text
+    with a letter stays.
     """
     docs = _documents(docs)
     model = learn_languages(docs)
-    min_score = MIN_LANGUAGE_SCORE if model.trees else 0.0
+    fits = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("familiarity") >= MIN_FAMILIARITY)
     judged = identify_languages(docs, model, keep=DOCUMENT_COLUMNS)
-    return judged.where(F.col("has_letter") & (F.col("score") >= min_score)).select(*docs.columns)
+    return judged.where(fits if model.trees else F.col("has_letter")).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

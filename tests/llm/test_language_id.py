@@ -89,6 +89,16 @@ def test_odd_rows_and_a_long_text_whose_end_decides(spark, model):
     assert list(model.trees) == list(LETTERS)
 
 
+def test_familiarity_is_the_share_of_known_letters_whatever_the_numbers(spark, model, training):
+    # These Cyrillic letters share no UTF-8 byte with those of the training texts.
+    known, foreign = training[0][0], "другой язык"
+    texts = [known, f"{known} {'0123456789' * 99}", f"{known} {foreign}", foreign, "12", None]
+    result = identify_languages(documents(spark, list(enumerate(texts))), model)
+    n_known, n_foreign = (len("".join(text.split()).encode()) for text in (known, foreign))
+    shares = [share for _, share in rows_of(result, "doc_id", "familiarity")]
+    assert shares == pytest.approx([1, 1, n_known / (n_known + n_foreign), 0, 0, 0])
+
+
 def test_a_tie_goes_to_the_first_language_and_results_replace_clashing_columns(spark):
     tied = learn_languages(labelled(spark, [("same", "zz"), ("same", "yy")]))
     result = identify_languages(documents(spark, [(1, "same")]), tied, keep=["score", "size"])
@@ -99,7 +109,7 @@ def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).isEmpty()
     no_languages = learn_languages(labelled(spark, []))
     unlearned = identify_languages(documents(spark, [(1, "a")]), no_languages)
-    assert rows_of(unlearned) == [(1, "und", 0.0, None, True)]
+    assert rows_of(unlearned) == [(1, "und", 0.0, None, True, 0.0)]
 
 
 def test_held_out_documents_are_identified(spark, sample_dir):

@@ -26,6 +26,7 @@ def rows():
         document(30, None),
         document(31, "", None),
         document(32, "12345 !!!"),
+        document(33, prose(Random(2), 100, "абвгде"), None),
         document(40, clean[0][1].replace(" ", "\n")),
         document(50, f"{clean[1][1]} added"),
         document(60, f"{prose(random, 50, 'abcdeé')} {ITEM.upper()}"),
@@ -57,7 +58,7 @@ def test_each_stage_drops_its_own_case_from_what_the_one_before_kept(spark, fold
     mixed = rows_of(corpus_pipeline.run(spark, folder), "doc_id", "copy")
 
     dropped = [before - after for before, after in zip(inputs, inputs[1:], strict=False)]
-    assert dropped == [{None, 30, 31, 32}, {40}, {50}, {60}]
+    assert dropped == [{None, 30, 31, 32, 33}, {40}, {50}, {60}]
     assert mixed == [*((doc_id, copy) for doc_id in range(20) for copy in (1, 2)), (20, 1)]
 
 

@@ -2,6 +2,9 @@
 
 Each language gets a tree of byte contexts, counted over all its labelled texts. The trees are then
 frozen, and a text belongs to the language whose tree would compress it into the fewest bits.
+
+Some tree is the best even for a text in none of the languages. Such a text shows by how few of its
+letters are *familiar*, that is, coded in fewer than the eight bits a byte takes without any model.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -20,7 +23,10 @@ from windrow.llm.shuffles import store
 UNDETERMINED = "und"
 MAX_LANGUAGES = 4096
 
-_PREDICTION = "lang_pred STRING, score DOUBLE, code_bits DOUBLE, has_letter BOOLEAN"
+_PREDICTION = """
+    lang_pred STRING, score DOUBLE, code_bits DOUBLE, has_letter BOOLEAN, familiarity DOUBLE
+"""
+_IS_LETTER_BYTE = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
 _COUNTED_AT_ONCE = 8 * 2**20
 _CODED_AT_ONCE = 2 * 2**20
 
@@ -34,25 +40,36 @@ class LanguageModel:
 
     def code_lengths(self, texts: Texts) -> np.ndarray:
         """The bits of each whole text (rows) under each language (columns)."""
-        bits = np.zeros((len(texts), len(self.trees)))
+        return self._code(texts)[0]
+
+    def _code(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The code lengths, and in the same layout the shares of letters that are familiar."""
+        bits, familiar = np.zeros((2, len(texts), len(self.trees)))
+        letters = np.zeros(len(texts))
         for grams, offsets in grams_of(texts, self.order):
             encoded = pc.dictionary_encode(pa.array(grams))
             distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
             places = encoded.indices.to_numpy().astype(np.intp)
+            is_letter = _IS_LETTER_BYTE[distinct & 0xFF][ranks]
+            letters += sums_between(is_letter[places], offsets)
             for column, tree in enumerate(self.trees.values()):
-                bits[:, column] += sums_between(tree.code_lengths(distinct)[ranks][places], offsets)
-        return bits
+                lengths = tree.code_lengths(distinct)[ranks]
+                bits[:, column] += sums_between(lengths[places], offsets)
+                familiar[:, column] += sums_between((is_letter & (lengths < 8))[places], offsets)
+        return bits, familiar / np.maximum(letters, 1)[:, None]
 
     def predict(self, texts: Texts) -> Columns:
         """The columns that :func:`identify_languages` adds."""
         has_letter = np.array([any(map(str.isalpha, text)) for text in texts.strings()])
         if not self.trees:
-            return [UNDETERMINED] * len(texts), [0.0] * len(texts), [None] * len(texts), has_letter
-        bits = self.code_lengths(texts)
-        fewest = bits.min(axis=1)
-        best = np.array(list(self.trees), object)[bits.argmin(axis=1)]
-        share = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
-        return np.where(has_letter, best, UNDETERMINED), share * has_letter, fewest, has_letter
+            zeros = np.zeros(len(texts))
+            return [UNDETERMINED] * len(texts), zeros, [None] * len(texts), has_letter, zeros
+        bits, familiar = self._code(texts)
+        fewest, best = bits.min(axis=1), bits.argmin(axis=1)
+        language = np.where(has_letter, np.array(list(self.trees), object)[best], UNDETERMINED)
+        score = has_letter / np.exp2(fewest[:, None] - bits).sum(axis=1)
+        familiarity = has_letter * familiar[np.arange(len(texts)), best]
+        return language, score, fewest, has_letter, familiarity
 
 
 def learn_languages(docs: DataFrame, order: int = 4, max_grams: int = 2**20) -> LanguageModel:
@@ -92,7 +109,9 @@ def identify_languages(
 
     ``lang_pred`` is the language with the shortest code, of ``code_bits`` bits; on a tie the first
     in the alphabet. ``score`` is its probability if all learned languages are equally likely.
-    The language is ``und`` with a score of 0 if the model has learned none, or if the text is null
+    ``familiarity`` is the share of the text's letters that are familiar to it, counted in bytes
+    with all those beyond ASCII as letters; digits and punctuation belong to no language.
+    The language is ``und``, and both are 0, if the model has learned none, or if the text is null
     or has no letter, which ``has_letter`` tells. Every row is judged, repeated or without an id.
     """
     shared = Shared(docs.sparkSession, model)

@@ -25,7 +25,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model from which a quarter of them is held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
     predicted = identify_languages(docs, learn_languages(docs.where(~held_out)))
-    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "code_bits")
+    return predicted.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "code_bits", "familiarity"
+    )
 
 
 def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
