@@ -80,6 +80,52 @@ def test_changed_and_partial_leaks_are_found_and_clean_rows_are_not(
     assert found == [(doc_id, *row) for doc_id, row in enumerate(expected)]
 
 
+@pytest.mark.parametrize("percent", [0, 10, 25])
+@pytest.mark.parametrize("letters", ["ab", "abcdefgh", "aš"])
+def test_every_passage_of_an_excerpt_is_searched(monkeypatch, letters, percent):
+    monkeypatch.setattr(qgram_search, "_HITS_AT_ONCE", 200)
+    random = Random(percent)
+    excerpts = ["".join(random.choices(letters, k=length)) for length in (21, 12, 45, 20, 30)]
+    passages = [[e[at : at + 20] for at in range(max(len(e) - 19, 1))] for e in excerpts]
+    index = PassageIndex.of(excerpts, percent, 20)
+    for start in range(0, 110, 3):
+        planted = edited(random, "".join(excerpts)[start : start + 22], start % 4, letters)
+        before, after = ("".join(random.choices(letters, k=random.randrange(9))) for _ in range(2))
+        text, found = before + planted + after, {}
+        for numbers, edits, _ in index.matches(code_points(f"\0{text}\0")):
+            for number, count in zip(numbers.tolist(), edits.tolist(), strict=True):
+                found[number] = min(count, found.get(number, count))
+        distances = enumerate(min(fewest_edits(one, text) for one in own) for own in passages)
+        assert found == {n: edits for n, edits in distances if edits <= index.budgets[n]}
+
+
+def test_a_quote_is_found_at_every_offset_up_to_the_last_edit_allowed(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PASSAGES_PER_BLOCK", 4)
+    random = Random(2)
+    item = "".join(random.choices("abcdefghijklmnopé\N{DESERET SMALL LETTER BEE}", k=1200))
+    rows, expected = [], []
+    for start in range(len(item) - 79):
+        for edits in (0, 8, 9):
+            # The item has no z, so each one costs exactly one edit.
+            quote = list(item[start : start + 80])
+            for place in random.sample(range(80), edits):
+                quote[place] = "z"
+            if edits <= 8:
+                expected.append((len(rows), 1, edits))
+            rows.append((len(rows), f"{prose(random, 5, 'xyz')} {''.join(quote)} xyz"))
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [(1, item)]))
+    assert rows_of(leaks, "doc_id", "item_id", "edits") == expected
+
+
+def test_a_shared_passage_counts_for_the_least_id_wherever_it_stands(spark):
+    random = Random(3)
+    shared, a, b, c = ("".join(random.choices("abcdefghij", k=n)) for n in (100, 13, 27, 90))
+    items = [(None, shared), (2, a + shared), (3, b + shared + c), (3, c[::-1])]
+    texts = [shared[10:90], shared[60:] + c[:40], c[::-1][5:85]]
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, items))
+    assert rows_of(leaks, "doc_id", "item_id", "edits") == [(0, 2, 0), (1, 3, 0), (2, 3, 0)]
+
+
 def test_the_span_is_in_code_points_of_the_original_and_an_item_needs_no_id(spark):
     text = f"\N{GRINNING FACE} İ --- {QUESTION.replace(' ', '   ')} The end."
     docs = documents(spark, [(1, "before"), (2, text)]).coalesce(1)

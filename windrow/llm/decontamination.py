@@ -1,9 +1,9 @@
 """Finding the documents that hold a passage of a benchmark, even with small changes.
 
-Benchmark items are cut into overlapping passages, which are searched in every whole document with
-a q-gram filter and banded alignment. Case does not matter, and any run of characters other than
-letters, marks and digits counts as one space. The passages are broadcast in blocks of bounded size,
-each of which takes one pass over the documents; no text is shuffled.
+The passages of benchmark items, wherever they begin, are searched in every whole document with a
+q-gram filter and banded alignment. Case does not matter, and any run of characters other than
+letters, marks and digits counts as one space. The items are broadcast in blocks of bounded size,
+each of which takes one pass over the documents; no document is shuffled.
 """
 
 import math
@@ -14,15 +14,17 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.llm.batches import Shared, Texts, measure_texts, offsets_of, pieces
 from windrow.llm.qgram_search import PassageIndex, code_points
 from windrow.llm.shuffles import store
 
+# A block has about as many characters as this many passages laid end to end.
 PASSAGES_PER_BLOCK = 50_000
 
+_PASSAGES_PER_EXCERPT = 1024
 _MATCH = "doc_id BIGINT, item_id BIGINT, edits INT, span_start BIGINT, span_end BIGINT"
 _SPACE = ord(" ")
 
@@ -31,9 +33,9 @@ _SPACE = ord(" ")
 class LeakRule:
     """What counts as a leak: a passage of an item, with up to ``edit_percent`` of it edited.
 
-    Passages have ``passage_chars`` characters, about thirteen words by default, and overlap by
-    half. A shorter item is one passage. An item under ``min_chars`` would turn up in clean text by
-    chance, so it is no evidence of a leak; nor is a null one.
+    A passage is any stretch of ``passage_chars`` characters, about thirteen words by default. A
+    shorter item is one passage. An item under ``min_chars`` would turn up in clean text by chance,
+    so it is no evidence of a leak; nor is a null one.
     """
 
     passage_chars: int = 80
@@ -44,13 +46,13 @@ class LeakRule:
         if not 2 <= self.min_chars <= self.passage_chars or not 0 <= self.edit_percent < 50:
             raise ValueError("needs 2 <= min_chars <= passage_chars and 0 <= edit_percent < 50")
 
-    def passages(self, item: str) -> list[str]:
-        """The passages of a folded item, the last of which ends with it."""
+    def excerpts(self, item: str) -> list[str]:
+        """A folded item in parts of bounded size, which overlap so that each passage is in one."""
         if len(item) < self.min_chars:
             return []
-        last = max(len(item) - self.passage_chars, 0)
-        starts = [*range(0, last, self.passage_chars // 2), last]
-        return [item[start : start + self.passage_chars] for start in starts]
+        starts = range(0, max(len(item) - self.passage_chars, 0) + 1, _PASSAGES_PER_EXCERPT)
+        size = _PASSAGES_PER_EXCERPT + self.passage_chars - 1
+        return [item[start : start + size] for start in starts]
 
 
 class _Folding:
@@ -95,10 +97,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     found = [spark.createDataFrame([], _MATCH)]
-    with store(_distinct_passages(benchmark, rule), "passages") as passages:
-        blocks = math.ceil(passages.measures["rows"] / PASSAGES_PER_BLOCK)
+    chars = F.sum(F.length("excerpt"))
+    with store(_distinct_excerpts(benchmark, rule), "excerpts", chars=chars) as excerpts:
+        block_chars = PASSAGES_PER_BLOCK * rule.passage_chars
+        blocks = math.ceil((excerpts.measures["chars"] or 0) / block_chars)
         for number in range(blocks):
-            block = passages.rows.where(F.pmod(F.xxhash64("passage"), blocks) == number).toArrow()
+            block = excerpts.rows.where(F.pmod(F.xxhash64("excerpt"), blocks) == number).toArrow()
             if block.num_rows:
                 found.append(_search(texts, block, rule))
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(*_enclosing())
@@ -128,18 +132,46 @@ def _enclosing() -> list:
 
 
 def _distinct_passages(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each ``passage`` with its least ``item_id``, and its ``start`` in a ``part`` of that item."""
+
     def cut(texts: Texts) -> list[list]:
         folding = _Folding()
-        return [[rule.passages(folding.one(text)) for text in texts.strings()]]
+        return [[rule.excerpts(folding.one(text)) for text in texts.strings()]]
+
+    items = measure_texts(benchmark, lambda: cut, "excerpts ARRAY<STRING>", ["item_id"])
+    last = F.greatest(F.length("excerpt") - rule.passage_chars, F.lit(0))
+    passage = F.substring("excerpt", F.col("start") + 1, rule.passage_chars)
+    owner = F.struct(F.isnull("item_id").alias("unnamed"), "item_id", "part", "start")
+    return (
+        items.select(F.col("item_id").cast("long"), F.explode("excerpts").alias("excerpt"))
+        .withColumn("part", F.xxhash64("excerpt"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last)))
+        .groupBy(passage.alias("passage"))
+        .agg(F.min(owner).alias("owner"))
+        .select("passage", "owner.item_id", "owner.part", "owner.start")
+    )
 
-    items = measure_texts(benchmark, lambda: cut, "passages ARRAY<STRING>", ["item_id"])
-    passages = items.select("item_id", F.explode("passages").alias("passage"))
-    return passages.groupBy("passage").agg(F.min("item_id").cast("long").alias("item_id"))
+
+def _distinct_excerpts(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """The distinct passages, with those that follow each other in an item joined together again."""
+    in_order = Window.partitionBy("item_id", "part").orderBy("start")
+    ending = F.struct("start", F.substring("passage", -1, 1).alias("char"))
+    opening = F.left("first", F.length("first") - 1)
+    return (
+        _distinct_passages(benchmark, rule)
+        .withColumn("run", F.col("start") - F.row_number().over(in_order))
+        .groupBy("item_id", "part", "run")
+        .agg(
+            F.min_by("passage", "start").alias("first"),
+            F.sort_array(F.collect_list(ending)).alias("endings"),
+        )
+        .select("item_id", F.concat(opening, F.array_join("endings.char", "")).alias("excerpt"))
+    )
 
 
 def _search(docs: DataFrame, block: pa.Table, rule: LeakRule) -> DataFrame:
-    """Search all documents for one block of passages, and store what is found."""
-    index = PassageIndex.of(block["passage"].to_pylist(), rule.edit_percent)
+    """Search all documents for the passages of one block of excerpts, and store what is found."""
+    index = PassageIndex.of(block["excerpt"].to_pylist(), rule.edit_percent, rule.passage_chars)
     shared = Shared(docs.sparkSession, (index, block["item_id"].combine_chunks()))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,15 +183,15 @@ def _search(docs: DataFrame, block: pa.Table, rule: LeakRule) -> DataFrame:
             matches = list(index.matches(folded))
             if not matches:
                 continue
-            passages, edits, ends = map(np.concatenate, zip(*matches, strict=True))
+            excerpts, edits, ends = map(np.concatenate, zip(*matches, strict=True))
             unfolded = np.flatnonzero(is_left)
-            first = unfolded[np.maximum(ends - index.lengths[passages], 0)]
+            first = unfolded[np.maximum(ends - index.lengths[excerpts], 0)]
             last = unfolded[ends - 1]
             row = np.searchsorted(starts, last, "right") - 1
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"].take(row),
-                    "item_id": item_ids.take(passages),
+                    "item_id": item_ids.take(excerpts),
                     "edits": edits,
                     "span_start": np.maximum(first - starts[row], 0),
                     "span_end": np.minimum(last + 1, starts[row + 1] - gap) - starts[row],

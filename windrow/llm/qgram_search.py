@@ -2,25 +2,32 @@
 
 An edit destroys at most ``q`` of a passage's q-grams, so a match of ``m`` characters with ``k``
 edits keeps ``m + 1 - q * (k + 1)`` of them. They lie on ``k + 1`` neighbouring diagonals, a
-diagonal being a place in the text minus the place in the passage. Diagonals are cut into lanes at
+diagonal being a place in the text minus the place in the index. Diagonals are cut into lanes at
 least ``k`` wide, and two neighbouring lanes make a *band*. Bands overlap, so some band holds the
-whole match. Only bands with enough shared q-grams are aligned, and no match is lost by that.
+whole match.
+
+A passage may begin at any character of an *excerpt*, whose q-grams are indexed only once. It is
+aligned in each band that holds enough of its own q-grams, and no match is lost by that.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
 
-from windrow.llm.batches import eight_bytes, offsets_of, ranges, run_offsets, spans_of_weight
+from windrow.llm.batches import eight_bytes, offsets_of, ranges, spans_of_weight
 from windrow.llm.words import GOLDEN
 
 _LONGEST_GRAM = 8
 _SLOT_BITS = 22
 _HITS_AT_ONCE = 2**19
+_CHARS_AT_ONCE = 2**17
 _BANDS_AT_ONCE = 2**13
-_LANE_BITS = 36
+_PLACE_BITS = 31
+_PLACE_MASK = 2**_PLACE_BITS - 1
 
 
 def code_points(text: str) -> np.ndarray:
@@ -39,36 +46,42 @@ def _slots(chars: np.ndarray, q: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """Passages as the columns of ``chars``, with their edit ``budgets`` and their q-grams by hash.
+    """Excerpts laid end to end in ``chars``, between their ``offsets``, and their q-grams by hash.
 
-    The q-grams of hash ``h`` are the entries from ``first_entry[h]`` to ``first_entry[h + 1]``.
+    Every stretch of ``lengths[n]`` characters of excerpt ``n`` is a passage, which may have
+    ``budgets[n]`` edits. The q-grams of hash ``h`` are the entries from ``first_entry[h]`` to
+    ``first_entry[h + 1]``.
     """
 
     chars: np.ndarray
+    offsets: np.ndarray
     lengths: np.ndarray
     budgets: np.ndarray
     q: int
     first_entry: np.ndarray
     is_used: np.ndarray
-    entry_passage: np.ndarray
     entry_place: np.ndarray
 
     @classmethod
-    def of(cls, passages: Sequence[str], edit_percent: int) -> Self:
-        """Index passages by the longest q-grams of which every match must keep at least one."""
-        lengths = np.array([len(passage) for passage in passages])
+    def of(
+        cls, excerpts: Sequence[str], edit_percent: int, passage_chars: int | None = None
+    ) -> Self:
+        """Index excerpts by the longest q-grams of which every match must keep at least one.
+
+        An excerpt is a single passage if it is shorter than ``passage_chars``, or that is not set.
+        """
+        sizes = np.array([len(excerpt) for excerpt in excerpts])
+        lengths = sizes if passage_chars is None else np.minimum(sizes, passage_chars)
         budgets = lengths * edit_percent // 100
         q = min(_LONGEST_GRAM, int((lengths // (budgets + 1)).min()))
-        longest = int(lengths.max())
-        chars = code_points("".join(passage.ljust(longest) for passage in passages))
+        chars, offsets = code_points("".join(excerpts)), offsets_of(sizes)
 
-        starts = ranges(np.arange(len(passages)) * longest, lengths - q + 1)
+        starts = ranges(offsets[:-1], sizes - q + 1)
         slots = _slots(chars, q)[starts]
         uses = np.bincount(slots, minlength=2**_SLOT_BITS)
-        passage, place = np.divmod(starts[np.argsort(slots)].astype(np.int32), longest)
-        columns = chars.reshape(-1, longest).T.copy()
+        places = starts[np.argsort(slots)].astype(np.int32)
         first_entry = offsets_of(uses).astype(np.int32)
-        return cls(columns, lengths, budgets, q, first_entry, uses > 0, passage, place)
+        return cls(chars, offsets, lengths, budgets, q, first_entry, uses > 0, places)
 
     @property
     def lane(self) -> int:
@@ -76,65 +89,112 @@ class PassageIndex:
         return max(int(self.budgets.max()), 1)
 
     def matches(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The passage, the edits and the end of the best match in each band that holds one.
+        """The excerpt, the edits and the end of each passage's best match in each band with one.
 
         ``text`` must begin and end with a zero, which matches no character of any passage.
         """
-        for passages, diagonals in self._promising_bands(text):
-            for start in range(0, len(passages), _BANDS_AT_ONCE):
-                some = slice(start, start + _BANDS_AT_ONCE)
-                yield from self._align(text, passages[some], diagonals[some])
-
-    def _promising_bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and the first diagonal of the bands that meet the lemma's bound."""
+        for hits in self._hits(text):
+            firsts, counts = self._promising_passages(hits)
+            for start, end in spans_of_weight(counts + self.lengths.max(), _CHARS_AT_ONCE):
+                keys = self._sifted(text, firsts[start:end], counts[start:end])
+                for first in range(0, len(keys), _BANDS_AT_ONCE):
+                    yield from self._align(text, keys[first : first + _BANDS_AT_ONCE])
+
+    def _unpacked(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place in ``chars`` of each key, and the first diagonal of its band."""
+        return keys & _PLACE_MASK, (keys >> _PLACE_BITS) * self.lane
+
+    def _excerpts_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.offsets, places, "right") - 1
+
+    def _hits(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        """Each shared q-gram in both its bands, as sorted keys of band and place in ``chars``."""
         slots = _slots(text, self.q)
         places = np.flatnonzero(self.is_used[slots])
         slots = slots[places]
         firsts = self.first_entry[slots]
         hits = self.first_entry[slots + 1] - firsts
-        needed = self.lengths + 1 - self.q * (self.budgets + 1)
         width = self.lane
-        reach = len(self.chars) + 2 * width
+        reach = int(self.lengths.max()) + 2 * width
 
-        # Stretches of text overlap by the reach of a band, so each band is whole in one of them.
+        # Stretches of text overlap by the reach of a match, so each match is whole in one of them.
         for start, end in spans_of_weight(hits, _HITS_AT_ONCE):
             some = slice(start, np.searchsorted(places, places[end - 1] + reach))
-            entries = ranges(firsts[some], hits[some])
-            diagonals = np.repeat(places[some] + reach, hits[some]) - self.entry_place[entries]
-            keys = self.entry_passage[entries].astype(np.int64) << _LANE_BITS | diagonals // width
+            own = self.entry_place[ranges(firsts[some], hits[some])]
+            keys = (np.repeat(places[some], hits[some]) - own) // width << _PLACE_BITS | own
             keys.sort()
-            offsets = run_offsets(keys)
-            lanes, counts = keys[offsets[:-1]], np.diff(offsets)
+            # A stable sort only has to merge the two sorted halves.
+            yield np.sort(np.concatenate([keys - 2**_PLACE_BITS, keys]), kind="stable")
 
-            # One of a promising band's two lanes has at least half of what is needed.
-            rich = lanes[2 * counts >= needed[lanes >> _LANE_BITS]]
-            bands = np.sort(np.concatenate([rich - 1, rich]))
-            bands = bands[run_offsets(bands)[:-1]]
-            shared = np.searchsorted(keys, bands + 2) - np.searchsorted(keys, bands)
-            bands = bands[shared >= needed[bands >> _LANE_BITS]]
-            yield bands >> _LANE_BITS, (bands & 2**_LANE_BITS - 1) * width - reach
+    def _promising_passages(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The passages that meet the lemma's bound in a band, as ranges: first keys and counts."""
+        needed = self.lengths + 1 - self.q * (self.budgets + 1)
+        # The weakest bound of all rules out most hits before their excerpts are looked up.
+        ahead = hits[needed.min() - 1 :]
+        opening = np.flatnonzero(ahead - hits[: len(ahead)] <= self.lengths.max() - self.q)
+        excerpts = self._excerpts_at(hits[opening] & _PLACE_MASK)
+        closing = opening + needed[excerpts] - 1
+
+        # A passage must hold the opening and the closing hit, and lie within its excerpt.
+        bands, lengths = hits[opening] & ~_PLACE_MASK, self.lengths[excerpts]
+        firsts = hits.take(closing, mode="clip") + self.q - lengths
+        firsts = np.maximum(firsts, bands + self.offsets[excerpts])
+        ends = np.minimum(hits[opening], bands + self.offsets[excerpts + 1] - lengths) + 1
+        possible = (closing < len(hits)) & (firsts < ends)
+        firsts, ends = firsts[possible], ends[possible]
+        apart = firsts[1:] > ends[:-1]
+        firsts = np.append(firsts[:1], firsts[1:][apart])
+        return firsts, np.append(ends[:-1][apart], ends[-1:]) - firsts
+
+    def _sifted(self, text: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The keys in these ranges whose passages also meet the bound for grams of half the length.
+
+        One shared phrase can meet the bound for long grams, but a match keeps most short ones.
+        """
+        q, width = max(self.q // 2, 1), 2 * self.lane
+        starts, diagonals = self._unpacked(firsts)
+        excerpts = self._excerpts_at(starts)
+        sizes = counts + self.lengths[excerpts] + width
+        own = self.chars.take(ranges(starts, sizes)[:-width], mode="clip")
+        found = text.take(ranges(starts + diagonals, sizes), mode="clip")
+        shared = np.zeros(len(own) - q + 1, bool)
+        for across in range(width):
+            equal = own == found[across : across + len(own)]
+            shared |= reduce(np.logical_and, (equal[at : at + len(shared)] for at in range(q)))
+
+        before, places = offsets_of(shared), ranges(offsets_of(sizes)[:-1], counts)
+        grams = np.repeat(self.lengths[excerpts] - q + 1, counts)
+        lost = grams - (before[places + grams] - before[places])
+        return ranges(firsts, counts)[lost <= np.repeat(q * self.budgets[excerpts], counts)]
 
     def _align(
-        self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+        self, text: np.ndarray, keys: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Align whole passages within their bands, all at once and a character at a time."""
-        across = np.arange(2 * self.lane, dtype=np.int32)[:, None]
-        edits = np.zeros((len(across), len(passages)), np.int32)
-        for done, wanted in enumerate(self.chars):
-            found = text.take(diagonals + done + across, mode="clip")
-            previous, edits = edits, edits + (found != wanted[passages])
+        starts, diagonals = self._unpacked(keys)
+        excerpts = self._excerpts_at(starts)
+        lengths, budgets = self.lengths[excerpts], self.budgets[excerpts]
+        origins, width = starts + diagonals, 2 * self.lane
+        found = text.take(origins + np.arange(width)[:, None], mode="clip")
+        edits = np.zeros(found.shape, np.min_scalar_type(lengths.max() + 1))
+        for done in range(1, lengths.max() + 1):
+            previous, edits = edits, edits + (found != self.chars.take(starts + done - 1))
             # A character may be missing from the text, and any number may be extra.
             np.minimum(edits[:-1], previous[1:] + 1, out=edits[:-1])
-            edits = np.minimum.accumulate(edits - across) + across
+            for below, above in pairwise(edits):
+                np.minimum(above, below + 1, out=above)
 
             fewest = edits.min(axis=0)
-            affordable = fewest <= self.budgets[passages]
-            whole = affordable & (self.lengths[passages] == done + 1)
+            affordable = fewest <= budgets
+            whole = affordable & (lengths == done)
             if whole.any():
-                ends = diagonals[whole] + done + 1 + edits[:, whole].argmin(axis=0)
-                yield passages[whole], fewest[whole], ends
-            going = affordable & ~whole
-            if not going.any():
+                ends = origins[whole] + done + edits[:, whole].argmin(axis=0)
+                yield excerpts[whole], fewest[whole].astype(np.int32), ends
+            going = np.flatnonzero(affordable & ~whole)
+            if not len(going):
                 return
-            if not going.all():
-                passages, diagonals, edits = passages[going], diagonals[going], edits[:, going]
+            if len(going) < len(starts):
+                excerpts, starts, origins = excerpts[going], starts[going], origins[going]
+                lengths, budgets = lengths[going], budgets[going]
+                found, edits = found.take(going, axis=1), edits.take(going, axis=1)
+            found = np.vstack([found[1:], text.take(origins + (done + width - 1), mode="clip")])
