@@ -1,5 +1,6 @@
 """Deleting repeated runs of lines, against comparing every pair of positions."""
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -20,7 +21,7 @@ def by_all_pairs(texts: list[str | None], rule: RunRule) -> list[tuple]:
         for number, line in enumerate(own)
         if line.strip(" \t\r")
     ]
-    removed = set()
+    removed, sizes = set(), Counter(doc for doc, _, _ in lines)
     for later, (doc, first, _) in enumerate(lines):
         for earlier in range(later):
             run = []
@@ -28,7 +29,9 @@ def by_all_pairs(texts: list[str | None], rule: RunRule) -> list[tuple]:
                 if (old[0], new[0]) != (lines[earlier][0], doc) or old[2] != new[2]:
                     break
                 run.append(new)
-            if len(run) >= rule.min_lines or sum(len(new[2]) for new in run) >= rule.min_chars:
+            is_copy = len(run) == sizes[doc] == sizes[lines[earlier][0]]
+            chars = sum(len(new[2]) for new in run)
+            if is_copy or len(run) >= rule.min_lines or chars >= rule.min_chars:
                 removed |= {(doc, number) for number in range(first, run[-1][1] + 1)}
 
     def row(doc, text, own):
@@ -55,6 +58,12 @@ def test_a_run_is_found_although_each_of_its_lines_first_stood_elsewhere(spark):
     assert (found.doc_id, list(map(tuple, found.runs))) == (2, [(1, 5), (7, 9)])
 
 
+def test_a_later_copy_becomes_empty_however_short(spark):
+    texts = ["a", "a\nb", "a", "a\nb", " a\r\n\nb\n", "b", "b\na", "a\nb\nc"]
+    result = rows_of(drop_repeated_runs(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert result == list(enumerate(["a", "a\nb", "", "", "", "b", "b\na", "a\nb\nc"]))
+
+
 def test_long_texts_many_copies_and_odd_ids_without_any_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTE_LIMIT", 0)
     long = "\n".join(f"line {number}" for number in range(60_000))

@@ -26,7 +26,10 @@ _BYTES_PER_RUN = 64
 
 @dataclass(frozen=True)
 class RunRule:
-    """A repeated run is deleted if it has ``min_lines`` lines, or ``min_chars`` characters."""
+    """A repeated run is deleted if it has ``min_lines`` lines, or ``min_chars`` characters.
+
+    So is a whole text, however short, whose lines are exactly those of an earlier text.
+    """
 
     min_lines: int = 3
     min_chars: int = 200
@@ -51,7 +54,8 @@ def drop_repeated_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     """Every document's ``text`` without its :func:`repeated_runs`, and how much that removed.
 
     The other columns are ``doc_id``, ``n_lines`` before, ``removed_lines`` and ``removed_chars``.
-    A text with nothing to delete is unchanged, so null stays null; a later copy becomes empty.
+    A text with nothing to delete is unchanged, so null stays null. A later copy becomes empty,
+    except for any blank lines at its ends.
     """
     docs = distinct_documents(docs.select("doc_id", "text"))
     runs = store(_runs(docs, rule), "runs", runs=F.sum(F.size("runs")))
@@ -126,7 +130,9 @@ def _fingerprints(docs: DataFrame, rule: RunRule) -> DataFrame:
         inside = F.slice("near", window.start, window.length)
         chars = F.aggregate(inside, F.lit(0), lambda total, line: total + line.chars)
         fits = (window.start >= 1) & (window.start + window.length <= F.size("near") + 1)
-        long_enough = (window.length >= rule.min_lines) | (chars >= rule.min_chars)
+        # Fewer than ``min_lines`` lines are within reach only if the text has no others.
+        enough_lines = F.least(F.size("near"), F.lit(rule.min_lines))
+        long_enough = (window.length >= enough_lines) | (chars >= rule.min_chars)
         return F.when(fits, (F.array_min(inside) == F.col("own")) & long_enough)
 
     around = [

@@ -17,7 +17,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the runs of three lines, or of 200 characters, that occurred before."""
+    """Every text without its repeated runs: three lines, 200 characters, or a whole text."""
     return drop_repeated_runs(read_table(spark, data_dir, "documents"))
 
 
