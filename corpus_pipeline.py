@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from windrow.llm.decontamination import find_leaks
 from windrow.llm.exact_dedup import find_copies
 from windrow.llm.jaccard_join import similar_components
-from windrow.llm.language_id import identify_languages, learn_languages
+from windrow.llm.language_id import held_out_halves, identify_languages
 from windrow.llm.queries import planned_mix
 from windrow.llm.shuffles import store
 from windrow.llm.tables import DOCUMENT_COLUMNS, distinct_documents, read_table, without
@@ -33,14 +33,16 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     A text needs a language that is likelier than not, and to which a quarter of its letters are
     familiar. That rejects other scripts and encoded data, but not prose with keys or names in it.
-    The languages are learned from the documents' own labels. Where none has a label, every text
-    with a letter stays.
+    The languages are learned from the documents' own labels, and each half of the documents is
+    judged by what the other half taught. Where none has a label, every text with a letter stays.
     """
     docs = _documents(docs)
-    model = learn_languages(docs)
     fits = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("familiarity") >= MIN_FAMILIARITY)
-    judged = identify_languages(docs, model, keep=DOCUMENT_COLUMNS)
-    return judged.where(fits if model.trees else F.col("has_letter")).select(*docs.columns)
+    kept = []
+    for half, model in held_out_halves(docs):
+        judged = identify_languages(half, model, keep=DOCUMENT_COLUMNS)
+        kept.append(judged.where(fits if model.trees else F.col("has_letter")))
+    return DataFrame.union(*kept).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

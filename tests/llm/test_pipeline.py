@@ -1,5 +1,6 @@
 """The pipeline, stage by stage, on a corpus with one planted case of each kind."""
 
+from base64 import b64encode
 from random import Random
 
 import pytest
@@ -62,6 +63,18 @@ def test_each_stage_drops_its_own_case_from_what_the_one_before_kept(spark, fold
     assert mixed == [*((doc_id, copy) for doc_id in range(20) for copy in (1, 2)), (20, 1)]
 
 
+def test_a_label_does_not_make_a_foreign_or_encoded_text_familiar(spark, rows, folder):
+    # Made up for the test: random Cyrillic words, and random bytes that are no key or secret.
+    foreign = prose(Random(3), 300, "абвгде")
+    encoded = b64encode(Random(4).randbytes(1500)).decode()
+    mislabelled = [document(70, foreign), document(71, foreign), document(72, encoded, "bb")]
+    rare = [document(80, prose(Random(5), 100, "ζηθικ"), "cc")]
+    rare += [document(n, str(n), "cc") for n in range(81, 90)]
+    docs = frame(spark, [*rows[:20], *mislabelled, *rare], SCHEMAS["documents"])
+    kept = rows_of(corpus_pipeline.keep_identified(spark, docs, folder), "doc_id")
+    assert kept == [(doc_id,) for doc_id in (*range(20), 80)]
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [

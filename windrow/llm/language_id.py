@@ -22,6 +22,7 @@ from windrow.llm.shuffles import store
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 4096
+MIN_LETTERS_TO_JUDGE = 256
 
 _PREDICTION = """
     lang_pred STRING, score DOUBLE, code_bits DOUBLE, has_letter BOOLEAN, familiarity DOUBLE
@@ -118,6 +119,31 @@ def identify_languages(
     return measure_texts(docs, lambda: shared.load().predict, _PREDICTION, keep, _CODED_AT_ONCE)
 
 
+def held_out_halves(docs: DataFrame) -> list[tuple[DataFrame, LanguageModel]]:
+    """All rows in two halves, each with a model that was learned from the other half.
+
+    A tree finds its own texts familiar whatever their script, so it cannot judge them. Equal texts
+    are in the same half. A half keeps its own tree only for a language of which the other has under
+    ``MIN_LETTERS_TO_JUDGE`` letters and no more than itself, as a rare one would be lost otherwise.
+    """
+    in_first = F.xxhash64("text") % 2 == 0
+    halves = [docs.where(in_first), docs.where(~in_first)]
+    first, second = map(learn_languages, halves)
+    return [(halves[0], _completed(second, first)), (halves[1], _completed(first, second))]
+
+
+def _completed(other: LanguageModel, own: LanguageModel) -> LanguageModel:
+    def letters(tree: ContextTree) -> int:
+        return tree.levels[0].counts[_IS_LETTER_BYTE[tree.levels[0].grams]].sum()
+
+    trees = dict(other.trees)
+    for language, tree in own.trees.items():
+        known = letters(trees[language]) if language in trees else 0
+        if known < MIN_LETTERS_TO_JUDGE and known <= letters(tree):
+            trees[language] = tree
+    return LanguageModel(other.order, dict(sorted(trees.items())))
+
+
 def _count_longest_grams(docs: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in pieces(batches, _COUNTED_AT_ONCE):
