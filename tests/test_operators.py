@@ -1,5 +1,6 @@
 """The operators that spread sequential or skewed work over tasks, against brute force."""
 
+import re
 import subprocess
 import sys
 from collections import Counter
@@ -18,6 +19,7 @@ from windrow.operators import joins, navigation, sessions, slowest_shard
 from windrow.operators.chains import revision_chains
 from windrow.operators.running import with_range_block, with_running
 from windrow.operators.windows import sliding_counts
+from windrow.scratch import materialize
 
 HIT_SCHEMA = "client_ip STRING, event_s BIGINT, batch_id INT, group_pos INT, log_pos INT, key INT"
 
@@ -122,6 +124,35 @@ def test_ranks_equal_the_matrix_iteration_with_dead_ends(spark, join_strategy):
     np.testing.assert_allclose(ranked, np.column_stack([range(5), scores, moves_in]), rtol=1e-12)
 
 
+def test_ranking_broadcasts_no_scores(spark, monkeypatch, capsys):
+    def explained(frame, purpose, **measures):
+        if "score" in frame.columns:
+            frame.collect()
+            frame.explain("formatted")
+        return materialize(frame, purpose, **measures)
+
+    monkeypatch.setattr(navigation, "materialize", explained)
+    ring = spark.range(50).selectExpr("id AS source", "(id + 1) % 50 AS target", "1L AS moves")
+    ranked = navigation.rank_keys(ring, iterations=2)
+    ranked.explain("formatted")
+    plans = capsys.readouterr().out
+    assert "score#" in plans
+    assert not re.search(r"BroadcastExchange\nInput .*score#", plans)
+    assert not re.search(r"BroadcastExchange\nInput .*(share|received|moves_in)#", plans)
+    np.testing.assert_allclose(rows_of(ranked), [(key, 1 / 50, 1) for key in range(50)])
+
+
+def test_a_key_that_leads_to_very_many_others_hands_out_its_score_once(spark, join_strategy):
+    leaves = 3000
+    star = spark.range(1, leaves + 1).selectExpr("0L AS source", "id AS target", "id AS moves")
+    keys = np.arange(leaves + 1)
+    scores = np.full(leaves + 1, 1 / (leaves + 1))
+    for _ in range(2):
+        scores = (0.15 + 0.85 * scores[1:].sum()) / len(keys) + 0.85 * scores[0] * keys / keys.sum()
+    ranked = rows_of(navigation.rank_keys(star, iterations=2))
+    np.testing.assert_allclose(ranked, np.column_stack([keys, scores, keys]), rtol=1e-10)
+
+
 @pytest.mark.parametrize("gap_seconds", [1, 7, 60])
 def test_visits_equal_those_of_one_sorted_list(spark, gap_seconds):
     hits, visits = random_hits(2, 1000), []

@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from windrow.frames import cached, window_by
 from windrow.functions.times import DAY, window_of
 from windrow.operators.batches import ARRIVAL_ORDER
-from windrow.operators.joins import is_small, look_up
+from windrow.operators.joins import look_up
 from windrow.operators.sessions import DEFAULT_GAP_SECONDS
 from windrow.scratch import ScratchTable, materialize
+from windrow.settings import session_settings
 
-# An extra node, outside the range of 32-bit keys, that holds the score of all dead ends.
-_POOL = 2**32
-
-_ITERATIONS_PER_CHECKPOINT = 5
 _EDGE_BYTES_PER_TASK = 8 * 2**20
 
+# The edges of a key with more targets than this are cut into parts, which go to different tasks.
+_EDGES_PER_PART = 1024
+
+# Every iteration is stored, after which nothing can need its shuffle files.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def key_moves(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Count the ``moves`` from ``source`` key to ``target`` key between a client's next hits.
@@ -52,59 +55,65 @@ def key_moves(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFr
 def rank_keys(moves: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` and ``moves_in`` of every key in :func:`key_moves`.
 
-    Keys without outgoing moves hand their score evenly to all keys. Their total travels through
-    the graph as one extra node, so an iteration is a single join and sum. While the scores are
-    few enough to broadcast, the edges are shuffled only once.
+    Keys without outgoing moves hand their score evenly to all keys. Their total is the only figure
+    that an iteration collects. The edges are dealt out to tasks once and stay there, and the scores
+    are shuffled to them: a broadcast would gather all scores in one process, in every iteration.
     """
     with materialize(moves, "moves") as stored_moves:
         keys = _store_keys(stored_moves.rows)
         even_share = 1 / max(keys.measures["keys"], 1)
-        pool_share = keys.measures["dead_ends"] * even_share
-        start = F.when(F.col("target") == _POOL, pool_share).otherwise(even_share)
-        new_score = (1 - damping) * start + damping * F.sum(F.col("weight") * F.col("score"))
-
-        pool = moves.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
-        scores = pool.union(keys.rows.select("key")).toDF("target").withColumn("score", start)
-        from_pool = scores.select(F.lit(_POOL).alias("source"), "target", start.alias("weight"))
-        edges = _weighted_edges(stored_moves.rows, keys).unionByName(from_pool)
-
-        stored, per_checkpoint = None, 1
-        if is_small(keys.rows, keys.size):
-            # A target has no more edges than there are keys, so few keys also mean no hot target.
-            edges = edges.repartition(1 + stored_moves.size // _EDGE_BYTES_PER_TASK, "target")
-            per_checkpoint = _ITERATIONS_PER_CHECKPOINT
+        scores = keys.rows.withColumn("score", F.lit(even_share))
+        pool = keys.measures["dead_ends"] * even_share
+        in_dead_ends = F.zeroifnull(F.sum(F.when(F.col("moves_out") == 0, F.col("score"))))
+
+        tasks = 1 + stored_moves.size // _EDGE_BYTES_PER_TASK
+        edges = _with_part(stored_moves.rows, keys.rows).repartition(tasks, "source", "part")
+        settings = _FREE_SHUFFLES | {"spark.sql.shuffle.partitions": str(tasks)}
         with cached(edges):
-            for done in range(1, iterations + 1):
-                sent = look_up(edges, scores.toDF("source", "score"), ["source"], keys.size)
-                scores = sent.groupBy("target").agg(new_score.alias("score"))
-                if done % per_checkpoint == 0 or done == iterations:
-                    previous, stored = stored, materialize(scores, "scores")
-                    scores = stored.rows
-                    if previous:
-                        previous.discard()
-    ranked = keys.rows.join(scores.toDF("key", "score"), "key")
-    return ranked.select("key", "score", "moves_in")
+            # Spark knows how a cached frame is partitioned only once the cache is filled.
+            edges.count()
+            stored = None
+            for _ in range(iterations):
+                base = (1 - damping + damping * pool) * even_share
+                scores = keys.rows.join(_received(edges, scores).hint("merge"), "key", "left")
+                score = base + damping * F.zeroifnull("received")
+                scores = scores.withColumn("score", score).drop("received")
+                with session_settings(moves.sparkSession, settings):
+                    previous, stored = stored, materialize(scores, "scores", pool=in_dead_ends)
+                scores, pool = stored.rows, stored.measures["pool"]
+                if previous:
+                    previous.discard()
+    return scores.select("key", "score", "moves_in")
 
 
 def _store_keys(moves: DataFrame) -> ScratchTable:
-    """Each key with its ``moves_out`` and ``moves_in``, and the number of dead ends."""
+    """Each key with its ``moves_out``, ``moves_in`` and ``parts``, and the number of dead ends."""
     ends = moves.unpivot("moves", ["source", "target"], "end", "key")
-    sent = F.when(F.col("end") == "source", F.col("moves")).otherwise(0)
+    is_source = F.col("end") == "source"
+    sent = F.when(is_source, F.col("moves")).otherwise(0)
     keys = ends.groupBy("key").agg(
-        F.sum(sent).alias("moves_out"), F.sum(F.col("moves") - sent).alias("moves_in")
+        F.sum(sent).alias("moves_out"),
+        F.sum(F.col("moves") - sent).alias("moves_in"),
+        F.ceil(F.count_if(is_source) / _EDGES_PER_PART).cast("int").alias("parts"),
     )
     dead_ends = F.count_if(F.col("moves_out") == 0)
     return materialize(keys, "keys", keys=F.count("*"), dead_ends=dead_ends)
 
 
-def _weighted_edges(moves: DataFrame, keys: ScratchTable) -> DataFrame:
-    """Each move's share of its source's moves; what flows into dead ends also feeds the pool."""
-    senders = keys.rows.select(F.col("key").alias("source"), "moves_out")
-    dead_end = (F.col("moves_out") == 0).alias("dead_end")
-    receivers = keys.rows.select(F.col("key").alias("target"), dead_end)
-    with_pool = F.array("target", F.lit(_POOL))
-    targets = F.when(F.col("dead_end"), with_pool).otherwise(F.array("target"))
-    weight = F.col("moves") / F.col("moves_out")
-    moves = look_up(moves, senders, ["source"], keys.size)
-    moves = look_up(moves, receivers, ["target"], keys.size)
-    return moves.select("source", F.explode(targets).alias("target"), weight.alias("weight"))
+def _with_part(moves: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add which ``part`` of its source's edges each one is in. Most keys have only part 0."""
+    hubs = keys.where(F.col("parts") > 1).select(F.col("key").alias("source"), "parts")
+    part = F.pmod(F.hash("target"), F.coalesce("parts", F.lit(1)))
+    return look_up(moves, hubs, ["source"]).select("source", part.alias("part"), "target", "moves")
+
+
+def _received(edges: DataFrame, scores: DataFrame) -> DataFrame:
+    """What each ``key`` has ``received`` when all keys divide their score among their moves."""
+    shares = scores.where(F.col("moves_out") > 0).select(
+        F.col("key").alias("source"),
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        (F.col("score") / F.col("moves_out")).alias("share"),
+    )
+    sent = edges.join(shares.hint("shuffle_hash"), ["source", "part"])
+    received = F.sum(F.col("moves") * F.col("share")).alias("received")
+    return sent.groupBy(F.col("target").alias("key")).agg(received)
