@@ -1,6 +1,7 @@
 """Backfills, submitted jobs and merged totals: what they write, replace and refuse."""
 
 from datetime import date
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from windrow.plans.defaults import TARGET, read_hits
 from windrow.plans.statements import statements
 from windrow.sources.files import FileSource, read_table
 
+# Made up for the tests: too long and random to compress, so that few rows make a large result.
+LONG_PATH = "/" + Random(0).randbytes(20_000).hex()
+
 
 @pytest.fixture
 def stored(spark, tmp_path_factory):
@@ -28,6 +32,13 @@ def stored(spark, tmp_path_factory):
     return store
 
 
+@pytest.fixture
+def bulky_logs(stored):
+    """A thousand keys on ``LONG_PATH``, whose counts take 40 MB, and one on the usual path."""
+    batches = [batch(key, [log(f"{LONG_PATH}?id={key}", 5)]) for key in range(1000)]
+    return stored("log_batches", *batches, batch(1000, [hit(5)]))
+
+
 def test_a_rerun_replaces_the_days_it_covers_and_no_others(tmp_path, stored):
     both_days = stored("log_batches", batch(1, [hit(5), hit(DAY + 5), hit(DAY + 5, key=2)]))
     second_day = stored("log_batches", batch(2, [hit(DAY + 6), hit(DAY + 7)]))
@@ -97,6 +108,25 @@ def test_submitted_jobs_are_counted_apart_or_refused(spark, tmp_path, stored, n_
     assert rows_of(refused, "job_id", "reason") == [(99, "path is required")]
 
 
+def test_a_large_job_is_written_by_several_tasks_and_a_small_one_by_one(
+    tmp_path, stored, bulky_logs
+):
+    jobs = stored("job_args", {"job_id": 1, "path_arg": LONG_PATH}, {"job_id": 2, "path_arg": PATH})
+    counts = backfill.run_submitted_jobs(
+        bulky_logs.table(), jobs.table(), f"{tmp_path}/counts", f"{tmp_path}/refused"
+    )
+    expected = [*((1, key, 1) for key in range(1000)), (2, 1, 1)]
+    assert rows_of(counts, "job_id", "key", "count") == expected
+    assert len(list(tmp_path.glob("counts/job_id=1/*.parquet"))) > 1
+    assert len(list(tmp_path.glob("counts/job_id=2/*.parquet"))) == 1
+
+
+def test_a_large_day_is_written_by_several_tasks(tmp_path, bulky_logs):
+    table = backfill.backfill_hit_counts(bulky_logs, Target(LONG_PATH), str(tmp_path))
+    assert rows_of(table, "key", "count") == [(key, 1) for key in range(1000)]
+    assert len(list(tmp_path.glob("window_date=1970-01-01/*.parquet"))) > 1
+
+
 def test_applying_a_load_again_changes_no_total(spark, tmp_path, odd_dir):
     for _ in range(2):
         totals = KeyTotals(spark, str(tmp_path))

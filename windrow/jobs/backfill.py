@@ -114,4 +114,4 @@ def run_submitted_jobs(
         F.coalesce("key_arg", F.lit(DEFAULT_PARAMETER)).alias("parameter"),
     )
     counts = count_for_jobs(batches, jobs, window_seconds)
-    return write_table(counts.hint("rebalance", "job_id"), table, "job_id")
+    return write_table(counts, table, "job_id")

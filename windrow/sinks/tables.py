@@ -1,18 +1,41 @@
 """Plain Parquet tables, written once or replaced day by day."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from windrow import storage
+from windrow.settings import left_open, session_settings, unsorted_writes
+
+# Spark sizes tasks by compressed shuffle bytes, and counts take over ten times as much in memory.
+_TASK_SIZE = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 
 
 def _read_back(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+@contextmanager
+def _partitioned_writer(frame: DataFrame, *columns: str) -> Iterator[DataFrameWriter]:
+    """A writer whose tasks need no more memory for a large partition than for a small one.
+
+    A small partition gets one file, and a large one is cut into pieces for many tasks. Each task
+    passes its rows straight to their files, and sorts them only if it meets many partitions.
+    """
+    spark = frame.sparkSession
+    with session_settings(spark, left_open(spark, _TASK_SIZE)), unsorted_writes(spark):
+        yield frame.hint("rebalance", *columns).write.partitionBy(*columns)
+
+
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new table and return it as stored. A path that exists is refused, not replaced."""
-    frame.write.partitionBy(*partition_by).parquet(path)
+    if partition_by:
+        with _partitioned_writer(frame, *partition_by) as writer:
+            writer.parquet(path)
+    else:
+        frame.write.parquet(path)
     return _read_back(frame, path)
 
 
@@ -25,7 +48,6 @@ def replace_days(windows: DataFrame, path: str) -> DataFrame:
     if not all(name.startswith("window_date=") for name in names):
         raise ValueError(f"{path} holds something other than a table of days")
     dated = windows.withColumn("window_date", F.col("window_start").cast("date"))
-    dated = dated.hint("rebalance", "window_date")
-    writer = dated.write.partitionBy("window_date").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    with _partitioned_writer(dated, "window_date") as writer:
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
     return _read_back(windows, path)
