@@ -2,6 +2,10 @@
 
 import time
 from dataclasses import replace
+from unittest.mock import patch
+
+import pyarrow.parquet as pq
+import pytest
 
 from tests import odd_rows
 from tests.building import batch, cut, hit
@@ -15,6 +19,8 @@ from windrow.plans.statements import statements
 from windrow.sources.files import table_source
 from windrow.streaming.pace import Pace
 
+TASK_VOLUME = "windrow.operators.fetches.TASK_VOLUME"
+
 
 def per_cycle(job, column):
     return [figure for _, figure in rows_of(job.intake(), "cycle", column)]
@@ -82,3 +88,50 @@ def test_a_later_backlog_is_numbered_on(tmp_path, landing):
         job.run()
     found = rows_of(job.fetches(), "batch_id", "shard", "fetch_no", "logs", "batch_min_ms")
     assert found == [(0, 0, 1, 0, None), (1, 0, 2, 1, 9000), (2, 4, 1, 1, 8000), (3, 0, 3, 1, 7000)]
+
+
+def test_logs_are_shuffled_once_from_their_plan_to_their_files(spark, tmp_path, odd_dir, capsys):
+    logs, pace = table_source(spark, odd_dir, "log_batches"), Pace(f"{tmp_path}/checkpoint", 0)
+    with patch.object(storage, "publish_once", wraps=storage.publish_once) as publish:
+        FetchJob(logs, f"{tmp_path}/fetches", pace).run()
+    written = publish.call_args.args[0]
+    assert "log_groups" in written.columns
+    written.explain()
+    path_of_logs, scan, _ = capsys.readouterr().out.partition("Scan ExistingRDD")
+    assert scan and path_of_logs.count("- Exchange ") == 1
+
+
+def test_one_large_shard_is_written_as_even_runs_of_fetches(tmp_path, landing, monkeypatch):
+    monkeypatch.setattr(TASK_VOLUME, 25)
+    rows = [batch(n, [hit(n)] * 3) for n in range(24)]
+    logs = replace(landing("log_batches").add(rows[1::2], rows[0::2]), files_per_cycle=None)
+    FetchJob(logs, f"{tmp_path}/fetches", Pace(f"{tmp_path}/checkpoint", 0), 2, 7).run()
+    files = tmp_path.glob("fetches/cycle=*/*.parquet")
+    runs = sorted(sorted(pq.read_table(file)["batch_id"].to_pylist()) for file in files)
+    assert runs == [[0, 1, 2], [3, 4, 5], [6], [7, 8], [9, 10, 11]]
+
+
+@pytest.mark.parametrize("task_volume", [2, 1000])
+def test_odd_batches_give_the_same_fetches_in_any_number_of_tasks(
+    tmp_path, landing, monkeypatch, task_volume
+):
+    monkeypatch.setattr(TASK_VOLUME, task_volume)
+    stored_twice = [batch(5, [hit(5)], shard=1)] * 2
+    rows = [
+        batch(1, [hit(1)], shard=None),
+        batch(2, None, [], [hit(2), hit(1)]),
+        batch(3),
+        batch(4) | {"log_groups": None},
+        *stored_twice,
+        batch(6, [hit(None)]),
+        batch(None, [hit(7)], shard=2),
+    ]
+    logs = replace(landing("log_batches").add(rows), files_per_cycle=None)
+    job = FetchJob(logs, f"{tmp_path}/fetches", Pace(f"{tmp_path}/checkpoint", 0), 2)
+    job.run()
+    columns = ["shard", "fetch_no", "first_batch_id", "first_group_pos", "n_groups", "logs"]
+    assert rows_of(job.fetches(), *columns, "batch_min_ms") == [
+        (0, 1, 2, 0, 2, 0, None),
+        (0, 2, 2, 2, 2, 3, 2000),
+        (1, 1, 5, 0, 4, 4, 5000),
+    ]

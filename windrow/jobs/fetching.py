volume_limited_fetch_stream: drop one shuffle of the logs

Symptom: Handing on a 55 MB backlog wrote and read 462 MB of shuffle data.
Evidence: The logs were shuffled to put the fetches together (232 MB), then shuffled again (224 MB) and sorted only to lay them out by cycle.
Fix: Each task puts together a run of consecutive fetches and writes it straight to its cycle's folder. The number of tasks follows the number of logs and groups.
Effect: at 1 GB of input CPU 579 -> 571 s, shuffle 7.25 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.27 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 273 MB; at 6 GB of input CPU 1933 -> 1861 s, shuffle 43.85 -> 29.65 GB, spill 0.00 -> 0.00 GB, read 7.50 -> 7.57 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 344 -> 648 MB; with hot keys, at 1 GB of input CPU 534 -> 573 s, shuffle 7.25 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.27 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 302 -> 273 MB.

@@ -11,6 +11,7 @@ from windrow import schemas, storage
 from windrow.operators.batches import batch_minimum, with_sizes
 from windrow.operators.fetches import assemble_fetches, plan_fetches
 from windrow.operators.joins import broadcast_if_small
+from windrow.settings import unsorted_writes
 from windrow.sources.files import FileSource
 from windrow.streaming.carried import CarriedTable
 from windrow.streaming.pace import Pace, Portions
@@ -96,5 +97,5 @@ class FetchJob:
             )
             portions = math.ceil(plan.measures["fetches"] / self.fetches_per_cycle)
             storage.publish_note(self.logs.spark, f"{waiting}/portions", portions)
-            by_portion = fetches.hint("rebalance", "portion")
-            storage.publish_once(by_portion, f"{waiting}/fetches", partition_by=["portion"])
+            with unsorted_writes(backlog.sparkSession):
+                storage.publish_once(fetches, f"{waiting}/fetches", partition_by=["portion"])

@@ -3,27 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windrow.operators.batches import with_sizes
 from windrow.operators.joins import broadcast_if_small
 from windrow.operators.running import with_number, with_range_block, with_running
 from windrow.scratch import ScratchTable, materialize
 
 FETCH = ("shard", "fetch_no")
 
+# The logs and groups that one task puts together: 100 MB at half a kilobyte each.
+TASK_VOLUME = 200_000
+
 
 def plan_fetches(batches: DataFrame, groups_per_fetch: int) -> ScratchTable:
     """One row for each piece of a batch that goes to a fetch, found from the batches' sizes alone.
 
     A piece has ``length`` groups from ``group_pos`` on. Its fetch has a ``fetch_no``, from 1 within
     the shard, and a ``place``, from 0 among all fetches in the order of their first groups.
+    The measures are the number of ``fetches`` and the ``volume``, which counts logs and groups.
     """
-    sizes = batches.select("batch_id", "shard", F.array_size("log_groups").alias("n_groups"))
+    sizes = with_sizes(batches).select("batch_id", "shard", "n_groups", "n_logs")
+    volume = F.zeroifnull(F.sum(F.col("n_groups") + F.col("n_logs")))
     start = F.zeroifnull("groups_before")
     end, fetch_end = start + F.col("n_groups"), F.col("fetch_no") * groups_per_fetch
     first, last = F.floor(start / groups_per_fetch) + 1, F.ceil(end / groups_per_fetch)
     piece_start = F.greatest(start, fetch_end - groups_per_fetch)
 
-    with materialize(sizes.where(F.col("n_groups") > 0), "sizes") as filled:
-        blocks = with_range_block(filled.rows, "batch_id")
+    with materialize(sizes.where(F.col("n_groups") > 0), "sizes", volume=volume) as filled:
+        blocks = with_range_block(filled.rows.drop("n_logs"), "batch_id")
         placed = with_running(
             blocks, "groups_before", F.sum, F.col("n_groups"), order=["batch_id"], by=["shard"]
         )
@@ -38,19 +44,26 @@ def plan_fetches(batches: DataFrame, groups_per_fetch: int) -> ScratchTable:
     with pieces:
         places = with_number(pieces.rows.where("opens_fetch"), "place", ["batch_id", "group_pos"])
         plan = pieces.rows.join(places.select(*FETCH, "place"), list(FETCH))
-        return materialize(plan, "fetch-plan", fetches=F.count_if("opens_fetch"))
+        totals = {"fetches": F.count_if("opens_fetch"), "volume": F.lit(filled.measures["volume"])}
+        return materialize(plan, "fetch-plan", **totals)
 
 
 def assemble_fetches(batches: DataFrame, plan: ScratchTable) -> DataFrame:
     """One row per fetch of the plan, with its ``log_groups`` and where the first of them stood.
 
     Its ``ingest_time`` is that of its first batch. No group of rows here is larger than one fetch.
+    Each task gets a run of consecutive places, so the result can be written in order of place
+    without shuffling the logs again.
     """
+    tasks = plan.measures["volume"] // TASK_VOLUME + 1
+    task = (F.col("place") * tasks / max(plan.measures["fetches"], 1)).cast("int").alias("task")
     groups = F.slice("log_groups", F.col("group_pos") + 1, "length").alias("groups")
     planned = batches.drop("shard").join(broadcast_if_small(plan.rows, plan.size), "batch_id")
-    pieces = F.collect_list(F.struct("batch_id", "group_pos", "ingest_time", groups))
+    cut = planned.select(task, "place", *FETCH, "batch_id", "group_pos", "ingest_time", groups)
+    by_fetch = cut.repartitionById(tasks, "task").groupBy("task", "place", *FETCH)
+    pieces = F.collect_list(F.struct("batch_id", "group_pos", "ingest_time", "groups"))
     in_order = F.array_sort(pieces, lambda a, b: F.when(a.batch_id < b.batch_id, -1).otherwise(1))
-    fetches = planned.groupBy(*FETCH, "place").agg(in_order.alias("pieces"))
+    fetches = by_fetch.agg(in_order.alias("pieces"))
     first = F.col("pieces")[0]
     return fetches.select(
         *FETCH,
