@@ -85,6 +85,14 @@ def test_groups_are_cut_before_their_shuffle(spark, sample_dir, executed_plan, n
     assert re.search(rf"WindowGroupLimit \[{group}.* Partial", plan)
 
 
+def test_page_churn_shuffles_hours_and_spreads_the_editors_of_a_page(spark, sample_dir, capsys):
+    queries()["page_churn_hourly"](spark, sample_dir).explain("formatted")
+    exchange = r"Exchange\nInput (.*)\nArguments: hashpartitioning(.*)"
+    (receipt_columns, _), (_, editor_keys), _ = re.findall(exchange, capsys.readouterr().out)
+    assert "edit_id" in receipt_columns and "edit_time" not in receipt_columns
+    assert "user_name" in editor_keys
+
+
 def test_a_start_time_reaches_the_parquet_scan(spark, sample_dir, capsys):
     logs = table_source(spark, sample_dir, "log_batches")
     read_log_batches(logs, FromTime(REWIND_TIME)).explain()

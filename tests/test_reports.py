@@ -1,9 +1,10 @@
 """Operating reports against rows worked out by hand."""
 
-from tests.building import PATH, at, batch, hit, miss, write_tables
+from tests.building import PATH, at, batch, edit, hit, miss, write_tables
 from tests.comparing import rows_of
 from windrow.plans.consumers.queries import consumer_group_commit_stream, redelivery_audit
 from windrow.plans.counts.queries import access_log_backfill, access_log_index_job
+from windrow.plans.edits.queries import page_churn_hourly
 from windrow.plans.lateness.queries import (
     index_repair_documents,
     late_hit_report,
@@ -58,3 +59,20 @@ def test_the_index_with_its_repairs_equals_the_backfill_of_closed_windows(spark,
     backfill = by_key(access_log_backfill)
     recount = {key: row for key, row in backfill.items() if key[0] < closed_until}
     assert published != recount == published | repairs
+
+
+def test_page_churn_goes_by_first_receipts_and_keeps_null_titles(spark, tmp_path):
+    stored_twice = [edit(1, 3700, "a", 5, title="P", edit_time=at(3599))] * 2
+    edits = [
+        edit(1, 3700.5, "b", 9, title="Q", edit_time=at(3600)),
+        *stored_twice,
+        edit(2, 10, "a", -(2**31), title="P"),
+        edit(3, 20, "A", None, title="P"),
+        edit(4, 3600, None, -2),
+        edit(5, 30, "", 1, title="", edit_time=at(-0.5)),
+    ]
+    assert rows_of(page_churn_hourly(spark, write_tables(tmp_path, page_edits=edits))) == [
+        (at(-3600), "", 1, 1, 1, 0, 1),
+        (at(0), "P", 3, 2, 5, 2**31, 5 - 2**31),
+        (at(3600), None, 1, 0, 0, 2, -2),
+    ]

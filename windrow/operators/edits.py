@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.times import HOUR, epoch_seconds
+from windrow.functions.times import HOUR, epoch_seconds, window_of
 from windrow.operators.decoding import decode_edit_feed, is_ok
 from windrow.operators.windows import top_per_group, tumbling
 
@@ -51,7 +51,15 @@ def top_editors(edits: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def page_churn(edits: DataFrame) -> DataFrame:
-    """Per hour and page: edits, different editors, and bytes added and removed."""
+    """Per hour and page: edits, different editors, and bytes added and removed.
+
+    Times are cut to the hour before the receipts are shuffled, since hours compress far better.
+    Editors are told apart in a shuffle of their own, so no task holds all those of a busy page.
+    """
+    hour = window_of("event_s", HOUR).alias("event_s")
+    receipts = with_edit_time(edits).select(
+        "edit_id", "received_at", hour, "title", "user_name", "byte_diff"
+    )
     diff, zero = wide_diff(), F.lit(0)
     added, removed = F.sum(F.greatest(diff, zero)), F.sum(F.greatest(-diff, zero))
     measures = {
@@ -61,5 +69,5 @@ def page_churn(edits: DataFrame) -> DataFrame:
         "bytes_removed": removed,
         "sum_diff": added - removed,
     }
-    pages = tumbling(with_edit_time(first_receipts(edits)), HOUR, ["title"], measures)
+    pages = tumbling(first_receipts(receipts), HOUR, ["title"], measures)
     return pages.withColumnRenamed("window_start", "hour_start")
